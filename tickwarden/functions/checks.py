@@ -20,9 +20,9 @@ from tickwarden.functions.prices import (
 )
 
 
-def check_backward_jump(window: WindowSpec) -> Column:
-    """The row's time is before that of the previous row."""
-    return F.col("ts") < F.lag("ts").over(window)
+def check_backward_jump(previous_ts: Column) -> Column:
+    """The row's time is before that of the row that arrived before it."""
+    return F.col("ts") < previous_ts
 
 
 def check_missing_candle(window: WindowSpec, max_gap_minutes: int) -> Column:
@@ -32,10 +32,9 @@ def check_missing_candle(window: WindowSpec, max_gap_minutes: int) -> Column:
 
 def check_ohlc(candle: Candle, test_open: bool = False) -> Column:
     """The low is above the high, or the close (on request also the open) lies outside them."""
-    high, low = F.col(candle.high), F.col(candle.low)
     tested = [candle.close, candle.open] if test_open else [candle.close]
-    outside = [(F.col(price) > high) | (F.col(price) < low) for price in tested]
-    return reduce(operator.or_, outside, low > high)
+    outside = [f"{price} > {candle.high} OR {price} < {candle.low}" for price in tested]
+    return F.expr(" OR ".join([f"{candle.low} > {candle.high}", *outside]))
 
 
 def check_spread(max_share: float) -> Column:
@@ -43,31 +42,30 @@ def check_spread(max_share: float) -> Column:
     return leg_spread_share() > max_share
 
 
-def is_stale(window: WindowSpec, rows_back: int = 0) -> Column:
-    """The futures bar so many rows back traded without changing the near close."""
-    close, earlier = (F.lag(NEAR.close, back).over(window) for back in (rows_back, rows_back + 1))
-    return (close == earlier) & (F.lag("near_month_volume", rows_back).over(window) > 0)
+def check_stale(window: WindowSpec, run: int, close: str = NEAR.close) -> Column:
+    """The row ends ``run`` futures bars that each traded without changing the close.
 
+    This looks ``run`` rows back.
+    """
+    price = F.col(close)
+    unchanged = [F.lag(price, back + 1).over(window) == price for back in range(run)]
+    traded = [F.lag("near_month_volume", back).over(window) > 0 for back in range(run)]
+    return reduce(operator.and_, unchanged + traded)
 
-def check_stale(window: WindowSpec, run: int) -> Column:
-    """The row ends ``run`` stale bars in a row. This looks ``run`` rows back."""
-    return reduce(operator.and_, [is_stale(window, back) for back in range(run)])
 
-
-def check_misplaced(window: WindowSpec, candle: Candle, max_move: float) -> Column:
-    """The close jumps away from the previous one, and the next one jumps the other way."""
-    close = F.col(candle.close)
-    into = unbounded_ratio(close, F.lag(close).over(window)) - 1
-    out_of = unbounded_ratio(F.lead(close).over(window) - close, close)
+def check_misplaced(previous: Column, close: Column, following: Column, max_move: float) -> Column:
+    """The close jumps away from the previous one, and the following one jumps the other way."""
+    into = unbounded_ratio(close, previous) - 1
+    out_of = unbounded_ratio(following - close, close)
     peak = (into > max_move) & (out_of < -max_move)
     dip = (into < -max_move) & (out_of > max_move)
     return peak | dip
 
 
-def check_price_spike(window: WindowSpec, candle: Candle, max_move: float) -> Column:
+def check_price_spike(previous_close: Column, candle: Candle, max_move: float) -> Column:
     """The bar's own range, or its move from the previous close, is too large."""
-    span = F.try_divide(F.col(candle.high) - F.col(candle.low), F.col(candle.low))
-    move = unbounded_ratio(F.col(candle.close), F.lag(candle.close).over(window)) - 1
+    span = F.expr(f"try_divide({candle.high} - {candle.low}, {candle.low})")
+    move = unbounded_ratio(F.col(candle.close), previous_close) - 1
     return (span > max_move) | (F.abs(move) > max_move)
 
 

@@ -7,6 +7,7 @@ go wrong at its daylight-saving changes. Nothing here depends on that zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTES_PER_DAY = 24 * 60
 MARKET_CLOSE_MINUTE = 15 * 60 + 30
 SECONDS_PER_YEAR = 365 * 24 * 3600
 

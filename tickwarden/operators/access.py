@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import (
+    MINUTES_PER_DAY,
     at_minute,
     date_of,
     floor_to_minutes,
@@ -50,7 +51,7 @@ def _within_last(requests: DataFrame, rows: DataFrame, span: int) -> DataFrame:
     Such a window touches the buckets of that length which hold its two ends, so the range join
     becomes an equi-join. ``span`` must divide a day.
     """
-    if 1440 % span:
+    if MINUTES_PER_DAY % span:
         raise ValueError(f"A lookback of {span} minutes does not divide a day.")
     end, start = F.col("req_ts"), F.col("req_ts") - minutes(span)
     buckets = F.array(floor_to_minutes(start, span), floor_to_minutes(end, span))
@@ -120,8 +121,9 @@ def get_features(requests: DataFrame, spot: DataFrame, lookback_minutes: int = L
     if crowded_keys(_bucketed(spot, lookback_minutes), ["symbol", "bucket"]) is not None:
         bars = stage(bars)
         answers = Series.plan(bars, ["request_id"], TIME_ORDER)
-    bars = answers.with_previous(bars, {"previous": "close_px"})
-    bars = answers.with_totals(answers.with_position(bars, "position"), {"n_bars": F.count("*")})
+    bars = answers.settle(answers.with_previous(bars, {"previous": "close_px"}))
+    bars = answers.settle(answers.with_position(bars, "position"))
+    bars = answers.with_totals(bars, {"n_bars": F.count("*")})
     return bars.select(
         *kept,
         simple_return(F.col("close_px"), F.col("previous")).cast("float").alias("ret"),

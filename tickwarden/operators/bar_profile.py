@@ -50,11 +50,12 @@ def stale_windows(futures: DataFrame, min_run: int = 5) -> DataFrame:
     """The bars that end a run of traded bars without a price change, with the run's length."""
 
     def mark_stale(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("stale", checks.is_stale(window).eqNullSafe(True))
+        return rows.withColumn("stale", checks.check_stale(window, run=1).eqNullSafe(True))
 
     bars = dated(futures).select("seq", *INSTANT, "trade_date", NEAR.close, "near_month_volume")
     days = Series.plan(bars, SYMBOL_DAY, TIME_ORDER)
-    numbered = days.with_position(days.slide(bars, mark_stale, before=1), "position")
+    marked = days.settle(days.slide(bars, mark_stale, before=1))
+    numbered = days.settle(days.with_position(marked, "position"))
     return (
         days.with_max_before(numbered, "last_fresh", F.when(~F.col("stale"), F.col("position")))
         .where("stale")

@@ -1,6 +1,6 @@
 """The option chain: call and put pairs, the move that they imply, and snapshot numbers."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import floor_to_minutes
@@ -19,6 +19,29 @@ SNAPSHOT_ORDER = Ordering(
     lambda _: [F.col("trade_date"), F.struct("expiry", floor_to_minutes(F.col("ts")))],
 )
 
+# What each quote needs to know about the other quotes of its strike and snapshot.
+_SNAPSHOT_TOTALS = {
+    "n_calls": "count_if(is_call)",
+    "n_priced_calls": "count_if(is_call AND close_px IS NOT NULL)",
+    "first_call": "min_by(close_px, IF(is_call, seq, NULL))",
+    "any_call": "min(IF(is_call, close_px, NULL))",
+    "n_puts": "count_if(NOT is_call)",
+    "first_put": "min_by(close_px, IF(is_call, NULL, seq))",
+    "last_put": "max_by(close_px, IF(is_call, NULL, seq))",
+}
+# A quote's (change, pairs, pairs with a priced call). Within a snapshot, puts precede calls.
+_STEP = """
+    CASE
+        WHEN NOT ts <=> previous_ts THEN (first_call - close_px - previous_last_pair, 1L, 1L)
+        WHEN previous_is_call THEN (close_px - first_put - previous_last_pair, 1L, 1L)
+        WHEN NOT is_call THEN (
+            (any_call - close_px) - (any_call - previous_close_px),
+            n_calls AS col2,
+            n_priced_calls AS col3
+        )
+    END
+"""
+
 
 def pairable(quotes: DataFrame) -> DataFrame:
     """The calls and puts that have a time and a strike."""
@@ -73,44 +96,25 @@ def synthetic_changes(quotes: DataFrame) -> DataFrame:
     Returns symbol, ts, the change as ``value``, the pairs it stands for as ``n_pairs``, and as
     ``weight`` those of them whose change is not null.
     """
-    close, seq, call = F.col("close_px"), F.col("seq"), F.col("is_call")
     legs = pairable(quotes).select(*STRIKE, "ts", is_call().alias("is_call"), "seq", "close_px")
     strikes = Series.plan(legs, STRIKE, by_time("is_call", "seq"))
-    snapshot = {
-        "n_calls": F.count_if(call),
-        "n_priced_calls": F.count_if(call & close.isNotNull()),
-        "first_call": F.min_by(close, F.when(call, seq)),
-        "any_call": F.min(F.when(call, close)),
-        "n_puts": F.count_if(~call),
-        "first_put": F.min_by(close, F.when(~call, seq)),
-        "last_put": F.max_by(close, F.when(~call, seq)),
-    }
-
-    def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        previous = F.lag(close).over(window)
-        previous_pair = previous - F.lag("last_put").over(window)
-        opens_snapshot = ~F.col("ts").eqNullSafe(F.lag("ts").over(window))
-        follows_call = F.lag(call).over(window)
-        any_call, one, none = F.col("any_call"), F.lit(1), F.lit(0)
-        cases = [
-            (opens_snapshot, F.col("first_call") - close - previous_pair, one, one),
-            (follows_call, close - F.col("first_put") - previous_pair, one, one),
-            (~call, any_call - close - (any_call - previous), F.col("n_calls"), F.col("n_priced_calls")),
-        ]
-        value, n_pairs, weight = F.lit(None), none, none
-        for applies, change, pairs, priced in reversed(cases):
-            value = F.when(applies, change).otherwise(value)
-            n_pairs = F.when(applies, pairs).otherwise(n_pairs)
-            weight = F.when(applies, priced).otherwise(weight)
-        return rows.withColumns({"value": value, "n_pairs": n_pairs, "weight": weight})
-
-    paired = strikes.with_totals(strikes.gather(legs), snapshot, by=["ts"]).where(
-        "n_calls > 0 AND n_puts > 0"
+    snapshot = {name: F.expr(total) for name, total in _SNAPSHOT_TOTALS.items()}
+    paired = (
+        strikes.with_totals(strikes.gather(legs), snapshot, by=["ts"])
+        .where("n_calls > 0 AND n_puts > 0")
+        .withColumn("last_pair", F.expr("close_px - last_put"))
     )
+    previous = {f"previous_{name}": name for name in ("ts", "is_call", "close_px", "last_pair")}
     return (
-        strikes.slide(paired, step, before=1)
-        .where("n_pairs > 0")
-        .selectExpr(*INSTANT, "value", "n_pairs", "IF(value IS NULL, 0, weight) AS weight")
+        strikes.with_previous(strikes.settle(paired), previous)
+        .selectExpr(*INSTANT, f"{_STEP} AS step")
+        .where("step IS NOT NULL")
+        .selectExpr(
+            *INSTANT,
+            "step.col1 AS value",
+            "step.col2 AS n_pairs",
+            "IF(step.col1 IS NULL, 0, step.col3) AS weight",
+        )
     )
 
 

@@ -1,12 +1,13 @@
 """Cross-market checks on price moves: a real jump shows in spot, futures and options alike."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import minutes
+from tickwarden.functions.clock import MINUTES_PER_DAY, floor_to_minutes, minutes
 from tickwarden.functions.prices import NEAR, PRICES, is_call, is_put
 from tickwarden.operators.chain import STRIKE, pairable
 from tickwarden.operators.frames import INSTANT, last_sent, timed
@@ -143,24 +144,25 @@ def attribute_spikes(
 def _moves_over(levels: DataFrame, keys: Sequence[str], horizons: Sequence[int]) -> DataFrame:
     """``level`` minus the level exactly ``horizon_min`` minutes earlier, as ``value``.
 
-    Each level is offered to its own time and to the ends of the spans that it starts, so that one
-    aggregation replaces a self-join per horizon.
+    Only times on the same grid can be a horizon apart, so each grid offset is its own window. With
+    one level per key and time, the calendar bounds its size however busy the key is.
     """
-    offers = levels.withColumn("age", F.explode(F.lit([0, *horizons]))).withColumn(
-        "ts", F.col("ts") + minutes(F.col("age"))
-    )
-
-    def level_aged(age: int) -> Column:
-        return F.max(F.when(F.col("age") == age, F.col("level")))
+    ts, level = F.col("ts"), F.col("level")
+    step = math.gcd(MINUTES_PER_DAY, *horizons)
+    grid = Window.partitionBy(*keys, "offset").orderBy(ts)
+
+    def move(horizon: int) -> Column:
+        candidates = [
+            F.when(F.lag(ts, back).over(grid) == ts - minutes(horizon), F.lag(level, back).over(grid))
+            for back in range(horizon // step, 0, -1)
+        ]
+        change = level - F.coalesce(*candidates)
+        return F.struct(F.lit(horizon).alias("horizon_min"), change.alias("value"))
 
-    moves = [
-        F.struct(F.lit(age).alias("horizon_min"), (level_aged(0) - level_aged(age)).alias("value"))
-        for age in horizons
-    ]
     return (
-        offers.groupBy(*keys, "ts")
-        .agg(F.array(*moves).alias("moves"))
-        .select(*keys, "ts", F.inline("moves"))
+        levels.withColumn("offset", ts - floor_to_minutes(ts, step))
+        .withColumn("moves", F.array(*map(move, horizons)))
+        .select(*keys, ts, F.inline("moves"))
         .where(F.col("value").isNotNull())
     )
 

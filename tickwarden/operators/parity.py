@@ -5,7 +5,7 @@ pair at the same time. The checks never list all combinations. They compare spot
 first, which clears nearly every minute, and look at the chain only for the minutes left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def isolated_options(markets: Markets, model: ParityModel = STANDARD_PARITY) ->
 
 
 def blamed_minutes(
-    markets: Markets, model: ParityModel = STANDARD_PARITY, accused: Sequence[str] = BAR_MARKETS
+    markets: Markets, model: ParityModel = STANDARD_PARITY, accused: Collection[str] = BAR_MARKETS
 ) -> DataFrame:
     """The market, symbol and time wherever spot alone or futures alone disagree with the rest.
 

@@ -29,7 +29,6 @@ def admitted(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def rejected(rows: DataFrame, rules: Rules) -> DataFrame:
     """All other rows, unchanged, with the first rule they fail as ``reason``."""
-    failures = [
-        F.when(F.expr(f"({condition}) IS NOT TRUE"), reason) for reason, condition in rules.items()
-    ]
-    return rows.withColumn("reason", F.coalesce(*failures)).where(F.col("reason").isNotNull())
+    failures = {reason: f"({condition}) IS NOT TRUE" for reason, condition in rules.items()}
+    reasons = [F.when(F.expr(failed), reason) for reason, failed in failures.items()]
+    return rows.where(" OR ".join(failures.values())).withColumn("reason", F.coalesce(*reasons))

@@ -6,7 +6,7 @@ nothing. The audit trail and the raw prices can both be had from these without a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.anomaly import REPAIRS, Anomaly, has_fault, without_faults
@@ -18,38 +18,41 @@ BEFORE_MEAN = "before_mean"
 FILL_REASON = "Misplaced Value (Bit 16384)"
 MEAN_REASON = "Price Spike 3-period MA (Bit 16)"
 
-MEAN_ROWS = 3
-
 
 def impute_previous(
-    bars: DataFrame, window: WindowSpec, faulty: Column, prices: Sequence[str]
+    bars: DataFrame, faulty: Column, prices: Sequence[str], previous: str
 ) -> DataFrame:
-    """Give faulty rows the prices that the previous row had before this step, even nulls."""
-    fills = {price: F.lag(price).over(window) for price in prices}
-    return _replace(bars, faulty, fills, BEFORE_FILL)
+    """Give faulty rows the prices, even nulls, that the struct column ``previous`` holds."""
+    return _replace(bars, faulty, {price: f"{previous}.{price}" for price in prices}, BEFORE_FILL)
 
 
 def impute_moving_mean(
-    bars: DataFrame, window: WindowSpec, faulty: Column, prices: Sequence[str]
+    bars: DataFrame, faulty: Column, prices: Sequence[str], earlier: Sequence[str]
 ) -> DataFrame:
-    """Give faulty rows the mean of the non-null prices of themselves and the two rows before."""
+    """Give faulty rows the mean of each non-null price in the ``earlier`` structs and the row."""
 
-    def mean(price: str) -> Column:
-        recent = [F.lag(price, back).over(window) for back in reversed(range(MEAN_ROWS))]
-        total = sum(F.zeroifnull(value) for value in recent)
-        return F.try_divide(total, sum(value.isNotNull().cast("int") for value in recent))
+    def mean(price: str) -> str:
+        values = [*[f"{bar}.{price}" for bar in earlier], price]
+        total = " + ".join(f"zeroifnull({value})" for value in values)
+        count = " + ".join(f"int({value} IS NOT NULL)" for value in values)
+        return f"try_divide({total}, {count})"
 
     return _replace(bars, faulty, {price: mean(price) for price in prices}, BEFORE_MEAN)
 
 
 def _replace(
-    bars: DataFrame, faulty: Column, replacements: Mapping[str, Column], kept_as: str
+    bars: DataFrame, faulty: Column, replacements: Mapping[str, str], kept_as: str
 ) -> DataFrame:
     repaired = {
-        price: F.when(faulty, value).otherwise(F.col(price))
+        price: F.expr(f"IF({kept_as} IS NULL, {price}, {value})")
         for price, value in replacements.items()
     }
-    return bars.withColumns({**repaired, kept_as: F.when(faulty, F.struct(*replacements))})
+    return bars.withColumn(kept_as, F.when(faulty, F.struct(*replacements))).withColumns(repaired)
+
+
+def repair_faults() -> Mapping[Anomaly, Column]:
+    """The bits that tell which of the two repairs a row has had."""
+    return {Anomaly.MISPLACED: F.isnotnull(BEFORE_FILL), Anomaly.PRICE_SPIKE: F.isnotnull(BEFORE_MEAN)}
 
 
 def _repaired_prices(checked: DataFrame) -> list[str]:

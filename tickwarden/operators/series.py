@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import date_of, floor_to_minutes
 from tickwarden.operators.frames import union_all
+from tickwarden.storage.scratch import stage
 
 GROUP_LIMIT_SETTING = "spark.tickwarden.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
@@ -23,6 +24,8 @@ DEFAULT_GROUP_LIMIT = 100_000
 _MAX_LISTED_KEYS = 1_000
 # About how many rows of a block go on to the next pass.
 _SEAM_ROWS = 10
+# An input with fewer bytes than this per row of the limit is one task's work even as a whole.
+_BYTES_PER_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -73,14 +76,22 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads. Spark counts an unknown source as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for every key above the limit; None if none is.
 
-    This runs one job over the key columns.
+    This runs one job over the key columns, unless the whole input is only a few megabytes.
     """
+    limit = group_limit(rows.sparkSession)
+    if _input_bytes(rows) <= limit * _BYTES_PER_ROW:
+        return None
     key = F.xxhash64(*keys)
-    counts = rows.groupBy(key.alias("key")).count()
-    over = counts.where(F.col("count") > group_limit(rows.sparkSession))
+    over = rows.groupBy(key.alias("key")).count().where(F.col("count") > limit)
     found = over.select("key").orderBy("key").limit(_MAX_LISTED_KEYS + 1).collect()
     if not found:
         return None
@@ -141,8 +152,14 @@ class Series:
         return bool(self.blocks)
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by the keys if none is crowded, so that windows on finer keys share a shuffle."""
-        return rows if self.is_split else rows.repartition(*self.keys)
+        """Shuffle and sort once if no key is cut, so that windows on finer keys need not."""
+        if self.is_split:
+            return rows
+        return rows.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
+
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Stage costly rows if a key is cut, since every step then reads its input repeatedly."""
+        return stage(rows) if self.is_split else rows
 
     def slide(
         self,
@@ -240,8 +257,8 @@ class Series:
         )
         carried = (
             replace(self, blocks=self.blocks[1:])
-            ._accumulate(subtotals, "_carried", F.col("_subtotal"), aggregate, combine)
-            .select(*self.keys, self.blocks[0].alias("_block"), "_carried")
+            ._accumulate(subtotals, name, F.col("_subtotal"), aggregate, combine)
+            .select(*self.keys, self.blocks[0].alias("_block"), F.col(name).alias("_carried"))
         )
         finished = (
             _attach(busy.withColumn(name, so_far("_block")), carried, group)

@@ -1,6 +1,6 @@
 """Validation of all markets together: each feed on its own, then against the others."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tickwarden.concurrency import run_together
 from tickwarden.functions.anomaly import Anomaly
 from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
+from tickwarden.functions.prices import NEAR, PRICES
 from tickwarden.operators.chain import synthetic_delta
 from tickwarden.operators.deltas import STANDARD_MOVES, MoveLimits, lone_spot_jumps
-from tickwarden.operators.frames import INSTANT, union_all
+from tickwarden.operators.frames import INSTANT
 from tickwarden.operators.parity import BAR_MARKETS, blamed_minutes
 from tickwarden.operators.validation import (
     STANDARD_LIMITS,
@@ -21,24 +22,36 @@ from tickwarden.operators.validation import (
 from tickwarden.sources.tables import Markets
 from tickwarden.storage.scratch import stage
 
-SPOT_FINDINGS = Anomaly.PARITY_SPOT | Anomaly.DELTA_SPOT
-FUTURES_FINDINGS = Anomaly.PARITY_FUTURES
+# The bits that the cross-market checks can set on each market's bars.
+FINDINGS = {"spot": Anomaly.PARITY_SPOT | Anomaly.DELTA_SPOT, "futures": Anomaly.PARITY_FUTURES}
 
 
 def repair_bars(
-    spot: DataFrame, futures: DataFrame, limits: BarLimits = STANDARD_LIMITS
-) -> tuple[DataFrame, DataFrame]:
-    """Both bar feeds validated and repaired, and staged, since every later step reads them."""
-    spot, futures = run_together(
+    spot: DataFrame,
+    futures: DataFrame,
+    whole: Collection[str] = BAR_MARKETS,
+    limits: BarLimits = STANDARD_LIMITS,
+) -> list[DataFrame]:
+    """Both bar feeds validated and repaired, and staged, since every later step reads them.
+
+    Of a market not named in ``whole``, only what the cross-market checks need is computed.
+    """
+
+    def repair(market: str, checked: DataFrame, *needed: str) -> DataFrame:
+        return stage(checked.drop("source_file") if market in whole else checked.select(*needed))
+
+    row = ("seq", *INSTANT)
+    return run_together(
         spot.sparkSession,
-        lambda: stage(validate_spot(spot.drop("source_file"), limits)),
-        lambda: stage(validate_futures(futures.drop("source_file"), limits)),
+        lambda: repair("spot", validate_spot(spot, limits), *row, PRICES.close),
+        lambda: repair(
+            "futures", validate_futures(futures, limits), *row, NEAR.close, "near_month_expiry"
+        ),
     )
-    return spot, futures
 
 
 def parity_findings(
-    repaired: Markets, model: ParityModel = STANDARD_PARITY, accused: Sequence[str] = BAR_MARKETS
+    repaired: Markets, model: ParityModel = STANDARD_PARITY, accused: Collection[str] = BAR_MARKETS
 ) -> DataFrame:
     """Symbol, ts and ``anomaly_bit`` wherever the level of spot or futures alone is wrong."""
     bit = F.when(F.col("market") == "spot", Anomaly.PARITY_SPOT.value).otherwise(
@@ -66,25 +79,23 @@ def stamp_findings(bars: DataFrame, findings: DataFrame, bits: Anomaly) -> DataF
     return bars.join(found, INSTANT, "left").withColumn("anomaly_code", code).select(*bars.columns)
 
 
-def validate_triangulation(markets: Markets) -> tuple[DataFrame, DataFrame]:
-    """The repaired spot and futures bars, stamped with their own and the cross-market bits.
+def validate_triangulation(
+    markets: Markets, wanted: Collection[str] = BAR_MARKETS
+) -> dict[str, DataFrame]:
+    """The repaired bars of each ``wanted`` market, with their own and the cross-market bits.
 
     The cross-market checks see repaired prices and change none.
     """
     spark = markets.spot.sparkSession
+    check_moves = "spot" in wanted
     (spot, futures), chain_moves = run_together(
         spark,
-        lambda: repair_bars(markets.spot, markets.futures),
-        lambda: stage(synthetic_delta(markets.options)),
-    )
-    findings = union_all(
-        run_together(
-            spark,
-            lambda: stage(parity_findings(markets._replace(spot=spot, futures=futures))),
-            lambda: stage(delta_findings(spot, futures, chain_moves)),
-        )
-    )
-    return (
-        stamp_findings(spot, findings, SPOT_FINDINGS),
-        stamp_findings(futures, findings, FUTURES_FINDINGS),
+        lambda: repair_bars(markets.spot, markets.futures, wanted),
+        lambda: stage(synthetic_delta(markets.options)) if check_moves else None,
     )
+    findings = parity_findings(markets._replace(spot=spot, futures=futures), accused=wanted)
+    if check_moves:
+        findings = findings.unionByName(delta_findings(spot, futures, chain_moves))
+    findings = stage(findings)
+    bars = {"spot": spot, "futures": futures}
+    return {market: stamp_findings(bars[market], findings, FINDINGS[market]) for market in wanted}

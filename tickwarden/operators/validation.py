@@ -1,23 +1,23 @@
 """Validation of each feed on its own: fault bits for every row, and repaired prices for bars."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions import checks
-from tickwarden.functions.anomaly import Anomaly, has_fault, stamp_code
+from tickwarden.functions.anomaly import Anomaly, stamp_code
 from tickwarden.functions.prices import MID, NEAR, PRICES, Candle
 from tickwarden.operators.chain import CONTRACT, STRIKE
 from tickwarden.operators.frames import SYMBOL_DAY, dated
 from tickwarden.operators.quarantine import QUOTE_RULES, admitted
-from tickwarden.operators.repairs import MEAN_ROWS, impute_moving_mean, impute_previous
+from tickwarden.operators.repairs import impute_moving_mean, impute_previous, repair_faults
 from tickwarden.operators.series import ARRIVAL_ORDER, Ordering, Series
 
 # A repaired price averages three rows, of which the oldest may have been filled from the row
 # before it; whether a row is filled depends on the row after it.
-REPAIR_ROWS_BEFORE = MEAN_ROWS
+REPAIR_ROWS_BEFORE = 3
 REPAIR_ROWS_AFTER = 1
 
 
@@ -49,11 +49,8 @@ def validate_spot(
     Adds ``trade_date``, ``anomaly_code`` and the two columns in which ``operators.repairs`` keeps
     replaced prices. Neighbours are those in order of arrival within the symbol, across days.
     """
-
-    def own_faults(_: WindowSpec) -> Mapping[Anomaly, Column]:
-        return {Anomaly.OHLC: checks.check_ohlc(PRICES, test_open=True)}
-
-    return _validate_bars(bars, [PRICES], own_faults, 1, limits, arrival)
+    faults = {Anomaly.OHLC: checks.check_ohlc(PRICES, test_open=True)}
+    return _validate_bars(bars, [PRICES], faults, limits, arrival, find_stale=False)
 
 
 def validate_futures(
@@ -63,54 +60,62 @@ def validate_futures(
 
     The near month decides on a repair, which then replaces the prices of both legs.
     """
-
-    def own_faults(day: WindowSpec) -> Mapping[Anomaly, Column]:
-        return {
-            Anomaly.OHLC: checks.check_ohlc(NEAR) | checks.check_ohlc(MID),
-            Anomaly.WIDE_SPREAD: checks.check_spread(limits.max_spread),
-            Anomaly.STALE: checks.check_stale(day, limits.stale_run),
-        }
-
-    return _validate_bars(bars, [NEAR, MID], own_faults, limits.stale_run, limits, arrival)
+    faults = {
+        Anomaly.OHLC: checks.check_ohlc(NEAR) | checks.check_ohlc(MID),
+        Anomaly.WIDE_SPREAD: checks.check_spread(limits.max_spread),
+    }
+    return _validate_bars(bars, [NEAR, MID], faults, limits, arrival, find_stale=True)
 
 
 def _validate_bars(
     bars: DataFrame,
     candles: Sequence[Candle],
-    own_faults: Callable[[WindowSpec], Mapping[Anomaly, Column]],
-    own_lookback: int,
+    row_faults: Mapping[Anomaly, Column],
     limits: BarLimits,
     arrival: Ordering,
+    find_stale: bool,
 ) -> DataFrame:
-    """Run the rules that stay within a day on raw prices, then the repairs, which cross days."""
+    """Apply the rules that follow a symbol across days, then those that stay within a day.
+
+    Unless a symbol is crowded, all of them share one shuffle.
+    """
     leader = candles[0]
     prices = [price for candle in candles for price in candle]
 
-    def stamp_day(rows: DataFrame, day: WindowSpec) -> DataFrame:
-        faults = {
-            Anomaly.DUPLICATE_TIME: F.col("_copies") > 1,
-            Anomaly.MISSING_CANDLE: checks.check_missing_candle(day, limits.max_gap_minutes),
-            **own_faults(day),
-        }
-        return rows.withColumn("anomaly_code", stamp_code(faults))
+    def follow_history(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        close, previous_close = F.col(leader.close), F.col(f"_previous.{leader.close}")
+        bar = F.struct("ts", *prices)
+        previous, older = (F.lag(bar, back).over(window) for back in (1, 2))
+
+        rows = rows.withColumns({"_previous": previous, "_next": F.lead(close).over(window)})
+        misplaced = checks.check_misplaced(previous_close, close, F.col("_next"), limits.max_move)
+        rows = impute_previous(rows, misplaced, prices, "_previous")
 
-    def repair(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        rows = rows.withColumns({"_previous": previous, "_older": older})
+        spiking = checks.check_price_spike(previous_close, leader, limits.max_move)
+        rows = impute_moving_mean(rows, spiking, prices, ["_older", "_previous"])
+
+        backward = checks.check_backward_jump(F.col("_previous.ts"))
+        rows = add_faults(rows, {Anomaly.BACKWARD_JUMP: backward, **repair_faults()})
+        return rows.drop("_previous", "_older", "_next")
+
+    def follow_day(rows: DataFrame, window: WindowSpec) -> DataFrame:
         faults = {
-            Anomaly.BACKWARD_JUMP: checks.check_backward_jump(window),
-            Anomaly.MISPLACED: checks.check_misplaced(window, leader, limits.max_move),
+            Anomaly.DUPLICATE_TIME: F.col("_copies") > 1,
+            Anomaly.MISSING_CANDLE: checks.check_missing_candle(window, limits.max_gap_minutes),
         }
-        rows = add_faults(rows, faults)
-        rows = impute_previous(rows, window, has_fault(Anomaly.MISPLACED), prices)
-        spiking = checks.check_price_spike(window, leader, limits.max_move)
-        rows = add_faults(rows, {Anomaly.PRICE_SPIKE: spiking})
-        return impute_moving_mean(rows, window, has_fault(Anomaly.PRICE_SPIKE), prices)
+        if find_stale:
+            faults[Anomaly.STALE] = checks.check_stale(window, limits.stale_run, "_raw_close")
+        return add_faults(rows, faults)
 
     bars = dated(bars)
     history = Series.plan(bars, ["symbol"], arrival)
     days = history.subdivide(bars, SYMBOL_DAY, arrival)
-    counted = days.with_totals(history.gather(bars), {"_copies": F.count("*")}, by=["ts"])
-    stamped = days.slide(counted, stamp_day, before=own_lookback).drop("_copies")
-    return history.slide(stamped, repair, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
+    bars = bars.withColumns({"anomaly_code": stamp_code(row_faults), "_raw_close": F.col(leader.close)})
+    bars = history.slide(bars, follow_history, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
+    bars = days.with_totals(days.settle(bars), {"_copies": F.count("*")}, by=["ts"])
+    bars = days.slide(bars, follow_day, before=limits.stale_run if find_stale else 1)
+    return bars.drop("_raw_close", "_copies")
 
 
 def add_faults(rows: DataFrame, faults: Mapping[Anomaly, Column]) -> DataFrame:
@@ -130,7 +135,7 @@ def validate_options(quotes: DataFrame, check_contracts: bool = False) -> DataFr
 
     def stamp(rows: DataFrame, window: WindowSpec) -> DataFrame:
         faults = {
-            Anomaly.BACKWARD_JUMP: checks.check_backward_jump(window),
+            Anomaly.BACKWARD_JUMP: checks.check_backward_jump(F.lag("ts").over(window)),
             Anomaly.OHLC: checks.check_ohlc(PRICES),
         }
         if check_contracts:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickwarden.operators import latency
 from tickwarden.sources.tables import read_table
+from tickwarden.storage.formats import write_csv
 from tickwarden.storage.scratch import new_folder, stage
-from tickwarden.storage.table import write_csv
 
 
 def latency_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tickwarden.concurrency import run_together
 from tickwarden.operators import basis, chain, chain_profile, feed_profile, parity
 from tickwarden.sources.tables import read_markets, read_table, read_tables
+from tickwarden.storage.formats import write_csv
 from tickwarden.storage.scratch import new_folder, stage
-from tickwarden.storage.table import write_csv
 
 
 def pair_calls_puts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ from tickwarden.storage.warehouse import Warehouse
 
 def _final_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     markets = read_markets(spark, data_dir)
-    (spot, futures), options = run_together(
+    bars, options = run_together(
         spark, lambda: validate_triangulation(markets), lambda: validate_options(markets.options)
     )
-    return reporting.market_codes(spot, futures, options)
+    return reporting.market_codes(**bars, options=options)
 
 
 def anomaly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

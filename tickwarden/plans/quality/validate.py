@@ -1,7 +1,6 @@
 """Validation of the raw feeds, without storing them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
 from tickwarden.operators import triangulation, validation
@@ -49,7 +48,7 @@ def validate_options(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def triangulate_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes at which, after repair, the level of spot alone or futures alone is wrong."""
     markets = read_markets(spark, data_dir)
-    spot, futures = triangulation.repair_bars(markets.spot, markets.futures)
+    spot, futures = triangulation.repair_bars(markets.spot, markets.futures, whole=())
     return triangulation.parity_findings(markets._replace(spot=spot, futures=futures))
 
 
@@ -58,7 +57,7 @@ def triangulate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = read_feeds(spark, data_dir)
     (spot, futures), chain_moves = run_together(
         spark,
-        lambda: triangulation.repair_bars(feeds["spot"], feeds["futures"]),
+        lambda: triangulation.repair_bars(feeds["spot"], feeds["futures"], whole=()),
         lambda: synthetic_delta(feeds["options"]),
     )
     return triangulation.delta_findings(spot, futures, chain_moves)
@@ -66,7 +65,7 @@ def triangulate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spot and futures bar with its repaired close and final code: a build's dry run."""
-    spot, futures = triangulation.validate_triangulation(read_markets(spark, data_dir))
-    bars = {"spot": spot, "futures": futures.withColumn("close_px", F.col("near_month_close"))}
+    bars = triangulation.validate_triangulation(read_markets(spark, data_dir))
+    bars["futures"] = bars["futures"].withColumnRenamed("near_month_close", "close_px")
     columns = ("seq", "symbol", "ts", "close_px", "anomaly_code")
     return labelled_union("source_table", {name: rows.select(*columns) for name, rows in bars.items()})

@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from tickwarden.concurrency import run_together
 from tickwarden.operators import reporting
 from tickwarden.operators.frames import dated, labelled_union
-from tickwarden.operators.legs import futures_leg, unpivot_futures
+from tickwarden.operators.legs import futures_leg
 from tickwarden.operators.triangulation import validate_triangulation
 from tickwarden.plans.warehouse import steps
-from tickwarden.sources.tables import Markets, read_markets, read_table
+from tickwarden.sources.tables import FEED_TABLES, Markets, read_markets, read_table
 from tickwarden.storage.scratch import temporary_stages
 from tickwarden.storage.warehouse import MAIN_TABLES, Warehouse
 
@@ -63,31 +64,33 @@ def build_tables(warehouse: Warehouse, markets: Markets, flows: DataFrame, job:
     """Write the main tables, anomaly copies, audit, report and quarantines, and record the run."""
     spark, started = warehouse.spark, time.monotonic()
 
-    def store_bars() -> list[DataFrame]:
-        spot, futures = validate_triangulation(markets)
-        *stored, _ = run_together(
+    def store_bars() -> None:
+        stamped = validate_triangulation(markets)
+        run_together(
             spark,
-            lambda: steps.store_market(warehouse, "spot", spot),
-            lambda: steps.store_market(warehouse, "futures", unpivot_futures(futures)),
-            lambda: steps.store_audit(warehouse, spot, futures),
+            *[partial(steps.store_bars, warehouse, *market) for market in stamped.items()],
+            partial(steps.store_audit, warehouse, **stamped),
         )
-        return stored
 
     def store_quarantines() -> None:
-        for name in ("spot", "futures", "options"):
-            steps.store_quarantine(warehouse, name, getattr(markets, name))
+        for market in FEED_TABLES:
+            steps.store_quarantine(warehouse, market, getattr(markets, market))
 
     with temporary_stages(spark):
-        (spot, futures), options, *_ = run_together(
+        run_together(
             spark,
             store_bars,
-            lambda: steps.store_options(warehouse, markets.options),
-            lambda: steps.store_aux(warehouse, markets.vix, flows),
+            partial(steps.store_options, warehouse, markets.options),
+            partial(steps.store_aux, warehouse, markets.vix, flows),
             store_quarantines,
         )
+    spot, futures, options = (warehouse[f"anomaly_{market}"].read() for market in FEED_TABLES)
     codes = reporting.market_codes(spot, futures_leg(futures, "near"), options)
-    warehouse["anomaly_report"].overwrite(reporting.anomaly_report(codes))
-    steps.record_run(warehouse, job, started, reporting.anomaly_counts(codes))
+    run_together(
+        spark,
+        lambda: warehouse["anomaly_report"].overwrite(reporting.anomaly_report(codes)),
+        lambda: steps.record_run(warehouse, job, started, reporting.anomaly_counts(codes)),
+    )
 
 
 def summarize(warehouse: Warehouse) -> DataFrame:

@@ -3,46 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.concurrency import run_together
-from tickwarden.operators import triangulation
 from tickwarden.operators.frames import labelled_union
-from tickwarden.operators.legs import unpivot_futures
+from tickwarden.operators.triangulation import validate_triangulation
 from tickwarden.operators.validation import validate_futures, validate_spot
 from tickwarden.plans.warehouse import steps
-from tickwarden.sources.tables import read_markets, read_table, read_tables
+from tickwarden.sources.tables import Markets, read_markets, read_table, read_tables
 from tickwarden.storage.scratch import temporary_stages
 from tickwarden.storage.warehouse import Warehouse
 
 
 def load_spot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, repair and cross-check the spot bars, store them by day, and read them back."""
-    markets, warehouse = read_markets(spark, data_dir), Warehouse.at(spark, out_dir)
-
-    def load() -> DataFrame:
-        spot, _ = triangulation.validate_triangulation(markets)
-        return steps.store_market(warehouse, "spot", spot)
-
-    with temporary_stages(spark):
-        stored, _ = run_together(
-            spark, load, lambda: steps.store_quarantine(warehouse, "spot", markets.spot)
-        )
-    return stored
+    return _load_bars(Warehouse.at(spark, out_dir), read_markets(spark, data_dir), "spot")
 
 
 def load_futures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, repair and cross-check the futures, store a row per leg, and read them back."""
-    markets, warehouse = read_markets(spark, data_dir), Warehouse.at(spark, out_dir)
+    return _load_bars(Warehouse.at(spark, out_dir), read_markets(spark, data_dir), "futures")
+
 
+def _load_bars(warehouse: Warehouse, markets: Markets, market: str) -> DataFrame:
     def load() -> DataFrame:
-        spot, futures = triangulation.repair_bars(markets.spot, markets.futures)
-        repaired = markets._replace(spot=spot, futures=futures)
-        findings = triangulation.parity_findings(repaired, accused=["futures"])
-        stamped = triangulation.stamp_findings(futures, findings, triangulation.FUTURES_FINDINGS)
-        return steps.store_market(warehouse, "futures", unpivot_futures(stamped))
+        stamped = validate_triangulation(markets, wanted=[market])[market]
+        return steps.store_bars(warehouse, market, stamped)
 
-    with temporary_stages(spark):
-        stored, _ = run_together(
-            spark, load, lambda: steps.store_quarantine(warehouse, "futures", markets.futures)
-        )
+    def quarantine() -> None:
+        steps.store_quarantine(warehouse, market, getattr(markets, market))
+
+    with temporary_stages(warehouse.spark):
+        stored, _ = run_together(warehouse.spark, load, quarantine)
     return stored
 
 

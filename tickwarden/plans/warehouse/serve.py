@@ -10,8 +10,8 @@ from tickwarden.concurrency import run_together
 from tickwarden.operators.frames import union_all
 from tickwarden.plans.access.lookups import read_requests
 from tickwarden.plans.warehouse.build import rebuild_warehouse
+from tickwarden.storage.formats import parquet_writer
 from tickwarden.storage.scratch import new_folder
-from tickwarden.storage.table import PARQUET_OPTIONS
 
 # Kind of request -> the column of its answer that holds the close of the row asked for.
 MAIN_CLOSE = {
@@ -41,7 +41,7 @@ def serve_requests(requests: DataFrame, warehouse_dir: str, answers_dir: str) ->
     def serve(api_name: str) -> DataFrame:
         answers = market_data.answer(api_name, requests.where(F.col("api_name") == api_name))
         path = f"{answers_dir}/{api_name}"
-        answers.write.options(**PARQUET_OPTIONS).parquet(path, mode="overwrite")
+        parquet_writer(answers).save(path, mode="overwrite")
         written = spark.read.schema(answers.schema).parquet(path)
         return written.select("request_id", F.col(MAIN_CLOSE[api_name]).alias("close"), "anomaly_code")
 

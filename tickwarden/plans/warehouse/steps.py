@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickwarden.concurrency import run_together
 from tickwarden.functions.anomaly import without_faults
 from tickwarden.operators.chain import number_snapshots
-from tickwarden.operators.frames import dated, flagged
+from tickwarden.operators.frames import dated, flagged, union_all
 from tickwarden.operators.legs import unpivot_futures
 from tickwarden.operators.quarantine import (
     FLOW_RULES,
@@ -20,9 +20,10 @@ from tickwarden.operators.quarantine import (
     rejected,
 )
 from tickwarden.operators.repairs import replaced_values
-from tickwarden.operators.triangulation import FUTURES_FINDINGS, SPOT_FINDINGS
+from tickwarden.operators.triangulation import FINDINGS
 from tickwarden.operators.validation import validate_options
-from tickwarden.storage.warehouse import Warehouse
+from tickwarden.sources.tables import FEED_TABLES
+from tickwarden.storage.warehouse import Warehouse, register_view
 
 ADMISSION: dict[str, Rules] = {
     "spot": TIME_RULES,
@@ -42,7 +43,13 @@ def store_market(warehouse: Warehouse, name: str, stamped: DataFrame) -> DataFra
     """Write a market's table, its view and its anomaly copy. Returns the stored rows."""
     stored = warehouse[name].overwrite(stamped)
     warehouse[f"anomaly_{name}"].overwrite(flagged(stored))
-    return warehouse.register_view(name)
+    return register_view(name, stored)
+
+
+def store_bars(warehouse: Warehouse, market: str, stamped: DataFrame) -> DataFrame:
+    """Store stamped ``spot`` or ``futures`` bars, the latter with one row per leg."""
+    rows = unpivot_futures(stamped) if market == "futures" else stamped
+    return store_market(warehouse, market, rows)
 
 
 def store_options(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
@@ -59,14 +66,14 @@ def store_options(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
 def store_aux(warehouse: Warehouse, vix: DataFrame, flows: DataFrame) -> dict[str, DataFrame]:
     """Store the volatility index and the investor flows, with their quarantines and views."""
     daily_flows = admitted(flows, FLOW_RULES).withColumnRenamed("flow_date", "trade_date")
-    run_together(
+    stored_vix, stored_flows, *_ = run_together(
         warehouse.spark,
-        lambda: warehouse["vix"].overwrite(dated(vix)),
-        lambda: warehouse["fii_dii"].overwrite(daily_flows),
+        lambda: register_view("vix", warehouse["vix"].overwrite(dated(vix))),
+        lambda: register_view("fii_dii", warehouse["fii_dii"].overwrite(daily_flows)),
         lambda: store_quarantine(warehouse, "vix", vix),
         lambda: store_quarantine(warehouse, "fii_dii", flows),
     )
-    return {name: warehouse.register_view(name) for name in ("vix", "fii_dii")}
+    return {"vix": stored_vix, "fii_dii": stored_flows}
 
 
 def store_audit(warehouse: Warehouse, spot: DataFrame, futures: DataFrame) -> dict[str, DataFrame]:
@@ -74,7 +81,7 @@ def store_audit(warehouse: Warehouse, spot: DataFrame, futures: DataFrame) -> di
 
     Repairs come before the cross-market checks, so the codes in the audit never hold their bits.
     """
-    own_code = without_faults(SPOT_FINDINGS | FUTURES_FINDINGS)
+    own_code = without_faults(FINDINGS["spot"] | FINDINGS["futures"])
     spot, futures = (
         replaced_values(bars.withColumn("anomaly_code", own_code)) for bars in (spot, futures)
     )
@@ -90,10 +97,12 @@ def store_audit(warehouse: Warehouse, spot: DataFrame, futures: DataFrame) -> di
 def record_run(warehouse: Warehouse, job: str, started: float, counts: DataFrame) -> None:
     """Add a run's totals per market to the history of runs, under a new ``run_id``.
 
+    ``n_faults`` is the market's number of rows in the anomaly report; a clean market gets zeros.
     ``counts`` is a result of ``anomaly_counts``; ``started`` is a reading of ``time.monotonic``.
     """
-    measures = ("n_rows", "n_flagged", "n_faults", "n_repaired")
-    totals = counts.groupBy("source_table").agg(*[F.sum(name).alias(name) for name in measures])
+    markets = warehouse.spark.range(1).select(F.explode(F.lit([*FEED_TABLES])).alias("source_table"))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_flagged", "n_faults", "n_repaired")]
+    totals = union_all([counts, markets]).groupBy("source_table").agg(*sums)
     run = {
         "run_id": F.lit(uuid.uuid4().hex),
         "job": F.lit(job),

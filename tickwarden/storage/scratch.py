@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.storage.files import locate
+from tickwarden.storage.formats import parquet_writer
 
 _open_scope: ContextVar[list[str] | None] = ContextVar("stage_scope", default=None)
 
@@ -42,7 +43,7 @@ def stage(rows: DataFrame) -> DataFrame:
     scope = _open_scope.get()
     if scope is not None:
         scope.append(path)
-    rows.write.parquet(path)
+    parquet_writer(rows, "snappy").save(path)
     if scope is None:
         file_system, target = locate(spark, path)
         file_system.deleteOnExit(target)

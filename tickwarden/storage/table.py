@@ -4,15 +4,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
 from tickwarden.sources.schemas import Schema, ddl
 from tickwarden.storage import files
-
-# Version 2 pages delta-encode the sorted times and sequence numbers.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+from tickwarden.storage.formats import parquet_writer
 
 
 @dataclass(frozen=True)
@@ -79,7 +77,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, leftovers of a stopped write included, and read it back."""
-        self._writer(rows, "static").parquet(self.path)
+        self._write(rows, "static")
         return self._scan(self.path)
 
     def overwrite_folders(self, rows: DataFrame) -> None:
@@ -87,7 +85,7 @@ class Table:
 
         For rows that can be computed again without this table; otherwise use ``revise``.
         """
-        self._writer(rows, "dynamic").parquet(self.path)
+        self._write(rows, "dynamic")
 
     def revise(self, rows: DataFrame, folders: Sequence[str]) -> None:
         """Make the named folders hold exactly their share of ``rows``, which may read the table.
@@ -96,7 +94,7 @@ class Table:
         do not see. If the job stops during the swap, ``recover`` completes it from there.
         """
         revised = self.layout.cast(rows).where(self.layout.folder_name().isin(list(folders)))
-        revised.write.parquet(self._journal_rows, mode="overwrite")
+        parquet_writer(revised, "snappy").save(self._journal_rows, mode="overwrite")
         files.write_note(self.spark, self._journal_folders, json.dumps(list(folders)))
         self.recover()
 
@@ -110,8 +108,8 @@ class Table:
             self.spark, lambda: self.layout.folders_of(rows), lambda: self.overwrite_folders(rows)
         )
         for folder in set(folders).difference(filled):
-            nothing = self.empty().drop(*self.layout.folders).write.options(**PARQUET_OPTIONS)
-            nothing.parquet(f"{self.path}/{folder}", mode="overwrite")
+            nothing = self.empty().drop(*self.layout.folders)
+            parquet_writer(nothing).save(f"{self.path}/{folder}", mode="overwrite")
         files.write_note(self.spark, self._journal_folders, "[]")
 
     @property
@@ -124,20 +122,8 @@ class Table:
 
     def _scan(self, root: str, paths: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.layout.schema)).option("basePath", root)
-        return reader.parquet(*(paths or [root])).select(*self.layout.schema)
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        return (
-            self.layout.arrange(rows)
-            .write.mode("overwrite")
-            .options(partitionOverwriteMode=overwrite_mode, **PARQUET_OPTIONS)
-            .partitionBy(*self.layout.folders)
-        )
-
+        return reader.parquet(*(paths or [root])).selectExpr(*self.layout.schema)
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV output at ``path``. It has a header even when there are no rows."""
-    rows.hint("rebalance").write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        path, mode="overwrite", header=True, ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = parquet_writer(self.layout.arrange(rows)).partitionBy(*self.layout.folders)
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode=overwrite_mode)

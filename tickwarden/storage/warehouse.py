@@ -86,7 +86,6 @@ RUNS = Layout(
         "finished_at": "timestamp",
         "elapsed_seconds": "double",
         "source_table": "string",
-        "n_rows": "bigint",
         "n_flagged": "bigint",
         "n_faults": "bigint",
         "n_repaired": "bigint",
@@ -126,6 +125,12 @@ TABLES: Mapping[str, tuple[str, Layout]] = {
 MAIN_TABLES = ("spot", "futures", "options", "vix", "fii_dii")
 
 
+def register_view(name: str, stored: DataFrame) -> DataFrame:
+    """Expose the rows of a stored table to SQL as ``v_<name>``, and return them."""
+    stored.createOrReplaceTempView(f"v_{name}")
+    return stored
+
+
 class WarehouseNotReady(RuntimeError):
     """There is no finished warehouse to read."""
 
@@ -146,11 +151,6 @@ class Warehouse:
         folder, layout = TABLES[name]
         return Table(self.spark, f"{self.root}/{folder}", layout)
 
-    def register_view(self, name: str) -> DataFrame:
-        """Expose a table to SQL as ``v_<name>``, and return that view."""
-        self[name].read().createOrReplaceTempView(f"v_{name}")
-        return self.spark.table(f"v_{name}")
-
     def open_views(self) -> dict[str, DataFrame]:
         """Register and return the views of the main tables, provided the last build finished."""
         state = files.read_note(self.spark, self._state_path)
@@ -158,7 +158,9 @@ class Warehouse:
             raise WarehouseNotReady(f"There is no warehouse at {self.root}. Build it first.")
         if state != "complete":
             raise WarehouseNotReady(f"The last build of {self.root} did not finish. Run it again.")
-        return {name: self.register_view(name) for name in MAIN_TABLES}
+        for name in MAIN_TABLES:
+            register_view(name, self[name].read())
+        return {name: self.spark.table(f"v_{name}") for name in MAIN_TABLES}
 
     @contextmanager
     def building(self) -> Iterator[None]:

@@ -93,7 +93,7 @@ class StaleAlerts(StreamJob):
 
     def _new_alerts(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         def find_runs(rows: DataFrame, day: WindowSpec) -> DataFrame:
-            was_longer = checks.is_stale(day, self.run).eqNullSafe(True)
+            was_longer = checks.check_stale(day, self.run + 1).eqNullSafe(True)
             return rows.withColumns(
                 {
                     "raises": checks.check_stale(day, self.run) & ~was_longer,

@@ -9,6 +9,7 @@ from tickwarden.concurrency import run_together
 from tickwarden.sources.schemas import RAW_TABLES, ddl
 from tickwarden.sources.tables import read_table
 from tickwarden.storage import files
+from tickwarden.storage.formats import parquet_writer
 from tickwarden.streaming.job import StreamJob
 
 BATCHES = 3
@@ -39,7 +40,7 @@ def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = BATCHES)
     def deliver(name: str, rows: DataFrame, number: int) -> DataFrame:
         inbox = f"{job.root}/inbox/{name}"
         if not files.exists(spark, f"{inbox}/{number}/_SUCCESS"):
-            rows.write.parquet(f"{inbox}/{number}", mode="overwrite")
+            parquet_writer(rows, "snappy").save(f"{inbox}/{number}", mode="overwrite")
         return spark.readStream.schema(ddl(RAW_TABLES[name])).parquet(f"{inbox}/*")
 
     parts = run_together(spark, *[partial(split, name) for name in tables])
