@@ -1,5 +1,7 @@
 """Comparison of Spark results with their SQL definitions, as unordered tables."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,9 +25,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows that ``<name>.sql`` gives."""
-    assert_same_table(result.toArrow(), run_sql(result_sql(name), data_dir))
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """The result has the columns, types and rows of ``<name>.sql``. Returns the number of rows."""
+    expected = run_sql(result_sql(name), data_dir)
+    assert_same_table(result.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.dirty_tables import write_dirty_tables
-from tickwarden.operators.series import GROUP_LIMIT_SETTING
+from tickwarden.operators.crowding import GROUP_LIMIT_SETTING
 from tickwarden.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")

@@ -228,7 +228,7 @@ class Exchange:
         junk = ("NaN", "n/a", "−5", "1e3", "+1", " 1", "1.", ".5", "٣", "1" * 19, "", '"1"', "1.0")
         cells[index] = self.rarely(0.06, cells[index], *junk)
         times = ("2026-02-30 10:00:00", "2026-03-06 24:00:00", "06-03-2026 10:00:00", "2026-03-06")
-        cells[0] = self.rarely(0.02, cells[0], *times, f"﻿{cells[0]}")
+        cells[0] = self.rarely(0.02, cells[0], *times, f"\ufeff{cells[0]}")
         line = ",".join(cells)
         return self.rarely(0.1, line, f"{line}\r", f"{line}\r\r", f"{line},", line[:25], "", "\r")
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.functions.prices import MID, NEAR, PRICES
-from tickwarden.sources.schemas import RAW_TABLES
+from tickwarden.sources.schemas import RAW_TABLES, ddl
 
 Record = dict[str, Any]
 
@@ -76,9 +76,7 @@ def arrow_table(name: str, records: Iterable[Mapping[str, Any]]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, records: Iterable[Mapping[str, Any]]) -> DataFrame:
     """A raw table as a DataFrame."""
-    table = arrow_table(name, records)
-    schema = ", ".join(f"{column} {kind}" for column, kind in RAW_TABLES[name].items())
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(arrow_table(name, records), ddl(RAW_TABLES[name]))
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:

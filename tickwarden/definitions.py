@@ -23,6 +23,11 @@ def defined_results() -> set[str]:
     return set(_texts())
 
 
+def expand_sql(sql: str) -> str:
+    """The SQL with every ``{{name}}`` replaced by that definition as a subquery."""
+    return _INCLUDE.sub(lambda match: f"(\n{result_sql(match[1])})", sql)
+
+
 def result_sql(name: str) -> str:
     """One self-contained query for the named result."""
-    return _INCLUDE.sub(lambda match: f"(\n{result_sql(match[1])})", _texts()[name])
+    return expand_sql(_texts()[name])

@@ -19,6 +19,9 @@ class ParityModel:
         calm_vix: the volatility level at which the tolerances apply unscaled.
         carry_tolerance: points by which futures may miss the spot price carried to expiry.
         option_tolerance: points by which a call and put may miss parity.
+        tight_share: the share of their tolerance within which spot and futures agree closely.
+        spot_damping, futures_damping: factors on the two parity errors before options are blamed.
+            Thinly traded strikes lag their underlying all the time; these leave the gross errors.
     """
 
     interest_rate: float = 0.065
@@ -26,6 +29,9 @@ class ParityModel:
     calm_vix: float = 15.0
     carry_tolerance: float = 20.0
     option_tolerance: float = 50.0
+    tight_share: float = 0.1
+    spot_damping: float = 0.2
+    futures_damping: float = 0.14
 
     def forward(self) -> Column:
         """The spot price carried to expiry."""
@@ -68,19 +74,17 @@ class ParityModel:
             (futures_gap > limit) & (spot_gap <= limit), "futures"
         )
 
-    def carry_tight(self, share: float = 0.1) -> Column:
-        """Whether spot and futures agree within a small share of their tolerance."""
-        return F.abs(self.spot_futures_error()) <= share * self.carry_limit()
+    def carry_tight(self) -> Column:
+        """Whether spot and futures agree closely."""
+        return F.abs(self.spot_futures_error()) <= self.tight_share * self.carry_limit()
 
-    def options_astray(self, spot_weight: float = 0.2, futures_weight: float = 0.14) -> Column:
-        """Whether a call and put miss both other markets even after damping the errors.
+    def options_far_from_spot(self) -> Column:
+        """Whether a call and put miss the spot price grossly."""
+        return self.spot_damping * F.abs(self.spot_options_error()) > self.option_limit()
 
-        Thinly traded strikes lag their underlying all the time; the weights leave gross errors.
-        """
-        limit = self.option_limit()
-        return (spot_weight * F.abs(self.spot_options_error()) > limit) & (
-            futures_weight * F.abs(self.futures_options_error()) > limit
-        )
+    def options_far_from_futures(self) -> Column:
+        """Whether a call and put miss the futures price grossly."""
+        return self.futures_damping * F.abs(self.futures_options_error()) > self.option_limit()
 
     def _parity_error(self, forward: Column) -> Column:
         return F.col("synthetic") - (forward - F.col("strike")) * self.discount()

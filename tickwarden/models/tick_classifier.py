@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import seconds_between
 from tickwarden.functions.prices import NEAR, PRICES, simple_return
 from tickwarden.operators.frames import INSTANT, last_sent, timed
-from tickwarden.operators.series import TIME_ORDER, Series
+from tickwarden.operators.ordering import TIME_ORDER
+from tickwarden.operators.series import Series
 
 FEATURES = [
     "from_previous",

@@ -18,8 +18,10 @@ from tickwarden.functions.clock import (
     parse_clock,
 )
 from tickwarden.functions.prices import PRICES, simple_return
+from tickwarden.operators.crowding import crowded_keys
 from tickwarden.operators.frames import INSTANT, SYMBOL_DAY, dated, last_sent, timed, top_rows
-from tickwarden.operators.series import TIME_ORDER, Series, crowded_keys
+from tickwarden.operators.ordering import TIME_ORDER
+from tickwarden.operators.series import Series
 from tickwarden.storage.scratch import stage
 
 LOOKBACK_MINUTES = 30
@@ -121,10 +123,13 @@ def get_features(requests: DataFrame, spot: DataFrame, lookback_minutes: int = L
     if crowded_keys(_bucketed(spot, lookback_minutes), ["symbol", "bucket"]) is not None:
         bars = stage(bars)
         answers = Series.plan(bars, ["request_id"], TIME_ORDER)
-    bars = answers.settle(answers.with_previous(bars, {"previous": "close_px"}))
-    bars = answers.settle(answers.with_position(bars, "position"))
-    bars = answers.with_totals(bars, {"n_bars": F.count("*")})
-    return bars.select(
+
+    def line_up(series: Series, rows: DataFrame) -> DataFrame:
+        rows = series.with_totals(rows, {"n_bars": F.count("*")})
+        rows = series.settle(series.with_previous(rows, {"previous": "close_px"}))
+        return series.with_position(rows, "position")
+
+    return answers.apply(answers.gather(bars), line_up).select(
         *kept,
         simple_return(F.col("close_px"), F.col("previous")).cast("float").alias("ret"),
         (F.col("n_bars") - F.col("position")).cast("int").alias("recency"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickwarden.functions import checks
 from tickwarden.functions.prices import MID, NEAR, PRICES, Candle, leg_spread, leg_spread_share
 from tickwarden.operators.frames import INSTANT, SYMBOL_DAY, breaking_rules, dated
-from tickwarden.operators.series import TIME_ORDER, Series
+from tickwarden.operators.ordering import TIME_ORDER
+from tickwarden.operators.series import Series
 
 
 def bad_prices(spot: DataFrame) -> DataFrame:
@@ -52,12 +53,15 @@ def stale_windows(futures: DataFrame, min_run: int = 5) -> DataFrame:
     def mark_stale(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("stale", checks.check_stale(window, run=1).eqNullSafe(True))
 
+    def find_runs(days: Series, rows: DataFrame) -> DataFrame:
+        rows = days.settle(days.slide(rows, mark_stale, before=1))
+        rows = days.settle(days.with_position(rows, "position"))
+        return days.with_max_before(rows, "last_fresh", F.when(~F.col("stale"), F.col("position")))
+
     bars = dated(futures).select("seq", *INSTANT, "trade_date", NEAR.close, "near_month_volume")
-    days = Series.plan(bars, SYMBOL_DAY, TIME_ORDER)
-    marked = days.settle(days.slide(bars, mark_stale, before=1))
-    numbered = days.settle(days.with_position(marked, "position"))
     return (
-        days.with_max_before(numbered, "last_fresh", F.when(~F.col("stale"), F.col("position")))
+        Series.plan(bars, SYMBOL_DAY, TIME_ORDER)
+        .apply(bars, find_runs)
         .where("stale")
         .selectExpr("seq", *INSTANT, NEAR.close, "position - last_fresh AS run_length")
         .where(F.col("run_length") >= min_run)

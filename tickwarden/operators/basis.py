@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.prices import NEAR, PRICES
+from tickwarden.operators.crowding import crowded_keys
 from tickwarden.operators.frames import INSTANT, SYMBOL_DAY, dated, last_sent, timed, union_all
-from tickwarden.operators.series import crowded_keys
 from tickwarden.storage.scratch import stage
 
 

@@ -1,13 +1,14 @@
 """The option chain: call and put pairs, the move that they imply, and snapshot numbers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import floor_to_minutes
 from tickwarden.functions.prices import is_call, is_call_or_put, is_put
 from tickwarden.operators.frames import INSTANT, timed
+from tickwarden.operators.ordering import Ordering, by_time
 from tickwarden.operators.quantiles import interpolated_quantiles, rank_values
-from tickwarden.operators.series import Ordering, Series, by_time
+from tickwarden.operators.series import Series
 from tickwarden.storage.scratch import stage
 
 STRIKE = ["symbol", "expiry", "strike"]
@@ -70,19 +71,25 @@ def distinct_synthetics(quotes: DataFrame) -> DataFrame:
 
     Copies of a quote are counted before the join, so that they cannot multiply rows.
     """
-    prices = (
-        pairable(quotes)
-        .groupBy(*STRIKE_INSTANT, "close_px")
-        .agg(F.count_if(is_call()).alias("n_calls"), F.count_if(is_put()).alias("n_puts"))
-        .where(F.col("close_px").isNotNull())
-    )
-    calls = prices.where("n_calls > 0").selectExpr(*STRIKE_INSTANT, "close_px AS call", "n_calls")
-    puts = prices.where("n_puts > 0").selectExpr(*STRIKE_INSTANT, "close_px AS put", "n_puts")
+
+    def prices(side: Column, name: str) -> DataFrame:
+        priced = quotes.where(side).select(*STRIKE_INSTANT, F.col("close_px").alias(name)).dropna()
+        return priced.groupBy(*priced.columns).agg(F.count("*").alias(f"n_{name}s"))
+
+    calls, puts = prices(is_call(), "call"), prices(is_put(), "put")
     return calls.join(puts, STRIKE_INSTANT).selectExpr(
         *STRIKE_INSTANT, "call - put AS synthetic", "n_calls * n_puts AS n_pairs"
     )
 
 
+def extreme_synthetics(quotes: DataFrame) -> DataFrame:
+    """The lowest and the highest synthetic future of each strike and snapshot."""
+    call, put = (F.when(side, F.col("close_px")) for side in (is_call(), is_put()))
+    ends = F.array_distinct(F.array(F.min(call) - F.max(put), F.max(call) - F.min(put)))
+    ranges = pairable(quotes).groupBy(*STRIKE_INSTANT).agg(ends.alias("synthetic"))
+    return ranges.withColumn("synthetic", F.explode("synthetic"))
+
+
 def synthetic_changes(quotes: DataFrame) -> DataFrame:
     """The changes of each strike's synthetic future from one pair to the next, without pairing.
 
@@ -96,17 +103,21 @@ def synthetic_changes(quotes: DataFrame) -> DataFrame:
     Returns symbol, ts, the change as ``value``, the pairs it stands for as ``n_pairs``, and as
     ``weight`` those of them whose change is not null.
     """
-    legs = pairable(quotes).select(*STRIKE, "ts", is_call().alias("is_call"), "seq", "close_px")
-    strikes = Series.plan(legs, STRIKE, by_time("is_call", "seq"))
     snapshot = {name: F.expr(total) for name, total in _SNAPSHOT_TOTALS.items()}
-    paired = (
-        strikes.with_totals(strikes.gather(legs), snapshot, by=["ts"])
-        .where("n_calls > 0 AND n_puts > 0")
-        .withColumn("last_pair", F.expr("close_px - last_put"))
-    )
     previous = {f"previous_{name}": name for name in ("ts", "is_call", "close_px", "last_pair")}
+
+    def look_around(strikes: Series, rows: DataFrame) -> DataFrame:
+        paired = (
+            strikes.with_totals(strikes.gather(rows), snapshot, by=["ts"])
+            .where("n_calls > 0 AND n_puts > 0")
+            .withColumn("last_pair", F.expr("close_px - last_put"))
+        )
+        return strikes.with_previous(paired, previous)
+
+    legs = pairable(quotes).select(*STRIKE, "ts", is_call().alias("is_call"), "seq", "close_px")
     return (
-        strikes.with_previous(strikes.settle(paired), previous)
+        Series.plan(legs, STRIKE, by_time("is_call", "seq"))
+        .apply(legs, look_around)
         .selectExpr(*INSTANT, f"{_STEP} AS step")
         .where("step IS NOT NULL")
         .selectExpr(

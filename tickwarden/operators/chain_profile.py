@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions import checks
 from tickwarden.functions.prices import is_call, is_call_or_put, is_put
 from tickwarden.operators.chain import STRIKE_INSTANT
-from tickwarden.operators.frames import INSTANT, dated, timed
+from tickwarden.operators.frames import INSTANT, dated
 
 # Sketches of 2**15 registers have a standard error of 0.6 percent and count small sets exactly.
 _SKETCH_BITS = 15
@@ -57,21 +57,31 @@ def iv_profile(quotes: DataFrame, high: float = 1.0, extreme: float = 1.5) -> Da
 
 
 def intrinsic_violations(quotes: DataFrame, spot: DataFrame, buffer: float = 0.98) -> DataFrame:
-    """The options that cost less than ``buffer`` times what exercising them would bring."""
-    options = timed(quotes).where(is_call_or_put()).selectExpr(
+    """The options that cost less than ``buffer`` times what exercising them would bring.
+
+    Each quote is first tried against the minute's most favourable spot close. Only those that fail
+    there meet the spot bars one by one.
+    """
+    options = quotes.where(is_call_or_put() & F.isnotnull("strike")).selectExpr(
         "seq AS option_seq", *INSTANT, "expiry", "strike", "side", "close_px AS option_close"
     )
-    closes = spot.selectExpr("seq AS spot_seq", *INSTANT, "close_px AS spot_close")
-    above_strike = F.col("spot_close") - F.col("strike")
-    payoff = F.greatest(F.when(is_call(), above_strike).otherwise(-above_strike), F.lit(0.0))
+    closes = spot.selectExpr("seq AS spot_seq", *INSTANT, "close_px AS spot_close").dropna()
+    ranges = closes.groupBy(*INSTANT).agg(
+        F.min("spot_close").alias("lowest"), F.max("spot_close").alias("highest")
+    )
+
+    def payoff(for_call: str, for_put: str) -> Column:
+        strike = F.col("strike")
+        gain = F.when(is_call(), F.col(for_call) - strike).otherwise(strike - F.col(for_put))
+        return F.greatest(gain, F.lit(0.0))
+
     return (
-        options.where("strike IS NOT NULL")
-        .join(closes.where("spot_close IS NOT NULL"), INSTANT)
-        .where(F.col("option_close") < payoff * buffer)
-        .select(
-            "option_seq", "spot_seq", *INSTANT, "expiry", "strike", "side",
-            "option_close", "spot_close", payoff.alias("intrinsic"),
-        )
+        options.join(ranges, INSTANT)
+        .where(F.col("option_close") < payoff("highest", "lowest") * buffer)
+        .join(closes, INSTANT)
+        .withColumn("intrinsic", payoff("spot_close", "spot_close"))
+        .where(F.col("option_close") < F.col("intrinsic") * buffer)
+        .select("option_seq", "spot_seq", *options.columns[1:], "spot_close", "intrinsic")
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import date_of, floor_to_minutes
-from tickwarden.operators.series import Ordering, Series, by_counter
+from tickwarden.operators.ordering import Ordering, by_counter
+from tickwarden.operators.series import Series
 from tickwarden.storage.scratch import stage
 
 DELIVERY = ["file_path", "delivered_at"]

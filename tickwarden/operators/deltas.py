@@ -11,8 +11,9 @@ from tickwarden.functions.clock import MINUTES_PER_DAY, floor_to_minutes, minute
 from tickwarden.functions.prices import NEAR, PRICES, is_call, is_put
 from tickwarden.operators.chain import STRIKE, pairable
 from tickwarden.operators.frames import INSTANT, last_sent, timed
+from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.quantiles import interpolated_quantiles, rank_values
-from tickwarden.operators.series import TIME_ORDER, Series
+from tickwarden.operators.series import Series
 
 SPOT_MOVE, FUTURES_MOVE, OPTIONS_MOVE = MOVES = ("delta_s", "delta_f", "delta_o")
 

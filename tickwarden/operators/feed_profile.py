@@ -16,7 +16,8 @@ from tickwarden.operators.frames import (
     timed,
     top_rows,
 )
-from tickwarden.operators.series import ARRIVAL_ORDER, Series
+from tickwarden.operators.ordering import ARRIVAL_ORDER
+from tickwarden.operators.series import Series
 from tickwarden.sources.tables import Markets
 
 Feeds = Mapping[str, DataFrame]

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import time_to_expiry
 from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
-from tickwarden.operators.chain import distinct_synthetics, pair_calls_puts
+from tickwarden.functions.prices import NEAR
+from tickwarden.operators.chain import (
+    STRIKE_INSTANT,
+    distinct_synthetics,
+    extreme_synthetics,
+    pair_calls_puts,
+)
 from tickwarden.operators.frames import INSTANT, labelled_union
-from tickwarden.operators.quantiles import sketched_quantiles
+from tickwarden.operators.quantiles import nearest_quantiles, rank_values
 from tickwarden.sources.tables import Markets
 from tickwarden.storage.scratch import stage
 
@@ -33,15 +39,24 @@ def _bar_inputs(markets: Markets) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
-def _join_bars(spot: DataFrame, futures: DataFrame, vix: DataFrame) -> DataFrame:
-    years = time_to_expiry(F.col("ts"), F.col("near_month_expiry"))
-    return spot.join(futures.withColumn("t_years", years), INSTANT).join(vix, "ts")
+def _bar_values(markets: Markets) -> tuple[DataFrame, DataFrame, DataFrame]:
+    spot, futures, vix = _bar_inputs(markets)
+    return spot.drop("spot_seq"), futures.drop("futures_seq"), vix.drop("vix_seq").distinct()
+
+
+def _with_years(futures: DataFrame) -> DataFrame:
+    return futures.withColumn("t_years", time_to_expiry(F.col("ts"), F.col("near_month_expiry")))
+
+
+def _join_bars(rows: DataFrame, futures: DataFrame, vix: DataFrame) -> DataFrame:
+    return rows.join(_with_years(futures), INSTANT).join(vix, "ts")
 
 
 def unison_join(markets: Markets, match_expiry: bool = True) -> DataFrame:
     """Every combination of the four feeds at one symbol and time, for results that list them."""
+    spot, futures, vix = _bar_inputs(markets)
     pairs = pair_calls_puts(markets.options, match_expiry)
-    return _join_bars(*_bar_inputs(markets)).join(pairs, INSTANT)
+    return _join_bars(pairs.join(spot, INSTANT), futures, vix)
 
 
 def parity_errors(
@@ -59,10 +74,21 @@ def parity_errors(
 
 
 def isolated_options(markets: Markets, model: ParityModel = STANDARD_PARITY) -> DataFrame:
-    """The combinations whose call and put are far off while spot and futures agree closely."""
+    """The combinations whose call and put are far off while spot and futures agree closely.
+
+    Only strikes whose extreme prices are far from the extreme futures prices are combined at all.
+    """
+    _, futures, vix = _bar_values(markets)
+    strays = stage(
+        _join_bars(extreme_synthetics(markets.options), _extremes(futures, "near_close"), vix)
+        .where(model.options_far_from_futures())
+        .select(*STRIKE_INSTANT)
+    )
+    quotes = markets.options.join(strays, STRIKE_INSTANT, "left_semi")
     return (
-        unison_join(markets)
-        .where(model.carry_tight() & model.options_astray())
+        unison_join(markets._replace(options=quotes))
+        .where(model.carry_tight() & model.options_far_from_spot())
+        .where(model.options_far_from_futures())
         .select(
             *COMBINATION, *INSTANT, "expiry", "strike", "close_ce", "close_pe", "vix_close",
             model.futures_options_error().alias("e_fo"),
@@ -78,8 +104,7 @@ def blamed_minutes(
     The prices that escape blame form one interval, so among repeats of the accused market only
     the lowest and the highest price need to be tried.
     """
-    spot, futures, vix = (rows.drop(rows.columns[0]) for rows in _bar_inputs(markets))
-    vix = vix.distinct()
+    spot, futures, vix = _bar_values(markets)
     trials = {
         "spot": _join_bars(_extremes(spot, "spot_close"), futures, vix),
         "futures": _join_bars(spot, _extremes(futures, "near_close"), vix),
@@ -110,16 +135,23 @@ def isolated_bars(markets: Markets, model: ParityModel = STANDARD_PARITY) -> Dat
 def parity_error_quantiles(
     futures: DataFrame, quotes: DataFrame, model: ParityModel = STANDARD_PARITY
 ) -> DataFrame:
-    """Per symbol, sketched quantiles of the parity error of options that expire with the futures."""
-    near = futures.selectExpr(*INSTANT, "near_month_expiry AS expiry", "near_month_close AS near_close")
-    return (
-        pair_calls_puts(quotes)
-        .join(near.withColumn("t_years", time_to_expiry(F.col("ts"), F.col("expiry"))), [*INSTANT, "expiry"])
-        .select("symbol", F.abs(model.futures_options_error()).alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("symbol")
-        .agg(F.count("*").alias("n_values"), *sketched_quantiles({"p50": 0.5, "p95": 0.95, "p99": 0.99}))
+    """Per symbol, quantiles of the parity error of the options that expire with the futures.
+
+    Copies enter as weights instead of multiplying rows. Spark's sketch takes no weights, so the
+    values are ranked exactly.
+    """
+    near = futures.groupBy(*INSTANT, "near_month_expiry", F.col(NEAR.close).alias("near_close"))
+    near = _with_years(near.count()).withColumnRenamed("near_month_expiry", "expiry")
+    errors = (
+        distinct_synthetics(quotes)
+        .join(near, [*INSTANT, "expiry"])
+        .withColumn("value", F.abs(model.futures_options_error()))
+        .selectExpr("symbol", "value", "n_pairs * count AS weight")
+        .where("value IS NOT NULL")
     )
+    quantiles = nearest_quantiles({"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    ranked = rank_values(errors, ["symbol"], sized_like=quotes)
+    return ranked.groupBy("symbol").agg(F.sum("weight").alias("n_values"), *quantiles)
 
 
 def _extremes(rows: DataFrame, price: str) -> DataFrame:

@@ -9,7 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.series import Ordering, Series, crowded_keys
+from tickwarden.operators.crowding import crowded_keys
+from tickwarden.operators.ordering import Ordering
+from tickwarden.operators.series import Series
 from tickwarden.storage.scratch import stage
 
 
@@ -36,7 +38,11 @@ def rank_values(
         merged = values.groupBy(*keys, "value").agg(*[F.sum(name).alias(name) for name in amounts])
         values = stage(merged)
         series = Series.plan(values, keys, VALUE_ORDER)
-    totalled = series.with_totals(values, {"total_weight": F.sum("weight")})
+    return series.apply(values, _add_weights)
+
+
+def _add_weights(series: Series, values: DataFrame) -> DataFrame:
+    totalled = series.with_totals(series.gather(values), {"total_weight": F.sum("weight")})
     return series.with_sum_before(totalled, "weight_before", F.col("weight"))
 
 
@@ -58,6 +64,12 @@ def interpolated_quantiles(probabilities: Mapping[str, float]) -> list[Column]:
     return [quantile(probability).alias(name) for name, probability in probabilities.items()]
 
 
+def nearest_quantiles(probabilities: Mapping[str, float]) -> list[Column]:
+    """As ``interpolated_quantiles``, but each is the value nearest to that position."""
+    last = F.col("total_weight") - 1
+    return [_value_at(F.round(share * last)).alias(name) for name, share in probabilities.items()]
+
+
 def weighted_median() -> Column:
     """Aggregate over ranked values: the one with the least weighted distance to all others."""
     return _value_at(F.col("total_weight") / 2)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.prices import simple_return
 from tickwarden.operators.frames import INSTANT, timed
-from tickwarden.operators.series import TIME_ORDER, Series
+from tickwarden.operators.ordering import TIME_ORDER
+from tickwarden.operators.series import Series
 
 LOOKBACKS = (1, 2, 3, 5)
 

@@ -1,165 +1,76 @@
 """Ordered windows that stay parallel when one key holds a large share of the rows.
 
-A Spark window sends all rows of a key to one task. ``Series.plan`` therefore counts rows per key
-first. Keys within the limit ``spark.tickwarden.maxGroupRows`` get an ordinary window. A crowded
-key is cut into blocks of consecutive rows that are processed side by side; only the few rows at
-the seams between blocks, or one subtotal per block, meet in a further pass. Either way the result
-is exactly that of one window over the whole key.
+A Spark window sends all rows of a key to one task. Here, only keys within the group limit get such
+a window. A crowded key is cut into blocks of consecutive rows that are processed side by side; only
+the few rows at the seams between blocks, or one subtotal per block, meet in a further pass. Either
+way the result is exactly that of one window over the whole key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import date_of, floor_to_minutes
+from tickwarden.operators.crowding import choose_blocks, crowded_keys
 from tickwarden.operators.frames import union_all
+from tickwarden.operators.ordering import Ordering
 from tickwarden.storage.scratch import stage
 
-GROUP_LIMIT_SETTING = "spark.tickwarden.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 100_000
-
-# With more crowded keys than this, every key is cut instead of listing the crowded ones.
-_MAX_LISTED_KEYS = 1_000
-# About how many rows of a block go on to the next pass.
-_SEAM_ROWS = 10
-# An input with fewer bytes than this per row of the limit is one task's work even as a whole.
-_BYTES_PER_ROW = 64
-
-
-@dataclass(frozen=True)
-class Ordering:
-    """An order of rows, and the ways to cut it.
-
-    Attributes:
-        columns: the ascending sort columns.
-        cuts: given the row limit, expressions from coarse to fine. Rows with equal values of one
-            of them are consecutive in the order, and each one subdivides those before it.
-    """
-
-    columns: tuple[str, ...]
-    cuts: Callable[[int], list[Column]]
-
-
-def by_counter(*columns: str) -> Ordering:
-    """Order by columns of which the last is an integer that is unique given the others.
-
-    A range of that integer then holds no more rows than it is wide.
-    """
-    *leading, counter = columns
-
-    def cuts(limit: int) -> list[Column]:
-        widths = [width for width in (limit**3, limit**2, limit) if width < 2**63]
-        return [F.struct(*leading, F.expr(f"{counter} div {width}")) for width in widths]
-
-    return Ordering(columns, cuts)
-
-
-def by_time(*ties: str) -> Ordering:
-    """Order by ``ts``. Repeats of a time are ordered, and cut, as ``by_counter(*ties)``."""
-
-    def cuts(limit: int) -> list[Column]:
-        minute = floor_to_minutes(F.col("ts"))
-        periods = [date_of("ts"), minute, F.struct(minute, F.second("ts"))]
-        return periods + by_counter("ts", *ties).cuts(limit)
-
-    return Ordering(("ts", *ties), cuts)
-
-
-ARRIVAL_ORDER = by_counter("seq")
-TIME_ORDER = by_time("seq")
-
-
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one key that may meet in one task."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` reads. Spark counts an unknown source as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-
-
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the key columns that holds for every key above the limit; None if none is.
-
-    This runs one job over the key columns, unless the whole input is only a few megabytes.
-    """
-    limit = group_limit(rows.sparkSession)
-    if _input_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return None
-    key = F.xxhash64(*keys)
-    over = rows.groupBy(key.alias("key")).count().where(F.col("count") > limit)
-    found = over.select("key").orderBy("key").limit(_MAX_LISTED_KEYS + 1).collect()
-    if not found:
-        return None
-    return key.isin([row.key for row in found]) if len(found) <= _MAX_LISTED_KEYS else F.lit(True)
-
-
-def _choose_blocks(rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> tuple[Column, ...]:
-    """The coarsest cut whose blocks fit the limit, then coarser ones while the seams do not."""
-    limit = group_limit(rows.sparkSession)
-    blocks: tuple[Column, ...] = ()
-    for cut in ordering.cuts(limit):
-        sizes = rows.groupBy(*keys, cut).count()
-        per_key = sizes.groupBy(*keys).agg(F.max("count").alias("rows"), F.count("*").alias("cuts"))
-        largest, most = per_key.agg(F.max("rows"), F.max("cuts")).first()
-        blocks = (cut, *blocks) if most * _SEAM_ROWS > limit and most > _SEAM_ROWS else (cut,)
-        if most == 1:
-            blocks = ()
-        if largest <= limit:
-            break
-    return blocks
-
 
 @dataclass(frozen=True, eq=False)
 class Series:
     """How the rows of each key are put in order, and how crowded keys are cut.
 
     A series planned on one frame can be used on any frame derived from it that has the same key
-    and order columns and no more rows per key. Plan it on the cheapest one to scan.
+    and order columns and no more rows per key. Plan it on the one that is cheapest to scan.
 
     Attributes:
         keys: the columns that tell one series from another.
         order: the sort columns.
-        crowded: selects the rows of the keys that are cut; None if there are none.
-        blocks: the cuts applied to these rows, from fine to coarse.
+        blocks: the cuts, from fine to coarse; none if no key is crowded.
+        crowded: selects the keys that are cut; None if all keys are treated alike.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    crowded: Column | None = None
     blocks: tuple[Column, ...] = ()
+    crowded: Column | None = None
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> "Series":
         """Measure the keys of ``rows`` and choose cuts for those that need them."""
         crowded = crowded_keys(rows, keys)
-        blocks = () if crowded is None else _choose_blocks(rows.where(crowded), keys, ordering)
-        return cls(tuple(keys), ordering.columns, crowded, blocks)
+        blocks = () if crowded is None else choose_blocks(rows.where(crowded), keys, ordering)
+        return cls(tuple(keys), ordering.columns, blocks, crowded)
 
     def subdivide(self, rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> "Series":
-        """Plan a series on finer keys. Only parts of crowded keys need to be measured."""
-        if self.crowded is None:
+        """Plan a series on finer keys, which needs no measuring if this one has no cuts."""
+        if not self.blocks:
             return Series(tuple(keys), ordering.columns)
-        return Series.plan(rows.where(self.crowded), keys, ordering)
+        return Series.plan(rows, keys, ordering)
 
-    @property
-    def is_split(self) -> bool:
-        """Whether any key is cut into blocks."""
-        return bool(self.blocks)
+    def apply(
+        self, rows: DataFrame, steps: Callable[["Series", DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Run several steps on the crowded keys and on all others separately.
+
+        The others then share one shuffle between the steps, as if no key were crowded.
+        """
+        if self.crowded is None:
+            return steps(self, rows)
+        ordinary = steps(Series(self.keys, self.order), rows.where(~self.crowded))
+        return ordinary.unionByName(steps(replace(self, crowded=None), rows.where(self.crowded)))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort once if no key is cut, so that windows on finer keys need not."""
-        if self.is_split:
+        if self.blocks:
             return rows
         return rows.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Stage costly rows if a key is cut, since every step then reads its input repeatedly."""
-        return stage(rows) if self.is_split else rows
+        """Stage costly rows if keys are cut, since every step then reads its input repeatedly."""
+        return stage(rows) if self.blocks else rows
 
     def slide(
         self,
@@ -173,27 +84,25 @@ class Series:
         A row's result may depend on at most ``before`` earlier and ``after`` later rows.
         ``compute`` must keep every row, and every column that it does not know.
         """
-        if not self.is_split:
+        if self.crowded is not None:
+            return self.apply(rows, lambda alike, part: alike.slide(part, compute, before, after))
+        if not self.blocks:
             return compute(rows, self._window())
 
-        settled = []
-        rows = rows.withColumn("_open", F.lit(True))
-        seams = rows.where(self.crowded)
+        # A row is open until a pass finds all its neighbours in its block. Open rows go on to the
+        # next pass, together with the rows near enough to the block's ends to be their neighbours.
+        window = self._window("_block")
+        position = {
+            "_inner": _has_neighbours(window, before, after),
+            "_deep": _has_neighbours(window, before + after, before + after),
+        }
+        settled, seams = [], rows.withColumn("_open", F.lit(True))
         for block in self.blocks:
-            window = self._window("_block")
-            placed = seams.withColumn("_block", block).withColumns(
-                {
-                    "_inner": _has_neighbours(window, before, after),
-                    "_deep": _has_neighbours(window, before + after, before + after),
-                }
-            )
-            settled.append(compute(placed, window).where(F.col("_open") & F.col("_inner")))
-            seams = placed.where(~F.col("_deep")).withColumn(
-                "_open", F.col("_open") & ~F.col("_inner")
-            )
-        rest = union_all([rows.where(~self.crowded), seams])
-        settled.append(compute(rest, self._window()).where("_open"))
-        return union_all(settled).drop("_open", "_block", "_inner", "_deep")
+            placed = self._spread(seams, block).withColumns(position)
+            settled.append(compute(placed, window).where("_open AND _inner").drop("_block"))
+            seams = placed.where("NOT _deep").withColumn("_open", F.expr("_open AND NOT _inner"))
+        settled.append(compute(seams, self._window()).where("_open"))
+        return union_all(settled).drop("_open", "_block", *position)
 
     def with_previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add, under each new name, the previous row's value of the column that it maps to."""
@@ -205,9 +114,7 @@ class Series:
 
     def with_sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of ``value`` over all earlier rows of the key; 0 for its first row."""
-        summed = self._accumulate(
-            rows, name, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)
-        )
+        summed = self._accumulate(rows, name, value, F.sum, _add_known)
         return summed.withColumn(name, F.zeroifnull(name))
 
     def with_max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -222,17 +129,23 @@ class Series:
         self, rows: DataFrame, totals: Mapping[str, Column], by: Sequence[str] = ()
     ) -> DataFrame:
         """Add aggregates over all rows that share a row's key and its columns ``by``."""
+        if self.crowded is not None:
+            return self.apply(rows, lambda alike, part: alike.with_totals(part, totals, by))
         group = (*self.keys, *by)
-        whole = {name: total.over(Window.partitionBy(*group)) for name, total in totals.items()}
-        if not self.is_split:
-            return rows.withColumns(whole)
-        busy = rows.where(self.crowded)
-        summary = busy.groupBy(*group).agg(*[total.alias(name) for name, total in totals.items()])
-        return union_all([rows.where(~self.crowded).withColumns(whole), _attach(busy, summary, group)])
+        if not self.blocks:
+            window = Window.partitionBy(*group)
+            return rows.withColumns({name: total.over(window) for name, total in totals.items()})
+        summary = rows.groupBy(*group).agg(*[total.alias(name) for name, total in totals.items()])
+        return _attach(rows, summary, group)
 
     def _window(self, *block: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *block).orderBy(*self.order)
 
+    def _spread(self, rows: DataFrame, block: Column) -> DataFrame:
+        """Shuffle by block. Copies compress so well that adaptive execution would reunite them."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.withColumn("_block", block).repartition(tasks, *self.keys, "_block")
+
     def _accumulate(
         self,
         rows: DataFrame,
@@ -241,31 +154,35 @@ class Series:
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
+        """Within each block a running aggregate, combined with that of all earlier blocks."""
+        if self.crowded is not None:
+            return self.apply(
+                rows, lambda alike, part: alike._accumulate(part, name, value, aggregate, combine)
+            )
+
         def so_far(*block: str) -> Column:
             earlier = self._window(*block).rowsBetween(Window.unboundedPreceding, -1)
             return aggregate(value).over(earlier)
 
-        if not self.is_split:
+        if not self.blocks:
             return rows.withColumn(name, so_far())
 
-        group = (*self.keys, "_block")
-        busy = rows.where(self.crowded).withColumn("_block", self.blocks[0])
+        block, group = self.blocks[0], (*self.keys, "_block")
         subtotals = (
-            busy.groupBy(*group)
+            rows.groupBy(*self.keys, block)
             .agg(aggregate(value).alias("_subtotal"), F.min(F.struct(*self.order)).alias("_first"))
             .select(*self.keys, "_first.*", "_subtotal")
         )
         carried = (
             replace(self, blocks=self.blocks[1:])
             ._accumulate(subtotals, name, F.col("_subtotal"), aggregate, combine)
-            .select(*self.keys, self.blocks[0].alias("_block"), F.col(name).alias("_carried"))
+            .select(*self.keys, block.alias("_block"), F.col(name).alias("_carried"))
         )
-        finished = (
-            _attach(busy.withColumn(name, so_far("_block")), carried, group)
+        return (
+            _attach(self._spread(rows, block).withColumn(name, so_far("_block")), carried, group)
             .withColumn(name, combine(F.col("_carried"), F.col(name)))
             .drop("_block", "_carried")
         )
-        return union_all([rows.where(~self.crowded).withColumn(name, so_far()), finished])
 
 
 def _has_neighbours(window: WindowSpec, before: int, after: int) -> Column:
@@ -273,7 +190,15 @@ def _has_neighbours(window: WindowSpec, before: int, after: int) -> Column:
     return F.lag(present, before, False).over(window) & F.lead(present, after, False).over(window)
 
 
+def _add_known(one: Column, other: Column) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)
+
+
 def _attach(rows: DataFrame, summary: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Join one summary row per group onto its rows. Null keys form a group, as in a window."""
+    """Join one summary row per group onto its rows. Null keys form a group, as in a window.
+
+    The summary is staged so that Spark knows its size, and broadcasts it if it is small.
+    """
     key = F.struct(*group).alias("_group")
-    return rows.select("*", key).join(summary.select("*", key).drop(*group), "_group").drop("_group")
+    summary = stage(summary).select("*", key).drop(*group)
+    return rows.select("*", key).join(summary, "_group").drop("_group")

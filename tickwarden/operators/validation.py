@@ -11,9 +11,10 @@ from tickwarden.functions.anomaly import Anomaly, stamp_code
 from tickwarden.functions.prices import MID, NEAR, PRICES, Candle
 from tickwarden.operators.chain import CONTRACT, STRIKE
 from tickwarden.operators.frames import SYMBOL_DAY, dated
+from tickwarden.operators.ordering import ARRIVAL_ORDER, TIME_ORDER, Ordering
 from tickwarden.operators.quarantine import QUOTE_RULES, admitted
 from tickwarden.operators.repairs import impute_moving_mean, impute_previous, repair_faults
-from tickwarden.operators.series import ARRIVAL_ORDER, Ordering, Series
+from tickwarden.operators.series import Series
 
 # A repaired price averages three rows, of which the oldest may have been filled from the row
 # before it; whether a row is filled depends on the row after it.
@@ -108,14 +109,17 @@ def _validate_bars(
             faults[Anomaly.STALE] = checks.check_stale(window, limits.stale_run, "_raw_close")
         return add_faults(rows, faults)
 
-    bars = dated(bars)
-    history = Series.plan(bars, ["symbol"], arrival)
-    days = history.subdivide(bars, SYMBOL_DAY, arrival)
-    bars = bars.withColumns({"anomaly_code": stamp_code(row_faults), "_raw_close": F.col(leader.close)})
-    bars = history.slide(bars, follow_history, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
-    bars = days.with_totals(days.settle(bars), {"_copies": F.count("*")}, by=["ts"])
-    bars = days.slide(bars, follow_day, before=limits.stale_run if find_stale else 1)
-    return bars.drop("_raw_close", "_copies")
+    def follow(history: Series, rows: DataFrame) -> DataFrame:
+        days = history.subdivide(rows, SYMBOL_DAY, arrival)
+        rows = history.slide(rows, follow_history, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
+        rows = days.with_totals(days.settle(rows), {"_copies": F.count("*")}, by=["ts"])
+        return days.slide(rows, follow_day, before=limits.stale_run if find_stale else 1)
+
+    stamped = dated(bars).withColumns(
+        {"anomaly_code": stamp_code(row_faults), "_raw_close": F.col(leader.close)}
+    )
+    checked = Series.plan(stamped, ["symbol"], arrival).apply(stamped, follow)
+    return checked.drop("_raw_close", "_copies")
 
 
 def add_faults(rows: DataFrame, faults: Mapping[Anomaly, Column]) -> DataFrame:
@@ -143,8 +147,8 @@ def validate_options(quotes: DataFrame, check_contracts: bool = False) -> DataFr
         return rows.withColumn("anomaly_code", stamp_code(faults))
 
     quotes = admitted(quotes, QUOTE_RULES)
-    strikes = Series.plan(quotes, STRIKE, ARRIVAL_ORDER)
-    contracts = strikes.subdivide(quotes, CONTRACT, ARRIVAL_ORDER)
+    contracts = Series.plan(quotes, CONTRACT, ARRIVAL_ORDER)
     if check_contracts:
+        strikes = Series.plan(quotes, STRIKE, TIME_ORDER)
         quotes = strikes.with_totals(strikes.gather(quotes), {"_sides": F.count("*")}, by=["ts"])
     return dated(contracts.slide(quotes, stamp, before=1)).drop("_sides")

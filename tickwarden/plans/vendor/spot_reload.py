@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickwarden.concurrency import run_together
 from tickwarden.functions.prices import PRICES
 from tickwarden.operators.frames import union_all
+from tickwarden.operators.ordering import by_counter
 from tickwarden.operators.repairs import BEFORE_FILL, BEFORE_MEAN, undo_repairs
-from tickwarden.operators.series import by_counter
 from tickwarden.operators.validation import validate_spot
 from tickwarden.plans.vendor.files import read_latest
 from tickwarden.plans.warehouse.steps import store_quarantine

@@ -171,4 +171,4 @@ class Warehouse:
 
     @property
     def _state_path(self) -> str:
-        return f"{self.root}/metadata/state"
+        return f"{self.root}/_STATE"

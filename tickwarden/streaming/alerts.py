@@ -15,7 +15,8 @@ from tickwarden.operators.frames import (
     top_rows,
     union_all,
 )
-from tickwarden.operators.series import ARRIVAL_ORDER, Series
+from tickwarden.operators.ordering import ARRIVAL_ORDER
+from tickwarden.operators.series import Series
 from tickwarden.operators.validation import STANDARD_LIMITS
 from tickwarden.storage.table import Layout
 from tickwarden.streaming.job import StreamJob
