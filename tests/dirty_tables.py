@@ -66,13 +66,16 @@ class Exchange:
     def volume(self) -> int | None:
         return self.rarely(0.06, self.random.randint(1, 999), None, 0, 4_294_967_295)
 
+    def volatility(self) -> float | None:
+        return self.rarely(0.1, self.random.randint(10, 30) / 100, None, 0.0, 1.2, 9.0)
+
     def copies(self) -> range:
         return range(self.rarely(0.2, 1, 0, 0, 2, 2, 3))
 
     def spot(self) -> list[Record]:
         rows = [
-            {**self.origin("spot", symbol, ts), **self.candle(PRICES, level), "volume": self.volume()}
-            for (symbol, ts), level in self.levels.items()
+            {**self.origin("spot", *instant), **self.candle(PRICES, level), "volume": self.volume()}
+            for instant, level in self.levels.items()
             for _ in self.copies()
         ]
         lonely = [{**row, "symbol": "SPOT_ONLY"} for row in rows[:3]]
@@ -113,7 +116,7 @@ class Exchange:
                         "side": self.rarely(0.03, side, None, "ce", "PE ", "ＣＥ"),
                         "volume": self.volume(),
                         "oi": self.volume(),
-                        "iv": self.rarely(0.1, self.random.randint(10, 30) / 100, None, 0.0, 1.2, 9.0),
+                        "iv": self.volatility(),
                     }
                     for _ in self.copies()
                 )

@@ -17,7 +17,10 @@ def spot_file(symbol, day):
 def store(spark, tmp_path):
     """One bar of ABC on each of four days, and one of XYZ on the second."""
     days = [("ABC", 0), ("ABC", 1), ("ABC", 2), ("ABC", 3), ("XYZ", 1)]
-    bars = [spot_bar(at(0, d), 100, symbol=name, source_file=spot_file(name, d)) for name, d in days]
+    bars = [
+        spot_bar(at(0, day), 100, symbol=symbol, source_file=spot_file(symbol, day))
+        for symbol, day in days
+    ]
     table = Table(spark, str(tmp_path / "spot"), spot_reload.RELOADABLE_SPOT)
     spot_reload.store_history(table, frame(spark, "spot_bars", bars))
     return table

@@ -68,7 +68,8 @@ def test_floods_of_copies_are_never_paired(spark, tmp_path):
 )
 def test_spikes_are_judged_by_their_echo(spark, moves, verdicts):
     spot, futures, calls = ([(at(0), 900), (at(5), 900 + move)] for move in moves)
-    quotes = [quote(ts, "CE", close) for ts, close in calls] + [quote(ts, "PE", 1) for ts, _ in calls]
+    quotes = [quote(ts, "CE", close) for ts, close in calls]
+    quotes += [quote(ts, "PE", 1) for ts, _ in calls]
     judged = deltas.classify_spikes(
         frame(spark, "spot_bars", [spot_bar(*bar) for bar in spot]),
         frame(spark, "futures_bars", [futures_bar(*bar) for bar in futures]),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, frame, futures_bar, quote, spot_bar, write_tables
 from tickwarden.definitions import expand_sql
-from tickwarden.models import smile, tick_classifier
-from tickwarden.operators import basis, chain_profile
+from tickwarden.models import sigma_clip, smile, tick_classifier
+from tickwarden.operators import chain_profile
 from tickwarden.plans.access.timings import approx_latency_percentiles
 from tickwarden.plans.estimation import distributions, fits
 from tickwarden.sources.tables import read_tables
@@ -70,13 +70,15 @@ def test_implied_volatility_reprices_the_option(spark, data_dir):
 
 def test_carry_rate_has_the_least_loss(spark, data_dir):
     points = query(
-        f"""SELECT symbol, {YEARS_TO("near_month_expiry")} AS t, near_month_close / close_px AS ratio
+        f"""SELECT symbol, {YEARS_TO("near_month_expiry")} AS t,
+                near_month_close / close_px AS ratio
             FROM {MATCHED_BARS} WHERE t > 0 AND close_px > 0 AND near_month_close > 0""",
         data_dir,
     )
     for fit, rows in with_their_rows(fits.fit_carry_rate(spark, data_dir), points, ["symbol"]):
         t, y = rows.t.to_numpy(), np.log(rows.ratio.to_numpy())
-        own, default, *others = np.abs(y - np.outer([fit.carry_rate, 0.053, *y / t], t)).mean(axis=1)
+        rates = [fit.carry_rate, 0.053, *y / t]
+        own, default, *others = np.abs(y - np.outer(rates, t)).mean(axis=1)
         assert fit.n_points == len(rows)
         assert (fit.fitted_loss, fit.default_loss) == pytest.approx((own, default))
         assert own == pytest.approx(min(others))
@@ -132,7 +134,7 @@ def test_a_gross_error_does_not_hide_a_smaller_one(spark):
     gaps = [10] * 20 + [60, 9_000]
     spot = frame(spark, "spot_bars", [spot_bar(at(i), 100) for i in range(len(gaps))])
     futures = [futures_bar(at(i), 100 + gap) for i, gap in enumerate(gaps)]
-    day = basis.basis_sigma_clip(spot, frame(spark, "futures_bars", futures)).first()
+    day = sigma_clip.basis_sigma_clip(spot, frame(spark, "futures_bars", futures)).first()
     assert day[2:] == (22, 2, 2, 10, 0)
 
 
@@ -207,8 +209,8 @@ def test_classifier_labels_and_splits(spark, dirty_dir):
 
 
 def test_held_out_labels_change_no_score(spark, dirty_dir):
-    spot, futures, reviews = read_tables(spark, dirty_dir, "spot_bars", "futures_bars", "tick_reviews")
-    features = stage(tick_classifier.tick_features(spot, futures))
+    *bars, reviews = read_tables(spark, dirty_dir, "spot_bars", "futures_bars", "tick_reviews")
+    features = stage(tick_classifier.tick_features(*bars))
 
     def scores(verdicts):
         ticks = tick_classifier.label_ticks(features, verdicts)

@@ -52,7 +52,7 @@ def test_small_input_gets_a_plain_window(bars):
 @pytest.mark.parametrize(("before", "after"), [(1, 0), (3, 1), (0, 2)])
 def test_sliding(bars, tiny_groups, ordering, before, after):
     def neighbours(rows, window):
-        nearby = F.collect_list(F.col("seq").cast("string")).over(window.rowsBetween(-before, after))
+        nearby = F.expr("collect_list(string(seq))").over(window.rowsBetween(-before, after))
         return rows.withColumn("nearby", nearby)
 
     series = Series.plan(bars, ["symbol"], ordering)

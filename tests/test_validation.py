@@ -77,8 +77,10 @@ def test_stale_run_needs_five_traded_bars(spark):
 
 def test_near_leg_decides_and_both_legs_are_repaired(spark):
     closes = [(100, 101), (110, 111), (100, 101), (100, 120)]
-    records = [futures_bar(at(i), near, mid_month_close=mid, mid_month_high=mid)
-               for i, (near, mid) in enumerate(closes)]
+    records = [
+        futures_bar(at(i), near, mid_month_close=mid, mid_month_high=mid)
+        for i, (near, mid) in enumerate(closes)
+    ]
     checked = validate_futures(frame(spark, "futures_bars", records)).orderBy("seq").collect()
     assert [bar.mid_month_close for bar in checked] == [101, 101, 101, 120]
     assert [bar.anomaly_code for bar in checked] == [0, 16384, 0, 32]

@@ -11,7 +11,7 @@ from tickwarden.operators.deliveries import arrival_offsets, latest_deliveries
 from tickwarden.plans.vendor.files import read_spot_files
 from tickwarden.plans.vendor.ingest import ingest_folder
 from tickwarden.sources import folder
-from tickwarden.sources.csv_formats import OPTIONS_CSV, SPOT_CSV, parse_lines
+from tickwarden.sources.csv_formats import OPTIONS_CSV, SPOT_CSV, parse_files, parse_lines
 from tickwarden.sources.manifest import manifest_of_lines, manifest_of_pieces
 from tickwarden.sources.tables import read_table
 from tickwarden.storage.footprint import folder_footprint
@@ -98,7 +98,8 @@ def test_each_rejected_line_has_its_reason(spark):
 
 
 def test_expiry_comes_from_the_file_name(spark):
-    names = ["2026-03-23_2026-03-26", "2026-03-23_2026-04-31", "2026-03-26", "x2026-03-23_2026-03-26"]
+    proper = "2026-03-23_2026-03-26"
+    names = [proper, "2026-03-23_2026-04-31", "2026-03-26", f"x{proper}"]
     quote = ["2026-03-23 09:15:00,100,CE,1,1,1,1,1,1,0.2"]
     lines = [line for name in names for line in delivery(f"options/A/{name}.csv", quote)]
     parsed = parse_lines(frame(spark, "vendor_lines", lines), OPTIONS_CSV)
@@ -106,6 +107,18 @@ def test_expiry_comes_from_the_file_name(spark):
     assert column(parsed, "accepted", "file_path") == [True, False, False, False]
 
 
+def test_a_side_is_any_text_unchanged(spark):
+    sides = ['"CE"', '"', " PE ", " ", "#", "\\", "a\rb", "ＣＥ", "null", ""]
+    texts = [f"2026-03-23 09:15:00,1,{side},1,1,1,1,1,1,1" for side in sides]
+    lines = frame(spark, "vendor_lines", delivery("options/A/2026-03-23_2026-03-26.csv", texts))
+    assert column(parse_lines(lines, OPTIONS_CSV), "side", "line_no") == [*sides[:-1], None]
+
+
+def test_parsing_one_format_opens_no_other_files(spark, tmp_path):
+    pieces = folder.read_pieces(spark, write_files(tmp_path, CONTENTS))
+    assert parse_files(pieces, OPTIONS_CSV).rdd.getNumPartitions() == 0
+
+
 def test_arrival_follows_path_and_line(spark, dirty_dir):
     lines = latest_deliveries(read_table(spark, dirty_dir, "vendor_lines"))
     numbered = lines.join(arrival_offsets(lines), "file_path").where("file_path LIKE 'spot/%'")

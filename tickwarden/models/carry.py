@@ -15,8 +15,8 @@ def fit_carry_rate(
 ) -> DataFrame:
     """Per symbol, the rate c with the least mean of abs(ln(futures / spot) - c * t).
 
-    Absolute errors keep bad ticks from pulling the fit. Their sum equals that of t * abs(y / t - c),
-    so the best rate is exactly the median of y / t weighted by t, and no search is needed.
+    Absolute errors keep bad ticks from pulling the fit. With y for the logarithm, each equals
+    t * abs(y / t - c), so the best rate is exactly the median of y / t weighted by t.
     """
     points = stage(
         matched_closes(spot, futures)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import seconds_between
 from tickwarden.functions.prices import NEAR, PRICES, simple_return
 from tickwarden.operators.frames import INSTANT, last_sent, timed
+from tickwarden.operators.labels import latest_labels
 from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.series import Series
 
@@ -39,13 +40,6 @@ _NEIGHBOURS = 5
 _TRAINING_ROWS_PER_TASK = 20_000
 
 
-def latest_labels(reviews: DataFrame) -> DataFrame:
-    """Per bar ``seq``, the latest verdict that was not left undecided, as ``label``."""
-    latest = F.max_by("is_bad", F.struct("reviewed_at", "review_id"))
-    decided = reviews.where(F.col("is_bad").isNotNull())
-    return decided.groupBy(F.col("spot_seq").alias("seq")).agg(latest.alias("label"))
-
-
 def tick_features(spot: DataFrame, futures: DataFrame) -> DataFrame:
     """Each timed spot bar's relative distances from its neighbours and from the futures.
 

@@ -108,7 +108,9 @@ def get_signals(requests: DataFrame, quotes: DataFrame, max_age_minutes: int = 5
     )
 
 
-def get_features(requests: DataFrame, spot: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+def get_features(
+    requests: DataFrame, spot: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES
+) -> DataFrame:
     """The spot bars of the lookback window with their returns; ``recency`` 1 is the newest.
 
     A bar exactly as old as the lookback is left out, and no return reaches outside the window.

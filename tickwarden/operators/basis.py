@@ -1,11 +1,10 @@
 """The basis: how far the near futures close lies above the spot close."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.prices import NEAR, PRICES
-from tickwarden.operators.crowding import crowded_keys
-from tickwarden.operators.frames import INSTANT, SYMBOL_DAY, dated, last_sent, timed, union_all
+from tickwarden.operators.frames import INSTANT, last_sent, timed
 from tickwarden.storage.scratch import stage
 
 
@@ -24,27 +23,8 @@ def basis_stability(spot: DataFrame, futures: DataFrame, sigmas: float = 3.0) ->
     """
     spot = spot.selectExpr("seq AS spot_seq", *INSTANT, "close_px AS spot").dropna()
     futures = futures.selectExpr("seq AS futures_seq", *INSTANT, f"{NEAR.close} AS near").dropna()
-
-    def moments(bars: DataFrame, price: str) -> DataFrame:
-        measures = {"n": F.count, "mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
-        return bars.groupBy(*INSTANT).agg(
-            *[measure(price).alias(f"{price}_{name}") for name, measure in measures.items()]
-        )
-
-    minutes = stage(
-        moments(spot, "spot")
-        .join(moments(futures, "near"), INSTANT)
-        .selectExpr(
-            *INSTANT, "near_min", "near_max", "spot_min", "spot_max",
-            "double(spot_n) * near_n AS n", "near_mean - spot_mean AS mean",
-            "spot_var + near_var AS var",
-        )
-    )
-    n, mean = F.sum("n"), F.expr("sum(n * mean) / sum(n)")
-    squares = F.greatest(F.expr("sum(n * (var + mean * mean))") - n * mean * mean, F.lit(0.0))
-    limit = mean + sigmas * F.sqrt(F.try_divide(squares, n - 1))
-    limits = minutes.groupBy("symbol").agg(limit.alias("basis_limit"))
-    wide_minutes = minutes.join(limits, "symbol").where(
+    minutes = stage(_moments(spot, "spot").join(_moments(futures, "near"), INSTANT))
+    wide_minutes = minutes.join(_limits(minutes, sigmas), "symbol").where(
         "greatest(near_max - spot_min, spot_max - near_min) > basis_limit"
     )
     return (
@@ -56,96 +36,22 @@ def basis_stability(spot: DataFrame, futures: DataFrame, sigmas: float = 3.0) ->
     )
 
 
-def basis_sigma_clip(spot: DataFrame, futures: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Each day's normal basis: its mean and deviation once outliers are removed again and again.
-
-    A day's few hundred values are clipped within one row. Days above the group limit are clipped
-    by repeated aggregation instead, with the same result.
-    """
-    bases = dated(matched_closes(spot, futures)).select(
-        *SYMBOL_DAY, (F.col(NEAR.close) - F.col(PRICES.close)).alias("basis")
-    ).where("basis IS NOT NULL")
-    crowded = crowded_keys(dated(spot), SYMBOL_DAY)
-    if crowded is None:
-        clipped = _clip_in_row(bases, sigmas)
-    else:
-        clipped = _clip_in_row(bases.where(~crowded), sigmas).unionByName(
-            _clip_by_passes(bases.where(crowded), sigmas)
-        )
-    return clipped.selectExpr(
-        *SYMBOL_DAY, "bigint(n_values)", "bigint(n_values - n_kept) AS n_removed",
-        "passes AS n_rounds", "mean AS mean_basis", "std AS std_basis",
-    )
-
-
-def _clip_in_row(bases: DataFrame, sigmas: float) -> DataFrame:
-    def describe(values: Column, finish) -> Column:
-        """``finish(mean, std)`` of the values, with each of the two computed once."""
-        zero, count = F.lit(0.0), F.size(values)
-        return F.aggregate(
-            values,
-            zero,
-            lambda total, value: total + value,
-            lambda total: F.aggregate(
-                values,
-                zero,
-                lambda squares, value: squares + F.pow(value - total / count, 2),
-                lambda squares: finish(total / count, F.sqrt(F.try_divide(squares, count - 1))),
-            ),
-        )
-
-    def state(kept: Column, size_before: Column, passes: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("size_before"), passes.alias("passes"))
-
-    def clip(current: Column, _: Column) -> Column:
-        kept = current["kept"]
-        inside = describe(
-            kept, lambda mean, std: F.filter(kept, lambda value: ~_outside(value, mean, std, sigmas))
-        )
-        shrinking = F.size(kept) < current["size_before"]
-        return F.when(shrinking, state(inside, F.size(kept), current["passes"] + 1)).otherwise(current)
-
-    # Every pass but the last removes a value, so folding over the values allows enough passes.
-    values = F.col("values")
-    final = F.aggregate(values, state(values, F.size(values) + 1, F.lit(-1)), clip)
-    summary = describe(F.col("kept"), lambda mean, std: F.struct(mean.alias("mean"), std.alias("std")))
-    return (
-        bases.groupBy(*SYMBOL_DAY)
-        .agg(F.sort_array(F.collect_list("basis")).alias("values"))
-        .select(*SYMBOL_DAY, F.size(values).alias("n_values"), F.inline(F.array(final)))
-        .select("*", F.size("kept").alias("n_kept"), F.inline(F.array(summary)))
-        .drop("kept", "size_before")
+def _moments(bars: DataFrame, price: str) -> DataFrame:
+    measures = {"n": F.count, "mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
+    return bars.groupBy(*INSTANT).agg(
+        *[measure(price).alias(f"{price}_{name}") for name, measure in measures.items()]
     )
 
 
-def _clip_by_passes(bases: DataFrame, sigmas: float) -> DataFrame:
-    basis, mean, std = F.col("basis"), F.col("mean"), F.col("std")
-    has_outliers = _outside(F.col("low"), mean, std, sigmas) | _outside(F.col("high"), mean, std, sigmas)
-    history, kept = [], stage(bases)
-    while True:
-        days = stage(
-            kept.groupBy(*SYMBOL_DAY).agg(
-                F.count("*").alias("n_kept"),
-                F.avg(basis).alias("mean"),
-                F.stddev(basis).alias("std"),
-                F.min(basis).alias("low"),
-                F.max(basis).alias("high"),
-            )
-        )
-        history.append(days)
-        unfinished = days.where(has_outliers & (std > 0))
-        if unfinished.isEmpty():
-            break
-        inside = kept.join(unfinished, SYMBOL_DAY).where(~_outside(basis, mean, std, sigmas))
-        kept = stage(inside.select(*bases.columns))
-    return union_all(history).groupBy(*SYMBOL_DAY).agg(
-        F.max("n_kept").alias("n_values"),
-        F.min("n_kept").alias("n_kept"),
-        (F.count("*") - 1).cast("int").alias("passes"),
-        F.min_by(mean, "n_kept").alias("mean"),
-        F.min_by(std, "n_kept").alias("std"),
+def _limits(minutes: DataFrame, sigmas: float) -> DataFrame:
+    """The variance of a symbol's bases is that within its minutes plus that between them."""
+    bases = minutes.selectExpr(
+        "symbol",
+        "double(spot_n) * near_n AS n",
+        "near_mean - spot_mean AS mean",
+        "spot_var + near_var AS var",
     )
-
-
-def _outside(value: Column, mean: Column, std: Column, sigmas: float) -> Column:
-    return (F.abs(value - mean) > sigmas * std).eqNullSafe(True)
+    centres = bases.groupBy("symbol").agg(F.expr("sum(n * mean) / sum(n) AS centre"))
+    variance = F.expr("try_divide(sum(n * (var + pow(mean - centre, 2))), sum(n) - 1)")
+    limit = F.max("centre") + sigmas * F.sqrt(variance)
+    return bases.join(centres, "symbol").groupBy("symbol").agg(limit.alias("basis_limit"))

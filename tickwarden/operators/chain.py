@@ -145,4 +145,5 @@ def synthetic_delta(quotes: DataFrame) -> DataFrame:
 def number_snapshots(quotes: DataFrame) -> DataFrame:
     """Each symbol's distinct (trade_date, expiry, ts), numbered from 0 as ``snapshot_id``."""
     snapshots = stage(quotes.select("symbol", *SNAPSHOT_ORDER.columns).distinct())
-    return Series.plan(snapshots, ["symbol"], SNAPSHOT_ORDER).with_position(snapshots, "snapshot_id")
+    symbols = Series.plan(snapshots, ["symbol"], SNAPSHOT_ORDER)
+    return symbols.with_position(snapshots, "snapshot_id")

@@ -41,11 +41,15 @@ def trading_sessions(
         before_minute: a minute of the day from which no bar is expected, whatever the session.
     """
     last = parse_clock(F.col("session_end")) - (0 if include_end else 1)
-    sessions = calendar.where("is_trading_day").select(
-        F.col("cal_date").alias("trade_date"),
-        parse_clock(F.col("session_start")).alias("first_minute"),
-        last.alias("last_minute"),
-    ).dropna()
+    sessions = (
+        calendar.where("is_trading_day")
+        .select(
+            F.col("cal_date").alias("trade_date"),
+            parse_clock(F.col("session_start")).alias("first_minute"),
+            last.alias("last_minute"),
+        )
+        .dropna()
+    )
     if before_minute is None:
         return sessions
     return sessions.withColumn("last_minute", F.least("last_minute", F.lit(before_minute - 1)))
@@ -89,8 +93,9 @@ def _present_hours(bars: DataFrame, name: str) -> DataFrame:
 
 
 def _hour_masks(bars: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per symbol and session hour, the masks of the minutes that are ``expected`` and ``missing``."""
-    first_bit, last_bit = "greatest(first_minute - hour * 60, 0)", "least(last_minute - hour * 60, 59)"
+    """Per symbol and session hour, the masks of the ``expected`` and the ``missing`` minutes."""
+    first_bit = "greatest(first_minute - hour * 60, 0)"
+    last_bit = "least(last_minute - hour * 60, 59)"
     expected = F.expr(f"(shiftleft(2L, {last_bit}) - 1) & shiftleft(-1L, {first_bit})")
     first_hour, last_hour = (F.expr(f"int({end}_minute div 60)") for end in ("first", "last"))
     return (
@@ -147,8 +152,8 @@ def feed_outages(spot: DataFrame, futures: DataFrame, sessions: DataFrame) -> Da
     """
 
     def holes(bars: DataFrame, other: DataFrame) -> DataFrame:
-        masks = _hour_masks(bars, sessions).join(_present_hours(other, "other"), _SYMBOL_HOUR, "left")
-        return _missing_minutes(masks)
+        present = _present_hours(other, "other")
+        return _missing_minutes(_hour_masks(bars, sessions).join(present, _SYMBOL_HOUR, "left"))
 
     day = Window.partitionBy("feed", *SYMBOL_DAY).orderBy("minute")
     return (
@@ -180,6 +185,7 @@ def fill_missing_candles(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     )
     following = F.lead(minute).over(Window.partitionBy(*SYMBOL_DAY).orderBy(minute))
     inserted = F.col("covered") != minute
+    flat = F.when(inserted, F.col(PRICES.close))
     return (
         last_sent(usable, [*SYMBOL_DAY, "minute", "last_minute"], *PRICES, "volume")
         .withColumn("covers_until", F.coalesce(following - 1, F.col("last_minute")))
@@ -187,7 +193,7 @@ def fill_missing_candles(bars: DataFrame, sessions: DataFrame) -> DataFrame:
         .select(
             "symbol",
             at_minute(F.col("trade_date"), F.col("covered")).alias("ts"),
-            *[F.when(inserted, F.col(PRICES.close)).otherwise(F.col(px)).alias(px) for px in PRICES],
+            *[flat.otherwise(F.col(price)).alias(price) for price in PRICES],
             F.when(inserted, 0).otherwise(F.col("volume")).alias("volume"),
             inserted.alias("inserted"),
         )

@@ -77,7 +77,7 @@ def delivery_changes(lines: DataFrame) -> DataFrame:
     )
     return deliveries.join(differences, DELIVERY, "left").selectExpr(
         *DELIVERY,
-        "CASE WHEN is_new THEN 'new' WHEN added IS NULL THEN 'unchanged' ELSE 'changed' END AS status",
+        "IF(is_new, 'new', IF(added IS NULL, 'unchanged', 'changed')) AS status",
         "n_lines",
         "IF(is_new, n_lines, zeroifnull(added)) AS lines_added",
         "zeroifnull(removed) AS lines_removed",

@@ -118,10 +118,10 @@ def attribute_spikes(
 
     call, put = (F.max_by("close_px", F.when(side, F.col("seq"))) for side in (is_call(), is_put()))
     synthetics = pairable(quotes).groupBy(*STRIKE, "ts").agg((call - put).alias("level"))
-    strike_moves = _moves_over(synthetics, STRIKE, horizons).selectExpr(*span, "value", "1 AS weight")
+    strike_moves = _moves_over(synthetics, STRIKE, horizons)
     snapshots = timed(quotes).withColumn("horizon_min", F.lit(0))
     chain_moves = (
-        rank_values(strike_moves, span, sized_like=snapshots)
+        rank_values(strike_moves.selectExpr(*span, "value", "1 AS weight"), span, snapshots)
         .groupBy(*span)
         .agg(*interpolated_quantiles({OPTIONS_MOVE: 0.5}))
     )
@@ -153,8 +153,9 @@ def _moves_over(levels: DataFrame, keys: Sequence[str], horizons: Sequence[int])
     grid = Window.partitionBy(*keys, "offset").orderBy(ts)
 
     def move(horizon: int) -> Column:
+        start = ts - minutes(horizon)
         candidates = [
-            F.when(F.lag(ts, back).over(grid) == ts - minutes(horizon), F.lag(level, back).over(grid))
+            F.when(F.lag(ts, back).over(grid) == start, F.lag(level, back).over(grid))
             for back in range(horizon // step, 0, -1)
         ]
         change = level - F.coalesce(*candidates)

@@ -23,17 +23,13 @@ from tickwarden.sources.tables import Markets
 Feeds = Mapping[str, DataFrame]
 
 
-def _stacked(feeds: Feeds, *columns: str) -> DataFrame:
-    return labelled_union("feed", {name: rows.select(*columns) for name, rows in feeds.items()})
-
-
 def raw_alignment(feeds: Feeds) -> DataFrame:
     """Per source file: backward time jumps and extra copies of a time, in order of arrival.
 
     The rows of an option chain share their times, so ``options`` never has duplicates.
     """
     file = ["feed", "symbol", "source_file"]
-    rows = _stacked(feeds, "symbol", "source_file", "seq", "ts").withColumn(
+    rows = labelled_union("feed", feeds, "symbol", "source_file", "seq", "ts").withColumn(
         "untimed", F.col("ts").isNull()
     )
     order = (
@@ -61,7 +57,7 @@ def raw_alignment(feeds: Feeds) -> DataFrame:
 
 def days_covered(feeds: Feeds) -> DataFrame:
     """Per symbol and feed: the days it has, and how many it lacks that another feed has."""
-    days = dated(_stacked(feeds, *INSTANT)).groupBy(*SYMBOL_DAY).agg(
+    days = dated(labelled_union("feed", feeds, *INSTANT)).groupBy(*SYMBOL_DAY).agg(
         *[F.count_if(F.col("feed") == feed).alias(feed) for feed in feeds]
     )
 
@@ -84,7 +80,7 @@ def timestamp_sync(spot: DataFrame, futures: DataFrame) -> DataFrame:
     """Per symbol: the distinct times in spot, in futures, in both and in only one."""
     in_spot, in_futures = F.col("spot"), F.col("futures")
     return (
-        timed(_stacked({"spot": spot, "futures": futures}, *INSTANT))
+        timed(labelled_union("feed", {"spot": spot, "futures": futures}, *INSTANT))
         .groupBy(*INSTANT)
         .agg(*[F.bool_or(F.col("feed") == feed).alias(feed) for feed in ("spot", "futures")])
         .groupBy("symbol")
@@ -102,7 +98,7 @@ def timestamp_sync(spot: DataFrame, futures: DataFrame) -> DataFrame:
 def sample_rows(feeds: Feeds, count: int = 5) -> DataFrame:
     """The earliest and latest rows of every symbol in each feed."""
     renamed = {name: rows.withColumnRenamed(NEAR.close, "close_px") for name, rows in feeds.items()}
-    rows = timed(_stacked(renamed, "seq", *INSTANT, "close_px"))
+    rows = timed(labelled_union("feed", renamed, "seq", *INSTANT, "close_px"))
     edges = {
         edge: top_rows(rows, ["feed", "symbol"], [way("ts"), way("seq")], count, "edge_rank")
         for edge, way in (("head", F.asc), ("tail", F.desc))

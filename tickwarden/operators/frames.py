@@ -33,9 +33,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the named frames, with the name in a leading column ``label``."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+def labelled_union(label: str, frames: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """The given ``columns`` (or all) of the named frames, led by the name in a column ``label``."""
+    kept = columns or ("*",)
+    return union_all(rows.select(F.lit(name).alias(label), *kept) for name, rows in frames.items())
 
 
 def last_sent(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:

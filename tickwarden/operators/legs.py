@@ -30,7 +30,7 @@ def unpivot_futures(wide: DataFrame, label: str = "contract_type") -> DataFrame:
         for leg in LEGS
     ]
     own = {source for leg in LEGS for source in _wide_names(leg).values()}
-    return wide.select(*[name for name in wide.columns if name not in own], F.inline(F.array(*legs)))
+    return wide.select("*", F.inline(F.array(*legs))).drop(*own)
 
 
 def futures_leg(long: DataFrame, leg: str) -> DataFrame:

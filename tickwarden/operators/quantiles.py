@@ -59,7 +59,8 @@ def interpolated_quantiles(probabilities: Mapping[str, float]) -> list[Column]:
     def quantile(probability: float) -> Column:
         position = probability * (F.col("total_weight") - 1)
         fraction = F.max(position - F.floor(position))
-        return _value_at(F.floor(position)) * (1 - fraction) + _value_at(F.ceil(position)) * fraction
+        below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
+        return below * (1 - fraction) + above * fraction
 
     return [quantile(probability).alias(name) for name, probability in probabilities.items()]
 

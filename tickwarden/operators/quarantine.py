@@ -21,6 +21,15 @@ QUOTE_KEY_RULES: Rules = {
     "no side": "side IS NOT NULL",
 }
 
+# Main table of the warehouse -> the rules for its rows.
+ADMISSION: Mapping[str, Rules] = {
+    "spot": TIME_RULES,
+    "futures": TIME_RULES,
+    "options": QUOTE_RULES,
+    "vix": TIME_RULES,
+    "fii_dii": FLOW_RULES,
+}
+
 
 def admitted(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that meet every rule."""

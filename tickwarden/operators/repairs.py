@@ -52,7 +52,10 @@ def _replace(
 
 def repair_faults() -> Mapping[Anomaly, Column]:
     """The bits that tell which of the two repairs a row has had."""
-    return {Anomaly.MISPLACED: F.isnotnull(BEFORE_FILL), Anomaly.PRICE_SPIKE: F.isnotnull(BEFORE_MEAN)}
+    return {
+        Anomaly.MISPLACED: F.isnotnull(BEFORE_FILL),
+        Anomaly.PRICE_SPIKE: F.isnotnull(BEFORE_MEAN),
+    }
 
 
 def _repaired_prices(checked: DataFrame) -> list[str]:

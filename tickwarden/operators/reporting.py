@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.anomaly import REPAIRS, decode_anomalies, described_faults, has_fault
-from tickwarden.operators.frames import flagged, labelled_union
+from tickwarden.operators.frames import INSTANT, flagged, labelled_union
 
 
 def market_codes(spot: DataFrame, futures: DataFrame, options: DataFrame) -> DataFrame:
@@ -13,8 +13,7 @@ def market_codes(spot: DataFrame, futures: DataFrame, options: DataFrame) -> Dat
     ``futures`` must have one row per bar, not one per leg.
     """
     feeds = {"spot": spot, "futures": futures, "options": options}
-    columns = ("seq", "symbol", "ts", "anomaly_code")
-    return labelled_union("source_table", {name: rows.select(*columns) for name, rows in feeds.items()})
+    return labelled_union("source_table", feeds, "seq", *INSTANT, "anomaly_code")
 
 
 def anomaly_report(codes: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def anomaly_report(codes: DataFrame) -> DataFrame:
     return (
         flagged(codes)
         .select("*", F.inline(described_faults()))
-        .select("source_table", "seq", "anomaly_bit", "symbol", "ts", "anomaly_type", "anomaly_code")
+        .select("source_table", "seq", "anomaly_bit", *INSTANT, "anomaly_type", "anomaly_code")
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickwarden.operators.crowding import choose_blocks, crowded_keys
 from tickwarden.operators.frames import union_all
 from tickwarden.operators.ordering import Ordering
+from tickwarden.session import shuffle_partitions
 from tickwarden.storage.scratch import stage
 
 
@@ -143,7 +144,7 @@ class Series:
 
     def _spread(self, rows: DataFrame, block: Column) -> DataFrame:
         """Shuffle by block. Copies compress so well that adaptive execution would reunite them."""
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(rows.sparkSession)
         return rows.withColumn("_block", block).repartition(tasks, *self.keys, "_block")
 
     def _accumulate(

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwarden.operators import basis, chain_profile, parity
+from tickwarden.models import sigma_clip
+from tickwarden.operators import chain_profile, parity
 from tickwarden.sources.tables import read_table, read_tables
 
 
 def basis_sigma_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's normal basis after repeated clipping, so gross errors cannot hide small ones."""
-    return basis.basis_sigma_clip(*read_tables(spark, data_dir, "spot_bars", "futures_bars"))
+    return sigma_clip.basis_sigma_clip(*read_tables(spark, data_dir, "spot_bars", "futures_bars"))
 
 
 def approx_parity_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

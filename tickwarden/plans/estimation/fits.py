@@ -32,6 +32,7 @@ def bad_tick_classifier(
         spark, data_dir, "spot_bars", "futures_bars", "tick_reviews"
     )
     model_dir = f"{out_dir or new_folder(spark, 'models')}/tick_classifier"
-    ticks = stage(tick_classifier.label_ticks(tick_classifier.tick_features(spot, futures), reviews))
+    features = tick_classifier.tick_features(spot, futures)
+    ticks = stage(tick_classifier.label_ticks(features, reviews))
     tick_classifier.fit_tick_model(ticks).write().overwrite().save(model_dir)
     return tick_classifier.score_ticks(ticks, PipelineModel.load(model_dir))

@@ -38,9 +38,10 @@ def bucket_option_store(
     outputs = Warehouse.at(spark, out_dir)
     store = Table(spark, f"{outputs.root}/bucketed_options", BUCKETED_OPTIONS)
     quotes = read_table(spark, data_dir, "option_quotes")
+    bucketed = dated(quotes).withColumn("bucket_no", symbol_bucket(F.col("symbol")))
     stored, _ = run_together(
         spark,
-        lambda: store.overwrite(dated(quotes).withColumn("bucket_no", symbol_bucket(quotes.symbol))),
+        lambda: store.overwrite(bucketed),
         lambda: outputs["quarantine_options"].overwrite(rejected(quotes, TIME_RULES)),
     )
     return stored.groupBy("trade_date", "symbol", "bucket_no").agg(

@@ -3,14 +3,17 @@
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
-from tickwarden.operators import reporting
+from tickwarden.operators import labels, reporting
+from tickwarden.operators.frames import labelled_union
+from tickwarden.operators.quarantine import ADMISSION, rejected
 from tickwarden.operators.triangulation import validate_triangulation
 from tickwarden.operators.validation import validate_options
 from tickwarden.plans.warehouse.steps import record_run
-from tickwarden.sources.tables import read_markets
-from tickwarden.storage.scratch import stage, temporary_stages
+from tickwarden.sources.tables import read_feeds, read_markets, read_table
+from tickwarden.storage.scratch import stage, temporary_stages, work_folder
 from tickwarden.storage.warehouse import Warehouse
 
 
@@ -30,13 +33,34 @@ def anomaly_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quality figures per market and symbol. Their totals are added to the history of runs."""
+    """Quality figures per market and symbol. Their totals are added to the history of runs.
+
+    Runs without an ``out_dir`` share one history under ``spark.checkpoint.dir``.
+    """
     started = time.monotonic()
     counts = stage(reporting.anomaly_counts(_final_codes(spark, data_dir)))
-    record_run(Warehouse.at(spark, out_dir), "anomaly_counts", started, counts)
+    history = Warehouse(spark, out_dir or work_folder(spark, "history"))
+    record_run(history, "anomaly_counts", started, counts)
     return counts
 
 
 def decode_anomaly_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which faults occur together: every code that is in use, decoded and counted."""
     return reporting.code_combinations(_final_codes(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a build sets aside, counted per source file and reason, for the vendor."""
+    feeds = read_feeds(spark, data_dir)
+    set_aside = {name: rejected(rows, ADMISSION[name]) for name, rows in feeds.items()}
+    return (
+        labelled_union("source_table", set_aside)
+        .groupBy("source_table", "symbol", "source_file", "reason")
+        .agg(F.count("*").alias("n_rows"), F.min("seq").alias("first_seq"))
+    )
+
+
+def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each spot rule against analysts' verdicts, to tune its limit."""
+    spot = validate_triangulation(read_markets(spark, data_dir), wanted=["spot"])["spot"]
+    return labels.rule_accuracy(spot, read_table(spark, data_dir, "tick_reviews"))

@@ -67,5 +67,4 @@ def validate_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spot and futures bar with its repaired close and final code: a build's dry run."""
     bars = triangulation.validate_triangulation(read_markets(spark, data_dir))
     bars["futures"] = bars["futures"].withColumnRenamed("near_month_close", "close_px")
-    columns = ("seq", "symbol", "ts", "close_px", "anomaly_code")
-    return labelled_union("source_table", {name: rows.select(*columns) for name, rows in bars.items()})
+    return labelled_union("source_table", bars, "seq", "symbol", "ts", "close_px", "anomaly_code")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwarden.operators.deliveries import delivery_changes, latest_deliveries
 from tickwarden.operators.frames import union_all
 from tickwarden.sources import csv_formats, folder
-from tickwarden.sources.csv_formats import CsvFormat, parse_lines, rejected_lines
+from tickwarden.sources.csv_formats import CsvFormat, parse_files, rejected_lines
 from tickwarden.sources.manifest import manifest_of_lines
 from tickwarden.sources.tables import read_table
 from tickwarden.storage.scratch import new_folder, stage
@@ -26,8 +26,8 @@ def _read_files(
     """Lay the deliveries out under ``<out_dir>/source``, parse them, and quarantine bad lines."""
     out_dir = out_dir or new_folder(spark, "vendor")
     folder.land_files(read_latest(spark, data_dir, *formats), f"{out_dir}/source")
-    lines = folder.split_lines(folder.read_pieces(spark, f"{out_dir}/source"))
-    parsed = stage(union_all(parse_lines(lines, csv) for csv in formats))
+    pieces = folder.read_pieces(spark, f"{out_dir}/source")
+    parsed = stage(union_all(parse_files(pieces, csv) for csv in formats))
     Warehouse(spark, out_dir)["quarantine_lines"].overwrite(rejected_lines(parsed))
     return parsed.drop("line_text", "reason")
 

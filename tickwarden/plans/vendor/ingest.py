@@ -11,7 +11,7 @@ from tickwarden.operators.frames import union_all
 from tickwarden.plans.vendor.files import read_latest
 from tickwarden.plans.warehouse.build import build_tables, reporting_failure, summarize
 from tickwarden.sources import folder
-from tickwarden.sources.csv_formats import FORMATS, CsvFormat, parse_lines, rejected_lines
+from tickwarden.sources.csv_formats import FORMATS, CsvFormat, parse_files, rejected_lines
 from tickwarden.sources.manifest import csv_files, manifest_of_pieces
 from tickwarden.sources.tables import Markets
 from tickwarden.storage.footprint import folder_footprint
@@ -29,7 +29,7 @@ def ingest_folder(spark: SparkSession, source_dir: str, warehouse_dir: str) -> W
         pieces = folder.read_pieces(spark, source_dir)
 
         def parse(csv: CsvFormat) -> DataFrame:
-            return stage(parse_lines(folder.split_lines(pieces), csv))
+            return stage(parse_files(pieces, csv))
 
         parsed = run_together(spark, *[partial(parse, csv) for csv in FORMATS.values()])
         offsets = arrival_offsets(union_all(rows.select("file_path", "line_no") for rows in parsed))

@@ -19,7 +19,13 @@ KEY = ["symbol", "expiry", "ts", "strike", "side"]
 VALUES = [*PRICES, "volume", "oi", "iv"]
 
 CHAIN = Layout(
-    {"symbol": "string", "expiry": "date", **OPTION_FIELDS, "outcome": "string", "trade_date": "date"},
+    {
+        "symbol": "string",
+        "expiry": "date",
+        **OPTION_FIELDS,
+        "outcome": "string",
+        "trade_date": "date",
+    },
     ("trade_date", "expiry"),
     ("symbol", "ts", "strike", "side"),
 )

@@ -11,7 +11,7 @@ from tickwarden.operators.repairs import BEFORE_FILL, BEFORE_MEAN, undo_repairs
 from tickwarden.operators.validation import validate_spot
 from tickwarden.plans.vendor.files import read_latest
 from tickwarden.plans.warehouse.steps import store_quarantine
-from tickwarden.sources.csv_formats import SPOT_CSV, parse_lines, rejected_lines, symbol_of_file
+from tickwarden.sources.csv_formats import SPOT_CSV, parse_lines, rejected_lines
 from tickwarden.sources.schemas import SPOT_FIELDS, ddl
 from tickwarden.sources.tables import read_table
 from tickwarden.storage.scratch import stage, temporary_stages
@@ -78,11 +78,7 @@ def replace_files(store: Table, paths: DataFrame, parsed: DataFrame) -> None:
     """
     store.recover()
     stored = store.read()
-    files = stage(
-        paths.distinct().select(
-            F.col("file_path").alias("source_file"), symbol_of_file().alias("symbol")
-        )
-    )
+    files = stage(SPOT_CSV.select_files(paths.distinct()).toDF("source_file", "symbol"))
     outdated = stored.join(files, "source_file", "left_semi")
     symbols = stage(union_all([files, outdated]).select("symbol").distinct())
 

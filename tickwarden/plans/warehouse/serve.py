@@ -43,7 +43,7 @@ def serve_requests(requests: DataFrame, warehouse_dir: str, answers_dir: str) ->
         path = f"{answers_dir}/{api_name}"
         parquet_writer(answers).save(path, mode="overwrite")
         written = spark.read.schema(answers.schema).parquet(path)
-        return written.select("request_id", F.col(MAIN_CLOSE[api_name]).alias("close"), "anomaly_code")
+        return written.selectExpr("request_id", f"{MAIN_CLOSE[api_name]} AS close", "anomaly_code")
 
     digests = (
         union_all(run_together(spark, *[partial(serve, api_name) for api_name in MAIN_CLOSE]))

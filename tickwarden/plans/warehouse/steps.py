@@ -11,28 +11,13 @@ from tickwarden.functions.anomaly import without_faults
 from tickwarden.operators.chain import number_snapshots
 from tickwarden.operators.frames import dated, flagged, union_all
 from tickwarden.operators.legs import unpivot_futures
-from tickwarden.operators.quarantine import (
-    FLOW_RULES,
-    QUOTE_RULES,
-    TIME_RULES,
-    Rules,
-    admitted,
-    rejected,
-)
+from tickwarden.operators.quarantine import ADMISSION, FLOW_RULES, QUOTE_RULES, admitted, rejected
 from tickwarden.operators.repairs import replaced_values
 from tickwarden.operators.triangulation import FINDINGS
 from tickwarden.operators.validation import validate_options
 from tickwarden.sources.tables import FEED_TABLES
 from tickwarden.storage.warehouse import Warehouse, register_view
 
-ADMISSION: dict[str, Rules] = {
-    "spot": TIME_RULES,
-    "futures": TIME_RULES,
-    "options": QUOTE_RULES,
-    "vix": TIME_RULES,
-    "fii_dii": FLOW_RULES,
-}
-
 
 def store_quarantine(warehouse: Warehouse, name: str, raw: DataFrame) -> None:
     """Set aside the raw rows that the main table ``name`` cannot take."""
@@ -100,9 +85,13 @@ def record_run(warehouse: Warehouse, job: str, started: float, counts: DataFrame
     ``n_faults`` is the market's number of rows in the anomaly report; a clean market gets zeros.
     ``counts`` is a result of ``anomaly_counts``; ``started`` is a reading of ``time.monotonic``.
     """
-    markets = warehouse.spark.range(1).select(F.explode(F.lit([*FEED_TABLES])).alias("source_table"))
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_flagged", "n_faults", "n_repaired")]
-    totals = union_all([counts, markets]).groupBy("source_table").agg(*sums)
+    market = F.explode(F.lit([*FEED_TABLES])).alias("source_table")
+    measures = ("n_flagged", "n_faults", "n_repaired")
+    totals = (
+        union_all([counts, warehouse.spark.range(1, numPartitions=1).select(market)])
+        .groupBy("source_table")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in measures])
+    )
     run = {
         "run_id": F.lit(uuid.uuid4().hex),
         "job": F.lit(job),

@@ -23,5 +23,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("tickwarden").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tickwarden").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle has before adaptive execution merges the small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,8 @@
 """The vendor's CSV formats, and strict parsing of their lines into typed rows.
 
-Spark's CSV reader would accept ``NaN``, padded numbers and short lines, and cannot tell which line
-a row came from. Lines are therefore split here and converted by their format's declared schema.
+Spark's CSV source cannot tell which line a row came from, and its parser accepts ``NaN``, padded
+numbers and other spellings that the vendor never means. So files are read as numbered lines, and
+only lines that match their format's pattern go to the parser with the declared schema.
 """
 
 import operator
@@ -13,17 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.sources import schemas
+from tickwarden.sources.folder import split_lines
 
 # How the vendor writes a value of each type.
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_INTEGER = "-?[0-9]{1,18}"
+_INTEGER = "-?+[0-9]{1,18}+"
 FIELD_PATTERNS = {
     "timestamp_ntz": _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}",
     "date": _DATE,
     "bigint": _INTEGER,
-    "double": _INTEGER + r"(?:\.[0-9]+)?",
-    "string": "[^,]*",
+    "double": _INTEGER + r"(?:\.[0-9]++)?+",
+    "string": "[^,]*+",
 }
+# Fields are never quoted, so a quotation mark is ordinary text.
+_CSV_OPTIONS = {"quote": "", "columnNameOfCorruptRecord": "unreadable"}
 
 
 @dataclass(frozen=True)
@@ -46,10 +50,17 @@ class CsvFormat:
         """Whether ``file_path`` names a file of this format."""
         return F.col("file_path").rlike(rf"\A{self.path_pattern}\z")
 
+    def select_files(self, rows: DataFrame) -> DataFrame:
+        """The rows of this format's files, with the ``symbol`` and ``expiry`` that paths tell."""
+        rows = rows.where(self.owns_file())
+        if self.per_symbol:
+            rows = rows.withColumn("symbol", F.expr("split_part(file_path, '/', 2)"))
+        return rows.withColumn("expiry", _expiry_of_file()) if self.expiry_in_name else rows
+
     def line_pattern(self) -> str:
         """Matches a line that has the right number of well-formed fields."""
         required, *optional = (FIELD_PATTERNS[kind] for kind in self.fields.values())
-        return rf"\A{required}{''.join(f',(?:{field})?' for field in optional)}\z"
+        return rf"\A{required}{''.join(f',(?:{field})?+' for field in optional)}\r?\z"
 
 
 SPOT_CSV = CsvFormat(r"spot/[^/]+/[^/]+\.csv", schemas.SPOT_FIELDS)
@@ -73,59 +84,54 @@ def owned_by_any(formats: Iterable[CsvFormat]) -> Column:
     return reduce(operator.or_, [csv.owns_file() for csv in formats])
 
 
-def symbol_of_file() -> Column:
-    """The symbol in the ``file_path`` of a per-symbol file."""
-    return F.split_part("file_path", F.lit("/"), F.lit(2))
+def parse_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+    """One row per data line of the format's files; headers and empty lines are skipped.
+
+    Adds what the path tells, ``accepted``, and the typed fields, which are all null unless the line
+    is accepted. Only a rejected line keeps its ``line_text`` and has a ``reason``.
+    """
+    return _parse(csv.select_files(lines), csv)
 
 
-def expiry_of_file() -> Column:
-    """The second of the two real dates in the name of an option file; null for any other name."""
+def parse_files(pieces: DataFrame, csv: CsvFormat) -> DataFrame:
+    """As ``parse_lines``, for the pieces of a source folder. Each path is examined only once."""
+    return _parse(split_lines(csv.select_files(pieces)), csv)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that were not accepted: file, line number, text and reason."""
+    return parsed.where(~F.col("accepted")).select("file_path", "line_no", "line_text", "reason")
+
+
+def _expiry_of_file() -> Column:
     pattern = rf"/({_DATE})_({_DATE})\.csv\z"
     traded, expires = (F.regexp_extract("file_path", pattern, n).try_cast("date") for n in (1, 2))
     return F.when(traded.isNotNull(), expires)
 
 
-def parse_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
-    """One row per data line of the format's files; headers and empty lines are skipped.
-
-    Adds what the path tells, ``accepted``, and the typed fields, which are all null unless the line
-    is accepted. Only a rejected line keeps its ``line_text`` and has a ``reason``.
-    """
-    text, cells = F.col("text"), F.col("cells")
-    written = {name: F.nullif(F.get(cells, index), F.lit("")) for index, name in enumerate(csv.fields)}
-    values = {name: written[name].try_cast(kind) for name, kind in csv.fields.items()}
-
-    from_path = {"symbol": symbol_of_file()} if csv.per_symbol else {}
-    faults = [
-        F.when(F.size(cells) != len(csv.fields), "wrong number of fields"),
-        F.when(~text.rlike(csv.line_pattern()), "malformed field"),
-        *[
-            F.when(written[name].isNotNull() & values[name].isNull(), "impossible date or time")
-            for name, kind in csv.fields.items()
-            if kind in ("date", "timestamp_ntz")
-        ],
-    ]
+def _parse(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+    text = F.col("line_text")
+    well_formed = F.when(text.rlike(csv.line_pattern()), F.rtrim(text, F.lit("\r")))
+    schema = schemas.ddl({**csv.fields, "unreadable": "string"})
+    has_all_fields = F.regexp_count(text, F.lit(",")) == len(csv.fields) - 1
+    misshapen = F.when(has_all_fields, "malformed field").otherwise("wrong number of fields")
+    reason = F.when(F.isnull("record"), misshapen)
+    reason = reason.when(F.isnotnull("record.unreadable"), "impossible date or time")
     if csv.expiry_in_name:
-        from_path["expiry"] = expiry_of_file()
-        faults.append(F.when(F.col("expiry").isNull(), "no expiry in the file name"))
+        reason = reason.when(F.isnull("expiry"), "no expiry in the file name")
 
-    accepted = F.col("reason").isNull()
+    kept = [name for name in lines.columns if name not in ("file_path", "line_no", "line_text")]
     return (
-        lines.where(csv.owns_file() & (F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r"))
-        .withColumns({**from_path, "text": F.regexp_replace("line_text", r"\r\z", "")})
-        .withColumn("cells", F.split(text, ",", len(csv.fields) + 1))
-        .withColumn("reason", F.coalesce(*faults))
-        .select(
-            *[column for column in lines.columns if column != "line_text"],
-            *from_path,
-            accepted.alias("accepted"),
-            *[F.when(accepted, value).alias(name) for name, value in values.items()],
-            F.when(~accepted, F.col("line_text")).alias("line_text"),
+        lines.where((F.col("line_no") != 1) & ~text.isin("", "\r"))
+        .withColumn("record", F.from_csv(well_formed, schema, _CSV_OPTIONS))
+        .withColumn("reason", reason)
+        .selectExpr(
+            "file_path",
+            "line_no",
+            *kept,
+            "reason IS NULL AS accepted",
+            *[f"IF(reason IS NULL, record.{name}, NULL) AS {name}" for name in csv.fields],
+            "IF(reason IS NULL, NULL, line_text) AS line_text",
             "reason",
         )
     )
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that were not accepted: file, line number, text and reason."""
-    return parsed.where(~F.col("accepted")).select("file_path", "line_no", "line_text", "reason")

@@ -1,8 +1,8 @@
 """Reading a source folder as numbered lines, and laying deliveries out as such a folder.
 
 A source file is either a plain file such as ``spot/ABC/2026-03-23.csv`` or, where Spark wrote it,
-a set of parts under ``file=<encoded path>/first_line=<n>/``. Both are read as *pieces*: runs of
-whole lines that, put together in order, are exactly the bytes of the file.
+a set of parts under ``shard=<n>/part=<encoded path>@<first line>/``. Both are read as *pieces*:
+runs of whole lines that, put together in order, are exactly the bytes of the file.
 """
 
 import codecs
@@ -10,13 +10,16 @@ import codecs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwarden.session import shuffle_partitions
 from tickwarden.storage import files
 from tickwarden.storage.scratch import stage
 
 LINES_PER_PART = 100_000
 WHOLE_FILE_BYTES = 64 * 2**20
 
-_PART = r"\Afile=([^/]+)/first_line=([0-9]+)/[^/]+\z"
+_PART = r"\Ashard=[0-9]+/part=([^/]+)@([0-9]+)/[^/]+\z"
+# Spark lists this many folders in parallel, and moves each into place with one rename.
+_MIN_SHARDS = 48
 
 
 def land_files(lines: DataFrame, source_dir: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -25,23 +28,21 @@ def land_files(lines: DataFrame, source_dir: str, lines_per_part: int = LINES_PE
     A long file becomes several parts. A line number that is missing is written as an empty line,
     so that every line keeps its number.
     """
+    tasks = shuffle_partitions(lines.sparkSession)
     line_no = F.col("line_no")
-    part = Window.partitionBy("file", "first_line").orderBy(line_no)
-    skipped = line_no - F.coalesce(F.lag(line_no).over(part) + 1, F.col("first_line"))
-    placed = lines.withColumns(
-        {
-            "file": F.translate(F.url_encode("file_path"), "%", "~"),
-            "first_line": line_no - (line_no - 1) % lines_per_part,
-        }
-    )
+    first_line = line_no - (line_no - 1) % lines_per_part
+    name = F.concat_ws("@", F.translate(F.url_encode("file_path"), "%", "~"), first_line)
+    previous = F.lag(line_no).over(Window.partitionBy("shard", "part").orderBy(line_no))
+    skipped = line_no - F.coalesce(previous + 1, first_line)
     text = F.concat(F.repeat(F.lit("\n"), skipped.cast("int")), "line_text")
-    (
-        placed.select("file", "first_line", text.alias("value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("file", "first_line")
-        .text(source_dir, lineSep="\n")
+    parts = (
+        lines.withColumn("shard", F.pmod(F.hash("file_path", first_line), max(tasks, _MIN_SHARDS)))
+        .repartitionById(tasks, "shard")
+        .withColumn("part", name)
+        .select("shard", "part", text.alias("value"))
     )
+    writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("shard", "part").text(source_dir, lineSep="\n")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,29 +64,30 @@ def read_pieces(
     """
     found = list_files(spark, source_dir)
     is_small = F.col("length") <= whole_file_bytes
-    pieces = found.where(is_small).selectExpr("name", "0L AS skipped", "content", "true AS is_whole")
+    pieces = found.where(is_small).selectExpr("name", "0L AS skipped", "content", "true AS whole")
     if not found.where(~is_small).isEmpty():
         pieces = pieces.unionByName(_pieces_of_large_files(spark, source_dir, whole_file_bytes))
 
     is_part = F.col("name").rlike(_PART)
     encoded, first_line = (F.regexp_extract("name", _PART, group) for group in (1, 2))
+    path = F.when(is_part, F.url_decode(F.translate(encoded, "~", "%"))).otherwise(F.col("name"))
+    start = F.when(is_part, first_line.try_cast("bigint")).otherwise(1)
     return pieces.select(
-        F.when(is_part, F.url_decode(F.translate(encoded, "~", "%")))
-        .otherwise(F.col("name"))
-        .alias("file_path"),
-        (F.coalesce(first_line.try_cast("bigint"), F.lit(1)) + F.col("skipped")).alias("first_line"),
+        path.alias("file_path"),
+        (start + F.col("skipped")).alias("first_line"),
         "content",
-        (F.col("is_whole") & ~is_part).alias("is_whole"),
+        (F.col("whole") & ~is_part).alias("is_whole"),
     )
 
 
 def split_lines(pieces: DataFrame) -> DataFrame:
-    """The non-empty lines of the pieces: file_path, line_no (from 1) and line_text."""
+    """The non-empty lines of the pieces, as ``line_no`` (from 1) and ``line_text``."""
     texts = F.split(F.col("content").cast("string"), "\n")
     return (
-        pieces.select("file_path", "first_line", F.posexplode(texts).alias("index", "line_text"))
+        pieces.select("*", F.posexplode(texts).alias("line_no", "line_text"))
         .where(F.col("line_text") != "")
-        .selectExpr("file_path", "first_line + index AS line_no", "line_text")
+        .withColumn("line_no", F.col("first_line") + F.col("line_no"))
+        .drop("first_line", "content", "is_whole")
     )
 
 
@@ -108,6 +110,7 @@ def _pieces_of_large_files(spark: SparkSession, source_dir: str, above_bytes: in
         )
     )
     file = Window.partitionBy("name")
+    lines_before = F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines")
     splits = (
         lines.groupBy("name", "file_size", "split")
         .agg(
@@ -118,7 +121,7 @@ def _pieces_of_large_files(spark: SparkSession, source_dir: str, above_bytes: in
         .select(
             "name",
             "split",
-            (F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines") - F.col("first_row")).alias("shift"),
+            (lines_before - F.col("first_row")).alias("shift"),
             F.sum("n_lines").over(file).alias("file_lines"),
             (F.col("file_size") - F.sum("n_bytes").over(file)).alias("unseen_bytes"),
         )
@@ -132,5 +135,5 @@ def _pieces_of_large_files(spark: SparkSession, source_dir: str, above_bytes: in
         "name",
         skipped.alias("skipped"),
         F.concat(mark, "text", feed).alias("content"),
-        F.lit(False).alias("is_whole"),
+        F.lit(False).alias("whole"),
     )

@@ -44,10 +44,11 @@ def _hash_in_order(pieces: DataFrame) -> DataFrame:
         hashers, sizes = {}, {}
 
         def finish(paths: list[str]) -> pa.RecordBatch:
+            checksums = [hashers.pop(path).hexdigest() for path in paths]
             return pa.record_batch(
                 {
                     "file_path": pa.array(paths, pa.string()),
-                    "sha256": pa.array([hashers.pop(path).hexdigest() for path in paths], pa.string()),
+                    "sha256": pa.array(checksums, pa.string()),
                     "n_bytes": pa.array([sizes.pop(path) for path in paths], pa.int64()),
                 }
             )

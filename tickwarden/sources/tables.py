@@ -37,3 +37,10 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def read_markets(spark: SparkSession, data_dir: str) -> Markets:
     """Everything that the cross-market checks need."""
     return Markets(**read_feeds(spark, data_dir), vix=read_table(spark, data_dir, "vol_index"))
+
+
+def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A trading calendar kept as CSV with a header. A bad line is an error, not a closed day."""
+    return spark.read.schema(ddl(RAW_TABLES["trading_calendar"])).csv(
+        path, header=True, mode="FAILFAST"
+    )

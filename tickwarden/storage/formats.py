@@ -8,10 +8,12 @@ def parquet_writer(rows: DataFrame, compression: str = "zstd") -> DataFrameWrite
 
     Prices seldom repeat, so building dictionaries for them costs a quarter of the writing time.
     """
-    dictionaries = {
-        f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind == "string"
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    options = {
+        "parquet.writer.version": "v2",
+        "parquet.enable.dictionary": "false",
+        **{f"parquet.enable.dictionary#{name}": "true" for name in texts},
     }
-    options = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", **dictionaries}
     return rows.write.format("parquet").options(compression=compression, **options)
 
 

@@ -26,9 +26,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """The path of this library's folder of that name under the shared root."""
+    return f"{shared_root(spark)}/tickwarden/{name}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder under the shared root that nothing else uses."""
-    return f"{shared_root(spark)}/tickwarden/{label}-{uuid.uuid4().hex}"
+    """The path of a work folder that nothing else uses."""
+    return work_folder(spark, f"{label}-{uuid.uuid4().hex}")
 
 
 def stage(rows: DataFrame) -> DataFrame:

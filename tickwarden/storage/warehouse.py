@@ -61,6 +61,8 @@ _AUDIT = {
     **_BAR,
     **_STAMP,
 }
+SPOT_AUDIT = Layout(_AUDIT, ("trade_date",), _BAR_ORDER)
+FUTURES_AUDIT = Layout(_AUDIT, ("leg", "trade_date"), _BAR_ORDER)
 REPORT = Layout(
     {
         "source_table": "string",
@@ -111,8 +113,8 @@ TABLES: Mapping[str, tuple[str, Layout]] = {
     "anomaly_futures": ("anomalies/futures", FUTURES),
     "anomaly_options": ("anomalies/options", OPTIONS),
     "anomaly_report": ("anomalies/report", REPORT),
-    "deleted_spot": ("replaced_values/spot", Layout(_AUDIT, ("trade_date",), _BAR_ORDER)),
-    "deleted_futures": ("replaced_values/futures", Layout(_AUDIT, ("leg", "trade_date"), _BAR_ORDER)),
+    "deleted_spot": ("replaced_values/spot", SPOT_AUDIT),
+    "deleted_futures": ("replaced_values/futures", FUTURES_AUDIT),
     "quarantine_spot": ("quarantine/spot", quarantine_layout(schemas.SPOT_BARS)),
     "quarantine_futures": ("quarantine/futures", quarantine_layout(schemas.FUTURES_BARS)),
     "quarantine_options": ("quarantine/options", quarantine_layout(schemas.OPTION_QUOTES)),

@@ -16,7 +16,8 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         schema = {**layout.schema, "batch_id": "bigint"}
-        self._table = Table(spark, path, Layout(schema, (*layout.folders, "batch_id"), layout.order))
+        folders = (*layout.folders, "batch_id")
+        self._table = Table(spark, path, Layout(schema, folders, layout.order))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""

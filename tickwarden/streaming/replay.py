@@ -1,5 +1,7 @@
 """Replay of stored tables through a streaming job, as a backfill or a rehearsal of restarts."""
 
+import json
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,14 +17,17 @@ from tickwarden.streaming.job import StreamJob
 BATCHES = 3
 
 
-def split_by_arrival(rows: DataFrame, count: int) -> list[DataFrame]:
-    """All rows in ``count`` consecutive ranges of ``seq`` that are about equally large."""
-    seq = F.col("seq")
-    shares = [part / count for part in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(seq, shares, 100)).first()[0] if shares else []
-    cuts = cuts or [0] * len(shares)
-    starts = [F.lit(True), *[seq > cut for cut in cuts]]
-    ends = [*[seq <= cut for cut in cuts], F.lit(True)]
+def arrival_cuts(rows: DataFrame, count: int) -> list[int]:
+    """The values of ``seq`` that divide the rows into ``count`` about equally large ranges."""
+    shares = [part / count for part in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx("seq", shares, 100)).first()[0]
+    return (ends or [0] * count)[:-1]
+
+
+def split_by_arrival(rows: DataFrame, cuts: Sequence[int]) -> list[DataFrame]:
+    """All rows in consecutive ranges of ``seq``, each of which but the last ends at a cut."""
+    starts = [F.lit(True), *[F.col("seq") > cut for cut in cuts]]
+    ends = [*[F.col("seq") <= cut for cut in cuts], F.lit(True)]
     return [rows.where(start & end) for start, end in zip(starts, ends, strict=True)]
 
 
@@ -35,7 +40,11 @@ def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = BATCHES)
     spark = job.spark
 
     def split(name: str) -> list[DataFrame]:
-        return split_by_arrival(read_table(spark, data_dir, name), batches)
+        rows, plan = read_table(spark, data_dir, name), f"{job.root}/inbox/{name}.cuts.json"
+        if not (cuts := files.read_note(spark, plan)):
+            cuts = json.dumps(arrival_cuts(rows, batches))
+            files.write_note(spark, plan, cuts)
+        return split_by_arrival(rows, json.loads(cuts))
 
     def deliver(name: str, rows: DataFrame, number: int) -> DataFrame:
         inbox = f"{job.root}/inbox/{name}"

@@ -23,6 +23,7 @@ from tickwarden.streaming.job import StreamJob
 from tickwarden.streaming.replay import replay
 
 _BAR = {"seq": "bigint", "symbol": "string", **SPOT_FIELDS}
+_TAIL_ROWS = REPAIR_ROWS_BEFORE + REPAIR_ROWS_AFTER
 
 LIVE_SPOT = Layout(
     {**_BAR, "anomaly_code": "int", "trade_date": "date"}, ("trade_date",), ("symbol", "ts", "seq")
@@ -55,8 +56,8 @@ class SpotValidation(StreamJob):
         arrived = dated(batch.select(*_BAR)).withColumn("age", F.lit(0))
         tails = dated(self.tails.read_batch(batch_id - 1))
         continued = tails.join(arrived.select("symbol").distinct(), "symbol", "left_semi")
-        tail_rows = REPAIR_ROWS_BEFORE + REPAIR_ROWS_AFTER
-        new_tails = top_rows(union_all([tails, arrived]), ["symbol"], [F.desc("seq")], tail_rows, "age")
+        bars = union_all([tails, arrived])
+        new_tails = top_rows(bars, ["symbol"], [F.desc("seq")], _TAIL_ROWS, "age")
         run_together(
             self.spark,
             lambda: self._upsert(stage(union_all([continued, arrived]))),
@@ -79,7 +80,8 @@ class SpotValidation(StreamJob):
         fresh = LIVE_SPOT.cast(validate_spot(union_all([recent, day_ends])).where(is_open))
         repeated = union_all([settled, unsettled]).groupBy(*INSTANT).count().where("count > 1")
         rows = union_all([settled, fresh]).join(repeated, INSTANT, "left")
-        self.validated.revise(add_faults(rows, {Anomaly.DUPLICATE_TIME: F.isnotnull("count")}), days)
+        stamped = add_faults(rows, {Anomaly.DUPLICATE_TIME: F.isnotnull("count")})
+        self.validated.revise(stamped, days)
 
     def result(self) -> DataFrame:
         return self.validated.read().drop("trade_date")
