@@ -3,36 +3,20 @@
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.functions.clock import date_of, minutes
 from tickwarden.operators import access
 from tickwarden.operators.legs import futures_leg, pivot_futures
 from tickwarden.storage.warehouse import Warehouse
 
-Views = dict[str, DataFrame]
-
-
-def _answer(api_name: str, requests: DataFrame, views: Views) -> DataFrame:
-    match api_name:
-        case "get_price":
-            return access.get_price(requests, views["spot"], pivot_futures(views["futures"]))
-        case "get_signals":
-            return access.get_signals(requests, views["options"])
-        case "get_features":
-            return access.get_features(requests, views["spot"])
-        case "get_features_batch":
-            near = futures_leg(views["futures"], "near")
-            return access.get_features_batch(requests, views["spot"], near, views["vix"])
-        case "get_range":
-            return access.get_range(requests, views["options"])
-    raise ValueError(f"Unknown kind of request: {api_name}")
-
 
 class MarketData:
     """Lookups on the views of a warehouse, for one request or for a whole table of them.
 
-    Times are exchange-local. A lookup that finds nothing returns no rows with the usual columns.
+    Only the day folders that are asked for are read. Times are exchange-local. A lookup that finds
+    nothing returns no rows, with the usual columns.
 
     Raises:
         WarehouseNotReady: if there is no warehouse at the path or its last build did not finish.
@@ -44,7 +28,13 @@ class MarketData:
 
     def answer(self, api_name: str, requests: DataFrame) -> DataFrame:
         """Answer a table of requests of one kind, which has the columns of ``access_requests``."""
-        return _answer(api_name, requests, self._views)
+        if api_name == "get_range":
+            span = requests.agg(F.min(date_of("req_ts")), F.max(date_of("end_ts"))).first()
+            return self._answer(api_name, requests, F.col("trade_date").between(*span))
+        earliest = F.col("req_ts") - minutes(access.LOOKBACK_MINUTES)
+        days = requests.select(F.explode(F.array(date_of(earliest), date_of("req_ts")))).distinct()
+        asked = [day for (day,) in days.dropna().collect()]
+        return self._answer(api_name, requests, F.col("trade_date").isin(asked))
 
     def get_price(self, symbol: str, ts: datetime) -> DataFrame:
         """The spot bar and both futures legs at exactly this time."""
@@ -70,19 +60,37 @@ class MarketData:
     def _ask(
         self, api_name: str, symbol: str, times: list[datetime], end: datetime | None = None
     ) -> DataFrame:
-        """Answer literal requests from views that are cut down to their symbol and dates."""
-        asked = F.split(F.lit(",".join(ts.isoformat() for ts in times) or None), ",")
+        """Answer literal requests. Times travel as text, so that no time zone touches them."""
+        texts = F.split(F.lit(",".join(ts.isoformat() for ts in times) or None), ",")
         requests = self._spark.sql("SELECT 0L AS batch_id").select(
             "batch_id",
             F.lit(symbol).alias("symbol"),
             F.lit(end and end.isoformat()).cast("timestamp_ntz").alias("end_ts"),
-            F.posexplode(asked.cast("array<timestamp_ntz>")).alias("request_id", "req_ts"),
+            F.posexplode(texts.cast("array<timestamp_ntz>")).alias("request_id", "req_ts"),
         )
-        on_these_days = F.lit(False)
+        days = F.lit(False)
         if times:
             earliest = min(times) - timedelta(minutes=access.LOOKBACK_MINUTES)
-            on_these_days = F.col("trade_date").between(earliest.date(), (end or max(times)).date())
-        views = {name: rows.where(on_these_days) for name, rows in self._views.items()}
-        for name in ("spot", "futures", "options"):
-            views[name] = views[name].where(F.col("symbol") == symbol)
-        return _answer(api_name, requests, views).drop("request_id", "batch_id")
+            days = F.col("trade_date").between(earliest.date(), (end or max(times)).date())
+        return self._answer(api_name, requests, days, symbol).drop("request_id", "batch_id")
+
+    def _answer(
+        self, api_name: str, requests: DataFrame, days: Column, symbol: str | None = None
+    ) -> DataFrame:
+        wanted = days if symbol is None else days & (F.col("symbol") == symbol)
+        spot, futures, options = (
+            self._views[name].where(wanted) for name in ("spot", "futures", "options")
+        )
+        match api_name:
+            case "get_price":
+                return access.get_price(requests, spot, pivot_futures(futures))
+            case "get_signals":
+                return access.get_signals(requests, options, staged=symbol is None)
+            case "get_features":
+                return access.get_features(requests, spot)
+            case "get_features_batch":
+                near, vix = futures_leg(futures, "near"), self._views["vix"].where(days)
+                return access.get_features_batch(requests, spot, near, vix)
+            case "get_range":
+                return access.get_range(requests, options)
+        raise ValueError(f"Unknown kind of request: {api_name}")

@@ -1,13 +1,12 @@
 """The cost of carry that each symbol's own prices imply."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import time_to_expiry
 from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
 from tickwarden.operators.basis import matched_closes
-from tickwarden.operators.quantiles import rank_values, weighted_median
-from tickwarden.storage.scratch import stage
+from tickwarden.operators.quantiles import distance_to_median, rank_values, weighted_median
 
 
 def fit_carry_rate(
@@ -18,24 +17,22 @@ def fit_carry_rate(
     Absolute errors keep bad ticks from pulling the fit. With y for the logarithm, each equals
     t * abs(y / t - c), so the best rate is exactly the median of y / t weighted by t.
     """
-    points = stage(
+    rates = (
         matched_closes(spot, futures)
         .withColumn("t", time_to_expiry(F.col("ts"), F.col("near_month_expiry")))
         .where("t > 0 AND close_px > 0 AND near_month_close > 0")
-        .selectExpr("symbol", "t", "ln(try_divide(near_month_close, close_px)) AS y")
+        .withColumn("value", F.expr("ln(near_month_close / close_px) / t"))
+        .selectExpr("symbol", "value", "t AS weight", "1 AS points")
     )
-    rates = (
-        rank_values(points.selectExpr("symbol", "y / t AS value", "t AS weight"), ["symbol"])
+    points = F.sum("points")
+    default_error = F.col("weight") * F.abs(F.col("value") - model.carry_rate)
+    return (
+        rank_values(rates, ["symbol"], sized_like=spot)
         .groupBy("symbol")
-        .agg(weighted_median().alias("carry_rate"))
-    )
-
-    def loss(rate: Column) -> Column:
-        return F.avg(F.abs(F.col("y") - rate * F.col("t")))
-
-    return points.join(rates, "symbol").groupBy("symbol").agg(
-        F.count("*").alias("n_points"),
-        F.max("carry_rate").alias("carry_rate"),
-        loss(F.col("carry_rate")).alias("fitted_loss"),
-        loss(F.lit(model.carry_rate)).alias("default_loss"),
+        .agg(
+            points.alias("n_points"),
+            weighted_median().alias("carry_rate"),
+            (distance_to_median() / points).alias("fitted_loss"),
+            (F.sum(default_error) / points).alias("default_loss"),
+        )
     )

@@ -1,7 +1,6 @@
 """Answers to whole tables of access requests, by equi-joins.
 
 Requests have ``request_id``, ``symbol`` and ``req_ts``. The market tables may be raw or stored.
-Every join includes ``trade_date``, which lets Spark skip the day folders that nobody asks for.
 Stored rows pass their ``anomaly_code`` on to the answer.
 """
 
@@ -27,24 +26,13 @@ from tickwarden.storage.scratch import stage
 LOOKBACK_MINUTES = 30
 QUOTE = ["ts", "expiry", "strike", "side", *PRICES, "volume", "oi", "iv"]
 
-_DAY_INSTANT = ["trade_date", *INSTANT]
-_DAY_BUCKET = ["trade_date", "symbol", "bucket"]
-
-
-def _by_day(rows: DataFrame) -> DataFrame:
-    return rows if "trade_date" in rows.columns else dated(rows)
-
 
 def _code_of(rows: DataFrame) -> list[str]:
     return [column for column in rows.columns if column == "anomaly_code"]
 
 
-def _asking_for(requests: DataFrame, ts: str = "req_ts") -> DataFrame:
-    return requests.withColumns({"ts": F.col(ts), "trade_date": date_of(ts)})
-
-
 def _bucketed(rows: DataFrame, span: int) -> DataFrame:
-    return _by_day(rows).withColumn("bucket", floor_to_minutes(F.col("ts"), span))
+    return timed(rows).withColumn("bucket", floor_to_minutes(F.col("ts"), span))
 
 
 def _within_last(requests: DataFrame, rows: DataFrame, span: int) -> DataFrame:
@@ -55,30 +43,22 @@ def _within_last(requests: DataFrame, rows: DataFrame, span: int) -> DataFrame:
     """
     if MINUTES_PER_DAY % span:
         raise ValueError(f"A lookback of {span} minutes does not divide a day.")
-    end, start = F.col("req_ts"), F.col("req_ts") - minutes(span)
+    start, end = F.col("window_start"), F.col("req_ts")
     buckets = F.array(floor_to_minutes(start, span), floor_to_minutes(end, span))
-    probes = (
-        requests.select("request_id", "symbol", "req_ts", F.explode(buckets).alias("bucket"))
-        .withColumn("trade_date", date_of("bucket"))
-        .withColumn("window_start", start)
+    return (
+        requests.select("request_id", "symbol", end, (end - minutes(span)).alias("window_start"))
+        .withColumn("bucket", F.explode(buckets))
+        .join(_bucketed(rows, span), ["symbol", "bucket"])
+        .where(F.col("ts").between(start, end))
     )
-    matches = probes.join(_bucketed(rows, span), _DAY_BUCKET)
-    return matches.where(F.col("ts").between(F.col("window_start"), end))
 
 
 def get_price(requests: DataFrame, spot: DataFrame, futures: DataFrame) -> DataFrame:
     """The spot bar and both futures legs at exactly the requested time. No spot bar, no row."""
-    legs = _by_day(futures).selectExpr(
-        *_DAY_INSTANT,
-        "near_month_open AS fut_near_open",
-        "near_month_close AS fut_near_close",
-        "mid_month_open AS fut_mid_open",
-        "mid_month_close AS fut_mid_close",
-    )
     return (
-        _asking_for(requests)
-        .join(_by_day(spot), _DAY_INSTANT)
-        .join(legs, _DAY_INSTANT, "left")
+        requests.selectExpr("request_id", "symbol", "req_ts AS ts")
+        .join(spot, INSTANT)
+        .join(futures.drop("anomaly_code"), INSTANT, "left")
         .selectExpr(
             "request_id",
             *INSTANT,
@@ -87,25 +67,30 @@ def get_price(requests: DataFrame, spot: DataFrame, futures: DataFrame) -> DataF
             "low_px AS spot_low",
             "close_px AS spot_close",
             "volume AS spot_volume",
-            *legs.columns[len(_DAY_INSTANT) :],
+            "near_month_open AS fut_near_open",
+            "near_month_close AS fut_near_close",
+            "mid_month_open AS fut_mid_open",
+            "mid_month_close AS fut_mid_close",
             *_code_of(spot),
         )
     )
 
 
-def get_signals(requests: DataFrame, quotes: DataFrame, max_age_minutes: int = 5) -> DataFrame:
-    """The whole chain of the latest snapshot that is recent enough. An older one gives no row."""
-    snapshots = _by_day(quotes).select(*_DAY_INSTANT).distinct()
+def get_signals(
+    requests: DataFrame, quotes: DataFrame, max_age_minutes: int = 5, staged: bool = True
+) -> DataFrame:
+    """The whole chain of the latest snapshot that is recent enough. An older one gives no row.
+
+    The snapshot times are ``staged`` so that Spark sees when they are few, and then leaves the
+    quotes unshuffled. That is needless if ``quotes`` is already cut down to what was asked for.
+    """
     as_of = (
-        _within_last(requests, snapshots, max_age_minutes)
+        _within_last(requests, quotes.select(*INSTANT).distinct(), max_age_minutes)
         .groupBy("request_id", "symbol", "req_ts")
         .agg(F.max("ts").alias("ts"))
     )
-    return (
-        _asking_for(as_of, "ts")
-        .join(_by_day(quotes), _DAY_INSTANT)
-        .select("request_id", "seq", "symbol", "req_ts", *QUOTE, *_code_of(quotes))
-    )
+    chains = quotes.join(stage(as_of) if staged else as_of, INSTANT)
+    return chains.selectExpr("request_id", "seq", "symbol", "req_ts", *QUOTE, *_code_of(quotes))
 
 
 def get_features(
@@ -121,7 +106,7 @@ def get_features(
         .where(F.col("ts") > F.col("window_start"))
         .select(*kept, *_code_of(spot))
     )
-    answers = Series(("request_id",), TIME_ORDER.columns)
+    answers = Series.uncut(["request_id"], TIME_ORDER)
     if crowded_keys(_bucketed(spot, lookback_minutes), ["symbol", "bucket"]) is not None:
         bars = stage(bars)
         answers = Series.plan(bars, ["request_id"], TIME_ORDER)
@@ -146,15 +131,15 @@ def get_features_batch(
 
     Rows are ordered by ``batch_id`` and ``req_ts``; a long batch spans several partitions.
     """
-    bars = _by_day(spot).selectExpr(
-        *_DAY_INSTANT, "close_px AS spot_close", "volume AS spot_volume", *_code_of(spot)
+    asked = ["symbol", "req_ts"]
+    bars = spot.selectExpr(
+        "symbol", "ts AS req_ts", "close_px AS spot_close", "volume AS spot_volume", *_code_of(spot)
     )
-    near = _by_day(futures).selectExpr(*_DAY_INSTANT, "near_month_close AS near_fut_close")
+    near = futures.selectExpr("symbol", "ts AS req_ts", "near_month_close AS near_fut_close")
     return (
-        _asking_for(requests)
-        .join(bars, _DAY_INSTANT, "left")
-        .join(near, _DAY_INSTANT, "left")
-        .join(_by_day(vix).select("trade_date", "ts", "vix_close"), ["trade_date", "ts"], "left")
+        requests.join(bars, asked, "left")
+        .join(near, asked, "left")
+        .join(vix.selectExpr("ts AS req_ts", "vix_close"), "req_ts", "left")
         .select(
             "request_id", "batch_id", "symbol", "req_ts",
             "spot_close", "spot_volume", "near_fut_close", "vix_close", *_code_of(spot),
@@ -168,7 +153,7 @@ def get_range(requests: DataFrame, quotes: DataFrame) -> DataFrame:
 
     A request is spelled out into days, but only into those that the table spans.
     """
-    quotes = _by_day(quotes)
+    quotes = dated(quotes)
     oldest, newest = quotes.agg(F.min("trade_date"), F.max("trade_date")).first()
     first = F.greatest(date_of("req_ts"), F.lit(oldest))
     last = F.least(date_of("end_ts"), F.lit(newest))

@@ -1,25 +1,18 @@
-"""The option chain: call and put pairs, the move that they imply, and snapshot numbers."""
+"""The option chain: call and put pairs, and the move of the underlying that they imply."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import floor_to_minutes
 from tickwarden.functions.prices import is_call, is_call_or_put, is_put
 from tickwarden.operators.frames import INSTANT, timed
-from tickwarden.operators.ordering import Ordering, by_time
+from tickwarden.operators.ordering import by_time
 from tickwarden.operators.quantiles import interpolated_quantiles, rank_values
 from tickwarden.operators.series import Series
-from tickwarden.storage.scratch import stage
 
 STRIKE = ["symbol", "expiry", "strike"]
 STRIKE_INSTANT = ["symbol", "expiry", "ts", "strike"]
 CONTRACT = [*STRIKE, "side"]
 
-SNAPSHOT_ORDER = Ordering(
-    ("trade_date", "expiry", "ts"),
-    lambda _: [F.col("trade_date"), F.struct("expiry", floor_to_minutes(F.col("ts")))],
-)
-
 # What each quote needs to know about the other quotes of its strike and snapshot.
 _SNAPSHOT_TOTALS = {
     "n_calls": "count_if(is_call)",
@@ -140,10 +133,3 @@ def synthetic_delta(quotes: DataFrame) -> DataFrame:
         F.sum("weight").alias("n_changes"),
         *interpolated_quantiles({"delta_o": 0.5}),
     )
-
-
-def number_snapshots(quotes: DataFrame) -> DataFrame:
-    """Each symbol's distinct (trade_date, expiry, ts), numbered from 0 as ``snapshot_id``."""
-    snapshots = stage(quotes.select("symbol", *SNAPSHOT_ORDER.columns).distinct())
-    symbols = Series.plan(snapshots, ["symbol"], SNAPSHOT_ORDER)
-    return symbols.with_position(snapshots, "snapshot_id")

@@ -83,27 +83,36 @@ def expected_timestamps(rows: DataFrame, sessions: DataFrame, step: int = 1) ->
     )
 
 
+def _seen_mask() -> Column:
+    return F.expr("bit_or(shiftleft(1L, minute(ts)))")
+
+
+def _session_mask() -> Column:
+    start, end = (
+        f"least(greatest({minute} - hour * 60, 0), 60)"
+        for minute in ("first_minute", "last_minute + 1")
+    )
+    return F.expr(f"shiftleft(-1L, {start}) & ~shiftleft(-1L, {end})")
+
+
 def _present_hours(bars: DataFrame, name: str) -> DataFrame:
     return (
         dated(bars)
         .where(is_whole_minute(F.col("ts")))
         .groupBy(*SYMBOL_DAY, F.hour("ts").alias("hour"))
-        .agg(F.expr("bit_or(shiftleft(1L, minute(ts)))").alias(name))
+        .agg(_seen_mask().alias(name))
     )
 
 
 def _hour_masks(bars: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per symbol and session hour, the masks of the ``expected`` and the ``missing`` minutes."""
-    first_bit = "greatest(first_minute - hour * 60, 0)"
-    last_bit = "least(last_minute - hour * 60, 59)"
-    expected = F.expr(f"(shiftleft(2L, {last_bit}) - 1) & shiftleft(-1L, {first_bit})")
+    """Per symbol and session hour, the mask of the ``missing`` minutes."""
     first_hour, last_hour = (F.expr(f"int({end}_minute div 60)") for end in ("first", "last"))
     return (
         expected_sessions(bars, sessions)
         .withColumn("hour", _steps(first_hour, last_hour))
         .join(_present_hours(bars, "present"), _SYMBOL_HOUR, "left")
-        .withColumn("expected", expected)
-        .selectExpr(*_SYMBOL_HOUR, "expected", "expected & ~coalesce(present, 0L) AS missing")
+        .withColumn("expected", _session_mask())
+        .selectExpr(*_SYMBOL_HOUR, "expected & ~coalesce(present, 0L) AS missing")
     )
 
 
@@ -124,15 +133,16 @@ def missing_candles(bars: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def session_coverage(bars: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per symbol and session: minutes expected, minutes present, and times off the minute grid."""
-    ts = F.col("ts")
-    on_grid = is_whole_minute(ts) & minute_of_day(ts).between(
-        F.col("first_minute"), F.col("last_minute")
-    )
+    off_minute = F.when(~is_whole_minute(F.col("ts")), F.col("ts")).alias("off_minute")
+    grid = F.when(F.isnull("off_minute"), _session_mask()).otherwise(0)
+    on_grid, times = F.sum(F.bit_count(grid.bitwiseAND(F.col("seen")))), F.sum(F.bit_count("seen"))
     seen = (
-        dated(bars.select(*INSTANT).distinct())
+        dated(bars)
+        .groupBy(*SYMBOL_DAY, F.hour("ts").alias("hour"), off_minute)
+        .agg(_seen_mask().alias("seen"))
         .join(sessions, "trade_date")
         .groupBy(*SYMBOL_DAY)
-        .agg(F.count_if(on_grid).alias("n_present"), F.count_if(~on_grid).alias("n_off_grid"))
+        .agg(on_grid.alias("n_present"), (times - on_grid).alias("n_off_grid"))
     )
     return (
         expected_sessions(bars, sessions)

@@ -32,7 +32,7 @@ def rank_values(
     because equal values of a large group are merged. ``sized_like`` is a frame that is cheaper to
     scan than ``values`` and has at least as many rows per key.
     """
-    series = Series(tuple(keys), VALUE_ORDER.columns)
+    series = Series.uncut(keys, VALUE_ORDER)
     if crowded_keys(values if sized_like is None else sized_like, keys) is not None:
         amounts = [column for column in values.columns if column not in (*keys, "value")]
         merged = values.groupBy(*keys, "value").agg(*[F.sum(name).alias(name) for name in amounts])
@@ -76,6 +76,12 @@ def weighted_median() -> Column:
     return _value_at(F.col("total_weight") / 2)
 
 
+def distance_to_median() -> Column:
+    """Aggregate over ranked values: the weighted sum of their distances from that median."""
+    pull = F.expr("IF(weight_before + weight > total_weight / 2, weight, -weight)")
+    return F.abs(F.sum(pull * F.col("value")) - weighted_median() * F.sum(pull))
+
+
 def sketched_quantiles(probabilities: Mapping[str, float], accuracy: int = 10_000) -> list[Column]:
     """Aggregates over unranked ``value`` rows, from one sketch with a rank error of 1/accuracy."""
     sketch = F.percentile_approx("value", list(probabilities.values()), accuracy)

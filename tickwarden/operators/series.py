@@ -45,11 +45,14 @@ class Series:
         blocks = () if crowded is None else choose_blocks(rows.where(crowded), keys, ordering)
         return cls(tuple(keys), ordering.columns, blocks, crowded)
 
+    @classmethod
+    def uncut(cls, keys: Sequence[str], ordering: Ordering) -> "Series":
+        """A series for keys that are known to be within the limit."""
+        return cls(tuple(keys), ordering.columns)
+
     def subdivide(self, rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> "Series":
         """Plan a series on finer keys, which needs no measuring if this one has no cuts."""
-        if not self.blocks:
-            return Series(tuple(keys), ordering.columns)
-        return Series.plan(rows, keys, ordering)
+        return Series.plan(rows, keys, ordering) if self.blocks else Series.uncut(keys, ordering)
 
     def apply(
         self, rows: DataFrame, steps: Callable[["Series", DataFrame], DataFrame]

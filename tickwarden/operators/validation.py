@@ -136,19 +136,24 @@ def validate_options(quotes: DataFrame, check_contracts: bool = False) -> DataFr
     not have exactly two rows in its snapshot. Thin chains raise it all day, so it is off in the
     warehouse.
     """
+    quotes = dated(admitted(quotes, QUOTE_RULES))
+    if not check_contracts:
+        return stamp_options(quotes, Series.plan(quotes, CONTRACT, ARRIVAL_ORDER))
 
-    def stamp(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        faults = {
-            Anomaly.BACKWARD_JUMP: checks.check_backward_jump(F.lag("ts").over(window)),
-            Anomaly.OHLC: checks.check_ohlc(PRICES),
-        }
-        if check_contracts:
-            faults[Anomaly.INVALID_CONTRACT] = checks.check_strike() | (F.col("_sides") != 2)
-        return rows.withColumn("anomaly_code", stamp_code(faults))
-
-    quotes = admitted(quotes, QUOTE_RULES)
-    contracts = Series.plan(quotes, CONTRACT, ARRIVAL_ORDER)
-    if check_contracts:
-        strikes = Series.plan(quotes, STRIKE, TIME_ORDER)
-        quotes = strikes.with_totals(strikes.gather(quotes), {"_sides": F.count("*")}, by=["ts"])
-    return dated(contracts.slide(quotes, stamp, before=1)).drop("_sides")
+    def stamp(strikes: Series, rows: DataFrame) -> DataFrame:
+        contracts = strikes.subdivide(rows, CONTRACT, ARRIVAL_ORDER)
+        counted = strikes.with_totals(strikes.gather(rows), {"_sides": F.count("*")}, by=["ts"])
+        invalid = checks.check_strike() | (F.col("_sides") != 2)
+        return add_faults(stamp_options(counted, contracts), {Anomaly.INVALID_CONTRACT: invalid})
+
+    return Series.plan(quotes, STRIKE, TIME_ORDER).apply(quotes, stamp).drop("_sides")
+
+
+def stamp_options(quotes: DataFrame, contracts: Series) -> DataFrame:
+    """Give storable quotes the two bits that the warehouse sets, following the given series."""
+    faults = {
+        Anomaly.BACKWARD_JUMP: checks.check_backward_jump(F.col("_previous_ts")),
+        Anomaly.OHLC: checks.check_ohlc(PRICES),
+    }
+    followed = contracts.with_previous(quotes, {"_previous_ts": "ts"})
+    return followed.withColumn("anomaly_code", stamp_code(faults)).drop("_previous_ts")

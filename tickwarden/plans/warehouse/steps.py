@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
 from tickwarden.functions.anomaly import without_faults
-from tickwarden.operators.chain import number_snapshots
 from tickwarden.operators.frames import dated, flagged, union_all
 from tickwarden.operators.legs import unpivot_futures
-from tickwarden.operators.quarantine import ADMISSION, FLOW_RULES, QUOTE_RULES, admitted, rejected
+from tickwarden.operators.quarantine import ADMISSION, FLOW_RULES, admitted, rejected
 from tickwarden.operators.repairs import replaced_values
+from tickwarden.operators.snapshots import validate_and_number
 from tickwarden.operators.triangulation import FINDINGS
-from tickwarden.operators.validation import validate_options
 from tickwarden.sources.tables import FEED_TABLES
 from tickwarden.storage.warehouse import Warehouse, register_view
 
@@ -39,13 +38,8 @@ def store_bars(warehouse: Warehouse, market: str, stamped: DataFrame) -> DataFra
 
 def store_options(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Validate, number and store raw option quotes. They need no other feed."""
-    checked, snapshots = run_together(
-        warehouse.spark,
-        lambda: validate_options(quotes),
-        lambda: number_snapshots(dated(admitted(quotes, QUOTE_RULES))),
-    )
-    numbered = checked.join(snapshots.drop("trade_date"), ["symbol", "expiry", "ts"])
-    return store_market(warehouse, "options", numbered.withColumn("expiry_str", F.col("expiry")))
+    numbered = validate_and_number(quotes).withColumn("expiry_str", F.col("expiry"))
+    return store_market(warehouse, "options", numbered)
 
 
 def store_aux(warehouse: Warehouse, vix: DataFrame, flows: DataFrame) -> dict[str, DataFrame]:

@@ -15,11 +15,20 @@ from tickwarden.storage.formats import parquet_writer
 
 @dataclass(frozen=True)
 class Layout:
-    """What a table holds, which columns name its folders, and how its files are sorted."""
+    """What a table holds and how it lies on disk.
+
+    Attributes:
+        schema: all columns, those that name folders included.
+        folders: the columns that name its folders.
+        order: how each file is sorted.
+        compact: whether rows are shuffled into few files. Rows that arrive a day at a time, as in
+            a stream, need not be.
+    """
 
     schema: Schema
     folders: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    compact: bool = True
 
     def cast(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns in its types. This is where prices are narrowed."""
@@ -42,9 +51,11 @@ class Layout:
 
         Rebalancing gives a small folder one file and spreads a large one over many tasks.
         """
-        gathered = self.cast(rows).hint("rebalance", *self.folders)
+        rows = self.cast(rows)
+        if self.compact:
+            rows = rows.hint("rebalance", *self.folders)
         order = (*self.folders, *self.order)
-        return gathered.sortWithinPartitions(*order) if order else gathered
+        return rows.sortWithinPartitions(*order) if order else rows
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Live option quotes: loaded into the store, and kept as a table of the newest quotes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ class OptionIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        self.store = self.log("options", LIVE_OPTIONS)
+        self.store = self.log("options", replace(LIVE_OPTIONS, compact=False))
         self.anomalies = self.log("anomalies", LIVE_OPTIONS)
         self.quarantine = self.log("quarantine", quarantine_layout(OPTION_QUOTES))
 

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         schema = {**layout.schema, "batch_id": "bigint"}
         folders = (*layout.folders, "batch_id")
-        self._table = Table(spark, path, Layout(schema, folders, layout.order))
+        self._table = Table(spark, path, replace(layout, schema=schema, folders=folders))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""

@@ -29,7 +29,7 @@ EVIDENCE = Layout(
         "trade_date": "date",
     },
     ("trade_date",),
-    ("feed", "ts"),
+    compact=False,
 )
 PARITY_ALERTS = Layout(
     {"market": "string", "symbol": "string", "ts": "timestamp_ntz", "trade_date": "date"},
