@@ -7,13 +7,14 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.rows import at, column, delivery, frame
+from tickwarden.operators.coverage import trading_sessions
 from tickwarden.operators.deliveries import arrival_offsets, latest_deliveries
 from tickwarden.plans.vendor.files import read_spot_files
 from tickwarden.plans.vendor.ingest import ingest_folder
 from tickwarden.sources import folder
 from tickwarden.sources.csv_formats import OPTIONS_CSV, SPOT_CSV, parse_files, parse_lines
 from tickwarden.sources.manifest import manifest_of_lines, manifest_of_pieces
-from tickwarden.sources.tables import read_table
+from tickwarden.sources.tables import read_calendar_csv, read_table
 from tickwarden.storage.footprint import folder_footprint
 from tickwarden.storage.warehouse import Warehouse
 
@@ -135,6 +136,12 @@ def test_rejected_lines_are_quarantined_verbatim(spark, dirty_dir, tmp_path):
     )
 
 
+def test_a_calendar_can_come_as_csv(spark, tmp_path):
+    text = b"date,open,start,end\n2026-03-23,True,09:15,15:30\n2026-03-24,False,09:15,15:30\n"
+    calendar = read_calendar_csv(spark, write_files(tmp_path, {"calendar.csv": text}))
+    assert trading_sessions(calendar).collect() == [(date(2026, 3, 23), 555, 930)]
+
+
 def test_ingesting_a_plain_folder(spark, tmp_path):
     contents = {
         "spot/ABC/2026-03-24.csv": b"header\n2026-03-24 09:15:00,9,9,9,9,1\nremark\n",

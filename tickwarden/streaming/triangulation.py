@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.concurrency import run_together
 from tickwarden.functions.prices import NEAR
 from tickwarden.operators.chain import pairable
 from tickwarden.operators.frames import INSTANT, dated, labelled_union
 from tickwarden.operators.parity import blamed_minutes
 from tickwarden.sources.tables import Markets
+from tickwarden.storage.scratch import stage
 from tickwarden.storage.table import Layout
 from tickwarden.streaming.job import StreamJob
 from tickwarden.streaming.replay import replay
@@ -28,7 +30,7 @@ EVIDENCE = Layout(
         "vix_close": "double",
         "trade_date": "date",
     },
-    ("trade_date",),
+    ("trade_date", "feed"),
     compact=False,
 )
 PARITY_ALERTS = Layout(
@@ -56,12 +58,14 @@ class LiveTriangulation(StreamJob):
         return EVIDENCE.cast(dated(labelled_union("feed", feeds)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = EVIDENCE.folders_of(batch)
-        self.evidence.append(batch, batch_id)
-        known = self.evidence.read_before(batch_id + 1, days)
-        markets = Markets(*[known.where(F.col("feed") == feed) for feed in Markets._fields])
-        touched = markets.vix.join(batch.select("ts").distinct(), "ts", "left_semi")
-        blamed = blamed_minutes(markets._replace(vix=touched))
+        touched, _ = run_together(
+            self.spark,
+            lambda: stage(batch.select("trade_date", "ts").distinct()),
+            lambda: self.evidence.append(batch, batch_id),
+        )
+        days = PARITY_ALERTS.folders_of(touched)
+        known = self.evidence.read_before(batch_id + 1, days).join(touched, "ts", "left_semi")
+        blamed = blamed_minutes(Markets(*[known.where(known.feed == f) for f in Markets._fields]))
         raised = self.alerts.read_before(batch_id, days)
         self.alerts.append(dated(blamed.join(raised, ["market", *INSTANT], "left_anti")), batch_id)
 
