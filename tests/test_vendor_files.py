@@ -120,11 +120,14 @@ def test_parsing_one_format_opens_no_other_files(spark, tmp_path):
     assert parse_files(pieces, OPTIONS_CSV).rdd.getNumPartitions() == 0
 
 
-def test_arrival_follows_path_and_line(spark, dirty_dir):
-    lines = latest_deliveries(read_table(spark, dirty_dir, "vendor_lines"))
-    numbered = lines.join(arrival_offsets(lines), "file_path").where("file_path LIKE 'spot/%'")
-    rows = sorted(numbered.collect(), key=lambda row: (row.file_path.encode(), row.line_no))
-    assert [row.offset + row.line_no for row in rows] == list(range(1, len(rows) + 1))
+def test_arrival_follows_path_and_line(spark, tmp_path, tiny_groups):
+    symbols = ["A", "A-B", "A0", "a"]
+    contents = {f"spot/{name}/{day}.csv": b"x\n" * day for name in symbols for day in range(1, 12)}
+    pieces = folder.read_pieces(spark, write_files(tmp_path, CONTENTS | contents))
+    numbered = folder.split_lines(pieces).join(arrival_offsets(pieces), "file_path")
+    rows = sorted(numbered.where("file_path LIKE 'spot/%'").collect())
+    arrivals = [row.offset + row.line_no for row in rows]
+    assert arrivals == sorted(set(arrivals))
 
 
 def test_rejected_lines_are_quarantined_verbatim(spark, dirty_dir, tmp_path):

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickwarden.functions.clock import time_to_expiry
+
 
 @dataclass(frozen=True)
 class ParityModel:
     """Cost of carry and put-call parity, with tolerances that widen with volatility.
 
-    The expressions read the columns ``spot_close``, ``near_close``, ``t_years``, ``vix_close``,
-    ``strike`` and ``synthetic`` (call close minus put close), each only those that it needs.
+    The expressions read the columns ``spot_close``, ``near_close``, ``vix_close``, ``strike``,
+    ``synthetic`` (call close minus put close) and those of ``time_terms``, where they need them.
 
     Attributes:
         interest_rate: the yearly risk-free rate.
@@ -33,13 +35,21 @@ class ParityModel:
     spot_damping: float = 0.2
     futures_damping: float = 0.14
 
+    def time_terms(self, expiry: str) -> dict[str, Column]:
+        """The columns that depend only on the time from ``ts`` to an expiry.
+
+        They are ``t_years``, the ``growth`` of spot until then, and the ``discount`` from then.
+        """
+        years = time_to_expiry(F.col("ts"), F.col(expiry))
+        return {
+            "t_years": years,
+            "growth": F.exp(self.carry_rate * years),
+            "discount": F.exp(-self.interest_rate * years),
+        }
+
     def forward(self) -> Column:
         """The spot price carried to expiry."""
-        return F.col("spot_close") * F.exp(self.carry_rate * F.col("t_years"))
-
-    def discount(self) -> Column:
-        """What one point at expiry is worth now."""
-        return F.exp(-self.interest_rate * F.col("t_years"))
+        return F.expr("spot_close * growth")
 
     def spot_futures_error(self) -> Column:
         """How far futures lie above the forward of the spot price."""
@@ -87,7 +97,7 @@ class ParityModel:
         return self.futures_damping * F.abs(self.futures_options_error()) > self.option_limit()
 
     def _parity_error(self, forward: Column) -> Column:
-        return F.col("synthetic") - (forward - F.col("strike")) * self.discount()
+        return F.col("synthetic") - (forward - F.col("strike")) * F.col("discount")
 
 
 STANDARD_PARITY = ParityModel()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.black76 import implied_deviation
-from tickwarden.functions.clock import time_to_expiry
 from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
 from tickwarden.functions.prices import is_call, is_call_or_put
 from tickwarden.operators.frames import INSTANT, last_sent, timed
@@ -27,10 +26,10 @@ def solve_implied_vol(
     share = F.when(solvable, F.try_divide(premium - floor, discount * F.least(forward, strike)))
     deviation = implied_deviation(F.abs(F.log(F.try_divide(forward, strike))), share)
     return (
-        quotes.withColumn("t_years", time_to_expiry(F.col("ts"), F.col("expiry")))
+        quotes.join(closes, INSTANT, "left")
+        .withColumns(model.time_terms("expiry"))
         .where(is_call_or_put() & (strike > 0) & (F.col("t_years") > 0))
-        .join(closes, INSTANT, "left")
-        .withColumns({"forward": model.forward(), "discount": model.discount()})
+        .withColumn("forward", model.forward())
         .select(
             "seq", *INSTANT, "expiry", "strike", "side", "close_px", F.col("iv").alias("vendor_iv"),
             F.try_divide(deviation, F.sqrt("t_years")).alias("solved_iv"),

@@ -23,16 +23,18 @@ _SNAPSHOT_TOTALS = {
     "first_put": "min_by(close_px, IF(is_call, NULL, seq))",
     "last_put": "max_by(close_px, IF(is_call, NULL, seq))",
 }
-# A quote's (change, pairs, pairs with a priced call). Within a snapshot, puts precede calls.
+# The step that belongs to a quote. Within a snapshot, puts precede calls.
 _STEP = """
     CASE
-        WHEN NOT ts <=> previous_ts THEN (first_call - close_px - previous_last_pair, 1L, 1L)
-        WHEN previous_is_call THEN (close_px - first_put - previous_last_pair, 1L, 1L)
+        WHEN NOT ts <=> previous_ts THEN (
+            first_call - close_px - previous_last_pair AS change, 1L AS pairs, 1L AS priced_pairs
+        )
         WHEN NOT is_call THEN (
-            (any_call - close_px) - (any_call - previous_close_px),
-            n_calls AS col2,
-            n_priced_calls AS col3
+            (any_call - close_px) - (any_call - previous_close_px) AS change,
+            n_calls AS pairs,
+            n_priced_calls AS priced_pairs
         )
+        ELSE (close_px - first_put - previous_last_pair AS change, 1L AS pairs, 1L AS priced_pairs)
     END
 """
 
@@ -111,13 +113,13 @@ def synthetic_changes(quotes: DataFrame) -> DataFrame:
     return (
         Series.plan(legs, STRIKE, by_time("is_call", "seq"))
         .apply(legs, look_around)
+        .where("NOT is_call OR previous_is_call")
         .selectExpr(*INSTANT, f"{_STEP} AS step")
-        .where("step IS NOT NULL")
         .selectExpr(
             *INSTANT,
-            "step.col1 AS value",
-            "step.col2 AS n_pairs",
-            "IF(step.col1 IS NULL, 0, step.col3) AS weight",
+            "step.change AS value",
+            "step.pairs AS n_pairs",
+            "IF(step.change IS NULL, 0, step.priced_pairs) AS weight",
         )
     )
 

@@ -1,70 +1,53 @@
 """Cross-market checks on price levels: which market breaks cost of carry and put-call parity.
 
 A finding needs one combination of a spot bar, a futures bar, a volatility reading and an option
-pair at the same time. The checks never list all combinations. They compare spot with futures
-first, which clears nearly every minute, and look at the chain only for the minutes left.
+pair at the same time, and repeated rows multiply these combinations. Two facts keep them few:
+
+* Spot and futures agree at nearly every minute, which is then cleared without the chain.
+* Against given witnesses, the prices that escape blame form one interval. Of the accused market's
+  repeats, only the extreme ones need to be tried.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.clock import time_to_expiry
 from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
-from tickwarden.functions.prices import NEAR
-from tickwarden.operators.chain import (
-    STRIKE_INSTANT,
-    distinct_synthetics,
-    extreme_synthetics,
-    pair_calls_puts,
-)
+from tickwarden.operators import chain
 from tickwarden.operators.frames import INSTANT, labelled_union
+from tickwarden.operators.ordering import by_counter
 from tickwarden.operators.quantiles import nearest_quantiles, rank_values
+from tickwarden.operators.series import Series
 from tickwarden.sources.tables import Markets
 from tickwarden.storage.scratch import stage
 
 BAR_MARKETS = ("spot", "futures")
-COMBINATION = ["call_seq", "put_seq", "spot_seq", "futures_seq", "vix_seq"]
+BAR_ROWS = ["spot_seq", "futures_seq", "vix_seq"]
+COMBINATION = ["call_seq", "put_seq", *BAR_ROWS, *INSTANT, "expiry", "strike"]
 
+_FUTURES_INSTANT = [*INSTANT, "near_month_expiry"]
 
-def _bar_inputs(markets: Markets) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Spot, futures and volatility under the model's column names, each led by its row number."""
-    return (
-        markets.spot.selectExpr("seq AS spot_seq", *INSTANT, "close_px AS spot_close"),
-        markets.futures.selectExpr(
-            "seq AS futures_seq", *INSTANT, "near_month_expiry", "near_month_close AS near_close"
-        ),
-        markets.vix.selectExpr("seq AS vix_seq", "ts", "vix_close"),
-    )
+# Given bars, the keys that their repeats share, and the price column: the repeats worth trying.
+Shortlist = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
 
-def _bar_values(markets: Markets) -> tuple[DataFrame, DataFrame, DataFrame]:
-    spot, futures, vix = _bar_inputs(markets)
-    return spot.drop("spot_seq"), futures.drop("futures_seq"), vix.drop("vix_seq").distinct()
-
-
-def _with_years(futures: DataFrame) -> DataFrame:
-    return futures.withColumn("t_years", time_to_expiry(F.col("ts"), F.col("near_month_expiry")))
-
-
-def _join_bars(rows: DataFrame, futures: DataFrame, vix: DataFrame) -> DataFrame:
-    return rows.join(_with_years(futures), INSTANT).join(vix, "ts")
-
-
-def unison_join(markets: Markets, match_expiry: bool = True) -> DataFrame:
+def unison_join(
+    markets: Markets, model: ParityModel = STANDARD_PARITY, match_expiry: bool = True
+) -> DataFrame:
     """Every combination of the four feeds at one symbol and time, for results that list them."""
     spot, futures, vix = _bar_inputs(markets)
-    pairs = pair_calls_puts(markets.options, match_expiry)
-    return _join_bars(pairs.join(spot, INSTANT), futures, vix)
+    pairs = chain.pair_calls_puts(markets.options, match_expiry)
+    return _beside_futures(pairs.join(spot, INSTANT), futures, vix, model)
 
 
 def parity_errors(
     markets: Markets, model: ParityModel = STANDARD_PARITY, match_expiry: bool = True
 ) -> DataFrame:
     """The three signed errors and the two limits of every combination."""
-    return unison_join(markets, match_expiry).select(
-        *COMBINATION, *INSTANT, "expiry", "strike", "t_years",
+    return unison_join(markets, model, match_expiry).select(
+        *COMBINATION,
+        "t_years",
         model.spot_futures_error().alias("e_sf"),
         model.futures_options_error().alias("e_fo"),
         model.spot_options_error().alias("e_so"),
@@ -73,65 +56,50 @@ def parity_errors(
     )
 
 
-def isolated_options(markets: Markets, model: ParityModel = STANDARD_PARITY) -> DataFrame:
-    """The combinations whose call and put are far off while spot and futures agree closely.
-
-    Only strikes whose extreme prices are far from the extreme futures prices are combined at all.
-    """
-    _, futures, vix = _bar_values(markets)
-    strays = stage(
-        _join_bars(extreme_synthetics(markets.options), _extremes(futures, "near_close"), vix)
-        .where(model.options_far_from_futures())
-        .select(*STRIKE_INSTANT)
-    )
-    quotes = markets.options.join(strays, STRIKE_INSTANT, "left_semi")
-    return (
-        unison_join(markets._replace(options=quotes))
-        .where(model.carry_tight() & model.options_far_from_spot())
-        .where(model.options_far_from_futures())
-        .select(
-            *COMBINATION, *INSTANT, "expiry", "strike", "close_ce", "close_pe", "vix_close",
-            model.futures_options_error().alias("e_fo"),
-        )
-    )
-
-
 def blamed_minutes(
     markets: Markets, model: ParityModel = STANDARD_PARITY, accused: Collection[str] = BAR_MARKETS
 ) -> DataFrame:
-    """The market, symbol and time wherever spot alone or futures alone disagree with the rest.
-
-    The prices that escape blame form one interval, so among repeats of the accused market only
-    the lowest and the highest price need to be tried.
-    """
-    spot, futures, vix = _bar_values(markets)
-    trials = {
-        "spot": _join_bars(_extremes(spot, "spot_close"), futures, vix),
-        "futures": _join_bars(spot, _extremes(futures, "near_close"), vix),
-    }
-    suspects = labelled_union("market", {market: trials[market] for market in accused})
-    confirmed = _confirmed(suspects.where(model.carry_broken()).distinct(), markets.options, model)
-    return confirmed.select("market", *INSTANT).distinct()
+    """The market, symbol and time wherever spot alone or futures alone disagree with the rest."""
+    suspects = _suspects(markets, model, accused, _extremes).drop(*BAR_ROWS).distinct()
+    return _confirmed(suspects, markets.options, model).select("market", *INSTANT).distinct()
 
 
 def isolated_bars(markets: Markets, model: ParityModel = STANDARD_PARITY) -> DataFrame:
     """The blamed minutes with the prices of the earliest-arrived combination that blames them."""
-    suspects = (
-        _join_bars(*map(_first_copies, _bar_inputs(markets)))
-        .where(model.carry_broken())
-        .withColumn("market", F.explode(F.lit(list(BAR_MARKETS))))
-    )
-    evidence = F.struct(
-        "spot_close", "near_close", "vix_close", model.spot_futures_error().alias("e_sf")
-    )
+    suspects = _first_copies(_suspects(markets, model, BAR_MARKETS, _records), BAR_ROWS)
+    error = model.spot_futures_error().alias("e_sf")
+    evidence = F.struct("spot_close", "near_close", "vix_close", error)
     return (
         _confirmed(suspects, markets.options, model)
         .groupBy("market", *INSTANT)
-        .agg(F.min_by(evidence, F.struct("spot_seq", "futures_seq", "vix_seq")).alias("evidence"))
+        .agg(F.min_by(evidence, F.struct(*BAR_ROWS)).alias("evidence"))
         .select("market", *INSTANT, "evidence.*")
     )
 
 
+def isolated_options(markets: Markets, model: ParityModel = STANDARD_PARITY) -> DataFrame:
+    """The combinations whose call and put are far off while spot and futures agree closely.
+
+    Only strikes whose extreme prices are far from the extreme futures prices are combined at all.
+    """
+    _, futures, vix = _bar_inputs(markets)
+    extremes = _beside_futures(
+        chain.extreme_synthetics(markets.options),
+        _extremes(futures, _FUTURES_INSTANT, "near_close"),
+        _first_copies(vix, ["vix_seq"]),
+        model,
+    )
+    strays = stage(extremes.where(model.options_far_from_futures()).select(*chain.STRIKE_INSTANT))
+    quotes = markets.options.join(strays, chain.STRIKE_INSTANT, "left_semi")
+    error = model.futures_options_error().alias("e_fo")
+    return (
+        unison_join(markets._replace(options=quotes), model)
+        .where(model.carry_tight())
+        .where(model.options_far_from_spot() & model.options_far_from_futures())
+        .select(*COMBINATION, "close_ce", "close_pe", "vix_close", error)
+    )
+
+
 def parity_error_quantiles(
     futures: DataFrame, quotes: DataFrame, model: ParityModel = STANDARD_PARITY
 ) -> DataFrame:
@@ -140,11 +108,13 @@ def parity_error_quantiles(
     Copies enter as weights instead of multiplying rows. Spark's sketch takes no weights, so the
     values are ranked exactly.
     """
-    near = futures.groupBy(*INSTANT, "near_month_expiry", F.col(NEAR.close).alias("near_close"))
-    near = _with_years(near.count()).withColumnRenamed("near_month_expiry", "expiry")
+    near = futures.selectExpr(
+        *INSTANT, "near_month_expiry AS expiry", "near_month_close AS near_close"
+    )
+    closes = near.groupBy(*near.columns).count().withColumns(model.time_terms("expiry"))
     errors = (
-        distinct_synthetics(quotes)
-        .join(near, [*INSTANT, "expiry"])
+        chain.distinct_synthetics(quotes)
+        .join(closes, [*INSTANT, "expiry"])
         .withColumn("value", F.abs(model.futures_options_error()))
         .selectExpr("symbol", "value", "n_pairs * count AS weight")
         .where("value IS NOT NULL")
@@ -154,23 +124,76 @@ def parity_error_quantiles(
     return ranked.groupBy("symbol").agg(F.sum("weight").alias("n_values"), *quantiles)
 
 
-def _extremes(rows: DataFrame, price: str) -> DataFrame:
-    others = [column for column in rows.columns if column != price]
-    ends = F.array_distinct(F.array(F.min(price), F.max(price)))
-    return rows.groupBy(*others).agg(ends.alias(price)).withColumn(price, F.explode(price))
+def _bar_inputs(markets: Markets) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Spot, futures and volatility under the model's column names."""
+    return (
+        markets.spot.selectExpr("seq AS spot_seq", *INSTANT, "close_px AS spot_close"),
+        markets.futures.selectExpr(
+            "seq AS futures_seq", *_FUTURES_INSTANT, "near_month_close AS near_close"
+        ),
+        markets.vix.selectExpr("seq AS vix_seq", "ts", "vix_close"),
+    )
+
 
+def _beside_futures(
+    rows: DataFrame, futures: DataFrame, vix: DataFrame, model: ParityModel
+) -> DataFrame:
+    priced = futures.withColumns(model.time_terms("near_month_expiry"))
+    return rows.join(priced, INSTANT).join(vix, "ts")
+
+
+def _suspects(
+    markets: Markets, model: ParityModel, accused: Collection[str], shortlist: Shortlist
+) -> DataFrame:
+    """Shortlisted bars of the accused ``market`` with the other market's bars that they miss."""
+    spot, futures, vix = _bar_inputs(markets)
+    vix = _first_copies(vix, ["vix_seq"])
 
-def _first_copies(rows: DataFrame) -> DataFrame:
-    number, *values = rows.columns
-    return rows.groupBy(*values).agg(F.min(number).alias(number))
+    def trials(market: str) -> DataFrame:
+        if market == "spot":
+            return _beside_futures(shortlist(spot, INSTANT, "spot_close"), futures, vix, model)
+        return _beside_futures(spot, shortlist(futures, _FUTURES_INSTANT, "near_close"), vix, model)
+
+    tried = labelled_union("market", {market: trials(market) for market in accused})
+    return tried.where(model.carry_broken()).drop("near_month_expiry", "t_years")
 
 
 def _confirmed(suspects: DataFrame, quotes: DataFrame, model: ParityModel) -> DataFrame:
     """The suspects against whose ``market`` at least one strike testifies."""
     suspects = stage(suspects)
-    witnesses = distinct_synthetics(quotes.join(suspects, INSTANT, "left_semi")).selectExpr(
+    witnesses = chain.distinct_synthetics(quotes.join(suspects, INSTANT, "left_semi")).selectExpr(
         "symbol AS chain_symbol", "ts AS chain_ts", "strike", "synthetic"
     )
     same_minute = F.expr("symbol = chain_symbol AND ts = chain_ts")
     testifies = model.outvoted_market() == F.col("market")
     return suspects.join(witnesses, same_minute & testifies, "left_semi")
+
+
+def _extremes(bars: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
+    """The lowest and the highest price of each key."""
+    ends = F.array_distinct(F.array(F.min(price), F.max(price)))
+    return bars.groupBy(*keys).agg(ends.alias(price)).withColumn(price, F.explode(price))
+
+
+def _records(bars: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
+    """The bars that were extreme when they arrived. The first to leave an interval is one."""
+    arrival = by_counter(*set(BAR_ROWS).intersection(bars.columns))
+
+    def compare(symbols: Series, rows: DataFrame) -> DataFrame:
+        repeats = symbols.subdivide(rows, keys, arrival)
+        rows = repeats.settle(repeats.with_max_before(rows, "top", F.col(price)))
+        return repeats.with_max_before(rows, "depth", -F.col(price))
+
+    priced = bars.dropna()
+    return (
+        Series.plan(priced, ["symbol"], arrival)
+        .apply(priced, compare)
+        .where(f"top IS NULL OR {price} > top OR {price} < -depth")
+        .drop("top", "depth")
+    )
+
+
+def _first_copies(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """One of all rows that differ only in their row ``numbers``, with the lowest of each."""
+    values = [column for column in rows.columns if column not in numbers]
+    return rows.groupBy(*values).agg(*[F.min(number).alias(number) for number in numbers])

@@ -11,7 +11,13 @@ from tickwarden.operators.frames import union_all
 from tickwarden.plans.vendor.files import read_latest
 from tickwarden.plans.warehouse.build import build_tables, reporting_failure, summarize
 from tickwarden.sources import folder
-from tickwarden.sources.csv_formats import FORMATS, CsvFormat, parse_files, rejected_lines
+from tickwarden.sources.csv_formats import (
+    FORMATS,
+    CsvFormat,
+    owned_by_any,
+    parse_files,
+    rejected_lines,
+)
 from tickwarden.sources.manifest import csv_files, manifest_of_pieces
 from tickwarden.sources.tables import Markets
 from tickwarden.storage.footprint import folder_footprint
@@ -27,13 +33,13 @@ def ingest_folder(spark: SparkSession, source_dir: str, warehouse_dir: str) -> W
     warehouse = Warehouse(spark, warehouse_dir)
     with reporting_failure(warehouse), temporary_stages(spark):
         pieces = folder.read_pieces(spark, source_dir)
+        offsets = stage(arrival_offsets(pieces.where(owned_by_any(FORMATS.values()))))
 
         def parse(csv: CsvFormat) -> DataFrame:
-            return stage(parse_files(pieces, csv))
+            return stage(parse_files(pieces.join(offsets, "file_path", "left"), csv))
 
         parsed = run_together(spark, *[partial(parse, csv) for csv in FORMATS.values()])
-        offsets = arrival_offsets(union_all(rows.select("file_path", "line_no") for rows in parsed))
-        *markets, flows = (_as_feed(rows, offsets) for rows in parsed)
+        *markets, flows = map(_as_feed, parsed)
         bad_lines = union_all(map(rejected_lines, parsed))
         with warehouse.building():
             run_together(
@@ -45,11 +51,10 @@ def ingest_folder(spark: SparkSession, source_dir: str, warehouse_dir: str) -> W
     return warehouse
 
 
-def _as_feed(parsed: DataFrame, offsets: DataFrame) -> DataFrame:
+def _as_feed(parsed: DataFrame) -> DataFrame:
     """The accepted lines in the shape of a raw table."""
     return (
         parsed.where("accepted")
-        .join(offsets, "file_path")
         .withColumn("seq", F.col("offset") + F.col("line_no"))
         .withColumnRenamed("file_path", "source_file")
         .drop("offset", "line_no", "accepted", "line_text", "reason")

@@ -38,15 +38,20 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     Every table is replaced whole, so a rerun or a restart after a stop gives the same content.
     """
     warehouse = Warehouse.at(spark, out_dir)
+    rebuild(warehouse, data_dir)
+    return summarize(warehouse)
+
+
+def rebuild(warehouse: Warehouse, data_dir: str) -> None:
+    """Build from raw tables. What an earlier ingestion recorded about its files no longer holds."""
     with reporting_failure(warehouse):
-        markets = read_markets(spark, data_dir)
-        flows = read_table(spark, data_dir, "investor_flows")
+        markets = read_markets(warehouse.spark, data_dir)
+        flows = read_table(warehouse.spark, data_dir, "investor_flows")
         with warehouse.building():
             for table in (warehouse["manifest"], warehouse["quarantine_lines"]):
                 if table.exists():
                     table.overwrite(table.empty())
             build_tables(warehouse, markets, flows, job="rebuild_warehouse")
-    return summarize(warehouse)
 
 
 @contextmanager

@@ -9,9 +9,10 @@ from tickwarden.api import MarketData
 from tickwarden.concurrency import run_together
 from tickwarden.operators.frames import union_all
 from tickwarden.plans.access.lookups import read_requests
-from tickwarden.plans.warehouse.build import rebuild_warehouse
+from tickwarden.plans.warehouse.build import rebuild
 from tickwarden.storage.formats import parquet_writer
 from tickwarden.storage.scratch import new_folder
+from tickwarden.storage.warehouse import Warehouse
 
 # Kind of request -> the column of its answer that holds the close of the row asked for.
 MAIN_CLOSE = {
@@ -25,7 +26,7 @@ MAIN_CLOSE = {
 def build_and_serve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build ``<out_dir>/warehouse``, answer all requests into ``<out_dir>/answers``, and sum up."""
     out_dir = out_dir or new_folder(spark, "service")
-    rebuild_warehouse(spark, data_dir, f"{out_dir}/warehouse")
+    rebuild(Warehouse(spark, f"{out_dir}/warehouse"), data_dir)
     requests = read_requests(spark, data_dir, *MAIN_CLOSE)
     return serve_requests(requests, f"{out_dir}/warehouse", f"{out_dir}/answers")
 

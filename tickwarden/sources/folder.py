@@ -57,14 +57,14 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_pieces(
     spark: SparkSession, source_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The pieces of all source files: file_path, first_line, content, and whether ``is_whole``.
+    """The pieces of all source files: file_path, first_line, content, length and is_whole.
 
     A file up to ``whole_file_bytes`` is one piece, so its lines are numbered without a shuffle.
     Larger ones are read in splits by many tasks.
     """
     found = list_files(spark, source_dir)
     is_small = F.col("length") <= whole_file_bytes
-    pieces = found.where(is_small).selectExpr("name", "0L AS skipped", "content", "true AS whole")
+    pieces = found.where(is_small).selectExpr("*", "0L AS skipped", "true AS whole")
     if not found.where(~is_small).isEmpty():
         pieces = pieces.unionByName(_pieces_of_large_files(spark, source_dir, whole_file_bytes))
 
@@ -76,6 +76,7 @@ def read_pieces(
         path.alias("file_path"),
         (start + F.col("skipped")).alias("first_line"),
         "content",
+        "length",
         (F.col("whole") & ~is_part).alias("is_whole"),
     )
 
@@ -87,7 +88,7 @@ def split_lines(pieces: DataFrame) -> DataFrame:
         pieces.select("*", F.posexplode(texts).alias("line_no", "line_text"))
         .where(F.col("line_text") != "")
         .withColumn("line_no", F.col("first_line") + F.col("line_no"))
-        .drop("first_line", "content", "is_whole")
+        .drop("first_line", "content", "length", "is_whole")
     )
 
 
@@ -131,9 +132,8 @@ def _pieces_of_large_files(spark: SparkSession, source_dir: str, above_bytes: in
     mark = F.when((skipped == 0) & (unseen > 0), F.lit(codecs.BOM_UTF8)).otherwise(nothing)
     is_unterminated = (skipped == F.col("file_lines") - 1) & unseen.isin(-1, 2)
     feed = F.when(is_unterminated, nothing).otherwise(F.lit(b"\n"))
-    return lines.join(splits, ["name", "split"]).select(
-        "name",
-        skipped.alias("skipped"),
-        F.concat(mark, "text", feed).alias("content"),
-        F.lit(False).alias("whole"),
+    return (
+        lines.join(splits, ["name", "split"])
+        .select("name", skipped.alias("skipped"), F.concat(mark, "text", feed).alias("content"))
+        .selectExpr("*", "length(content) AS length", "false AS whole")
     )

@@ -19,7 +19,7 @@ def manifest_of_pieces(pieces: DataFrame) -> DataFrame:
     """The manifest of a source folder. A file that was read whole is hashed where it was read."""
     pieces = csv_files(pieces)
     whole = pieces.where("is_whole").selectExpr(
-        "file_path", "sha2(content, 256) AS sha256", "bigint(length(content)) AS n_bytes"
+        "file_path", "sha2(content, 256) AS sha256", "length AS n_bytes"
     )
     return _with_file_name(whole.unionByName(_hash_in_order(pieces.where("NOT is_whole"))))
 

@@ -1,7 +1,6 @@
 """The live cross-market check: four streams joined by time, however late any of them is."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
 from tickwarden.functions.prices import NEAR
