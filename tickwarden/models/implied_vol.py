@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.black76 import implied_deviation
 from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
 from tickwarden.functions.prices import is_call, is_call_or_put
-from tickwarden.operators.frames import INSTANT, last_sent, timed
+from tickwarden.operators.frames import INSTANT, join_summary, spot_closes
 
 
 def solve_implied_vol(
@@ -17,7 +17,6 @@ def solve_implied_vol(
     ``solved_iv`` is null where no volatility does: without a positive spot close, or with a
     premium that is not strictly between the option's no-arbitrage bounds.
     """
-    closes = last_sent(timed(spot), INSTANT, "close_px").toDF(*INSTANT, "spot_close")
     premium, strike, forward, discount = map(F.col, ("close_px", "strike", "forward", "discount"))
     payoff = F.when(is_call(), forward - strike).otherwise(strike - forward)
     floor = discount * F.greatest(payoff, F.lit(0.0))
@@ -26,7 +25,7 @@ def solve_implied_vol(
     share = F.when(solvable, F.try_divide(premium - floor, discount * F.least(forward, strike)))
     deviation = implied_deviation(F.abs(F.log(F.try_divide(forward, strike))), share)
     return (
-        quotes.join(closes, INSTANT, "left")
+        join_summary(quotes, spot_closes(spot), INSTANT, "left")
         .withColumns(model.time_terms("expiry"))
         .where(is_call_or_put() & (strike > 0) & (F.col("t_years") > 0))
         .withColumn("forward", model.forward())

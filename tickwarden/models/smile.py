@@ -4,7 +4,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.prices import is_call_or_put
-from tickwarden.operators.frames import INSTANT, last_sent, timed
+from tickwarden.operators.frames import INSTANT, spot_closes, timed
+
+SNAPSHOT = ["symbol", "expiry", "ts"]
+
+
+def _third_moment(value: str) -> str:
+    return f"zeroifnull(skewness({value})) * pow(var_pop({value}), 1.5)"
+
+
+# With z = ln(strike), u is z less its mean and v is iv less its mean; ``uuv`` is the mean of
+# u * u * v. Spark has no such aggregate, but (u + w)^3 - (u - w)^3 = 6 * u * u * w + 2 * w^3, and
+# w = v / 100 is about as large as u.
+_MOMENTS = {
+    "n_points": "count(*)",
+    "mean_iv": "avg(iv)",
+    "mean_z": "avg(z)",
+    "uu": "var_pop(z)",
+    "skew": "skewness(z)",
+    "excess": "kurtosis(z)",
+    "vv": "var_pop(iv)",
+    "uv": "covar_pop(z, iv)",
+    "uuv": "({} - {} - 2 * {}) * 100 / 6".format(
+        *map(_third_moment, ("z + iv / 100", "z - iv / 100", "iv / 100"))
+    ),
+}
+# The fit of v to u (``trend``) and to the part of u * u that u does not explain (``bend``), and
+# from these the coefficients in x = ln(strike / spot). Each line may use those before it.
+_SOLUTION = {
+    "trend": "zeroifnull(try_divide(uv, uu))",
+    "lean": "zeroifnull(skew) * sqrt(uu)",
+    "bend": "uuv - lean * uv",
+    "coef_2": "zeroifnull(try_divide(bend, uu * uu * (excess + 2 - skew * skew)))",
+    "slope": "trend - coef_2 * lean",
+    "mean_x": "mean_z - ln(spot_close)",
+    "coef_1": "slope - 2 * coef_2 * mean_x",
+    "coef_0": "mean_iv - slope * mean_x + coef_2 * (mean_x * mean_x - uu)",
+    "rmse": "sqrt(greatest(vv - trend * uv - coef_2 * bend, 0))",
+}
 
 
 def fit_iv_smile(
@@ -12,45 +49,19 @@ def fit_iv_smile(
 ) -> DataFrame:
     """Least-squares coefficients of iv over x = ln(strike / spot), per symbol, expiry and time.
 
-    The fit needs only moments, so it is one aggregation and no chain is ever held in memory.
-    Strikes lie close together, which makes 1, x and x * x nearly collinear. The equations are
-    therefore solved for u = x - mean(x) and for the part of u * u that u does not explain.
+    The fit needs only central moments, which stay accurate although strikes lie close together.
+    The spot price merely shifts x, so a chain shrinks to one row before anything is joined.
     """
-    closes = last_sent(timed(spot), INSTANT, "close_px").toDF(*INSTANT, "spot_close")
-    points = (
-        quotes.where(is_call_or_put() & (F.col("strike") > 0) & (F.col("iv") > 0))
-        .where(F.col("iv") <= max_iv)
-        .join(closes.where("spot_close > 0"), INSTANT)
-        .withColumn("x", F.log(F.try_divide("strike", "spot_close")))
-    )
-    moments = (
-        points.groupBy("symbol", "expiry", "ts")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.count_distinct("strike").alias("n_strikes"),
-            F.avg("iv").alias("mean_iv"),
-            F.var_pop("iv").alias("var_iv"),
-            F.avg("x").alias("mean_x"),
-            F.var_pop("x").alias("u2"),
-            F.skewness("x").alias("skew"),
-            F.kurtosis("x").alias("excess"),
-            F.covar_pop("x", "iv").alias("u_iv"),
-            F.covar_pop(F.col("x") * F.col("x"), "iv").alias("x2_iv"),
-        )
-        .where(F.col("n_strikes") >= min_strikes)
+    usable = is_call_or_put() & F.expr("strike > 0 AND iv > 0") & (F.col("iv") <= max_iv)
+    snapshots = timed(quotes).where(usable).withColumn("z", F.log("strike")).groupBy(*SNAPSHOT)
+    wide_enough = snapshots.agg(F.count_distinct("strike").alias("n_strikes")).where(
+        F.col("n_strikes") >= min_strikes
     )
-    solution = {
-        "lean": "skew * sqrt(u2)",
-        "bend_iv": "x2_iv - (2 * mean_x + lean) * u_iv",
-        "trend": "zeroifnull(try_divide(u_iv, u2))",
-        "coef_2": "zeroifnull(try_divide(bend_iv, u2 * u2 * (excess + 2 - skew * skew)))",
-        "slope": "trend - coef_2 * lean",
-        "coef_1": "slope - 2 * coef_2 * mean_x",
-        "coef_0": "mean_iv - slope * mean_x + coef_2 * (mean_x * mean_x - u2)",
-        "rmse": "sqrt(greatest(var_iv - trend * u_iv - coef_2 * bend_iv, 0))",
-    }
-    for name, formula in solution.items():
-        moments = moments.withColumn(name, F.expr(formula))
-    return moments.select(
-        "symbol", "expiry", "ts", "n_points", "mean_iv", "coef_0", "coef_1", "coef_2", "rmse"
+    fits = (
+        snapshots.agg(*[F.expr(moment).alias(name) for name, moment in _MOMENTS.items()])
+        .join(wide_enough, SNAPSHOT)
+        .join(spot_closes(spot).where("spot_close > 0"), INSTANT)
     )
+    for name, formula in _SOLUTION.items():
+        fits = fits.withColumn(name, F.expr(formula))
+    return fits.select(*SNAPSHOT, "n_points", "mean_iv", "coef_0", "coef_1", "coef_2", "rmse")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import seconds_between
 from tickwarden.functions.prices import NEAR, PRICES, simple_return
-from tickwarden.operators.frames import INSTANT, last_sent, timed
+from tickwarden.operators.frames import INSTANT, join_summary, last_sent, timed
 from tickwarden.operators.labels import latest_labels
 from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.series import Series
@@ -77,7 +77,8 @@ def tick_features(spot: DataFrame, futures: DataFrame) -> DataFrame:
         )
 
     bars = timed(spot).select("seq", *INSTANT, *PRICES)
-    beside_futures = bars.join(last_sent(timed(futures), INSTANT, NEAR.close), INSTANT, "left")
+    near = last_sent(timed(futures), INSTANT, NEAR.close)
+    beside_futures = join_summary(bars, near, INSTANT, "left")
     ratios = beside_futures.withColumn("ratio", F.try_divide(close, F.col(NEAR.close)))
     series = Series.plan(bars, ["symbol"], TIME_ORDER)
     return (

@@ -13,12 +13,22 @@ from tickwarden.functions.clock import (
     date_of,
     floor_to_minutes,
     is_whole_minute,
+    minute_of_day,
     minutes,
     parse_clock,
 )
 from tickwarden.functions.prices import PRICES, simple_return
 from tickwarden.operators.crowding import crowded_keys
-from tickwarden.operators.frames import INSTANT, SYMBOL_DAY, dated, last_sent, timed, top_rows
+from tickwarden.operators.frames import (
+    INSTANT,
+    SYMBOL_DAY,
+    dated,
+    join_summary,
+    spot_closes,
+    timed,
+    top_rows,
+    union_all,
+)
 from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.series import Series
 from tickwarden.storage.scratch import stage
@@ -169,15 +179,16 @@ def get_range(requests: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def cross_section(spot: DataFrame, quotes: DataFrame, time_of_day: str = "10:15") -> DataFrame:
     """Every symbol's chain and spot close at one exact time of each day."""
-    on_time = F.col("ts") == at_minute(date_of("ts"), parse_clock(F.lit(time_of_day)))
-    closes = last_sent(spot.where(on_time), INSTANT, "close_px").toDF(*INSTANT, "spot_close")
+    ts = F.col("ts")
+    on_time = (minute_of_day(ts) == parse_clock(F.lit(time_of_day))) & is_whole_minute(ts)
+    closes = spot_closes(spot.where(on_time))
     chains = quotes.where(on_time).selectExpr(
         *INSTANT, "expiry", "strike", "side", "close_px AS option_close", "oi", "iv"
     )
     # Unlike one full outer join, these two let Spark split the rows of a very long chain.
-    quoted = closes.join(chains, INSTANT, "right")
+    quoted = join_summary(chains, closes, INSTANT, "left")
     unquoted = closes.join(chains.select(*INSTANT).distinct(), INSTANT, "left_anti")
-    return quoted.unionByName(unquoted, allowMissingColumns=True)
+    return union_all([unquoted, quoted])
 
 
 def first_timestamps(spot: DataFrame, count: int = 1000, single_calls: int = 100) -> DataFrame:
@@ -210,9 +221,9 @@ def request_outcomes(requests: DataFrame, spot: DataFrame, calendar: DataFrame)
         .when(~is_whole_minute(asked), "off_minute")
         .otherwise("missing_bar")
     )
+    checked = join_summary(requests, served, ["symbol", "req_ts"], "left")
     return (
-        requests.join(served, ["symbol", "req_ts"], "left")
-        .join(symbols, "symbol", "left")
+        join_summary(checked, symbols, ["symbol"], "left")
         .join(days, date_of(asked) == F.col("cal_date"), "left")
         .select("request_id", "api_name", outcome.alias("outcome"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions import checks
 from tickwarden.functions.prices import MID, NEAR, PRICES, Candle, leg_spread, leg_spread_share
-from tickwarden.operators.frames import INSTANT, SYMBOL_DAY, breaking_rules, dated
+from tickwarden.operators.frames import INSTANT, SYMBOL_DAY, breaking_rules, dated, join_summary
 from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.series import Series
 
@@ -85,6 +85,6 @@ def futures_expiry_errors(futures: DataFrame) -> DataFrame:
         "out_of_order": mid <= near,
         "unusual": near != F.col("usual_near_expiry"),
     }
-    return breaking_rules(bars.join(usual, SYMBOL_DAY, "left"), rules).select(
+    return breaking_rules(join_summary(bars, usual, SYMBOL_DAY, "left"), rules).select(
         "seq", *INSTANT, near, mid, "usual_near_expiry", "broken_rules"
     )

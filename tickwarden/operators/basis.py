@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.prices import NEAR, PRICES
-from tickwarden.operators.frames import INSTANT, last_sent, timed
+from tickwarden.operators.frames import INSTANT, join_summary, last_sent, timed
 from tickwarden.storage.scratch import stage
 
 
@@ -24,7 +24,7 @@ def basis_stability(spot: DataFrame, futures: DataFrame, sigmas: float = 3.0) ->
     spot = spot.selectExpr("seq AS spot_seq", *INSTANT, "close_px AS spot").dropna()
     futures = futures.selectExpr("seq AS futures_seq", *INSTANT, f"{NEAR.close} AS near").dropna()
     minutes = stage(_moments(spot, "spot").join(_moments(futures, "near"), INSTANT))
-    wide_minutes = minutes.join(_limits(minutes, sigmas), "symbol").where(
+    wide_minutes = join_summary(minutes, _limits(minutes, sigmas), ["symbol"]).where(
         "greatest(near_max - spot_min, spot_max - near_min) > basis_limit"
     )
     return (
@@ -54,4 +54,5 @@ def _limits(minutes: DataFrame, sigmas: float) -> DataFrame:
     centres = bases.groupBy("symbol").agg(F.expr("sum(n * mean) / sum(n) AS centre"))
     variance = F.expr("try_divide(sum(n * (var + pow(mean - centre, 2))), sum(n) - 1)")
     limit = F.max("centre") + sigmas * F.sqrt(variance)
-    return bases.join(centres, "symbol").groupBy("symbol").agg(limit.alias("basis_limit"))
+    centred = join_summary(bases, centres, ["symbol"])
+    return centred.groupBy("symbol").agg(limit.alias("basis_limit"))

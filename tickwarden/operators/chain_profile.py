@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions import checks
 from tickwarden.functions.prices import is_call, is_call_or_put, is_put
 from tickwarden.operators.chain import STRIKE_INSTANT
-from tickwarden.operators.frames import INSTANT, dated
+from tickwarden.operators.frames import INSTANT, dated, join_summary
 
 # Sketches of 2**15 registers have a standard error of 0.6 percent and count small sets exactly.
 _SKETCH_BITS = 15
@@ -76,7 +76,7 @@ def intrinsic_violations(quotes: DataFrame, spot: DataFrame, buffer: float = 0.9
         return F.greatest(gain, F.lit(0.0))
 
     return (
-        options.join(ranges, INSTANT)
+        join_summary(options, ranges, INSTANT)
         .where(F.col("option_close") < payoff("highest", "lowest") * buffer)
         .join(closes, INSTANT)
         .withColumn("intrinsic", payoff("spot_close", "spot_close"))

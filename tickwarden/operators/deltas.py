@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickwarden.functions.clock import MINUTES_PER_DAY, floor_to_minutes, minutes
 from tickwarden.functions.prices import NEAR, PRICES, is_call, is_put
 from tickwarden.operators.chain import STRIKE, pairable
-from tickwarden.operators.frames import INSTANT, last_sent, timed
+from tickwarden.operators.frames import INSTANT, join_summary, last_sent, timed
 from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.quantiles import interpolated_quantiles, rank_values
 from tickwarden.operators.series import Series
@@ -74,9 +74,9 @@ def lone_spot_jumps(
         .groupBy(*INSTANT)
         .agg(F.array(F.min(SPOT_MOVE), F.max(SPOT_MOVE)).alias("extremes"))
     )
+    futures_moves = bar_deltas(futures, NEAR.close, FUTURES_MOVE)
     return (
-        jumps.join(chain_moves, INSTANT)
-        .join(bar_deltas(futures, NEAR.close, FUTURES_MOVE), INSTANT)
+        join_summary(futures_moves, jumps.join(chain_moves, INSTANT), INSTANT)
         .withColumn(SPOT_MOVE, F.explode("extremes"))
         .where(limits.alone(SPOT_MOVE))
         .select(*INSTANT)

@@ -47,6 +47,23 @@ def last_sent(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.max_by(value, "seq").alias(value) for value in values])
 
 
+def spot_closes(spot: DataFrame) -> DataFrame:
+    """The last-sent close of each symbol and time, as ``spot_close``."""
+    return last_sent(timed(spot), INSTANT, "close_px").toDF(*INSTANT, "spot_close")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate on its grouping keys, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
+    later step counts on its partitioning. A plain join on these keys would fail both conditions.
+    """
+    left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, summary))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

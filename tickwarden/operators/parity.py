@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
 from tickwarden.operators import chain
-from tickwarden.operators.frames import INSTANT, labelled_union
+from tickwarden.operators.frames import INSTANT, join_summary, labelled_union
 from tickwarden.operators.ordering import by_counter
 from tickwarden.operators.quantiles import nearest_quantiles, rank_values
 from tickwarden.operators.series import Series
@@ -139,7 +139,7 @@ def _beside_futures(
     rows: DataFrame, futures: DataFrame, vix: DataFrame, model: ParityModel
 ) -> DataFrame:
     priced = futures.withColumns(model.time_terms("near_month_expiry"))
-    return rows.join(priced, INSTANT).join(vix, "ts")
+    return join_summary(rows, priced, INSTANT).join(vix, "ts")
 
 
 def _suspects(

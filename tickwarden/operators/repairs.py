@@ -87,7 +87,7 @@ def replaced_values(checked: DataFrame) -> DataFrame:
         for bit, kept, why, code in steps
     ]
     changed = {*_repaired_prices(checked), "anomaly_code", BEFORE_FILL, BEFORE_MEAN}
-    return checked.where(has_fault(REPAIRS)).select(
+    return checked.where(F.isnotnull(BEFORE_FILL) | F.isnotnull(BEFORE_MEAN)).select(
         *[column for column in checked.columns if column not in changed],
         F.inline(F.array_compact(F.array(*entries))),
     )

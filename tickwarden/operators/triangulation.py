@@ -68,15 +68,10 @@ def delta_findings(
     return jumps.withColumn("anomaly_bit", F.lit(Anomaly.DELTA_SPOT.value))
 
 
-def stamp_findings(bars: DataFrame, findings: DataFrame, bits: Anomaly) -> DataFrame:
-    """Set those ``bits`` that the findings hold for a symbol and time on all of its bars."""
-    found = (
-        findings.where(F.col("anomaly_bit").bitwiseAND(bits.value) != 0)
-        .groupBy(*INSTANT)
-        .agg(F.bit_or("anomaly_bit").alias("found"))
-    )
-    code = F.col("anomaly_code").bitwiseOR(F.zeroifnull("found"))
-    return bars.join(found, INSTANT, "left").withColumn("anomaly_code", code).select(*bars.columns)
+def stamp_findings(bars: DataFrame, found: DataFrame, bits: Anomaly) -> DataFrame:
+    """Set on every bar those ``bits`` that are in ``found_bits`` of its symbol and time."""
+    code = F.col("anomaly_code").bitwiseOR(F.zeroifnull("found_bits").bitwiseAND(bits.value))
+    return bars.join(found, INSTANT, "left").withColumn("anomaly_code", code).drop("found_bits")
 
 
 def validate_triangulation(
@@ -96,6 +91,6 @@ def validate_triangulation(
     findings = parity_findings(markets._replace(spot=spot, futures=futures), accused=wanted)
     if check_moves:
         findings = findings.unionByName(delta_findings(spot, futures, chain_moves))
-    findings = stage(findings)
+    found = stage(findings.groupBy(*INSTANT).agg(F.bit_or("anomaly_bit").alias("found_bits")))
     bars = {"spot": spot, "futures": futures}
-    return {market: stamp_findings(bars[market], findings, FINDINGS[market]) for market in wanted}
+    return {market: stamp_findings(bars[market], found, FINDINGS[market]) for market in wanted}

@@ -7,7 +7,14 @@ from tickwarden.concurrency import run_together
 from tickwarden.functions.anomaly import Anomaly
 from tickwarden.functions.clock import date_of
 from tickwarden.operators import resample
-from tickwarden.operators.frames import INSTANT, SYMBOL_DAY, dated, top_rows, union_all
+from tickwarden.operators.frames import (
+    INSTANT,
+    SYMBOL_DAY,
+    dated,
+    join_summary,
+    top_rows,
+    union_all,
+)
 from tickwarden.operators.quarantine import TIME_RULES, rejected
 from tickwarden.operators.validation import (
     REPAIR_ROWS_AFTER,
@@ -79,7 +86,7 @@ class SpotValidation(StreamJob):
         )
         fresh = LIVE_SPOT.cast(validate_spot(union_all([recent, day_ends])).where(is_open))
         repeated = union_all([settled, unsettled]).groupBy(*INSTANT).count().where("count > 1")
-        rows = union_all([settled, fresh]).join(repeated, INSTANT, "left")
+        rows = join_summary(union_all([settled, fresh]), repeated, INSTANT, "left")
         stamped = add_faults(rows, {Anomaly.DUPLICATE_TIME: F.isnotnull("count")})
         self.validated.revise(stamped, days)
 
