@@ -4,8 +4,10 @@ import csv
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import at, data_files, frame, futures_bar, quote, spot_bar, write_tables
+from tickwarden.functions.parity import ParityModel
 from tickwarden.operators import basis, chain, chain_profile, deltas, parity
 from tickwarden.operators.triangulation import validate_triangulation
 from tickwarden.plans.crossmarket.levels import export_isolated_bars, export_isolated_options
@@ -85,6 +87,14 @@ def test_expiries_pair_only_on_request(spark):
     assert chain.pair_calls_puts(quotes, match_expiry=False).first().synthetic == 20
 
 
+def test_a_model_may_hear_pairs_across_expiries(spark, tmp_path):
+    markets = read_markets(spark, one_minute(tmp_path, 90, 0, 0))
+    apart = markets.options.withColumn("expiry", F.expr("expiry + IF(side = 'PE', 7, 0)"))
+    markets = markets._replace(options=apart)
+    assert parity.blamed_minutes(markets).isEmpty()
+    assert parity.blamed_minutes(markets, ParityModel(match_expiry=False)).first().market == "spot"
+
+
 def test_without_options_no_cross_market_bit_is_set(spark, tmp_path):
     markets = read_markets(spark, one_minute(tmp_path, 90, 0, 0))
     stamped = validate_triangulation(markets._replace(options=markets.options.limit(0)))

@@ -61,22 +61,21 @@ def test_lines_and_checksums_of_plain_files(spark, tmp_path, small_splits, whole
     )
 
 
-def test_landed_files_read_back_unchanged(spark, tmp_path):
+def test_landed_files_read_back_unchanged(spark):
     texts = ['a,"b', "", "\r", " ü ", "\\n", "x" * 50_000, "last"]
     paths = ["spot/_A/.b.csv", "spot/a=b c+~*%2F:ü/x.csv", "../up.csv"]
     lines = frame(spark, "vendor_lines", [line for path in paths for line in delivery(path, texts)])
-    folder.land_files(lines, str(tmp_path), lines_per_part=3)
-    pieces = folder.read_pieces(spark, str(tmp_path))
+    pieces = folder.read_pieces(spark, folder.land_files(lines, lines_per_part=3))
     expected = lines.where("line_text != ''").drop("delivered_at")
     assert_same_rows(folder.split_lines(pieces), expected)
     assert_same_rows(manifest_of_pieces(pieces), manifest_of_lines(lines))
 
 
-def test_landing_keeps_line_numbers_across_gaps(spark, tmp_path):
+def test_landing_keeps_line_numbers_across_gaps(spark):
     lines = frame(spark, "vendor_lines", delivery("aux/vix.csv", "abcdefghijkl"))
     lines = lines.where("line_no IN (2, 4, 5, 13)").drop("delivered_at")
-    folder.land_files(lines, str(tmp_path), lines_per_part=5)
-    assert_same_rows(folder.split_lines(folder.read_pieces(spark, str(tmp_path))), lines)
+    pieces = folder.read_pieces(spark, folder.land_files(lines, lines_per_part=5))
+    assert_same_rows(folder.split_lines(pieces), lines)
 
 
 def test_each_rejected_line_has_its_reason(spark):

@@ -24,6 +24,7 @@ class ParityModel:
         tight_share: the share of their tolerance within which spot and futures agree closely.
         spot_damping, futures_damping: factors on the two parity errors before options are blamed.
             Thinly traded strikes lag their underlying all the time; these leave the gross errors.
+        match_expiry: whether a call pairs only with puts of its own expiry.
     """
 
     interest_rate: float = 0.065
@@ -34,6 +35,7 @@ class ParityModel:
     tight_share: float = 0.1
     spot_damping: float = 0.2
     futures_damping: float = 0.14
+    match_expiry: bool = True
 
     def time_terms(self, expiry: str) -> dict[str, Column]:
         """The columns that depend only on the time from ``ts`` to an expiry.

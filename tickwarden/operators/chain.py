@@ -44,44 +44,49 @@ def pairable(quotes: DataFrame) -> DataFrame:
     return timed(quotes).where(F.col("strike").isNotNull() & is_call_or_put())
 
 
+def pair_keys(match_expiry: bool) -> list[str]:
+    """What a call and a put must share to make a pair."""
+    return [key for key in STRIKE_INSTANT if match_expiry or key != "expiry"]
+
+
 def pair_calls_puts(quotes: DataFrame, match_expiry: bool = True) -> DataFrame:
     """Each call with each put of its strike and snapshot, and their ``synthetic`` future.
 
     Repeated quotes multiply the pairs. Without ``match_expiry``, a call also pairs with the puts
     of other expiries, and ``expiry`` is the call's.
     """
-    keys = [key for key in STRIKE_INSTANT if match_expiry or key != "expiry"]
+    keys = pair_keys(match_expiry)
     calls = quotes.where(is_call()).selectExpr(
         *STRIKE_INSTANT, "seq AS call_seq", "close_px AS close_ce"
     )
     puts = quotes.where(is_put()).selectExpr(*keys, "seq AS put_seq", "close_px AS close_pe")
-    return calls.join(puts, keys).selectExpr(
-        "call_seq", "put_seq", *STRIKE_INSTANT, "close_ce", "close_pe",
-        "close_ce - close_pe AS synthetic",
+    return (
+        calls.join(puts, keys)
+        .select("call_seq", "put_seq", *STRIKE_INSTANT, "close_ce", "close_pe")
+        .withColumn("synthetic", F.expr("close_ce - close_pe"))
     )
 
 
-def distinct_synthetics(quotes: DataFrame) -> DataFrame:
+def distinct_synthetics(quotes: DataFrame, match_expiry: bool = True) -> DataFrame:
     """The synthetic futures of each strike and snapshot, with the pairs behind each in ``n_pairs``.
 
     Copies of a quote are counted before the join, so that they cannot multiply rows.
     """
+    keys = pair_keys(match_expiry)
 
     def prices(side: Column, name: str) -> DataFrame:
-        priced = quotes.where(side).select(*STRIKE_INSTANT, F.col("close_px").alias(name)).dropna()
+        priced = quotes.where(side).select(*keys, F.col("close_px").alias(name)).dropna()
         return priced.groupBy(*priced.columns).agg(F.count("*").alias(f"n_{name}s"))
 
-    calls, puts = prices(is_call(), "call"), prices(is_put(), "put")
-    return calls.join(puts, STRIKE_INSTANT).selectExpr(
-        *STRIKE_INSTANT, "call - put AS synthetic", "n_calls * n_puts AS n_pairs"
-    )
+    pairs = prices(is_call(), "call").join(prices(is_put(), "put"), keys)
+    return pairs.selectExpr(*keys, "call - put AS synthetic", "n_calls * n_puts AS n_pairs")
 
 
-def extreme_synthetics(quotes: DataFrame) -> DataFrame:
+def extreme_synthetics(quotes: DataFrame, match_expiry: bool = True) -> DataFrame:
     """The lowest and the highest synthetic future of each strike and snapshot."""
     call, put = (F.when(side, F.col("close_px")) for side in (is_call(), is_put()))
     ends = F.array_distinct(F.array(F.min(call) - F.max(put), F.max(call) - F.min(put)))
-    ranges = pairable(quotes).groupBy(*STRIKE_INSTANT).agg(ends.alias("synthetic"))
+    ranges = pairable(quotes).groupBy(*pair_keys(match_expiry)).agg(ends.alias("synthetic"))
     return ranges.withColumn("synthetic", F.explode("synthetic"))
 
 

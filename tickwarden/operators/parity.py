@@ -32,20 +32,16 @@ _FUTURES_INSTANT = [*INSTANT, "near_month_expiry"]
 Shortlist = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
 
-def unison_join(
-    markets: Markets, model: ParityModel = STANDARD_PARITY, match_expiry: bool = True
-) -> DataFrame:
+def unison_join(markets: Markets, model: ParityModel = STANDARD_PARITY) -> DataFrame:
     """Every combination of the four feeds at one symbol and time, for results that list them."""
     spot, futures, vix = _bar_inputs(markets)
-    pairs = chain.pair_calls_puts(markets.options, match_expiry)
+    pairs = chain.pair_calls_puts(markets.options, model.match_expiry)
     return _beside_futures(pairs.join(spot, INSTANT), futures, vix, model)
 
 
-def parity_errors(
-    markets: Markets, model: ParityModel = STANDARD_PARITY, match_expiry: bool = True
-) -> DataFrame:
+def parity_errors(markets: Markets, model: ParityModel = STANDARD_PARITY) -> DataFrame:
     """The three signed errors and the two limits of every combination."""
-    return unison_join(markets, model, match_expiry).select(
+    return unison_join(markets, model).select(
         *COMBINATION,
         "t_years",
         model.spot_futures_error().alias("e_sf"),
@@ -84,13 +80,14 @@ def isolated_options(markets: Markets, model: ParityModel = STANDARD_PARITY) ->
     """
     _, futures, vix = _bar_inputs(markets)
     extremes = _beside_futures(
-        chain.extreme_synthetics(markets.options),
+        chain.extreme_synthetics(markets.options, model.match_expiry),
         _extremes(futures, _FUTURES_INSTANT, "near_close"),
         _first_copies(vix, ["vix_seq"]),
         model,
     )
-    strays = stage(extremes.where(model.options_far_from_futures()).select(*chain.STRIKE_INSTANT))
-    quotes = markets.options.join(strays, chain.STRIKE_INSTANT, "left_semi")
+    strike = chain.pair_keys(model.match_expiry)
+    strays = stage(extremes.where(model.options_far_from_futures()).select(*strike))
+    quotes = markets.options.join(strays, strike, "left_semi")
     error = model.futures_options_error().alias("e_fo")
     return (
         unison_join(markets._replace(options=quotes), model)
@@ -161,7 +158,8 @@ def _suspects(
 def _confirmed(suspects: DataFrame, quotes: DataFrame, model: ParityModel) -> DataFrame:
     """The suspects against whose ``market`` at least one strike testifies."""
     suspects = stage(suspects)
-    witnesses = chain.distinct_synthetics(quotes.join(suspects, INSTANT, "left_semi")).selectExpr(
+    chains = quotes.join(suspects, INSTANT, "left_semi")
+    witnesses = chain.distinct_synthetics(chains, model.match_expiry).selectExpr(
         "symbol AS chain_symbol", "ts AS chain_ts", "strike", "synthetic"
     )
     same_minute = F.expr("symbol = chain_symbol AND ts = chain_ts")

@@ -11,7 +11,7 @@ from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
 from tickwarden.functions.prices import NEAR, PRICES
 from tickwarden.operators.chain import synthetic_delta
 from tickwarden.operators.deltas import STANDARD_MOVES, MoveLimits, lone_spot_jumps
-from tickwarden.operators.frames import INSTANT
+from tickwarden.operators.frames import INSTANT, union_all
 from tickwarden.operators.parity import BAR_MARKETS, blamed_minutes
 from tickwarden.operators.validation import (
     STANDARD_LIMITS,
@@ -75,7 +75,11 @@ def stamp_findings(bars: DataFrame, found: DataFrame, bits: Anomaly) -> DataFram
 
 
 def validate_triangulation(
-    markets: Markets, wanted: Collection[str] = BAR_MARKETS
+    markets: Markets,
+    wanted: Collection[str] = BAR_MARKETS,
+    limits: BarLimits = STANDARD_LIMITS,
+    model: ParityModel = STANDARD_PARITY,
+    moves: MoveLimits = STANDARD_MOVES,
 ) -> dict[str, DataFrame]:
     """The repaired bars of each ``wanted`` market, with their own and the cross-market bits.
 
@@ -85,12 +89,13 @@ def validate_triangulation(
     check_moves = "spot" in wanted
     (spot, futures), chain_moves = run_together(
         spark,
-        lambda: repair_bars(markets.spot, markets.futures, wanted),
+        lambda: repair_bars(markets.spot, markets.futures, wanted, limits),
         lambda: stage(synthetic_delta(markets.options)) if check_moves else None,
     )
-    findings = parity_findings(markets._replace(spot=spot, futures=futures), accused=wanted)
+    checks = [lambda: parity_findings(markets._replace(spot=spot, futures=futures), model, wanted)]
     if check_moves:
-        findings = findings.unionByName(delta_findings(spot, futures, chain_moves))
+        checks.append(lambda: stage(delta_findings(spot, futures, chain_moves, moves)))
+    findings = union_all(run_together(spark, *checks))
     found = stage(findings.groupBy(*INSTANT).agg(F.bit_or("anomaly_bit").alias("found_bits")))
     bars = {"spot": spot, "futures": futures}
     return {market: stamp_findings(bars[market], found, FINDINGS[market]) for market in wanted}

@@ -8,7 +8,7 @@ from tickwarden.sources import csv_formats, folder
 from tickwarden.sources.csv_formats import CsvFormat, parse_files, rejected_lines
 from tickwarden.sources.manifest import manifest_of_lines
 from tickwarden.sources.tables import read_table
-from tickwarden.storage.scratch import new_folder, stage
+from tickwarden.storage.scratch import stage
 from tickwarden.storage.warehouse import Warehouse
 
 
@@ -23,12 +23,10 @@ def read_latest(spark: SparkSession, data_dir: str, *formats: CsvFormat) -> Data
 def _read_files(
     spark: SparkSession, data_dir: str, out_dir: str | None, *formats: CsvFormat
 ) -> DataFrame:
-    """Lay the deliveries out under ``<out_dir>/source``, parse them, and quarantine bad lines."""
-    out_dir = out_dir or new_folder(spark, "vendor")
-    folder.land_files(read_latest(spark, data_dir, *formats), f"{out_dir}/source")
-    pieces = folder.read_pieces(spark, f"{out_dir}/source")
+    """Lay the deliveries out as CSV files, parse them, and quarantine the bad lines."""
+    pieces = folder.read_pieces(spark, folder.land_files(read_latest(spark, data_dir, *formats)))
     parsed = stage(union_all(parse_files(pieces, csv) for csv in formats))
-    Warehouse(spark, out_dir)["quarantine_lines"].overwrite(rejected_lines(parsed))
+    Warehouse.at(spark, out_dir)["quarantine_lines"].overwrite(rejected_lines(parsed))
     return parsed.drop("line_text", "reason")
 
 

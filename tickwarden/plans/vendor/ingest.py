@@ -62,10 +62,8 @@ def _as_feed(parsed: DataFrame) -> DataFrame:
 
 
 def _ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
-    out_dir = out_dir or new_folder(spark, "ingest")
-    with temporary_stages(spark):
-        folder.land_files(csv_files(read_latest(spark, data_dir)), f"{out_dir}/source")
-    return ingest_folder(spark, f"{out_dir}/source", f"{out_dir}/warehouse")
+    source_dir = folder.land_files(csv_files(read_latest(spark, data_dir)))
+    return ingest_folder(spark, source_dir, out_dir or new_folder(spark, "warehouse"))
 
 
 def ingest_vendor_files(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
 from tickwarden.operators import reporting
-from tickwarden.operators.frames import dated, labelled_union
+from tickwarden.operators.frames import union_all
 from tickwarden.operators.legs import futures_leg
 from tickwarden.operators.triangulation import validate_triangulation
 from tickwarden.plans.warehouse import steps
@@ -100,14 +100,16 @@ def build_tables(warehouse: Warehouse, markets: Markets, flows: DataFrame, job:
 
 def summarize(warehouse: Warehouse) -> DataFrame:
     """The number of rows and the sum of their codes per stored table and date."""
-    tables = {name: warehouse[name].read() for name in SUMMARIZED_TABLES}
-    tables["anomaly_report"] = dated(tables["anomaly_report"])
-    codes = {
-        name: rows.select("trade_date", *{"anomaly_code"}.intersection(rows.columns))
-        for name, rows in tables.items()
-    }
+
+    def codes(name: str) -> DataFrame:
+        table = warehouse[name]
+        day = "trade_date" if "trade_date" in table.layout.schema else "date(ts) AS trade_date"
+        code = "anomaly_code" if "anomaly_code" in table.layout.schema else "0 AS anomaly_code"
+        return table.read().selectExpr(f"'{name}' AS table_name", day, code)
+
+    tables = run_together(warehouse.spark, *[partial(codes, name) for name in SUMMARIZED_TABLES])
     return (
-        labelled_union("table_name", codes)
+        union_all(tables)
         .groupBy("table_name", "trade_date")
-        .agg(F.count("*").alias("n_rows"), F.sum(F.zeroifnull("anomaly_code")).alias("code_sum"))
+        .agg(F.count("*").alias("n_rows"), F.sum("anomaly_code").alias("code_sum"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.session import shuffle_partitions
 from tickwarden.storage import files
-from tickwarden.storage.scratch import stage
+from tickwarden.storage.scratch import stage, temporary_folder
 
 LINES_PER_PART = 100_000
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -22,8 +22,8 @@ _PART = r"\Ashard=[0-9]+/part=([^/]+)@([0-9]+)/[^/]+\z"
 _MIN_SHARDS = 48
 
 
-def land_files(lines: DataFrame, source_dir: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write rows of file_path, line_no and line_text as the CSV files of a source folder.
+def land_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
+    """Write rows of file_path, line_no and line_text as a temporary source folder; return its path.
 
     A long file becomes several parts. A line number that is missing is written as an empty line,
     so that every line keeps its number.
@@ -41,8 +41,9 @@ def land_files(lines: DataFrame, source_dir: str, lines_per_part: int = LINES_PE
         .withColumn("part", name)
         .select("shard", "part", text.alias("value"))
     )
-    writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("shard", "part").text(source_dir, lineSep="\n")
+    source_dir = temporary_folder(lines.sparkSession, "source")
+    parts.write.mode("append").partitionBy("shard", "part").text(source_dir, lineSep="\n")
+    return source_dir
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,28 +36,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return work_folder(spark, f"{label}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a work folder that lasts until the enclosing ``temporary_stages`` block ends.
+
+    Outside such a block it lasts until the application ends.
+    """
+    path = new_folder(spark, label)
+    file_system, target = locate(spark, path)
+    file_system.mkdirs(target)
+    if (scope := _open_scope.get()) is None:
+        file_system.deleteOnExit(target)
+    else:
+        scope.append(path)
+    return path
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared Parquet and return that table.
+    """Compute ``rows`` once into Parquet in a temporary folder, and return that table.
 
     Readers of the result survive the loss of an executor, scan only the columns they need, and
-    are planned by its true size. The table lasts until the enclosing ``temporary_stages`` block
-    ends, or else until the application does.
+    are planned by its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    scope = _open_scope.get()
-    if scope is not None:
-        scope.append(path)
-    parquet_writer(rows, "snappy").save(path)
-    if scope is None:
-        file_system, target = locate(spark, path)
-        file_system.deleteOnExit(target)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = temporary_folder(rows.sparkSession, "stage")
+    parquet_writer(rows, "snappy").save(path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the tables that ``stage`` made inside it."""
+    """Remove, at the end of the block, the stages and temporary folders made inside it."""
     made: list[str] = []
     token = _open_scope.set(made)
     try:
