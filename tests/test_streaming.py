@@ -8,7 +8,7 @@ from tests.rows import at, futures_bar, spot_bar, write_tables
 from tickwarden.sources.tables import read_markets, read_table, read_tables
 from tickwarden.streaming.alerts import LateBars, StaleAlerts
 from tickwarden.streaming.chain import LatestChain, OptionIngest
-from tickwarden.streaming.replay import arrival_cuts, replay, split_by_arrival
+from tickwarden.streaming.replay import delivery_number, replay
 from tickwarden.streaming.spot import LiveResample, SpotValidation
 from tickwarden.streaming.triangulation import LiveTriangulation
 
@@ -27,9 +27,10 @@ def test_a_repeated_batch_changes_nothing(spark, dirty_dir, tmp_path, name):
     job_type, tables = STREAMS[name]
     job = job_type(spark, str(tmp_path))
     feeds = read_tables(spark, dirty_dir, *tables)
-    halves = [split_by_arrival(rows, arrival_cuts(rows, 2)) for rows in feeds]
+    halves = [delivery_number(rows, 2) for rows in feeds]
     for batch_id in (0, 1, 1):
-        job.process(job.combine(*[parts[batch_id] for parts in halves]), batch_id)
+        parts = [rows.where(half == batch_id) for rows, half in zip(feeds, halves, strict=True)]
+        job.process(job.combine(*parts), batch_id)
     assert_matches_definition(job.result(), name, dirty_dir)
 
 

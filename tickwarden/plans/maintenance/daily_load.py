@@ -16,7 +16,7 @@ from tickwarden.storage.scratch import new_folder
 from tickwarden.storage.table import Layout, Table
 from tickwarden.storage.warehouse import Warehouse
 
-BACKLOG = Layout({**FUTURES_BARS, "trade_date": "date"}, ("trade_date",))
+BACKLOG = Layout({**FUTURES_BARS, "trade_date": "date"}, ("trade_date",), compact=False)
 DAILY_FUTURES = Layout(
     {
         "seq": "bigint",
@@ -32,7 +32,7 @@ DAILY_FUTURES = Layout(
     ("contract_type", "trade_date"),
     ("symbol", "ts", "seq"),
 )
-PROGRESS = Layout({"finished_in_run": "int", "trade_date": "date"}, ("trade_date",))
+PROGRESS = Layout({"finished_in_run": "int", "trade_date": "date"}, ("trade_date",), compact=False)
 
 
 class DailyLoad:

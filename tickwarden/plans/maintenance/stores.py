@@ -54,7 +54,7 @@ def table_fingerprint(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "raw-store")
 
     def store_twice(feed: str, name: str) -> DataFrame:
-        layout = Layout({**RAW_TABLES[name], "trade_date": "date"}, ("trade_date",))
+        layout = Layout({**RAW_TABLES[name], "trade_date": "date"}, ("trade_date",), compact=False)
         store = Table(spark, f"{out_dir}/raw_{feed}", layout)
         rows = dated(read_table(spark, data_dir, name))
         first = stage(fingerprint.table_fingerprint(store.overwrite(rows), ["trade_date"]))

@@ -22,6 +22,15 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new path that is not in use yet."""
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, destination)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {destination}.")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one file, in place of its earlier content."""
     file_system, target = locate(spark, path)

@@ -21,8 +21,8 @@ class Layout:
         schema: all columns, those that name folders included.
         folders: the columns that name its folders.
         order: how each file is sorted.
-        compact: whether rows are shuffled into few files. Rows that arrive a day at a time, as in
-            a stream, need not be.
+        compact: whether rows are shuffled into few files. Rows that come roughly a day at a
+            time, as in a stream or a raw feed, need not be.
     """
 
     schema: Schema

@@ -1,10 +1,8 @@
 """Replay of stored tables through a streaming job, as a backfill or a rehearsal of restarts."""
 
-import json
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
@@ -17,43 +15,37 @@ from tickwarden.streaming.job import StreamJob
 BATCHES = 3
 
 
-def arrival_cuts(rows: DataFrame, count: int) -> list[int]:
-    """The values of ``seq`` that divide the rows into ``count`` about equally large ranges."""
+def delivery_number(rows: DataFrame, count: int) -> Column:
+    """Which of ``count`` consecutive, about equally large ranges of ``seq`` a row lies in."""
     shares = [part / count for part in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx("seq", shares, 100)).first()[0]
-    return (ends or [0] * count)[:-1]
-
-
-def split_by_arrival(rows: DataFrame, cuts: Sequence[int]) -> list[DataFrame]:
-    """All rows in consecutive ranges of ``seq``, each of which but the last ends at a cut."""
-    starts = [F.lit(True), *[F.col("seq") > cut for cut in cuts]]
-    ends = [*[F.col("seq") <= cut for cut in cuts], F.lit(True)]
-    return [rows.where(start & end) for start, end in zip(starts, ends, strict=True)]
+    ends = rows.agg(F.percentile_approx("seq", shares, 100)).first()[0] or []
+    return sum(((F.col("seq") > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
 def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = BATCHES) -> DataFrame:
     """Deliver raw tables to a job in order of arrival, and return the job's result.
 
-    Each delivery goes to the job's inbox while the job is down. The job then starts from its
-    checkpoint, takes in what is new, and stops. A stopped replay goes on where it was.
+    The tables are divided once, into an outbox. Each delivery moves to the job's inbox while the
+    job is down; the job then starts from its checkpoint, takes in what is new, and stops. A replay
+    that was interrupted goes on where it was.
     """
-    spark = job.spark
-
-    def split(name: str) -> list[DataFrame]:
-        rows, plan = read_table(spark, data_dir, name), f"{job.root}/inbox/{name}.cuts.json"
-        if not (cuts := files.read_note(spark, plan)):
-            cuts = json.dumps(arrival_cuts(rows, batches))
-            files.write_note(spark, plan, cuts)
-        return split_by_arrival(rows, json.loads(cuts))
-
-    def deliver(name: str, rows: DataFrame, number: int) -> DataFrame:
-        inbox = f"{job.root}/inbox/{name}"
-        if not files.exists(spark, f"{inbox}/{number}/_SUCCESS"):
-            parquet_writer(rows, "snappy").save(f"{inbox}/{number}", mode="overwrite")
-        return spark.readStream.schema(ddl(RAW_TABLES[name])).parquet(f"{inbox}/*")
-
-    parts = run_together(spark, *[partial(split, name) for name in tables])
-    for number, delivery in enumerate(zip(*parts, strict=True)):
-        steps = [partial(deliver, *pair, number) for pair in zip(tables, delivery, strict=True)]
-        job.start(*run_together(spark, *steps), availableNow=True).awaitTermination()
+    spark, outbox, inbox = job.spark, f"{job.root}/outbox", f"{job.root}/inbox"
+
+    def divide(name: str) -> None:
+        if not files.exists(spark, f"{outbox}/{name}/_SUCCESS"):
+            rows = read_table(spark, data_dir, name)
+            numbered = rows.withColumn("delivery", delivery_number(rows, batches))
+            writer = parquet_writer(numbered, "snappy").partitionBy("delivery")
+            writer.save(f"{outbox}/{name}", mode="overwrite")
+
+    def deliver(name: str, number: int) -> DataFrame:
+        waiting = f"{outbox}/{name}/delivery={number}"
+        if files.exists(spark, waiting):
+            files.move(spark, waiting, f"{inbox}/{name}/{number}")
+        return spark.readStream.schema(ddl(RAW_TABLES[name])).parquet(f"{inbox}/{name}/*")
+
+    run_together(spark, *[partial(divide, name) for name in tables])
+    for number in range(batches):
+        streams = [deliver(name, number) for name in tables]
+        job.start(*streams, availableNow=True).awaitTermination()
     return job.result()
