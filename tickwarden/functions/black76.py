@@ -16,12 +16,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Hart's (1968) rational approximation of the normal tail, highest power first.
 _TAIL_NUMERATOR = (
-    0.0352624965998911, 0.700383064443688, 6.37396220353165, 33.912866078383,
-    112.079291497871, 221.213596169931, 220.206867912376,
+    0.0352624965998911,
+    0.700383064443688,
+    6.37396220353165,
+    33.912866078383,
+    112.079291497871,
+    221.213596169931,
+    220.206867912376,
 )
 _TAIL_DENOMINATOR = (
-    0.0883883476483184, 1.75566716318264, 16.064177579207, 86.7807322029461,
-    296.564248779674, 637.333633378831, 793.826512519948, 440.413735824752,
+    0.0883883476483184,
+    1.75566716318264,
+    16.064177579207,
+    86.7807322029461,
+    296.564248779674,
+    637.333633378831,
+    793.826512519948,
+    440.413735824752,
 )
 _MAX_DEVIATION = 40.0
 _MAX_STEPS = 100

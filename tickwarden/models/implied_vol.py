@@ -30,7 +30,13 @@ def solve_implied_vol(
         .where(is_call_or_put() & (strike > 0) & (F.col("t_years") > 0))
         .withColumn("forward", model.forward())
         .select(
-            "seq", *INSTANT, "expiry", "strike", "side", "close_px", F.col("iv").alias("vendor_iv"),
+            "seq",
+            *INSTANT,
+            "expiry",
+            "strike",
+            "side",
+            "close_px",
+            F.col("iv").alias("vendor_iv"),
             F.try_divide(deviation, F.sqrt("t_years")).alias("solved_iv"),
         )
     )

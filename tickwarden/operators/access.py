@@ -151,8 +151,15 @@ def get_features_batch(
         .join(near, asked, "left")
         .join(vix.selectExpr("ts AS req_ts", "vix_close"), "req_ts", "left")
         .select(
-            "request_id", "batch_id", "symbol", "req_ts",
-            "spot_close", "spot_volume", "near_fut_close", "vix_close", *_code_of(spot),
+            "request_id",
+            "batch_id",
+            "symbol",
+            "req_ts",
+            "spot_close",
+            "spot_volume",
+            "near_fut_close",
+            "vix_close",
+            *_code_of(spot),
         )
         .orderBy("batch_id", "req_ts", "request_id")
     )

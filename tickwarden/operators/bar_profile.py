@@ -42,8 +42,12 @@ def frozen_bars(bars: DataFrame, candle: Candle) -> DataFrame:
 def abnormal_spreads(futures: DataFrame, max_share: float = 0.05) -> DataFrame:
     """The futures bars whose near and mid month closes lie too far apart."""
     return futures.where(checks.check_spread(max_share)).select(
-        "seq", *INSTANT, NEAR.close, MID.close,
-        leg_spread().alias("spread"), leg_spread_share().alias("spread_pct"),
+        "seq",
+        *INSTANT,
+        NEAR.close,
+        MID.close,
+        leg_spread().alias("spread"),
+        leg_spread_share().alias("spread_pct"),
     )
 
 

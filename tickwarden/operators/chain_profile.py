@@ -39,8 +39,14 @@ def chain_completeness(quotes: DataFrame) -> DataFrame:
 def invalid_option_contracts(quotes: DataFrame) -> DataFrame:
     """The quotes whose strike or side cannot name a real contract."""
     return quotes.select(
-        "seq", "symbol", "source_file", "ts", "strike", "side",
-        checks.check_strike().alias("bad_strike"), checks.check_side().alias("bad_side"),
+        "seq",
+        "symbol",
+        "source_file",
+        "ts",
+        "strike",
+        "side",
+        checks.check_strike().alias("bad_strike"),
+        checks.check_side().alias("bad_side"),
     ).where("bad_strike OR bad_side")
 
 

@@ -58,7 +58,9 @@ def delivery_changes(lines: DataFrame) -> DataFrame:
         Series.plan(lines, DELIVERY, by_counter("line_no"))
         .with_position(compared, "position")
         .selectExpr(
-            "file_path", "line_text", "position",
+            "file_path",
+            "line_text",
+            "position",
             "stack(2, IF(is_new, NULL, delivered_at), 1, next_at, -1) AS (delivered_at, surplus)",
         )
         .where("delivered_at IS NOT NULL")

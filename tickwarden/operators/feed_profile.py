@@ -148,7 +148,14 @@ def daily_market_summary(markets: Markets, flows: DataFrame) -> DataFrame:
         .join(vix, "trade_date", "left")
         .join(daily_flows, "trade_date", "left")
         .select(
-            *SYMBOL_DAY, *PRICES, "spot_volume", "futures_volume", "call_volume", "put_volume",
-            "vix_close", "fii_net", "dii_net",
+            *SYMBOL_DAY,
+            *PRICES,
+            "spot_volume",
+            "futures_volume",
+            "call_volume",
+            "put_volume",
+            "vix_close",
+            "fii_net",
+            "dii_net",
         )
     )

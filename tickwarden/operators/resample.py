@@ -55,8 +55,13 @@ def merge_partial_bars(partials: DataFrame, *further: Column) -> DataFrame:
 def finish_bars(merged: DataFrame) -> DataFrame:
     """Plain bars from merged partial ones. A bar that lacks one of its four prices is left out."""
     return merged.selectExpr(
-        "symbol", "bar_end", "opening.price AS open_px", "high_px", "low_px",
-        "closing.price AS close_px", "n_rows",
+        "symbol",
+        "bar_end",
+        "opening.price AS open_px",
+        "high_px",
+        "low_px",
+        "closing.price AS close_px",
+        "n_rows",
     ).dropna(subset=list(PRICES))
 
 

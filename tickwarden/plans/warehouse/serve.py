@@ -11,7 +11,7 @@ from tickwarden.operators.frames import union_all
 from tickwarden.plans.access.lookups import read_requests
 from tickwarden.plans.warehouse.build import rebuild
 from tickwarden.storage.formats import parquet_writer
-from tickwarden.storage.scratch import new_folder
+from tickwarden.storage.scratch import new_folder, temporary_stages
 from tickwarden.storage.warehouse import Warehouse
 
 # Kind of request -> the column of its answer that holds the close of the row asked for.
@@ -46,8 +46,10 @@ def serve_requests(requests: DataFrame, warehouse_dir: str, answers_dir: str) ->
         written = spark.read.schema(answers.schema).parquet(path)
         return written.selectExpr("request_id", f"{MAIN_CLOSE[api_name]} AS close", "anomaly_code")
 
+    with temporary_stages(spark):
+        answers = run_together(spark, *[partial(serve, api_name) for api_name in MAIN_CLOSE])
     digests = (
-        union_all(run_together(spark, *[partial(serve, api_name) for api_name in MAIN_CLOSE]))
+        union_all(answers)
         .groupBy("request_id")
         .agg(
             F.count("*").alias("n_rows"),

@@ -104,8 +104,8 @@ class Table:
         Swapping folders is not atomic, so the new rows are first saved in a journal that readers
         do not see. If the job stops during the swap, ``recover`` completes it from there.
         """
-        revised = self.layout.cast(rows).where(self.layout.folder_name().isin(list(folders)))
-        parquet_writer(revised, "snappy").save(self._journal_rows, mode="overwrite")
+        is_named = self.layout.folder_name().isin(list(folders))
+        self._save_journal(self.layout.cast(rows).where(is_named))
         files.write_note(self.spark, self._journal_folders, json.dumps(list(folders)))
         self.recover()
 
@@ -122,6 +122,10 @@ class Table:
             nothing = self.empty().drop(*self.layout.folders)
             parquet_writer(nothing).save(f"{self.path}/{folder}", mode="overwrite")
         files.write_note(self.spark, self._journal_folders, "[]")
+        self._save_journal(self.empty())
+
+    def _save_journal(self, rows: DataFrame) -> None:
+        parquet_writer(rows, "snappy").save(self._journal_rows, mode="overwrite")
 
     @property
     def _journal_rows(self) -> str:
