@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.rows import at, spot_bar, write_tables
-from tickwarden.operators.crowding import crowded_keys
+from tickwarden.operators import crowding
 from tickwarden.operators.ordering import ARRIVAL_ORDER, TIME_ORDER
 from tickwarden.operators.quantiles import interpolated_quantiles, rank_values, weighted_median
 from tickwarden.operators.series import Series
@@ -39,9 +39,17 @@ def bars(spark, tmp_path_factory):
 
 
 def test_only_keys_above_the_limit_are_crowded(bars, tiny_groups):
-    crowded = bars.where(crowded_keys(bars, ["symbol"])).select("symbol").distinct()
+    crowded = bars.where(crowding.crowded_keys(bars, ["symbol"])).select("symbol").distinct()
     assert {row.symbol for row in crowded.collect()} == {"HOT", None}
-    assert crowded_keys(bars, ["seq"]) is None
+    assert crowding.crowded_keys(bars, ["seq"]) is None
+
+
+def test_too_many_crowded_keys_to_list_are_all_cut(bars, tiny_groups, monkeypatch):
+    monkeypatch.setattr(crowding, "_MAX_LISTED_KEYS", 1)
+    series = Series.plan(bars, ["symbol"], ARRIVAL_ORDER)
+    assert bars.where(~series.crowded).isEmpty()
+    previous = F.lag("seq").over(Window.partitionBy("symbol").orderBy("seq"))
+    assert_same_rows(series.with_previous(bars, {"last": "seq"}), bars.withColumn("last", previous))
 
 
 def test_small_input_gets_a_plain_window(bars):
@@ -85,15 +93,17 @@ def test_totals(bars, tiny_groups):
     )
 
 
-def test_no_window_holds_a_flood_of_copies(spark, tmp_path, tiny_groups):
+@pytest.mark.parametrize("limit", [30, 4_000], ids=["blocks counted", "blocks estimated"])
+def test_no_window_holds_a_flood_of_copies(spark, tmp_path, tiny_groups, limit):
     def window_size(rows, window):
         everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumn("size", F.count("*").over(everything))
 
-    folder = write_tables(tmp_path, spot_bars=[spot_bar(at(0), 1.0)] * 5_000)
+    spark.conf.set(crowding.GROUP_LIMIT_SETTING, str(limit))
+    folder = write_tables(tmp_path, spot_bars=[spot_bar(at(0), 1.0)] * 80_000)
     copies = read_table(spark, folder, "spot_bars")
     sized = Series.plan(copies, ["symbol"], TIME_ORDER).slide(copies, window_size, before=1)
-    assert sized.agg(F.count("*"), F.max("size") <= 2 * tiny_groups).first() == (5_000, True)
+    assert sized.agg(F.count("*"), F.max("size") <= 2 * limit).first() == (80_000, True)
 
 
 @pytest.mark.parametrize("crowded", [False, True])

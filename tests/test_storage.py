@@ -2,6 +2,7 @@
 
 import time
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -64,6 +65,14 @@ def test_stages_lie_in_the_shared_folder_and_end_with_their_block(spark):
     assert ids(lasting) == [0, 1, 2]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    assert shared_root(named) == "hdfs:///work"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_failing_step_is_raised_once_all_have_ended(spark):
     ended = []
 

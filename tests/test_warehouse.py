@@ -1,5 +1,6 @@
 """What a build leaves on disk, and access to it."""
 
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_definition, assert_same_rows, physical_plan
-from tests.rows import at, data_files, futures_bar, quote, spot_bar, write_tables
+from tests.rows import at, column, data_files, frame, futures_bar, quote, spot_bar, write_tables
 from tickwarden.api import MarketData
 from tickwarden.operators.frames import flagged
 from tickwarden.plans.warehouse import steps
@@ -88,6 +89,18 @@ def test_the_run_records_its_report_rows(warehouse):
     assert_same_rows(runs.selectExpr("source_table", "n_faults AS count"), reported)
 
 
+def test_runs_are_added_to_the_history_and_clean_markets_get_zeros(spark, tmp_path):
+    history = Warehouse(spark, str(tmp_path))
+    counts = spark.sql("SELECT 'spot' source_table, 2 n_flagged, 3 n_faults, 1 n_repaired")
+    for job in ("first", "second"):
+        steps.record_run(history, job, time.monotonic(), counts)
+    assert sorted(history["runs"].read().select("job", "source_table", "n_faults").collect()) == [
+        (job, market, faults)
+        for job in ("first", "second")
+        for market, faults in (("futures", 0), ("options", 0), ("spot", 3))
+    ]
+
+
 def test_views_answer_sql(spark, warehouse):
     warehouse.open_views()
     for name in MAIN_TABLES:
@@ -149,6 +162,14 @@ def test_range_lookup(market_data):
     assert market_data.get_range("ABC", date(2026, 3, 24), date(2026, 3, 23)).isEmpty()
 
 
+def test_a_table_of_range_requests(spark, market_data):
+    ranges = [(at(99), at(0)), (at(0, day=1), at(0, day=9)), (None, at(0))]
+    records = [{"request_id": i, "req_ts": a, "end_ts": b} for i, (a, b) in enumerate(ranges)]
+    requests = frame(spark, "access_requests", records)
+    assert column(market_data.answer("get_range", requests), "request_id") == [0] * 4
+    assert market_data.answer("get_range", requests.limit(0)).isEmpty()
+
+
 def test_a_lookup_reads_only_its_day_and_symbol(market_data):
     plan = physical_plan(market_data.get_features("ABC", at(40))).splitlines()
     assert any("PartitionFilters" in line and "2026-03-23" in line for line in plan)
