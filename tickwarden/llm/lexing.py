@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 
 SPACE, LOWER, UPPER, DIGIT, MARK = range(5)
-STEM_LENGTH = 5
 
 # Shapes below this are words and numbers. A mark's shape is this plus its one-byte code.
 FIRST_MARK_SHAPE = 256
@@ -47,7 +46,7 @@ class Tokens(NamedTuple):
         text: the position of the token's text in the slice.
         start, end: its code points in that text, the end being exclusive.
         word: a hash of its length and its first and last eight characters, ignoring case.
-        stem: a hash of its first ``STEM_LENGTH`` characters, ignoring case.
+        head: its first eight characters as a byte each, ignoring case.
         shape: capitals and length of a word, length of a number, or which mark it is.
         spaced: whether a space or the end of the text follows it.
     """
@@ -56,10 +55,15 @@ class Tokens(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     word: np.ndarray
-    stem: np.ndarray
+    head: np.ndarray
     shape: np.ndarray
     spaced: np.ndarray
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of at least ``length`` (up to 8) characters, and hashes of that many of them."""
+        long_enough = np.flatnonzero(self.end - self.start >= length)
+        return long_enough, mixed(self.head[long_enough] & _LOW_BYTES[length], length)
+
 
 def mark_shapes(marks: str) -> list[int]:
     """The shapes of the given ASCII marks."""
@@ -117,7 +121,7 @@ def tokenize(texts: pa.Array) -> Tokens:
         start=start - origin,
         end=end - origin,
         word=mixed(head, tail, length),
-        stem=mixed(head & _LOW_BYTES[STEM_LENGTH], 1),
+        head=head,
         shape=shape,
         spaced=kinds[end] == SPACE,
     )

@@ -35,6 +35,9 @@ DEFAULT_BOUND = SampleBound(max_rows=12_000, max_bytes=32 << 20)
 _SENTENCE_ENDS = mark_shapes(".!?\n")
 _SENTENCE_BIAS = -6.0
 _LEAK_PRIOR = -4.0
+_STEM_LENGTHS = (4, 5, 6, 7)
+_TRUSTED_WEIGHT = 3.5
+_PRIOR_PULL = 0.1
 
 
 @dataclass(frozen=True)
@@ -104,14 +107,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
     """Maximise the penalised likelihood of the document labels.
 
-    Weights are fitted as squares, which keeps them positive and makes a ridge penalty on the roots
-    a lasso penalty on the weights. A cue pays the more, the weaker its tie to the label is.
+    Weights are fitted as squares, which keeps them positive. A cue whose tie to the label may be
+    chance pays a lasso penalty. A trusted one is drawn to a substantial weight instead, so it
+    survives even where other cues already explain the same documents.
     """
-    cues, evidence = _candidate_cues(texts, is_toxic)
+    cues, trust = _candidate_cues(texts, is_toxic)
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), float(np.exp(_LEAK_PRIOR)))
     sentence, cue, owner = _bags(texts, cues)
-    penalty = 0.01 + 2 * np.exp((evidence.min() - evidence) / 3)
+    lasso = 2 * (1 - trust)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         roots, leak, drift = point[:-1], np.logaddexp(0, point[-1]), point[-1] - _LEAK_PRIOR
@@ -121,9 +125,11 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         loss = np.where(is_toxic, -np.log(chance), hazard).sum()
         slope = np.where(is_toxic, 1 - 1 / chance, 1)
         by_sentence = slope[owner] * sigmoid(drive + _SENTENCE_BIAS)
-        by_weight = np.bincount(cue, by_sentence[sentence], len(cues)) + penalty
+        excess = roots**2 - _TRUSTED_WEIGHT * trust
+        by_weight = np.bincount(cue, by_sentence[sentence], len(cues)) + lasso + _PRIOR_PULL * excess
         by_leak = slope.sum() * sigmoid(point[-1]) + drift
-        return loss + penalty @ roots**2 + drift**2 / 2, np.append(2 * roots * by_weight, by_leak)
+        penalty = lasso @ roots**2 + (_PRIOR_PULL * (excess @ excess) + drift**2) / 2
+        return loss + penalty, np.append(2 * roots * by_weight, by_leak)
 
     fitted = minimize(objective, np.append(np.ones(len(cues)), _LEAK_PRIOR), max_steps=300)
     weights = fitted[:-1] ** 2
@@ -141,14 +147,20 @@ def _sentence_starts(tokens: Tokens) -> np.ndarray:
     return np.flatnonzero(is_new(tokens.text) | (np.roll(closes, 1) & ~closes))
 
 
+def _words_and_stems(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a token's position and the hash of its word or of one of its stems."""
+    words = np.arange(len(tokens.word)), tokens.word
+    return tuple(map(np.concatenate, zip(words, *map(tokens.stems, _STEM_LENGTHS))))
+
+
 def _cues_by_sentence(
     tokens: Tokens, firsts: np.ndarray, cues: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a sentence and a cue in it. Saying a word again adds nothing."""
-    found = pc.index_in(np.concatenate([tokens.word, tokens.stem]), pa.array(cues))
-    found = found.fill_null(-1).to_numpy()
+    token, hashes = _words_and_stems(tokens)
+    found = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
     hits = np.flatnonzero(found >= 0)
-    sentence = np.searchsorted(firsts, hits % max(len(tokens.word), 1), "right") - 1
+    sentence = np.searchsorted(firsts, token[hits], "right") - 1
     return np.divmod(np.unique(sentence * (len(cues) + 1) + found[hits]), len(cues) + 1)
 
 
@@ -166,7 +178,11 @@ def _bags(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _candidate_cues(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words and stems that toxic documents hold far more often, with their G statistic."""
+    """Words and stems that toxic documents hold far more often, and the trust in each.
+
+    Trust nears 1 if the G statistic is beyond what the best of so many tests reaches by chance, and
+    hardly any clean document holds the cue.
+    """
     n_toxic, n_clean = int(is_toxic.sum()), int((~is_toxic).sum())
     if not n_toxic or not n_clean:
         return np.zeros(0, np.uint64), np.zeros(0)
@@ -180,15 +196,16 @@ def _candidate_cues(texts: pa.Array, is_toxic: np.ndarray) -> tuple[np.ndarray,
     expected = np.stack([size * share for size in (n_toxic, n_clean) for share in (rate, 1 - rate)])
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
     chosen = (evidence >= 8) & (in_toxic / n_toxic >= 4 * in_clean / n_clean)
-    return cues[chosen], evidence[chosen]
+    trust = sigmoid(evidence / 2 - np.log(len(cues))) * (in_toxic / (in_toxic + in_clean)) ** 4
+    return cues[chosen], trust[chosen]
 
 
 def _held_once_per_text(texts: pa.Array) -> np.ndarray:
     held = []
     for part in slices(texts):
         tokens = tokenize(part)
-        for hashes in (tokens.word, tokens.stem):
-            pairs = mixed(hashes, tokens.text)
-            order = np.argsort(pairs)
-            held.append(hashes[order[is_new(pairs[order])]])
+        token, hashes = _words_and_stems(tokens)
+        pairs = mixed(hashes, tokens.text[token])
+        order = np.argsort(pairs)
+        held.append(hashes[order[is_new(pairs[order])]])
     return np.concatenate(held)
