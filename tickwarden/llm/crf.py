@@ -4,23 +4,26 @@ State 0 is outside any span. Kind k has state ``2k + 1`` for its first token and
 others. Chains are padded into rectangles, so training and decoding work on many of them at once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickwarden.llm.batches import is_new, ranges
-from tickwarden.llm.lexing import Tokens, mixed, slots, tokenize
+from tickwarden.llm.lexing import Tokens, mixed, tokenize
 from tickwarden.llm.training import minimize
 
-_FEATURE_BITS = 17
 _CONTEXT = 3
 # A long text is decoded in chains of this many tokens, each seen with a margin on both sides.
 _CORE, _MARGIN = 160, 16
 _CHAINS_AT_ONCE = 1024
+_TRAINING_CHAIN = 64
 _FORBIDDEN = -1e4
+# Added to the outside state's score, so a token about which nothing was learned is in no span.
+_OUTSIDE_PRIOR = 6.0
 
 
 class Tagged(NamedTuple):
@@ -34,17 +37,25 @@ class Tagged(NamedTuple):
 
 @dataclass(frozen=True)
 class SpanTagger:
-    """The kinds, a weight for each feature slot and state, and one for each pair of states."""
+    """A fitted field.
+
+    Attributes:
+        kinds: the kinds of span, sorted.
+        features: hashes of the features that have weights.
+        weights: a row of zeros for all other features, then a row of state scores for each of those.
+        transitions: the score of going from the row's state to the column's.
+    """
 
     kinds: tuple[str, ...]
+    features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
     def tag(self, texts: pa.Array) -> Tagged:
         """The spans on the most likely path through each text."""
         tokens = tokenize(texts)
-        features = _feature_slots(tokens)
-        members, is_core = _chains(tokens, len(texts), _MARGIN)
+        features = _weight_rows(_features(tokens), self.features)
+        members, is_core = _chains(tokens, len(texts))
         states = np.zeros(len(tokens.text), np.int64)
         for first in range(0, members.shape[1], _CHAINS_AT_ONCE):
             chains = slice(first, first + _CHAINS_AT_ONCE)
@@ -61,6 +72,7 @@ class SpanTagger:
     def _scores(self, features: np.ndarray, members: np.ndarray) -> np.ndarray:
         """States by chains, for one position. Padding (-1) can only be outside."""
         scores = self.weights.take(features[members].T, axis=0).sum(axis=0)
+        scores[:, 0] += _OUTSIDE_PRIOR
         scores[members < 0, 1:] = _FORBIDDEN
         return np.ascontiguousarray(scores.T)
 
@@ -103,17 +115,15 @@ def fit_tagger(texts: pa.Array, spans: Sequence[Sequence[Mapping]], ridge: float
     """Maximise the penalised likelihood of each text's spans (``kind``, ``start``, ``end``)."""
     kinds = tuple(sorted({span["kind"] for listed in spans for span in listed}))
     n_states = 1 + 2 * len(kinds)
-    weights = np.zeros((1 << _FEATURE_BITS, n_states), np.float32)
     tokens = tokenize(texts)
     if not kinds or not len(tokens.text):
-        return SpanTagger((), weights[:, :1], np.zeros((1, 1), np.float32))
+        return SpanTagger((), np.zeros(0, np.uint64), np.zeros((1, 1)), np.zeros((1, 1)))
 
-    features = _feature_slots(tokens)
-    used, features = np.unique(features.T, return_inverse=True)
-    members, _ = _chains(tokens, len(texts), margin=1)
-    members = members[: (members >= 0).sum(axis=0).max() + 2]
+    seen, counts = np.unique(list(_features(tokens)), return_counts=True)
+    known = seen[counts > 1]
+    members = _training_chains(tokens)
     is_token = members >= 0
-    features = features[:, members[is_token]]
+    features = _weight_rows(_features(tokens), known)[members[is_token]].T.copy()
     truth = np.where(is_token, _true_states(tokens, spans, kinds)[members], 0)
     true_states = np.eye(n_states)[truth[is_token]]
     true_moves = np.zeros((n_states, n_states))
@@ -122,9 +132,14 @@ def fit_tagger(texts: pa.Array, spans: Sequence[Sequence[Mapping]], ridge: float
     scores = np.full((*members.shape, n_states), _FORBIDDEN)
     scores[..., 0] = 0
 
+    def unpacked(point: np.ndarray) -> list[np.ndarray]:
+        return np.split(np.append(np.zeros(n_states), point).reshape(-1, n_states), [-n_states])
+
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        emissions, transitions = np.split(point.reshape(-1, n_states), [len(used)])
-        scores[is_token] = own = sum(emissions.take(row, axis=0) for row in features)
+        emissions, transitions = unpacked(point)
+        own = sum(emissions.take(row, axis=0) for row in features)
+        own[:, 0] += _OUTSIDE_PRIOR
+        scores[is_token] = own
         log_total, states, moves = marginals(scores, transitions + barred)
         misses = states[is_token] - true_states
         # Most tokens are soon explained, and leaving them out makes the gradient much cheaper.
@@ -132,16 +147,18 @@ def fit_tagger(texts: pa.Array, spans: Sequence[Sequence[Mapping]], ridge: float
         cells = (features[:, token] * n_states + state).ravel()
         slopes = np.bincount(cells, np.tile(misses[token, state], len(features)), emissions.size)
         loss = log_total - (own * true_states).sum() - (transitions * true_moves).sum()
-        return loss + ridge / 2 * (point @ point), np.append(slopes, moves - true_moves) + ridge * point
+        gradient = np.append(slopes[n_states:], moves - true_moves)
+        return loss + ridge / 2 * (point @ point), gradient + ridge * point
 
-    start = np.zeros((len(used) + n_states) * n_states)
-    fitted = minimize(objective, start, max_steps=60, memory=6).reshape(-1, n_states)
-    weights[used] = fitted[: len(used)]
-    return SpanTagger(kinds, weights, (fitted[len(used) :] + barred).astype(np.float32))
+    start = np.zeros((len(known) + n_states) * n_states)
+    weights, transitions = unpacked(minimize(objective, start, max_steps=45))
+    matters = np.abs(weights[1:]).max(axis=1) > 0.01
+    weights = weights[np.append(True, matters)].astype(np.float32)
+    return SpanTagger(kinds, known[matters], weights, (transitions + barred).astype(np.float32))
 
 
-def _feature_slots(tokens: Tokens) -> np.ndarray:
-    """Tokens by features: the shapes around a token, alone and in runs, and the nearest words."""
+def _features(tokens: Tokens) -> Iterator[np.ndarray]:
+    """A hash per token for each template: the shapes around it, alone and in runs, and near words."""
     places = np.arange(len(tokens.text)) + _CONTEXT * (tokens.text + 1)
 
     def around(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -164,16 +181,29 @@ def _feature_slots(tokens: Tokens) -> np.ndarray:
         word[0],
         *(word[shift] + tokens.shape.view(np.uint64) for shift in (-3, -2, -1, 1, 2)),
     ]
-    columns = [slots(mixed(values, number), _FEATURE_BITS) for number, values in enumerate(templates)]
-    return np.stack(columns, axis=1, dtype=np.int32)
+    return (mixed(values, number) for number, values in enumerate(templates))
+
+
+def _weight_rows(features: Iterable[np.ndarray], known: np.ndarray) -> np.ndarray:
+    """Tokens by templates: each feature's row of weights."""
+    places = [pc.index_in(hashes, pa.array(known)).fill_null(-1) for hashes in features]
+    return np.stack([place.to_numpy() for place in places], axis=1) + 1
+
+
+def _training_chains(tokens: Tokens) -> np.ndarray:
+    """Positions by chains: all tokens end to end, with padding (-1) between the texts."""
+    places = np.arange(len(tokens.text)) + tokens.text + 1
+    members = np.full(((places[-1] + 1) // _TRAINING_CHAIN + 1, _TRAINING_CHAIN), -1)
+    members.flat[places] = np.arange(len(places))
+    return members.T
 
 
-def _chains(tokens: Tokens, n_texts: int, margin: int) -> tuple[np.ndarray, np.ndarray]:
+def _chains(tokens: Tokens, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions by chains: the token there or -1, and whether this chain decides its state."""
     bounds = np.searchsorted(tokens.text, np.arange(n_texts + 1))
     counts = -(-np.diff(bounds) // _CORE)
     first, stop = np.repeat(bounds[:-1], counts), np.repeat(bounds[1:], counts)
-    offsets = np.arange(-margin, _CORE + margin)[:, None]
+    offsets = np.arange(-_MARGIN, _CORE + _MARGIN)[:, None]
     members = first + _CORE * ranges(np.zeros_like(counts), counts) + offsets
     exists = (first <= members) & (members < stop)
     return np.where(exists, members, -1), exists & (0 <= offsets) & (offsets < _CORE)

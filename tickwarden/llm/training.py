@@ -15,6 +15,9 @@ from tickwarden.storage.scratch import stage, temporary_stages
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+# Parameters are log odds. Trying a larger change of one at once would only overflow.
+_LONGEST_MOVE = 5.0
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -77,6 +80,7 @@ def minimize(objective: Objective, start: np.ndarray, max_steps: int, memory: in
     history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=memory)
     for _ in range(max_steps):
         move = -_newton_direction(gradient, history)
+        move /= max(np.abs(move).max(initial=0) / _LONGEST_MOVE, 1)
         for _ in range(30):
             next_value, next_gradient = objective(point + move)
             if next_value <= value + 1e-4 * (gradient @ move):
