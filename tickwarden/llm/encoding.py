@@ -1,22 +1,25 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit integers."""
 
-import json
-from array import array
-from collections.abc import Sequence
-from itertools import chain, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tickwarden.llm.batches import slices
+
 ID_BYTES = 4
 
-_MAX_KNOWN_WORDS = 700_000
+_MAX_KNOWN_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
+_TEXTS_AT_ONCE = 256
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
     """The ids in their stored form."""
-    return np.asarray(array("I", ids), "<u4").tobytes()
+    return np.array(ids, "<u4").tobytes()
 
 
 class Encoder:
@@ -30,42 +33,56 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._separator = self._find_separator(json.loads(definition)["added_tokens"])
+        self._separator = self._find_separator()
+        self._forget()
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, without special tokens being added."""
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each non-null text, without special tokens being added."""
         if self._separator is None:
-            return self._encode_whole(texts)
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        strings = [text.decode() for text in texts]
-        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            for part in slices(texts):
+                yield from self._encode_whole(part.to_pylist())
+            return
+        numbered = self._numbered_words(texts)
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            part = numbered.slice(first, _TEXTS_AT_ONCE)
+            bounds = pc.subtract(part.offsets, part.offsets[0])
+            ids = pa.ListArray.from_arrays(bounds, self._ids.take(part.flatten()))
+            yield from pc.binary_join(ids, b"").to_pylist()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [id_bytes(encoding.ids) for encoding in encoded]
 
-    def _find_separator(self, added_tokens: list[dict]) -> tuple[bytes, int] | None:
+    def _find_separator(self) -> tuple[str, int] | None:
         """A special token to put between words, if words can be encoded apart from each other."""
-        probe = b"One  two,\n\n3 's\tfour . \r\n(five) "
+        probe = "One  two,\n\n3 's\tfour . \r\n(five) "
         whole, *words = self._encode_whole([probe, *probe.split()])
-        special = [token for token in added_tokens if token["special"]]
-        if whole != b"".join(words) or not special:
-            return None
-        return special[0]["content"].encode(), special[0]["id"]
+        added = sorted(self._tokenizer.get_added_tokens_decoder().items())
+        usable = [(token.content, number) for number, token in added if token.special]
+        return usable[0] if usable and whole == b"".join(words) else None
+
+    def _numbered_words(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's words as positions among the known ones, after learning those that are new."""
+        if len(self._words) > _MAX_KNOWN_WORDS:
+            self._forget()
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self._words)))
+        groups = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        learned = [pa.array(self._encode_words(group.to_pylist()), pa.binary()) for group in groups]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        positions = pc.index_in(words.dictionary, self._words).take(words.indices)
+        return pa.ListArray.from_arrays(split.offsets, positions)
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode many words in a call, and cut the ids where the separator stands."""
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode the words in one call and cut at the separators, unless a word holds one itself."""
         spelling, separator = self._separator
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            group = words[first : first + _WORDS_PER_CALL]
-            (ids,) = self._encode_whole([spelling.join(group)])
-            marks = (ID_BYTES * np.flatnonzero(np.frombuffer(ids, "<u4") == separator)).tolist()
-            if len(marks) == len(group) - 1:
-                cuts = pairwise([-ID_BYTES, *marks, len(ids)])
-                self._known.update(zip(group, [ids[mark + ID_BYTES : end] for mark, end in cuts]))
-            else:
-                self._known.update(zip(group, self._encode_whole(group)))
+        (ids,) = self._encode_whole([spelling.join(words)])
+        marks = (ID_BYTES * np.flatnonzero(np.frombuffer(ids, "<u4") == separator)).tolist()
+        if len(marks) != len(words) - 1:
+            return self._encode_whole(words)
+        return [ids[mark + ID_BYTES : end] for mark, end in pairwise([-ID_BYTES, *marks, len(ids)])]

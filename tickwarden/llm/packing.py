@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickwarden.llm.batches import slices
 from tickwarden.llm.bin_slack import Pool
 from tickwarden.llm.encoding import ID_BYTES, Encoder, id_bytes
 from tickwarden.llm.tables import whole_text
@@ -53,7 +52,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     max_slack: int = 8,
-    shard_bytes: int = 40 << 20,
+    shard_bytes: int = 32 << 20,
 ) -> DataFrame:
     """A row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and its ``ids``.
 
@@ -71,8 +70,8 @@ def pack_documents(
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive, and max_slack must not be negative.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).cast("binary").alias("text"))
-    n_shards = 1 + (texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0) // shard_bytes
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    n_shards = 1 + (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, members in groupby(_encoded(batches, definition, end_id), itemgetter(0)):
@@ -136,7 +135,7 @@ def _encoded(
     encoder, end = None, id_bytes([end_id])
     for batch in batches:
         encoder = encoder or Encoder(definition)
-        bodies = (ids for part in slices(batch["text"]) for ids in encoder.encode(part.to_pylist()))
+        bodies = encoder.encode(batch["text"])
         for shard, doc_id, ids in zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), bodies):
             yield shard, Piece(doc_id, len(ids) // ID_BYTES + 1, 0, ids + end)
 
