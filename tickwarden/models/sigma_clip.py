@@ -1,13 +1,10 @@
 """Each day's normal futures basis, found by removing outliers until none is left."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.operators.basis import matched_closes
-from tickwarden.operators.crowding import crowded_keys
-from tickwarden.operators.frames import SYMBOL_DAY, dated, union_all
+from tickwarden.operators.frames import SYMBOL_DAY, dated, join_summary, union_all
 from tickwarden.storage.scratch import stage
 
 
@@ -15,79 +12,48 @@ def basis_sigma_clip(spot: DataFrame, futures: DataFrame, sigmas: float = 3.0) -
     """Per symbol and day: mean and deviation of the bases that survive repeated clipping.
 
     Each pass removes all values further than ``sigmas`` sample deviations from the mean of those
-    still kept. A day's few hundred values are clipped within one task. Days above the group limit
-    are clipped by repeated aggregation instead.
+    still kept. A pass is two partial aggregations, so a day may be of any size, and it reads only
+    the days from which the pass before it removed something.
     """
-    bases = (
+    kept = stage(
         dated(matched_closes(spot, futures))
         .selectExpr(*SYMBOL_DAY, "near_month_close - close_px AS basis")
         .where("basis IS NOT NULL")
     )
-    crowded = crowded_keys(dated(spot), SYMBOL_DAY)
-    if crowded is None:
-        clipped = _clip_in_memory(bases, sigmas)
-    else:
-        clipped = _clip_in_memory(bases.where(~crowded), sigmas).unionByName(
-            _clip_by_aggregation(bases.where(crowded), sigmas)
+    reach = sigmas * F.col("std")
+    passes = [stage(_spread(kept))]
+    while not (unfinished := passes[-1].where(F.col("farthest") > reach)).isEmpty():
+        inside = kept.join(unfinished, SYMBOL_DAY).where(F.expr("abs(basis - mean)") <= reach)
+        kept = stage(inside.select(*kept.columns))
+        passes.append(stage(_spread(kept)))
+    return (
+        union_all(passes)
+        .groupBy(*SYMBOL_DAY)
+        .agg(
+            F.max("n_kept").alias("n_values"),
+            (F.max("n_kept") - F.min("n_kept")).alias("n_removed"),
+            (F.count("*") - 1).cast("int").alias("n_rounds"),
+            F.min_by("mean", "n_kept").alias("mean_basis"),
+            F.min_by("std", "n_kept").alias("std_basis"),
         )
-    return clipped.selectExpr(
-        *SYMBOL_DAY,
-        "n_values",
-        "n_values - n_kept AS n_removed",
-        "passes AS n_rounds",
-        "mean AS mean_basis",
-        "std AS std_basis",
     )
 
 
-def _clip_in_memory(bases: DataFrame, sigmas: float) -> DataFrame:
-    # Nested, so that it is sent to the executors instead of being imported there.
-    def clip(values: np.ndarray) -> tuple:
-        kept, passes = np.sort(values), 0
-        while len(kept) > 1:
-            inside = np.abs(kept - kept.mean()) <= sigmas * kept.std(ddof=1)
-            if inside.all():
-                return len(values), len(kept), passes, kept.mean(), kept.std(ddof=1)
-            kept, passes = kept[inside], passes + 1
-        return len(values), len(kept), passes, kept.mean(), None
-
-    @F.pandas_udf("n_values bigint, n_kept bigint, passes int, mean double, std double")
-    def clip_days(days: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, days))
-
-    days = bases.groupBy(*SYMBOL_DAY).agg(F.collect_list("basis").alias("values"))
-    return days.withColumn("day", clip_days("values")).select(*SYMBOL_DAY, "day.*")
+def _spread(bases: DataFrame) -> DataFrame:
+    """Each day's count, mean, sample deviation and greatest distance from the mean.
 
-
-def _clip_by_aggregation(bases: DataFrame, sigmas: float) -> DataFrame:
-    def is_outside(value: str) -> Column:
-        return (F.abs(F.col(value) - F.col("mean")) > sigmas * F.col("std")) & (F.col("std") > 0)
-
-    passes, kept = [], stage(bases)
-    while True:
-        days = stage(
-            kept.groupBy(*SYMBOL_DAY).agg(
-                F.count("*").alias("n_kept"),
-                F.avg("basis").alias("mean"),
-                F.stddev("basis").alias("std"),
-                F.min("basis").alias("low"),
-                F.max("basis").alias("high"),
-            )
-        )
-        passes.append(days)
-        unfinished = days.where(is_outside("low") | is_outside("high"))
-        if unfinished.isEmpty():
-            break
-        inside = kept.join(unfinished, SYMBOL_DAY).where(~is_outside("basis"))
-        kept = stage(inside.select(*bases.columns))
+    The mean is taken first. Spark's one-pass ``stddev`` rounds at every row, which would tip a
+    value that lies exactly on the limit.
+    """
+    means = bases.groupBy(*SYMBOL_DAY).agg(F.avg("basis").alias("mean"))
+    distance = F.expr("abs(basis - mean)")
     return (
-        union_all(passes)
+        join_summary(bases, means, SYMBOL_DAY)
         .groupBy(*SYMBOL_DAY)
         .agg(
-            F.max("n_kept").alias("n_values"),
-            F.min("n_kept").alias("n_kept"),
-            (F.count("*") - 1).cast("int").alias("passes"),
-            F.min_by("mean", "n_kept").alias("mean"),
-            F.min_by("std", "n_kept").alias("std"),
+            F.count("*").alias("n_kept"),
+            F.max("mean").alias("mean"),
+            F.sqrt(F.try_divide(F.sum(distance * distance), F.count("*") - 1)).alias("std"),
+            F.max(distance).alias("farthest"),
         )
     )
