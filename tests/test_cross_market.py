@@ -1,16 +1,19 @@
 """The checks between markets: who is blamed, and that copies do not multiply the work."""
 
 import csv
+import random
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_matches_definition
 from tests.rows import at, data_files, frame, futures_bar, quote, spot_bar, write_tables
 from tickwarden.functions.parity import ParityModel
 from tickwarden.operators import basis, chain, chain_profile, deltas, parity
 from tickwarden.operators.triangulation import validate_triangulation
 from tickwarden.plans.crossmarket.levels import export_isolated_bars, export_isolated_options
+from tickwarden.plans.quality.validate import triangulate_delta
 from tickwarden.sources.tables import read_markets
 
 # At the close of the expiry day there is neither carry nor discounting.
@@ -59,6 +62,51 @@ def test_floods_of_copies_are_never_paired(spark, tmp_path):
     assert basis.basis_stability(markets.spot, markets.futures).isEmpty()
 
 
+@pytest.mark.parametrize(("stray_put", "blamed"), [(649.99, []), (650.0, ["spot"])])
+def test_floods_of_differing_quotes_are_never_paired(spark, tmp_path, stray_put, blamed):
+    """Of billions of pairs, only those with the stray put can come within 50 of the futures."""
+    sides = [("CE", 700), ("PE", 200)]
+    quotes = [quote(SETTLEMENT, side, 1_000 * i + low) for side, low in sides for i in range(50_000)]
+    quotes.append(quote(SETTLEMENT, "PE", stray_put))
+    markets = read_markets(spark, one_minute(tmp_path, -90, 0, 0))
+    markets = markets._replace(options=frame(spark, "option_quotes", quotes))
+    assert [row.market for row in parity.blamed_minutes(markets).collect()] == blamed
+    assert [row.market for row in parity.isolated_bars(markets).collect()] == blamed
+
+
+def test_blame_among_close_repeats_equals_that_of_all_pairs(spark, tmp_path):
+    draw, times = random.Random(2), [at(minute) for minute in range(300)]
+    levels = {ts: draw.uniform(-130, 130) for ts in times}
+    data_dir = write_tables(
+        tmp_path,
+        spot_bars=[spot_bar(ts, 20_000 + draw.randrange(-70, 70)) for ts in times * 2],
+        futures_bars=[futures_bar(ts, 20_000 + draw.randrange(-9, 9)) for ts in times * 2],
+        option_quotes=[
+            quote(ts, side, 500 + (side == "CE") * levels[ts] + draw.uniform(0, 12))
+            for ts in times
+            for side in ("CE", "PE") * 8
+        ],
+        vol_index=[{"ts": ts, "vix_close": draw.choice([-1, 0, 0.2, 3, 15, 30])} for ts in times],
+    )
+    blamed = parity.isolated_bars(read_markets(spark, data_dir))
+    assert assert_matches_definition(blamed, "export_isolated_bars", data_dir) > 30
+
+
+def test_changes_under_repeated_calls_are_exact_to_the_last_bit(spark, tmp_path):
+    closes = [("CE", 80.3), ("CE", 12.8), ("PE", 96.1), ("PE", 40.1)]
+    data_dir = write_tables(
+        tmp_path,
+        spot_bars=[spot_bar(at(0), 60_000), spot_bar(at(1), 60_300)],
+        futures_bars=[futures_bar(at(0), 60_000), futures_bar(at(1), 60_071)],
+        option_quotes=[quote(at(1), side, close) for side, close in closes],
+    )
+    spot, futures, quotes, _ = read_markets(spark, data_dir)
+    moves = chain.synthetic_delta(quotes)
+    assert moves.first().delta_o == (80.3 - 40.1) - (80.3 - 96.1) < 56
+    assert deltas.classify_spikes(spot, futures, moves).first().verdict == "uncertain"
+    assert triangulate_delta(spark, data_dir).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("moves", "verdicts"),
     [

@@ -12,6 +12,8 @@ from tests.rows import at, frame, futures_bar, quote, spot_bar, write_tables
 from tickwarden.definitions import expand_sql
 from tickwarden.models import sigma_clip, smile, tick_classifier
 from tickwarden.operators import chain_profile
+from tickwarden.operators.chain import distinct_synthetics
+from tickwarden.operators.parity import parity_error_quantiles
 from tickwarden.plans.access.timings import approx_latency_percentiles
 from tickwarden.plans.estimation import distributions, fits
 from tickwarden.sources.tables import read_tables
@@ -111,10 +113,7 @@ def test_an_exact_smile_is_recovered(spark, coefficients):
     assert fit[-4:] == pytest.approx((*coefficients, 0), abs=1e-7)
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_sigma_clipping(spark, data_dir, request, crowded):
-    if crowded:
-        request.getfixturevalue("tiny_groups")
+def test_sigma_clipping(spark, data_dir):
     bases = query(
         f"""SELECT symbol, ts::DATE AS day, near_month_close - close_px AS basis
             FROM {MATCHED_BARS} WHERE basis IS NOT NULL""",
@@ -138,6 +137,16 @@ def test_a_gross_error_does_not_hide_a_smaller_one(spark):
     assert day[2:] == (22, 2, 2, 10, 0)
 
 
+def test_a_value_exactly_on_the_limit_stays_in_any_order_of_rows(spark):
+    gaps, shuffle = [10] * 17 + [13, 7], np.random.default_rng(0).permutation
+    bars = [(at(i, day), int(gap)) for day in range(60) for i, gap in enumerate(shuffle(gaps))]
+    days = sigma_clip.basis_sigma_clip(
+        frame(spark, "spot_bars", [spot_bar(ts, 100) for ts, _ in bars]),
+        frame(spark, "futures_bars", [futures_bar(ts, 100 + gap) for ts, gap in bars]),
+    )
+    assert [day[2:] for day in days.collect()] == [(19, 0, 0, 10, 1)] * 60
+
+
 def test_hourly_latency_is_within_its_rank_error(spark, data_dir):
     calls = query(
         """SELECT DISTINCT *, date_trunc('hour', started_at) AS hour_start FROM call_log
@@ -166,6 +175,22 @@ def test_parity_error_quantiles(spark, data_dir):
             assert_near_rank(estimate, rows.gap, share)
 
 
+def test_quantiles_of_a_strike_with_many_differing_repeats(spark):
+    draw = np.random.default_rng(0)
+    calls, puts = (draw.integers(0, 4_000, 1_500) / 4 for _ in range(2))
+    settlement = at(375, day=3)
+    sides = [("CE", calls), ("PE", puts)]
+    quotes = [quote(settlement, side, price) for side, prices in sides for price in prices]
+    quotes = frame(spark, "option_quotes", quotes)
+    futures = frame(spark, "futures_bars", [futures_bar(settlement, 20_100)])
+    found, errors = parity_error_quantiles(futures, quotes).first(), abs(calls[:, None] - puts - 100)
+    assert found.n_values == errors.size
+    for estimate, share in zip(found[2:], (0.5, 0.95, 0.99), strict=True):
+        assert_near_rank(estimate, errors.ravel(), share)
+    by_task = distinct_synthetics(quotes).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert by_task.max() < 0.5 * by_task.sum()
+
+
 def test_chain_cardinality(spark, data_dir):
     quotes = query("SELECT ts::DATE AS day, * FROM option_quotes", data_dir)
     quotes = quotes.dropna(subset=["ts", "strike", "side"])

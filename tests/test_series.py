@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.rows import at, spot_bar, write_tables
+from tickwarden.functions.prices import PRICES
 from tickwarden.operators import crowding
 from tickwarden.operators.ordering import ARRIVAL_ORDER, TIME_ORDER
 from tickwarden.operators.quantiles import interpolated_quantiles, rank_values, weighted_median
 from tickwarden.operators.series import Series
+from tickwarden.operators.validation import validate_spot
 from tickwarden.sources.tables import read_table
+from tickwarden.storage.scratch import stage
 
 ORDERINGS = pytest.mark.parametrize("ordering", [ARRIVAL_ORDER, TIME_ORDER], ids=["seq", "ts"])
 
@@ -39,17 +42,36 @@ def bars(spark, tmp_path_factory):
 
 
 def test_only_keys_above_the_limit_are_crowded(bars, tiny_groups):
-    crowded = bars.where(crowding.crowded_keys(bars, ["symbol"])).select("symbol").distinct()
-    assert {row.symbol for row in crowded.collect()} == {"HOT", None}
-    assert crowding.crowded_keys(bars, ["seq"]) is None
+    assert crowding.is_crowded(bars, ["symbol"])
+    assert crowding.is_crowded(bars.where("symbol IS NULL"), ["symbol"])
+    assert not crowding.is_crowded(bars.where("symbol IN ('CALM', 'ONCE')"), ["symbol"])
+    assert not crowding.is_crowded(bars, ["seq"])
 
 
-def test_too_many_crowded_keys_to_list_are_all_cut(bars, tiny_groups, monkeypatch):
-    monkeypatch.setattr(crowding, "_MAX_LISTED_KEYS", 1)
-    series = Series.plan(bars, ["symbol"], ARRIVAL_ORDER)
-    assert bars.where(~series.crowded).isEmpty()
-    previous = F.lag("seq").over(Window.partitionBy("symbol").orderBy("seq"))
-    assert_same_rows(series.with_previous(bars, {"last": "seq"}), bars.withColumn("last", previous))
+def test_a_flood_that_compresses_well_is_cut_at_the_default_limit(spark):
+    flood = spark.range(2_000_000).selectExpr(
+        "id AS seq", "'HOT' AS symbol", "TIMESTAMP_NTZ '2026-03-23 09:15' AS ts"
+    )
+    flood = stage(flood)
+    assert flood.select(F.max("_metadata.file_size")).first()[0] < 500_000
+    assert crowding.is_crowded(flood, ["symbol"])
+    for census in (None, crowding.Census.take(flood)):
+        assert Series.plan(flood, ["symbol"], ARRIVAL_ORDER, census).blocks
+        assert Series.plan(flood, ["symbol"], TIME_ORDER, census).blocks
+
+
+def test_a_long_history_is_counted_once_and_scanned_once(spark, monkeypatch):
+    history = spark.range(300_000).selectExpr(
+        "id AS seq",
+        "IF(id % 3 = 0, 'CALM', 'LONG') AS symbol",
+        "TIMESTAMP_NTZ '2026-03-23 09:15' + make_dt_interval(0, 0, int(id)) AS ts",
+        *[f"100D + id % 2 AS {price}" for price in PRICES],
+    )
+    monkeypatch.delattr("tickwarden.operators.series.choose_blocks")
+    checked = validate_spot(stage(history)).select("seq", "symbol", "ts", *PRICES, "anomaly_code")
+    assert checked.toArrow().num_rows == 300_000
+    executed = physical_plan(checked).partition("== Initial Plan ==")[0]
+    assert (executed.count("Scan parquet"), executed.count("- Exchange")) == (1, 3)
 
 
 def test_small_input_gets_a_plain_window(bars):

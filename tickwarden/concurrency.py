@@ -1,8 +1,9 @@
 """Submission of independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,3 +20,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         outcomes = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [outcome.result() for outcome in outcomes]
+
+
+def run_for_each(
+    spark: SparkSession, step: Callable[[str, Any], Any], inputs: Mapping[str, Any]
+) -> dict[str, Any]:
+    """Run ``step(name, input)`` for all inputs at once, and return the results under their names."""
+    results = run_together(spark, *[partial(step, *named) for named in inputs.items()])
+    return dict(zip(inputs, results, strict=True))

@@ -53,6 +53,10 @@ class ParityModel:
         """The spot price carried to expiry."""
         return F.expr("spot_close * growth")
 
+    def fair_synthetic(self, forward: Column) -> Column:
+        """What a call less a put is worth if the underlying will stand at ``forward``."""
+        return (forward - F.col("strike")) * F.col("discount")
+
     def spot_futures_error(self) -> Column:
         """How far futures lie above the forward of the spot price."""
         return F.col("near_close") - self.forward()
@@ -99,7 +103,7 @@ class ParityModel:
         return self.futures_damping * F.abs(self.futures_options_error()) > self.option_limit()
 
     def _parity_error(self, forward: Column) -> Column:
-        return F.col("synthetic") - (forward - F.col("strike")) * F.col("discount")
+        return F.col("synthetic") - self.fair_synthetic(forward)
 
 
 STANDARD_PARITY = ParityModel()

@@ -4,7 +4,10 @@ Requests have ``request_id``, ``symbol`` and ``req_ts``. The market tables may b
 Stored rows pass their ``anomaly_code`` on to the answer.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import (
@@ -18,16 +21,16 @@ from tickwarden.functions.clock import (
     parse_clock,
 )
 from tickwarden.functions.prices import PRICES, simple_return
-from tickwarden.operators.crowding import crowded_keys
+from tickwarden.operators.crowding import is_crowded
 from tickwarden.operators.frames import (
     INSTANT,
     SYMBOL_DAY,
     dated,
     join_summary,
+    outer_join_summary,
     spot_closes,
     timed,
     top_rows,
-    union_all,
 )
 from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.series import Series
@@ -63,26 +66,31 @@ def _within_last(requests: DataFrame, rows: DataFrame, span: int) -> DataFrame:
     )
 
 
-def get_price(requests: DataFrame, spot: DataFrame, futures: DataFrame) -> DataFrame:
-    """The spot bar and both futures legs at exactly the requested time. No spot bar, no row."""
-    return (
-        requests.selectExpr("request_id", "symbol", "req_ts AS ts")
-        .join(spot, INSTANT)
-        .join(futures.drop("anomaly_code"), INSTANT, "left")
-        .selectExpr(
-            "request_id",
-            *INSTANT,
-            "open_px AS spot_open",
-            "high_px AS spot_high",
-            "low_px AS spot_low",
-            "close_px AS spot_close",
-            "volume AS spot_volume",
-            "near_month_open AS fut_near_open",
-            "near_month_close AS fut_near_close",
-            "mid_month_open AS fut_mid_open",
-            "mid_month_close AS fut_mid_close",
-            *_code_of(spot),
-        )
+def get_price(
+    requests: DataFrame, spot: DataFrame, futures: DataFrame, mid_legs: DataFrame | None = None
+) -> DataFrame:
+    """The spot bar and both futures legs at exactly the requested time. No spot bar, no row.
+
+    Where the legs are stored apart, ``futures`` holds the near ones, and ``mid_legs`` is searched
+    only for the bars that were asked for.
+    """
+    asked = requests.selectExpr("request_id", "symbol", "req_ts AS ts")
+    found = asked.join(spot.drop("seq"), INSTANT).join(futures.drop("anomaly_code"), INSTANT, "left")
+    if mid_legs is not None:
+        found = found.join(mid_legs.drop("anomaly_code"), [*INSTANT, "seq"], "left")
+    return found.selectExpr(
+        "request_id",
+        *INSTANT,
+        "open_px AS spot_open",
+        "high_px AS spot_high",
+        "low_px AS spot_low",
+        "close_px AS spot_close",
+        "volume AS spot_volume",
+        "near_month_open AS fut_near_open",
+        "near_month_close AS fut_near_close",
+        "mid_month_open AS fut_mid_open",
+        "mid_month_close AS fut_mid_close",
+        *_code_of(spot),
     )
 
 
@@ -117,16 +125,12 @@ def get_features(
         .select(*kept, *_code_of(spot))
     )
     answers = Series.uncut(["request_id"], TIME_ORDER)
-    if crowded_keys(_bucketed(spot, lookback_minutes), ["symbol", "bucket"]) is not None:
+    if is_crowded(_bucketed(spot, lookback_minutes), ["symbol", "bucket"]):
         bars = stage(bars)
         answers = Series.plan(bars, ["request_id"], TIME_ORDER)
-
-    def line_up(series: Series, rows: DataFrame) -> DataFrame:
-        rows = series.with_totals(rows, {"n_bars": F.count("*")})
-        rows = series.settle(series.with_previous(rows, {"previous": "close_px"}))
-        return series.with_position(rows, "position")
-
-    return answers.apply(answers.gather(bars), line_up).select(
+    bars = answers.with_totals(answers.gather(bars), {"n_bars": F.count("*")})
+    bars = answers.settle(answers.with_previous(bars, {"previous": "close_px"}))
+    return answers.with_position(bars, "position").select(
         *kept,
         simple_return(F.col("close_px"), F.col("previous")).cast("float").alias("ret"),
         (F.col("n_bars") - F.col("position")).cast("int").alias("recency"),
@@ -165,37 +169,55 @@ def get_features_batch(
     )
 
 
-def get_range(requests: DataFrame, quotes: DataFrame) -> DataFrame:
+def days_in_range(requests: DataFrame, oldest: Column, newest: Column) -> DataFrame:
+    """Each range request with every ``trade_date`` of it that lies between the two dates."""
+    first, last = F.greatest(date_of("req_ts"), oldest), F.least(date_of("end_ts"), newest)
+    return (
+        requests.dropna(subset=["symbol", "req_ts", "end_ts"])
+        .where(oldest.isNotNull() & (first <= last))
+        .withColumn("trade_date", F.explode(F.sequence(first, last)))
+        .select("request_id", "symbol", "req_ts", "trade_date")
+    )
+
+
+def get_range(
+    requests: DataFrame, quotes: DataFrame, stored_days: Sequence[date] | None = None
+) -> DataFrame:
     """All quotes of the symbol from the date of ``req_ts`` to that of ``end_ts``.
 
-    A request is spelled out into days, but only into those that the table spans.
+    A request is spelled out into days, but only into those that its symbol's quotes span. A store
+    can name its days instead, which saves the pass that finds them.
     """
-    quotes = dated(quotes)
-    oldest, newest = quotes.agg(F.min("trade_date"), F.max("trade_date")).first()
-    first = F.greatest(date_of("req_ts"), F.lit(oldest))
-    last = F.least(date_of("end_ts"), F.lit(newest))
-    days = (
-        requests.dropna(subset=["req_ts", "end_ts"])
-        .where(F.lit(oldest is not None) & (first <= last))
-        .select("request_id", "symbol", F.explode(F.sequence(first, last)).alias("trade_date"))
-    )
+    if stored_days is None:
+        quotes = dated(quotes)
+        spans = quotes.groupBy("symbol").agg(F.min("trade_date"), F.max("trade_date"))
+        spanned = join_summary(requests, spans.toDF("symbol", "oldest", "newest"), ["symbol"])
+        days = days_in_range(spanned, F.col("oldest"), F.col("newest"))
+    else:
+        days = days_in_range(requests, *date_span(stored_days))
     return days.join(quotes, SYMBOL_DAY).select(
         "request_id", "seq", "symbol", *QUOTE, *_code_of(quotes)
     )
 
 
+def date_span(days: Sequence[date]) -> list[Column]:
+    """The first and the last of the dates as literals, null if there are none."""
+    return [F.lit(end(days, default=None)).cast("date") for end in (min, max)]
+
+
 def cross_section(spot: DataFrame, quotes: DataFrame, time_of_day: str = "10:15") -> DataFrame:
     """Every symbol's chain and spot close at one exact time of each day."""
     ts = F.col("ts")
     on_time = (minute_of_day(ts) == parse_clock(F.lit(time_of_day))) & is_whole_minute(ts)
-    closes = spot_closes(spot.where(on_time))
-    chains = quotes.where(on_time).selectExpr(
+    return chains_with_spot(spot.where(on_time), quotes.where(on_time))
+
+
+def chains_with_spot(spot: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each quote with the last-sent spot close of its time, and the closes that have no quote."""
+    chains = quotes.selectExpr(
         *INSTANT, "expiry", "strike", "side", "close_px AS option_close", "oi", "iv"
     )
-    # Unlike one full outer join, these two let Spark split the rows of a very long chain.
-    quoted = join_summary(chains, closes, INSTANT, "left")
-    unquoted = closes.join(chains.select(*INSTANT).distinct(), INSTANT, "left_anti")
-    return union_all([unquoted, quoted])
+    return outer_join_summary(chains, spot_closes(spot), INSTANT)
 
 
 def first_timestamps(spot: DataFrame, count: int = 1000, single_calls: int = 100) -> DataFrame:

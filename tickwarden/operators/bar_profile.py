@@ -57,15 +57,12 @@ def stale_windows(futures: DataFrame, min_run: int = 5) -> DataFrame:
     def mark_stale(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("stale", checks.check_stale(window, run=1).eqNullSafe(True))
 
-    def find_runs(days: Series, rows: DataFrame) -> DataFrame:
-        rows = days.settle(days.slide(rows, mark_stale, before=1))
-        rows = days.settle(days.with_position(rows, "position"))
-        return days.with_max_before(rows, "last_fresh", F.when(~F.col("stale"), F.col("position")))
-
     bars = dated(futures).select("seq", *INSTANT, "trade_date", NEAR.close, "near_month_volume")
+    days = Series.plan(bars, SYMBOL_DAY, TIME_ORDER)
+    bars = days.settle(days.slide(bars, mark_stale, before=1))
+    bars = days.settle(days.with_position(bars, "position"))
     return (
-        Series.plan(bars, SYMBOL_DAY, TIME_ORDER)
-        .apply(bars, find_runs)
+        days.with_max_before(bars, "last_fresh", F.when(~F.col("stale"), F.col("position")))
         .where("stale")
         .selectExpr("seq", *INSTANT, NEAR.close, "position - last_fresh AS run_length")
         .where(F.col("run_length") >= min_run)

@@ -4,39 +4,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.prices import is_call, is_call_or_put, is_put
-from tickwarden.operators.frames import INSTANT, timed
+from tickwarden.operators.crowding import Census, group_limit, spread_join
+from tickwarden.operators.frames import INSTANT, STRIKE, timed
 from tickwarden.operators.ordering import by_time
 from tickwarden.operators.quantiles import interpolated_quantiles, rank_values
 from tickwarden.operators.series import Series
+from tickwarden.storage.scratch import stage
 
-STRIKE = ["symbol", "expiry", "strike"]
 STRIKE_INSTANT = ["symbol", "expiry", "ts", "strike"]
 CONTRACT = [*STRIKE, "side"]
 
 # What each quote needs to know about the other quotes of its strike and snapshot.
 _SNAPSHOT_TOTALS = {
     "n_calls": "count_if(is_call)",
-    "n_priced_calls": "count_if(is_call AND close_px IS NOT NULL)",
     "first_call": "min_by(close_px, IF(is_call, seq, NULL))",
-    "any_call": "min(IF(is_call, close_px, NULL))",
     "n_puts": "count_if(NOT is_call)",
     "first_put": "min_by(close_px, IF(is_call, NULL, seq))",
     "last_put": "max_by(close_px, IF(is_call, NULL, seq))",
 }
-# The step that belongs to a quote. Within a snapshot, puts precede calls.
-_STEP = """
-    CASE
-        WHEN NOT ts <=> previous_ts THEN (
-            first_call - close_px - previous_last_pair AS change, 1L AS pairs, 1L AS priced_pairs
-        )
-        WHEN NOT is_call THEN (
-            (any_call - close_px) - (any_call - previous_close_px) AS change,
-            n_calls AS pairs,
-            n_priced_calls AS priced_pairs
-        )
-        ELSE (close_px - first_put - previous_last_pair AS change, 1L AS pairs, 1L AS priced_pairs)
-    END
-"""
 
 
 def pairable(quotes: DataFrame) -> DataFrame:
@@ -67,19 +52,25 @@ def pair_calls_puts(quotes: DataFrame, match_expiry: bool = True) -> DataFrame:
     )
 
 
-def distinct_synthetics(quotes: DataFrame, match_expiry: bool = True) -> DataFrame:
+def distinct_synthetics(quotes: DataFrame) -> DataFrame:
     """The synthetic futures of each strike and snapshot, with the pairs behind each in ``n_pairs``.
 
-    Copies of a quote are counted before the join, so that they cannot multiply rows.
+    Copies of a quote are counted before the join, so that they cannot multiply rows. The pairs of
+    a strike with many differing repeats are spread over the tasks.
     """
-    keys = pair_keys(match_expiry)
-
-    def prices(side: Column, name: str) -> DataFrame:
-        priced = quotes.where(side).select(*keys, F.col("close_px").alias(name)).dropna()
-        return priced.groupBy(*priced.columns).agg(F.count("*").alias(f"n_{name}s"))
-
-    pairs = prices(is_call(), "call").join(prices(is_put(), "put"), keys)
-    return pairs.selectExpr(*keys, "call - put AS synthetic", "n_calls * n_puts AS n_pairs")
+    priced = pairable(quotes).select(*STRIKE_INSTANT, "side", "close_px").dropna()
+    prices = stage(priced.groupBy(*priced.columns).count())
+    pairs = (F.count_if(is_call()).cast("double") * F.count_if(is_put())).alias("pairs")
+    busy = prices.groupBy(*STRIKE_INSTANT).agg(pairs)
+    busy = stage(busy.where(F.col("pairs") > group_limit(quotes.sparkSession)))
+    sized = prices.join(busy, STRIKE_INSTANT, "left")
+    calls, puts = (
+        sized.where(side).selectExpr(*STRIKE_INSTANT, f"close_px {name}", f"count n_{name}s", "pairs")
+        for side, name in ((is_call(), "call"), (is_put(), "put"))
+    )
+    return spread_join(calls, puts, STRIKE_INSTANT, "pairs").selectExpr(
+        *STRIKE_INSTANT, "call - put AS synthetic", "n_calls * n_puts AS n_pairs"
+    )
 
 
 def extreme_synthetics(quotes: DataFrame, match_expiry: bool = True) -> DataFrame:
@@ -90,11 +81,11 @@ def extreme_synthetics(quotes: DataFrame, match_expiry: bool = True) -> DataFram
     return ranges.withColumn("synthetic", F.explode("synthetic"))
 
 
-def synthetic_changes(quotes: DataFrame) -> DataFrame:
-    """The changes of each strike's synthetic future from one pair to the next, without pairing.
+def synthetic_changes(quotes: DataFrame, census: Census | None = None) -> DataFrame:
+    """The changes of each strike's synthetic future from one pair to the next.
 
     A strike's pairs are ordered by time, call and put. With m calls and n puts in a snapshot there
-    are m * n pairs, but only m + n - 1 different steps between them, and each belongs to one quote:
+    are m * n pairs, but only m + n - 1 kinds of step between them, and each belongs to one quote:
 
     * the first put: from the last pair of the previous snapshot to the first pair of this one;
     * any other put: from the put before it, under each of the m calls;
@@ -105,36 +96,54 @@ def synthetic_changes(quotes: DataFrame) -> DataFrame:
     """
     snapshot = {name: F.expr(total) for name, total in _SNAPSHOT_TOTALS.items()}
     previous = {f"previous_{name}": name for name in ("ts", "is_call", "close_px", "last_pair")}
+    legs = pairable(quotes).select(*STRIKE, "ts", is_call().alias("is_call"), "seq", "close_px")
+    strikes = Series.plan(legs, STRIKE, by_time("is_call", "seq"), census)
+    paired = (
+        strikes.with_totals(strikes.gather(legs), snapshot, by=["ts"])
+        .where("n_calls > 0 AND n_puts > 0")
+        .withColumn("last_pair", F.expr("close_px - last_put"))
+    )
+    # Within a snapshot, puts precede calls.
+    placed = strikes.with_previous(paired, previous).selectExpr(
+        *STRIKE_INSTANT,
+        "is_call",
+        "IF(is_call, previous_is_call, NOT ts <=> previous_ts) AS opens_call",
+        "IF(is_call, close_px - first_put, first_call - close_px) - previous_last_pair AS value",
+        "IF(n_puts > 1, double(n_calls) * n_puts, NULL) AS pairs",
+        "IF(n_puts > 1, close_px, NULL) AS price",
+        "IF(n_puts > 1, previous_close_px, NULL) AS previous_price",
+    )
+    placed = stage(placed.where("opens_call OR pairs IS NOT NULL"))
+    openings = placed.where("opens_call").selectExpr(*INSTANT, "value", "1L AS n_pairs")
+    changes = openings.unionByName(_put_steps(placed.where("pairs IS NOT NULL")))
+    return changes.withColumn("weight", F.expr("IF(value IS NULL, 0L, n_pairs)"))
 
-    def look_around(strikes: Series, rows: DataFrame) -> DataFrame:
-        paired = (
-            strikes.with_totals(strikes.gather(rows), snapshot, by=["ts"])
-            .where("n_calls > 0 AND n_puts > 0")
-            .withColumn("last_pair", F.expr("close_px - last_put"))
-        )
-        return strikes.with_previous(paired, previous)
 
-    legs = pairable(quotes).select(*STRIKE, "ts", is_call().alias("is_call"), "seq", "close_px")
+def _put_steps(repeats: DataFrame) -> DataFrame:
+    """The changes from each repeated put to the next, under each call of the snapshot.
+
+    The call cancels out only up to rounding, and a last bit can decide a comparison. So a step is
+    computed under every distinct call price, and equal results are counted at once.
+    """
+    calls = repeats.where("is_call").groupBy(*STRIKE_INSTANT, "pairs", F.col("price").alias("call"))
+    steps = repeats.where("NOT is_call AND NOT opens_call").groupBy(
+        *STRIKE_INSTANT, "pairs", "price", "previous_price"
+    )
+    calls, steps = calls.agg(F.expr("count(*) AS n_calls")), steps.agg(F.expr("count(*) AS n_steps"))
     return (
-        Series.plan(legs, STRIKE, by_time("is_call", "seq"))
-        .apply(legs, look_around)
-        .where("NOT is_call OR previous_is_call")
-        .selectExpr(*INSTANT, f"{_STEP} AS step")
-        .selectExpr(
-            *INSTANT,
-            "step.change AS value",
-            "step.pairs AS n_pairs",
-            "IF(step.change IS NULL, 0, step.priced_pairs) AS weight",
-        )
+        spread_join(calls, steps, STRIKE_INSTANT, "pairs")
+        .groupBy(*INSTANT, F.expr("(call - price) - (call - previous_price) AS value"))
+        .agg(F.expr("sum(n_calls * n_steps) AS n_pairs"))
     )
 
 
-def synthetic_delta(quotes: DataFrame) -> DataFrame:
+def synthetic_delta(quotes: DataFrame, census: Census | None = None) -> DataFrame:
     """The move of the underlying as the chain sees it: the median change over all strikes.
 
     Time decay cancels out of call minus put, and the median ignores strikes with stale prints.
     """
-    ranked = rank_values(synthetic_changes(quotes), INSTANT, sized_like=timed(quotes))
+    census = census or Census.take(quotes)
+    ranked = rank_values(synthetic_changes(quotes, census), INSTANT, sized_like=census)
     return ranked.groupBy(*INSTANT).agg(
         F.sum("n_pairs").alias("n_pairs"),
         F.sum("weight").alias("n_changes"),

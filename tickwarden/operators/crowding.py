@@ -1,22 +1,22 @@
-"""Finding the keys that have too many rows for one task, and where to cut them.
+"""Finding out whether any key has too many rows for one task, and where to cut if so.
 
 What is measured here only chooses between plans. Every plan reads all rows and returns the same.
+Rows are counted, never bytes: a flood of copies takes up next to no space in a file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.operators.ordering import Ordering
+from tickwarden.operators.frames import STRIKE, SYMBOL_DAY, dated
+from tickwarden.operators.ordering import ARRIVAL_ORDER, Ordering
+from tickwarden.session import shuffle_partitions
 
 GROUP_LIMIT_SETTING = "spark.tickwarden.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
-# An input with fewer bytes than this per row of the limit is one task's work even as a whole.
-_BYTES_PER_ROW = 64
-# With more crowded keys than this, all keys count as crowded instead of being listed.
-_MAX_LISTED_KEYS = 1_000
 # Block sizes are estimated from this many rows of a block that is at the limit.
 _PROBES_PER_BLOCK = 1_000
 # About how many rows of a block lie at its seams.
@@ -28,24 +28,68 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the key columns that holds for every key above the limit; None if none is.
+@dataclass(frozen=True)
+class Census:
+    """The sizes of a market feed's keys, counted in one pass for all the steps of a job.
 
-    This counts the rows per key, unless the whole input is only a few megabytes.
+    That settles every plan for a history of any length. Only a single day above the limit makes a
+    step measure again.
+
+    Attributes:
+        largest: the most rows that share a symbol, a symbol and day, and a strike.
+        seq_span: the widest range of the arrival counter within a symbol.
     """
-    limit = group_limit(rows.sparkSession)
-    if _input_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return None
-    key = F.xxhash64(*keys)
-    over = rows.groupBy(key.alias("key")).count().where(F.col("count") > limit)
-    found = over.select("key").orderBy("key").limit(_MAX_LISTED_KEYS + 1).collect()
-    if not found:
+
+    limit: int
+    largest: Mapping[frozenset[str], int]
+    seq_span: float
+
+    @classmethod
+    def take(cls, feed: DataFrame, counter: str = "seq") -> "Census":
+        """Count the rows of the feed that have a time."""
+        groupings = [["symbol"], SYMBOL_DAY]
+        if "strike" in feed.columns:
+            groupings.append(STRIKE)
+        hashes = ", ".join(f"xxhash64({', '.join(keys)})" for keys in groupings)
+        sizes = (
+            dated(feed)
+            .selectExpr(f"posexplode(array({hashes})) AS (grouping, key)", f"{counter} AS seq")
+            .groupBy("grouping", "key")
+            .agg(F.expr("count(*) AS size"), F.expr("double(max(seq)) - min(seq) AS span"))
+            .groupBy("grouping")
+            .max("size", "span")
+            .collect()
+        )
+        found = {number: size for number, size, _ in sizes}
+        largest = {frozenset(keys): found.get(number, 0) for number, keys in enumerate(groupings)}
+        return cls(group_limit(feed.sparkSession), largest, max([0, *(row[2] for row in sizes)]))
+
+    def fits(self, keys: Sequence[str]) -> bool:
+        """Whether every group of these keys is known to be within the limit."""
+        implied = {*keys, "trade_date"} if "ts" in keys else set(keys)
+        return any(size <= self.limit for known, size in self.largest.items() if known <= implied)
+
+    def blocks(self, keys: Sequence[str], ordering: Ordering) -> tuple[Column, ...] | None:
+        """Cuts as ``choose_blocks`` gives them, or None if the counts do not tell."""
+        if self.fits(keys):
+            return ()
+        cuts = ordering.cuts(self.limit)
+        if ordering == ARRIVAL_ORDER:
+            seams = [_SEAM_ROWS * self.seq_span / self.limit**power for power in (1, 2)]
+            return tuple(reversed(cuts))[: 1 + sum(rows > self.limit for rows in seams)]
+        if ordering.columns[0] == "ts" and self.fits([*keys, "trade_date"]):
+            return (cuts[0],)
         return None
-    return key.isin([row.key for row in found]) if len(found) <= _MAX_LISTED_KEYS else F.lit(True)
+
+
+def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has more rows than the limit."""
+    largest = rows.groupBy(F.xxhash64(*keys)).count().orderBy(F.desc("count")).first()
+    return largest is not None and largest["count"] > group_limit(rows.sparkSession)
 
 
 def choose_blocks(rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> tuple[Column, ...]:
-    """The cuts to apply to crowded keys, from fine to coarse.
+    """The cuts to apply, from fine to coarse; none if every key fits the limit. It takes one pass.
 
     The first is the coarsest whose blocks fit the limit. Coarser ones follow for as long as the
     rows at the seams of one key would still exceed it.
@@ -56,7 +100,8 @@ def choose_blocks(rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> t
     size = F.col("count") / share
     # A block that was met only once may stand for many tiny ones, all of whose rows are seams.
     seam = F.when(F.col("count") == 1, size).otherwise(F.least(size, F.lit(_SEAM_ROWS)))
-    blocks = F.posexplode(F.array(*map(F.xxhash64, cuts))).alias("level", "block")
+    whole_key = F.lit(0).cast("long")
+    blocks = F.posexplode(F.array(whole_key, *map(F.xxhash64, cuts))).alias("level", "block")
     estimates = (
         rows.sample(fraction=share, seed=0)
         .select(F.xxhash64(*keys).alias("key"), blocks)
@@ -70,13 +115,23 @@ def choose_blocks(rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> t
     )
     chosen: tuple[Column, ...] = ()
     for level, largest, seams in sorted(estimates):
-        chosen = (cuts[level], *chosen) if seams > limit else (cuts[level],)
+        if level:
+            chosen = (cuts[level - 1], *chosen) if seams > limit else (cuts[level - 1],)
         if largest <= limit:
             break
     return chosen
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` reads. Spark counts an unknown source as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs: str) -> DataFrame:
+    """An inner join that spreads a key with many pairs over many tasks.
+
+    Adaptive execution cannot see such a key, since only its output is large. The column ``pairs``
+    of both sides estimates that output, and is null where it is small.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    wanted = F.ceil(F.coalesce(pairs, F.lit(1)) / group_limit(left.sparkSession))
+    n_salts = F.least(wanted, F.lit(tasks)).cast("int")
+    left = left.withColumn("_salt", F.pmod(F.hash(*left.columns), n_salts))
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    left, right = (side.drop(pairs).repartition(tasks, *keys, "_salt") for side in (left, right))
+    return left.join(right, [*keys, "_salt"]).drop("_salt")

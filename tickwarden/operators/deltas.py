@@ -1,7 +1,7 @@
 """Cross-market checks on price moves: a real jump shows in spot, futures and options alike."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import MINUTES_PER_DAY, floor_to_minutes, minutes
 from tickwarden.functions.prices import NEAR, PRICES, is_call, is_put
-from tickwarden.operators.chain import STRIKE, pairable
-from tickwarden.operators.frames import INSTANT, join_summary, last_sent, timed
+from tickwarden.operators.chain import pairable
+from tickwarden.operators.crowding import Census
+from tickwarden.operators.frames import INSTANT, STRIKE, join_summary, last_sent, timed
 from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.quantiles import interpolated_quantiles, rank_values
 from tickwarden.operators.series import Series
@@ -42,10 +43,10 @@ class MoveLimits:
 STANDARD_MOVES = MoveLimits()
 
 
-def bar_deltas(bars: DataFrame, close: str, name: str) -> DataFrame:
+def bar_deltas(bars: DataFrame, close: str, name: str, census: Census | None = None) -> DataFrame:
     """Each bar's seq, symbol, ts and, as ``name``, its change from the bar before it in time."""
     closes = timed(bars).select("seq", *INSTANT, close)
-    series = Series.plan(closes, ["symbol"], TIME_ORDER)
+    series = Series.plan(closes, ["symbol"], TIME_ORDER, census)
     return series.with_previous(closes, {"previous": close}).select(
         "seq", *INSTANT, (F.col(close) - F.col("previous")).alias(name)
     )
@@ -61,7 +62,11 @@ def spot_futures_delta(spot: DataFrame, futures: DataFrame) -> DataFrame:
 
 
 def lone_spot_jumps(
-    spot: DataFrame, futures: DataFrame, chain_moves: DataFrame, limits: MoveLimits = STANDARD_MOVES
+    spot: DataFrame,
+    futures: DataFrame,
+    chain_moves: DataFrame,
+    census: Mapping[str, Census],
+    limits: MoveLimits = STANDARD_MOVES,
 ) -> DataFrame:
     """The symbols and times at which spot jumped and neither other market followed.
 
@@ -69,12 +74,12 @@ def lone_spot_jumps(
     agreeing markets form one interval, so only a minute's lowest and highest jump are tried.
     """
     jumps = (
-        bar_deltas(spot, PRICES.close, SPOT_MOVE)
+        bar_deltas(spot, PRICES.close, SPOT_MOVE, census["spot"])
         .where(limits.jumped(SPOT_MOVE))
         .groupBy(*INSTANT)
         .agg(F.array(F.min(SPOT_MOVE), F.max(SPOT_MOVE)).alias("extremes"))
     )
-    futures_moves = bar_deltas(futures, NEAR.close, FUTURES_MOVE)
+    futures_moves = bar_deltas(futures, NEAR.close, FUTURES_MOVE, census["futures"])
     return (
         join_summary(futures_moves, jumps.join(chain_moves, INSTANT), INSTANT)
         .withColumn(SPOT_MOVE, F.explode("extremes"))

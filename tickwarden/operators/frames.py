@@ -11,6 +11,7 @@ from tickwarden.functions.clock import date_of
 
 INSTANT = ["symbol", "ts"]
 SYMBOL_DAY = ["symbol", "trade_date"]
+STRIKE = ["symbol", "expiry", "strike"]
 
 
 def timed(rows: DataFrame) -> DataFrame:
@@ -64,6 +65,12 @@ def join_summary(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def outer_join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join to an aggregate, as two joins that let Spark split a hot key."""
+    unmatched = summary.join(rows.select(*keys).distinct(), list(keys), "left_anti")
+    return union_all([unmatched, join_summary(rows, summary, keys, "left")])
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

@@ -17,8 +17,9 @@ from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
 from tickwarden.operators import chain
 from tickwarden.operators.frames import INSTANT, join_summary, labelled_union
 from tickwarden.operators.ordering import by_counter
-from tickwarden.operators.quantiles import nearest_quantiles, rank_values
+from tickwarden.operators.quantiles import weighted_sketch
 from tickwarden.operators.series import Series
+from tickwarden.operators.witnesses import confirmed
 from tickwarden.sources.tables import Markets
 from tickwarden.storage.scratch import stage
 
@@ -57,7 +58,7 @@ def blamed_minutes(
 ) -> DataFrame:
     """The market, symbol and time wherever spot alone or futures alone disagree with the rest."""
     suspects = _suspects(markets, model, accused, _extremes).drop(*BAR_ROWS).distinct()
-    return _confirmed(suspects, markets.options, model).select("market", *INSTANT).distinct()
+    return confirmed(suspects, markets.options, model).select("market", *INSTANT).distinct()
 
 
 def isolated_bars(markets: Markets, model: ParityModel = STANDARD_PARITY) -> DataFrame:
@@ -66,7 +67,7 @@ def isolated_bars(markets: Markets, model: ParityModel = STANDARD_PARITY) -> Dat
     error = model.spot_futures_error().alias("e_sf")
     evidence = F.struct("spot_close", "near_close", "vix_close", error)
     return (
-        _confirmed(suspects, markets.options, model)
+        confirmed(suspects, markets.options, model)
         .groupBy("market", *INSTANT)
         .agg(F.min_by(evidence, F.struct(*BAR_ROWS)).alias("evidence"))
         .select("market", *INSTANT, "evidence.*")
@@ -102,8 +103,7 @@ def parity_error_quantiles(
 ) -> DataFrame:
     """Per symbol, quantiles of the parity error of the options that expire with the futures.
 
-    Copies enter as weights instead of multiplying rows. Spark's sketch takes no weights, so the
-    values are ranked exactly.
+    Copies enter as weights instead of multiplying rows. The rank error is below 0.001.
     """
     near = futures.selectExpr(
         *INSTANT, "near_month_expiry AS expiry", "near_month_close AS near_close"
@@ -116,9 +116,7 @@ def parity_error_quantiles(
         .selectExpr("symbol", "value", "n_pairs * count AS weight")
         .where("value IS NOT NULL")
     )
-    quantiles = nearest_quantiles({"p50": 0.5, "p95": 0.95, "p99": 0.99})
-    ranked = rank_values(errors, ["symbol"], sized_like=quotes)
-    return ranked.groupBy("symbol").agg(F.sum("weight").alias("n_values"), *quantiles)
+    return weighted_sketch(errors, ["symbol"], {"p50": 0.5, "p95": 0.95, "p99": 0.99})
 
 
 def _bar_inputs(markets: Markets) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -155,18 +153,6 @@ def _suspects(
     return tried.where(model.carry_broken()).drop("near_month_expiry", "t_years")
 
 
-def _confirmed(suspects: DataFrame, quotes: DataFrame, model: ParityModel) -> DataFrame:
-    """The suspects against whose ``market`` at least one strike testifies."""
-    suspects = stage(suspects)
-    chains = quotes.join(suspects, INSTANT, "left_semi")
-    witnesses = chain.distinct_synthetics(chains, model.match_expiry).selectExpr(
-        "symbol AS chain_symbol", "ts AS chain_ts", "strike", "synthetic"
-    )
-    same_minute = F.expr("symbol = chain_symbol AND ts = chain_ts")
-    testifies = model.outvoted_market() == F.col("market")
-    return suspects.join(witnesses, same_minute & testifies, "left_semi")
-
-
 def _extremes(bars: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
     """The lowest and the highest price of each key."""
     ends = F.array_distinct(F.array(F.min(price), F.max(price)))
@@ -176,16 +162,11 @@ def _extremes(bars: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
 def _records(bars: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
     """The bars that were extreme when they arrived. The first to leave an interval is one."""
     arrival = by_counter(*set(BAR_ROWS).intersection(bars.columns))
-
-    def compare(symbols: Series, rows: DataFrame) -> DataFrame:
-        repeats = symbols.subdivide(rows, keys, arrival)
-        rows = repeats.settle(repeats.with_max_before(rows, "top", F.col(price)))
-        return repeats.with_max_before(rows, "depth", -F.col(price))
-
     priced = bars.dropna()
+    repeats = Series.plan(priced, keys, arrival)
+    topped = repeats.settle(repeats.with_max_before(priced, "top", F.col(price)))
     return (
-        Series.plan(priced, ["symbol"], arrival)
-        .apply(priced, compare)
+        repeats.with_max_before(topped, "depth", -F.col(price))
         .where(f"top IS NULL OR {price} > top OR {price} < -depth")
         .drop("top", "depth")
     )

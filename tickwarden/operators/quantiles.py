@@ -6,10 +6,10 @@ values with a running sum instead, which ``Series`` spreads over many tasks for
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.operators.crowding import crowded_keys
+from tickwarden.operators.crowding import Census, is_crowded
 from tickwarden.operators.ordering import Ordering
 from tickwarden.operators.series import Series
 from tickwarden.storage.scratch import stage
@@ -24,24 +24,24 @@ VALUE_ORDER = Ordering(("value",), _value_bands)
 
 
 def rank_values(
-    values: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+    values: DataFrame, keys: Sequence[str], sized_like: DataFrame | Census | None = None
 ) -> DataFrame:
     """Add ``weight_before`` and ``total_weight`` to rows of keys, ``value`` and ``weight``.
 
     ``weight_before`` is the weight of the key's smaller values. Further columns must be additive,
-    because equal values of a large group are merged. ``sized_like`` is a frame that is cheaper to
-    scan than ``values`` and has at least as many rows per key.
+    because equal values of a large group are merged. ``sized_like`` is a frame, or the census of
+    one, that is cheaper to scan than ``values`` and has about as many rows per key or more.
     """
+    if isinstance(sized_like, Census):
+        crowded = not sized_like.fits(keys)
+    else:
+        crowded = is_crowded(values if sized_like is None else sized_like, keys)
     series = Series.uncut(keys, VALUE_ORDER)
-    if crowded_keys(values if sized_like is None else sized_like, keys) is not None:
+    if crowded:
         amounts = [column for column in values.columns if column not in (*keys, "value")]
         merged = values.groupBy(*keys, "value").agg(*[F.sum(name).alias(name) for name in amounts])
         values = stage(merged)
         series = Series.plan(values, keys, VALUE_ORDER)
-    return series.apply(values, _add_weights)
-
-
-def _add_weights(series: Series, values: DataFrame) -> DataFrame:
     totalled = series.with_totals(series.gather(values), {"total_weight": F.sum("weight")})
     return series.with_sum_before(totalled, "weight_before", F.col("weight"))
 
@@ -65,12 +65,6 @@ def interpolated_quantiles(probabilities: Mapping[str, float]) -> list[Column]:
     return [quantile(probability).alias(name) for name, probability in probabilities.items()]
 
 
-def nearest_quantiles(probabilities: Mapping[str, float]) -> list[Column]:
-    """As ``interpolated_quantiles``, but each is the value nearest to that position."""
-    last = F.col("total_weight") - 1
-    return [_value_at(F.round(share * last)).alias(name) for name, share in probabilities.items()]
-
-
 def weighted_median() -> Column:
     """Aggregate over ranked values: the one with the least weighted distance to all others."""
     return _value_at(F.col("total_weight") / 2)
@@ -86,3 +80,31 @@ def sketched_quantiles(probabilities: Mapping[str, float], accuracy: int = 10_00
     """Aggregates over unranked ``value`` rows, from one sketch with a rank error of 1/accuracy."""
     sketch = F.percentile_approx("value", list(probabilities.values()), accuracy)
     return [sketch[index].alias(name) for index, name in enumerate(probabilities)]
+
+
+def weighted_sketch(
+    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], points: int = 1_000
+) -> DataFrame:
+    """Per key, ``n_values`` and quantiles of rows of ``value`` and a whole, positive ``weight``.
+
+    Spark's sketch takes no weights, so there is one for each binary digit of them. Each is read at
+    evenly spaced ``points``, and only those are sorted. The rank error is about 0.6 / ``points``.
+    """
+    digits = F.expr("filter(sequence(0, length(bin(weight)) - 1), digit -> getbit(weight, digit) = 1)")
+    shares = ", ".join(f"{(point + 0.5) / points}D" for point in range(points))
+    sketch = F.expr(f"approx_percentile(value, array({shares}), {10 * points})")
+    readings = (
+        values.select(*keys, "value", F.explode(digits).alias("digit"))
+        .groupBy(*keys, "digit")
+        .agg(F.expr("count(*) * shiftleft(1L, digit) AS weight"), sketch.alias("sketch"))
+        .select(*keys, "weight", F.posexplode("sketch").alias("point", "value"))
+    )
+    key, weight = Window.partitionBy(*keys), F.sum(F.col("weight").cast("double"))
+    ranked = readings.withColumn("rank", weight.over(key.orderBy("value")) / weight.over(key))
+    return ranked.groupBy(*keys).agg(
+        F.expr("sum(weight) FILTER (WHERE point = 0) AS n_values"),
+        *[
+            F.min(F.when(F.col("rank") >= share, F.col("value"))).alias(name)
+            for name, share in probabilities.items()
+        ],
+    )

@@ -1,9 +1,9 @@
 """Ordered windows that stay parallel when one key holds a large share of the rows.
 
-A Spark window sends all rows of a key to one task. Here, only keys within the group limit get such
-a window. A crowded key is cut into blocks of consecutive rows that are processed side by side; only
-the few rows at the seams between blocks, or one subtotal per block, meet in a further pass. Either
-way the result is exactly that of one window over the whole key.
+A Spark window sends all rows of a key to one task. If any key is above the group limit, all keys
+are therefore cut into blocks of consecutive rows that are processed side by side; only the few rows
+at the seams between blocks, or one subtotal per block, meet in a further pass. Either way the
+result is exactly that of one window over the whole key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwarden.operators.crowding import choose_blocks, crowded_keys
+from tickwarden.operators.crowding import Census, choose_blocks
 from tickwarden.operators.frames import union_all
 from tickwarden.operators.ordering import Ordering
 from tickwarden.session import shuffle_partitions
@@ -30,20 +30,21 @@ class Series:
         keys: the columns that tell one series from another.
         order: the sort columns.
         blocks: the cuts, from fine to coarse; none if no key is crowded.
-        crowded: selects the keys that are cut; None if all keys are treated alike.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     blocks: tuple[Column, ...] = ()
-    crowded: Column | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], ordering: Ordering) -> "Series":
-        """Measure the keys of ``rows`` and choose cuts for those that need them."""
-        crowded = crowded_keys(rows, keys)
-        blocks = () if crowded is None else choose_blocks(rows.where(crowded), keys, ordering)
-        return cls(tuple(keys), ordering.columns, blocks, crowded)
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], ordering: Ordering, census: Census | None = None
+    ) -> "Series":
+        """Choose the cuts from the census of the rows' feed if it tells, else by measuring."""
+        blocks = census.blocks(keys, ordering) if census else None
+        if blocks is None:
+            blocks = choose_blocks(rows, keys, ordering)
+        return cls(tuple(keys), ordering.columns, blocks)
 
     @classmethod
     def uncut(cls, keys: Sequence[str], ordering: Ordering) -> "Series":
@@ -54,18 +55,6 @@ class Series:
         """Plan a series on finer keys, which needs no measuring if this one has no cuts."""
         return Series.plan(rows, keys, ordering) if self.blocks else Series.uncut(keys, ordering)
 
-    def apply(
-        self, rows: DataFrame, steps: Callable[["Series", DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Run several steps on the crowded keys and on all others separately.
-
-        The others then share one shuffle between the steps, as if no key were crowded.
-        """
-        if self.crowded is None:
-            return steps(self, rows)
-        ordinary = steps(Series(self.keys, self.order), rows.where(~self.crowded))
-        return ordinary.unionByName(steps(replace(self, crowded=None), rows.where(self.crowded)))
-
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort once if no key is cut, so that windows on finer keys need not."""
         if self.blocks:
@@ -88,8 +77,6 @@ class Series:
         A row's result may depend on at most ``before`` earlier and ``after`` later rows.
         ``compute`` must keep every row, and every column that it does not know.
         """
-        if self.crowded is not None:
-            return self.apply(rows, lambda alike, part: alike.slide(part, compute, before, after))
         if not self.blocks:
             return compute(rows, self._window())
 
@@ -133,8 +120,6 @@ class Series:
         self, rows: DataFrame, totals: Mapping[str, Column], by: Sequence[str] = ()
     ) -> DataFrame:
         """Add aggregates over all rows that share a row's key and its columns ``by``."""
-        if self.crowded is not None:
-            return self.apply(rows, lambda alike, part: alike.with_totals(part, totals, by))
         group = (*self.keys, *by)
         if not self.blocks:
             window = Window.partitionBy(*group)
@@ -159,10 +144,6 @@ class Series:
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         """Within each block a running aggregate, combined with that of all earlier blocks."""
-        if self.crowded is not None:
-            return self.apply(
-                rows, lambda alike, part: alike._accumulate(part, name, value, aggregate, combine)
-            )
 
         def so_far(*block: str) -> Column:
             earlier = self._window(*block).rowsBetween(Window.unboundedPreceding, -1)

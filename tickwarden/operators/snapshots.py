@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import floor_to_minutes
 from tickwarden.operators.chain import CONTRACT
-from tickwarden.operators.crowding import crowded_keys
+from tickwarden.operators.crowding import Census
 from tickwarden.operators.frames import dated
 from tickwarden.operators.ordering import ARRIVAL_ORDER, Ordering
 from tickwarden.operators.quarantine import QUOTE_RULES, admitted
@@ -19,16 +19,14 @@ SNAPSHOT_ORDER = Ordering(
 )
 
 
-def validate_and_number(quotes: DataFrame) -> DataFrame:
+def validate_and_number(quotes: DataFrame, census: Census | None = None) -> DataFrame:
     """The rows of ``validate_options`` with a ``snapshot_id``.
 
     It numbers each symbol's distinct (trade_date, expiry, ts) from 0, in that order.
     """
     quotes = dated(admitted(quotes, QUOTE_RULES))
-    crowded = crowded_keys(quotes, ["symbol"])
-    if crowded is None:
-        return _by_symbol(quotes)
-    return _by_symbol(quotes.where(~crowded)).unionByName(_by_contract(quotes.where(crowded)))
+    census = census or Census.take(quotes)
+    return _by_symbol(quotes) if census.fits(["symbol"]) else _by_contract(quotes, census)
 
 
 def _by_symbol(quotes: DataFrame) -> DataFrame:
@@ -38,9 +36,9 @@ def _by_symbol(quotes: DataFrame) -> DataFrame:
     return checked.withColumn("snapshot_id", F.dense_rank().over(snapshots).cast("bigint") - 1)
 
 
-def _by_contract(quotes: DataFrame) -> DataFrame:
-    """Crowded symbols are checked contract by contract; only their snapshots are numbered."""
-    checked = stamp_options(quotes, Series.plan(quotes, CONTRACT, ARRIVAL_ORDER))
+def _by_contract(quotes: DataFrame, census: Census) -> DataFrame:
+    """Long histories are checked contract by contract; only their snapshots are numbered."""
+    checked = stamp_options(quotes, Series.plan(quotes, CONTRACT, ARRIVAL_ORDER, census))
     snapshots = stage(quotes.select("symbol", *SNAPSHOT_ORDER.columns).distinct())
     symbols = Series.plan(snapshots, ["symbol"], SNAPSHOT_ORDER)
     return checked.join(symbols.with_position(snapshots, "snapshot_id"), snapshots.columns)

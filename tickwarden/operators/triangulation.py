@@ -1,15 +1,17 @@
 """Validation of all markets together: each feed on its own, then against the others."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.concurrency import run_together
+from tickwarden.concurrency import run_for_each, run_together
 from tickwarden.functions.anomaly import Anomaly
 from tickwarden.functions.parity import STANDARD_PARITY, ParityModel
 from tickwarden.functions.prices import NEAR, PRICES
 from tickwarden.operators.chain import synthetic_delta
+from tickwarden.operators.crowding import Census
 from tickwarden.operators.deltas import STANDARD_MOVES, MoveLimits, lone_spot_jumps
 from tickwarden.operators.frames import INSTANT, union_all
 from tickwarden.operators.parity import BAR_MARKETS, blamed_minutes
@@ -26,9 +28,16 @@ from tickwarden.storage.scratch import stage
 FINDINGS = {"spot": Anomaly.PARITY_SPOT | Anomaly.DELTA_SPOT, "futures": Anomaly.PARITY_FUTURES}
 
 
+def take_census(**feeds: DataFrame) -> dict[str, Census]:
+    """Count the keys of each named feed, once for all the checks on it."""
+    spark = next(iter(feeds.values())).sparkSession
+    return run_for_each(spark, lambda _, rows: Census.take(rows), feeds)
+
+
 def repair_bars(
     spot: DataFrame,
     futures: DataFrame,
+    census: Mapping[str, Census],
     whole: Collection[str] = BAR_MARKETS,
     limits: BarLimits = STANDARD_LIMITS,
 ) -> list[DataFrame]:
@@ -37,16 +46,15 @@ def repair_bars(
     Of a market not named in ``whole``, only what the cross-market checks need is computed.
     """
 
-    def repair(market: str, checked: DataFrame, *needed: str) -> DataFrame:
-        return stage(checked.drop("source_file") if market in whole else checked.select(*needed))
+    def repair(market: str, bars: DataFrame, *needed: str) -> DataFrame:
+        validate = validate_spot if market == "spot" else validate_futures
+        checked = validate(bars, limits, census=census[market]).drop("source_file")
+        return stage(checked if market in whole else checked.select("seq", *INSTANT, *needed))
 
-    row = ("seq", *INSTANT)
     return run_together(
         spot.sparkSession,
-        lambda: repair("spot", validate_spot(spot, limits), *row, PRICES.close),
-        lambda: repair(
-            "futures", validate_futures(futures, limits), *row, NEAR.close, "near_month_expiry"
-        ),
+        partial(repair, "spot", spot, PRICES.close),
+        partial(repair, "futures", futures, NEAR.close, "near_month_expiry"),
     )
 
 
@@ -61,10 +69,14 @@ def parity_findings(
 
 
 def delta_findings(
-    spot: DataFrame, futures: DataFrame, chain_moves: DataFrame, limits: MoveLimits = STANDARD_MOVES
+    spot: DataFrame,
+    futures: DataFrame,
+    chain_moves: DataFrame,
+    census: Mapping[str, Census],
+    limits: MoveLimits = STANDARD_MOVES,
 ) -> DataFrame:
     """Symbol, ts and ``anomaly_bit`` wherever spot alone jumped."""
-    jumps = lone_spot_jumps(spot, futures, chain_moves, limits)
+    jumps = lone_spot_jumps(spot, futures, chain_moves, census, limits)
     return jumps.withColumn("anomaly_bit", F.lit(Anomaly.DELTA_SPOT.value))
 
 
@@ -80,6 +92,7 @@ def validate_triangulation(
     limits: BarLimits = STANDARD_LIMITS,
     model: ParityModel = STANDARD_PARITY,
     moves: MoveLimits = STANDARD_MOVES,
+    census: Mapping[str, Census] | None = None,
 ) -> dict[str, DataFrame]:
     """The repaired bars of each ``wanted`` market, with their own and the cross-market bits.
 
@@ -87,14 +100,15 @@ def validate_triangulation(
     """
     spark = markets.spot.sparkSession
     check_moves = "spot" in wanted
+    census = census or take_census(**markets.feeds())
     (spot, futures), chain_moves = run_together(
         spark,
-        lambda: repair_bars(markets.spot, markets.futures, wanted, limits),
-        lambda: stage(synthetic_delta(markets.options)) if check_moves else None,
+        lambda: repair_bars(markets.spot, markets.futures, census, wanted, limits),
+        lambda: stage(synthetic_delta(markets.options, census["options"])) if check_moves else None,
     )
     checks = [lambda: parity_findings(markets._replace(spot=spot, futures=futures), model, wanted)]
     if check_moves:
-        checks.append(lambda: stage(delta_findings(spot, futures, chain_moves, moves)))
+        checks.append(lambda: stage(delta_findings(spot, futures, chain_moves, census, moves)))
     findings = union_all(run_together(spark, *checks))
     found = stage(findings.groupBy(*INSTANT).agg(F.bit_or("anomaly_bit").alias("found_bits")))
     bars = {"spot": spot, "futures": futures}

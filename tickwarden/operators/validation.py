@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tickwarden.functions import checks
 from tickwarden.functions.anomaly import Anomaly, stamp_code
 from tickwarden.functions.prices import MID, NEAR, PRICES, Candle
-from tickwarden.operators.chain import CONTRACT, STRIKE
-from tickwarden.operators.frames import SYMBOL_DAY, dated
+from tickwarden.operators.chain import CONTRACT
+from tickwarden.operators.crowding import Census
+from tickwarden.operators.frames import STRIKE, SYMBOL_DAY, dated
 from tickwarden.operators.ordering import ARRIVAL_ORDER, TIME_ORDER, Ordering
 from tickwarden.operators.quarantine import QUOTE_RULES, admitted
 from tickwarden.operators.repairs import impute_moving_mean, impute_previous, repair_faults
@@ -43,19 +44,26 @@ STANDARD_LIMITS = BarLimits()
 
 
 def validate_spot(
-    bars: DataFrame, limits: BarLimits = STANDARD_LIMITS, arrival: Ordering = ARRIVAL_ORDER
+    bars: DataFrame,
+    limits: BarLimits = STANDARD_LIMITS,
+    arrival: Ordering = ARRIVAL_ORDER,
+    census: Census | None = None,
 ) -> DataFrame:
     """Stamp and repair the spot bars that have a time.
 
     Adds ``trade_date``, ``anomaly_code`` and the two columns in which ``operators.repairs`` keeps
     replaced prices. Neighbours are those in order of arrival within the symbol, across days.
+    A job that already has the ``census`` of the bars saves a pass by giving it.
     """
     faults = {Anomaly.OHLC: checks.check_ohlc(PRICES, test_open=True)}
-    return _validate_bars(bars, [PRICES], faults, limits, arrival, find_stale=False)
+    return _validate_bars(bars, [PRICES], faults, limits, arrival, census, find_stale=False)
 
 
 def validate_futures(
-    bars: DataFrame, limits: BarLimits = STANDARD_LIMITS, arrival: Ordering = ARRIVAL_ORDER
+    bars: DataFrame,
+    limits: BarLimits = STANDARD_LIMITS,
+    arrival: Ordering = ARRIVAL_ORDER,
+    census: Census | None = None,
 ) -> DataFrame:
     """Stamp and repair wide futures bars as ``validate_spot`` does spot bars.
 
@@ -65,7 +73,7 @@ def validate_futures(
         Anomaly.OHLC: checks.check_ohlc(NEAR) | checks.check_ohlc(MID),
         Anomaly.WIDE_SPREAD: checks.check_spread(limits.max_spread),
     }
-    return _validate_bars(bars, [NEAR, MID], faults, limits, arrival, find_stale=True)
+    return _validate_bars(bars, [NEAR, MID], faults, limits, arrival, census, find_stale=True)
 
 
 def _validate_bars(
@@ -74,6 +82,7 @@ def _validate_bars(
     row_faults: Mapping[Anomaly, Column],
     limits: BarLimits,
     arrival: Ordering,
+    census: Census | None,
     find_stale: bool,
 ) -> DataFrame:
     """Apply the rules that follow a symbol across days, then those that stay within a day.
@@ -109,17 +118,15 @@ def _validate_bars(
             faults[Anomaly.STALE] = checks.check_stale(window, limits.stale_run, "_raw_close")
         return add_faults(rows, faults)
 
-    def follow(history: Series, rows: DataFrame) -> DataFrame:
-        days = history.subdivide(rows, SYMBOL_DAY, arrival)
-        rows = history.slide(rows, follow_history, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
-        rows = days.with_totals(days.settle(rows), {"_copies": F.count("*")}, by=["ts"])
-        return days.slide(rows, follow_day, before=limits.stale_run if find_stale else 1)
-
-    stamped = dated(bars).withColumns(
+    rows = dated(bars).withColumns(
         {"anomaly_code": stamp_code(row_faults), "_raw_close": F.col(leader.close)}
     )
-    checked = Series.plan(stamped, ["symbol"], arrival).apply(stamped, follow)
-    return checked.drop("_raw_close", "_copies")
+    census = census or Census.take(bars, counter=arrival.columns[-1])
+    history, days = (Series.plan(rows, keys, arrival, census) for keys in (["symbol"], SYMBOL_DAY))
+    rows = history.slide(rows, follow_history, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
+    rows = days.with_totals(days.settle(rows), {"_copies": F.count("*")}, by=["ts"])
+    rows = days.slide(rows, follow_day, before=limits.stale_run if find_stale else 1)
+    return rows.drop("_raw_close", "_copies")
 
 
 def add_faults(rows: DataFrame, faults: Mapping[Anomaly, Column]) -> DataFrame:
@@ -139,14 +146,11 @@ def validate_options(quotes: DataFrame, check_contracts: bool = False) -> DataFr
     quotes = dated(admitted(quotes, QUOTE_RULES))
     if not check_contracts:
         return stamp_options(quotes, Series.plan(quotes, CONTRACT, ARRIVAL_ORDER))
-
-    def stamp(strikes: Series, rows: DataFrame) -> DataFrame:
-        contracts = strikes.subdivide(rows, CONTRACT, ARRIVAL_ORDER)
-        counted = strikes.with_totals(strikes.gather(rows), {"_sides": F.count("*")}, by=["ts"])
-        invalid = checks.check_strike() | (F.col("_sides") != 2)
-        return add_faults(stamp_options(counted, contracts), {Anomaly.INVALID_CONTRACT: invalid})
-
-    return Series.plan(quotes, STRIKE, TIME_ORDER).apply(quotes, stamp).drop("_sides")
+    strikes = Series.plan(quotes, STRIKE, TIME_ORDER)
+    contracts = strikes.subdivide(quotes, CONTRACT, ARRIVAL_ORDER)
+    counted = strikes.with_totals(strikes.gather(quotes), {"_sides": F.count("*")}, by=["ts"])
+    invalid = {Anomaly.INVALID_CONTRACT: checks.check_strike() | (F.col("_sides") != 2)}
+    return add_faults(stamp_options(counted, contracts), invalid).drop("_sides")
 
 
 def stamp_options(quotes: DataFrame, contracts: Series) -> DataFrame:

@@ -48,19 +48,21 @@ def validate_options(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def triangulate_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes at which, after repair, the level of spot alone or futures alone is wrong."""
     markets = read_markets(spark, data_dir)
-    spot, futures = triangulation.repair_bars(markets.spot, markets.futures, whole=())
+    census = triangulation.take_census(spot=markets.spot, futures=markets.futures)
+    spot, futures = triangulation.repair_bars(markets.spot, markets.futures, census, whole=())
     return triangulation.parity_findings(markets._replace(spot=spot, futures=futures))
 
 
 def triangulate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes at which, after repair, spot jumps and neither futures nor options follow."""
     feeds = read_feeds(spark, data_dir)
+    census = triangulation.take_census(**feeds)
     (spot, futures), chain_moves = run_together(
         spark,
-        lambda: triangulation.repair_bars(feeds["spot"], feeds["futures"], whole=()),
-        lambda: synthetic_delta(feeds["options"]),
+        lambda: triangulation.repair_bars(feeds["spot"], feeds["futures"], census, whole=()),
+        lambda: synthetic_delta(feeds["options"], census["options"]),
     )
-    return triangulation.delta_findings(spot, futures, chain_moves)
+    return triangulation.delta_findings(spot, futures, chain_moves, census)
 
 
 def validate_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:

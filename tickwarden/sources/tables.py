@@ -15,6 +15,10 @@ class Markets(NamedTuple):
     options: DataFrame
     vix: DataFrame
 
+    def feeds(self) -> dict[str, DataFrame]:
+        """The three markets by name."""
+        return {"spot": self.spot, "futures": self.futures, "options": self.options}
+
 
 FEED_TABLES = {"spot": "spot_bars", "futures": "futures_bars", "options": "option_quotes"}
 
