@@ -1,16 +1,21 @@
 """Stored tables, staged tables and concurrent steps."""
 
 import time
+from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import data_files
+from tests.rows import at, data_files, frame, spot_bar
 from tickwarden.concurrency import run_together
+from tickwarden.operators.frames import dated
 from tickwarden.storage.scratch import shared_root, stage, temporary_stages
 from tickwarden.storage.table import Layout, Table
+from tickwarden.storage.warehouse import Warehouse
 
 COUNTERS = Layout({"id": "bigint", "day": "int"}, ("day",), ("id",))
 
@@ -55,6 +60,37 @@ def test_a_revision_that_stops_after_losing_a_folder_is_completed(table, monkeyp
     assert ids(table.read()) == [2, 5, 100, 101, 103, 104]
 
 
+def test_replacing_rows_spares_the_folders_that_stay_the_same(spark, table):
+    before = data_files(table.path)
+    rows = spark.createDataFrame([(0, 0), (3, 0), (9, 1)], "id long, day int")
+    table.replace_rows(table.read().where("id IN (0, 1, 3)"), rows)
+    assert ids(table.read()) == [0, 2, 3, 4, 5, 9]
+    assert {file.split("/")[0] for file in before ^ data_files(table.path)} == {"day=1"}
+
+
+def test_rows_of_a_table_without_folders_can_be_replaced(spark, tmp_path):
+    flat = Table(spark, str(tmp_path / "flat"), Layout({"id": "bigint"}))
+    for rows in (spark.range(3), spark.range(2, 5), spark.range(0)):
+        flat.replace_rows(flat.read(), rows)
+        assert ids(flat.read()) == ids(rows)
+
+
+def test_the_row_groups_of_a_large_day_hold_consecutive_symbols(spark, tmp_path):
+    bars = [spot_bar(at(i % 300), 1, symbol=f"S{i * 7 % 50:02}") for i in range(4_000)]
+    spot = Warehouse(spark, str(tmp_path))["spot"]
+    spot = replace(spot, layout=replace(spot.layout, group_rows=200))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spot.overwrite(dated(frame(spark, "spot_bars", bars)).selectExpr("*", "0 AS anomaly_code"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    footers = [pq.read_metadata(Path(spot.path, file)) for file in data_files(spot.path)]
+    groups = [footer.row_group(n) for footer in footers for n in range(footer.num_row_groups)]
+    ranges = sorted((group.column(1).statistics.min, group.column(1).statistics.max) for group in groups)
+    assert len(groups) > len(footers) > 1
+    assert all(high <= low for (_, high), (low, _) in pairwise(ranges))
+
+
 def test_stages_lie_in_the_shared_folder_and_end_with_their_block(spark):
     lasting = stage(spark.range(3))
     with temporary_stages(spark):

@@ -91,7 +91,7 @@ def test_the_run_records_its_report_rows(warehouse):
 
 def test_runs_are_added_to_the_history_and_clean_markets_get_zeros(spark, tmp_path):
     history = Warehouse(spark, str(tmp_path))
-    counts = spark.sql("SELECT 'spot' source_table, 2 n_flagged, 3 n_faults, 1 n_repaired")
+    counts = spark.sql("SELECT 'spot' source_table, 9 n_rows, 2 n_flagged, 3 n_faults, 1 n_repaired")
     for job in ("first", "second"):
         steps.record_run(history, job, time.monotonic(), counts)
     assert sorted(history["runs"].read().select("job", "source_table", "n_faults").collect()) == [
@@ -157,6 +157,13 @@ def test_batch_keeps_repeats_and_misses(market_data):
     assert market_data.get_features_batch("ABC", []).isEmpty()
 
 
+def test_cross_section(market_data):
+    rows = market_data.get_cross_section(at(5)).collect()
+    assert sorted((row.side, row.spot_close) for row in rows) == [("CE", 20_005), ("PE", 20_005)]
+    (unquoted,) = market_data.get_cross_section(at(6)).collect()
+    assert (unquoted.side, unquoted.spot_close) == (None, 20_006)
+
+
 def test_range_lookup(market_data):
     assert market_data.get_range("ABC", date(2020, 1, 1), date(2030, 1, 1)).count() == 4
     assert market_data.get_range("ABC", date(2026, 3, 24), date(2026, 3, 23)).isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.clock import date_of, minutes
 from tickwarden.operators import access
-from tickwarden.operators.legs import futures_leg, pivot_futures
+from tickwarden.operators.legs import LEGS, futures_leg
 from tickwarden.storage.warehouse import Warehouse
 
 
@@ -24,7 +24,9 @@ class MarketData:
 
     def __init__(self, spark: SparkSession, warehouse_dir: str) -> None:
         self._spark = spark
-        self._views = Warehouse(spark, warehouse_dir).open_views()
+        warehouse = Warehouse(spark, warehouse_dir)
+        self._views = warehouse.open_views()
+        self._days = [day for name in ("spot", "options") for day in warehouse[name].stored_days()]
 
     def answer(self, api_name: str, requests: DataFrame) -> DataFrame:
         """Answer a table of requests of one kind, which has the columns of ``access_requests``."""
@@ -32,8 +34,9 @@ class MarketData:
             span = requests.agg(F.min(date_of("req_ts")), F.max(date_of("end_ts"))).first()
             return self._answer(api_name, requests, F.col("trade_date").between(*span))
         earliest = F.col("req_ts") - minutes(access.LOOKBACK_MINUTES)
-        days = requests.select(F.explode(F.array(date_of(earliest), date_of("req_ts")))).distinct()
-        asked = [day for (day,) in days.dropna().collect()]
+        days = requests.select(F.explode(F.array(date_of(earliest), date_of("req_ts"))).alias("day"))
+        stored = days.where(F.col("day").between(*access.date_span(self._days)))
+        asked = [day for (day,) in stored.distinct().collect()]
         return self._answer(api_name, requests, F.col("trade_date").isin(asked))
 
     def get_price(self, symbol: str, ts: datetime) -> DataFrame:
@@ -57,6 +60,13 @@ class MarketData:
         start, end = (datetime.combine(day, time()) for day in (first, last))
         return self._ask("get_range", symbol, [start], end)
 
+    def get_cross_section(self, ts: datetime) -> DataFrame:
+        """Every symbol's option chain and spot close at exactly this time."""
+        moment = F.lit(ts.isoformat()).cast("timestamp_ntz")
+        wanted = (F.col("trade_date") == ts.date()) & (F.col("ts") == moment)
+        spot, options = (self._views[name].where(wanted) for name in ("spot", "options"))
+        return access.chains_with_spot(spot, options)
+
     def _ask(
         self, api_name: str, symbol: str, times: list[datetime], end: datetime | None = None
     ) -> DataFrame:
@@ -83,7 +93,8 @@ class MarketData:
         )
         match api_name:
             case "get_price":
-                return access.get_price(requests, spot, pivot_futures(futures))
+                legs = [futures_leg(futures, leg) for leg in LEGS]
+                return access.get_price(requests, spot, *legs)
             case "get_signals":
                 return access.get_signals(requests, options, staged=symbol is None)
             case "get_features":
@@ -92,5 +103,5 @@ class MarketData:
                 near, vix = futures_leg(futures, "near"), self._views["vix"].where(days)
                 return access.get_features_batch(requests, spot, near, vix)
             case "get_range":
-                return access.get_range(requests, options)
+                return access.get_range(requests, options, self._days)
         raise ValueError(f"Unknown kind of request: {api_name}")

@@ -2,18 +2,19 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
 from tickwarden.operators import reporting
+from tickwarden.operators.crowding import Census
 from tickwarden.operators.frames import union_all
 from tickwarden.operators.legs import futures_leg
-from tickwarden.operators.triangulation import validate_triangulation
+from tickwarden.operators.triangulation import take_census, validate_triangulation
 from tickwarden.plans.warehouse import steps
 from tickwarden.sources.tables import FEED_TABLES, Markets, read_markets, read_table
 from tickwarden.storage.scratch import temporary_stages
@@ -44,14 +45,13 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def rebuild(warehouse: Warehouse, data_dir: str) -> None:
     """Build from raw tables. What an earlier ingestion recorded about its files no longer holds."""
+    started = time.monotonic()
     with reporting_failure(warehouse):
         markets = read_markets(warehouse.spark, data_dir)
         flows = read_table(warehouse.spark, data_dir, "investor_flows")
         with warehouse.building():
-            for table in (warehouse["manifest"], warehouse["quarantine_lines"]):
-                if table.exists():
-                    table.overwrite(table.empty())
-            build_tables(warehouse, markets, flows, job="rebuild_warehouse")
+            warehouse.clear("manifest", "quarantine_lines")
+            build_tables(warehouse, markets, flows, "rebuild_warehouse", started)
 
 
 @contextmanager
@@ -65,12 +65,26 @@ def reporting_failure(warehouse: Warehouse) -> Iterator[None]:
     log.info("The warehouse at %s is ready", warehouse.root)
 
 
-def build_tables(warehouse: Warehouse, markets: Markets, flows: DataFrame, job: str) -> None:
-    """Write the main tables, anomaly copies, audit, report and quarantines, and record the run."""
-    spark, started = warehouse.spark, time.monotonic()
+def build_tables(
+    warehouse: Warehouse, markets: Markets, flows: DataFrame, job: str, started: float
+) -> None:
+    """Write the main tables, anomaly copies, audit, report and quarantines, and record the run.
 
-    def store_bars() -> None:
-        stamped = validate_triangulation(markets)
+    ``started`` is the reading of ``time.monotonic`` at which the job began.
+    """
+    spark = warehouse.spark
+    warehouse.clear(*[f"received_{name}" for name in Markets._fields])
+
+    def store_markets() -> None:
+        census = take_census(**markets.feeds())
+        run_together(
+            spark,
+            partial(store_bars, census),
+            partial(steps.store_options, warehouse, markets.options, census["options"]),
+        )
+
+    def store_bars(census: Mapping[str, Census]) -> None:
+        stamped = validate_triangulation(markets, census=census)
         run_together(
             spark,
             *[partial(steps.store_bars, warehouse, *market) for market in stamped.items()],
@@ -78,38 +92,45 @@ def build_tables(warehouse: Warehouse, markets: Markets, flows: DataFrame, job:
         )
 
     def store_quarantines() -> None:
-        for market in FEED_TABLES:
-            steps.store_quarantine(warehouse, market, getattr(markets, market))
+        for market, rows in markets.feeds().items():
+            steps.store_quarantine(warehouse, market, rows)
 
     with temporary_stages(spark):
         run_together(
             spark,
-            store_bars,
-            partial(steps.store_options, warehouse, markets.options),
+            store_markets,
             partial(steps.store_aux, warehouse, markets.vix, flows),
             store_quarantines,
         )
-    spot, futures, options = (warehouse[f"anomaly_{market}"].read() for market in FEED_TABLES)
-    codes = reporting.market_codes(spot, futures_leg(futures, "near"), options)
+    write_report(warehouse, job, started)
+
+
+def write_report(warehouse: Warehouse, job: str, started: float) -> None:
+    """Spell out the faults of the stored rows, and add the run with its totals to the history."""
+
+    def codes(prefix: str) -> DataFrame:
+        spot, futures, options = (warehouse[prefix + market].read() for market in FEED_TABLES)
+        return reporting.market_codes(spot, futures_leg(futures, "near"), options)
+
     run_together(
-        spark,
-        lambda: warehouse["anomaly_report"].overwrite(reporting.anomaly_report(codes)),
-        lambda: steps.record_run(warehouse, job, started, reporting.anomaly_counts(codes)),
+        warehouse.spark,
+        lambda: warehouse["anomaly_report"].overwrite(reporting.anomaly_report(codes("anomaly_"))),
+        lambda: steps.record_run(warehouse, job, started, reporting.anomaly_counts(codes(""))),
     )
 
 
-def summarize(warehouse: Warehouse) -> DataFrame:
-    """The number of rows and the sum of their codes per stored table and date."""
+def summarize(warehouse: Warehouse, *further: Column) -> DataFrame:
+    """Per stored table and date: the rows, the sum of their codes, and ``further`` aggregates."""
 
     def codes(name: str) -> DataFrame:
         table = warehouse[name]
         day = "trade_date" if "trade_date" in table.layout.schema else "date(ts) AS trade_date"
         code = "anomaly_code" if "anomaly_code" in table.layout.schema else "0 AS anomaly_code"
-        return table.read().selectExpr(f"'{name}' AS table_name", day, code)
+        return table.read().selectExpr(f"'{name}' AS table_name", day, code, "seq")
 
     tables = run_together(warehouse.spark, *[partial(codes, name) for name in SUMMARIZED_TABLES])
     return (
         union_all(tables)
         .groupBy("table_name", "trade_date")
-        .agg(F.count("*").alias("n_rows"), F.sum("anomaly_code").alias("code_sum"))
+        .agg(F.count("*").alias("n_rows"), F.sum("anomaly_code").alias("code_sum"), *further)
     )

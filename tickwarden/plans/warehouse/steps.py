@@ -6,8 +6,9 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.concurrency import run_together
+from tickwarden.concurrency import run_for_each, run_together
 from tickwarden.functions.anomaly import without_faults
+from tickwarden.operators.crowding import Census
 from tickwarden.operators.frames import dated, flagged, union_all
 from tickwarden.operators.legs import unpivot_futures
 from tickwarden.operators.quarantine import ADMISSION, FLOW_RULES, admitted, rejected
@@ -36,9 +37,11 @@ def store_bars(warehouse: Warehouse, market: str, stamped: DataFrame) -> DataFra
     return store_market(warehouse, market, rows)
 
 
-def store_options(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
+def store_options(
+    warehouse: Warehouse, quotes: DataFrame, census: Census | None = None
+) -> DataFrame:
     """Validate, number and store raw option quotes. They need no other feed."""
-    numbered = validate_and_number(quotes).withColumn("expiry_str", F.col("expiry"))
+    numbered = validate_and_number(quotes, census).withColumn("expiry_str", F.col("expiry"))
     return store_market(warehouse, "options", numbered)
 
 
@@ -55,8 +58,8 @@ def store_aux(warehouse: Warehouse, vix: DataFrame, flows: DataFrame) -> dict[st
     return {"vix": stored_vix, "fii_dii": stored_flows}
 
 
-def store_audit(warehouse: Warehouse, spot: DataFrame, futures: DataFrame) -> dict[str, DataFrame]:
-    """Store the prices that repairs replaced in validated bars, per market.
+def audit_rows(spot: DataFrame, futures: DataFrame) -> dict[str, DataFrame]:
+    """The prices that repairs replaced in validated bars, per market.
 
     Repairs come before the cross-market checks, so the codes in the audit never hold their bits.
     """
@@ -65,12 +68,16 @@ def store_audit(warehouse: Warehouse, spot: DataFrame, futures: DataFrame) -> di
         replaced_values(bars.withColumn("anomaly_code", own_code)) for bars in (spot, futures)
     )
     spot = spot.withColumns({"leg": F.lit("spot"), "expiry": F.lit(None)})
-    stored = run_together(
-        warehouse.spark,
-        lambda: warehouse["deleted_spot"].overwrite(spot),
-        lambda: warehouse["deleted_futures"].overwrite(unpivot_futures(futures, label="leg")),
-    )
-    return dict(zip(("spot", "futures"), stored, strict=True))
+    return {"spot": spot, "futures": unpivot_futures(futures, label="leg")}
+
+
+def store_audit(warehouse: Warehouse, spot: DataFrame, futures: DataFrame) -> dict[str, DataFrame]:
+    """Store the ``audit_rows`` of validated bars, and return them as stored."""
+
+    def store(market: str, rows: DataFrame) -> DataFrame:
+        return warehouse[f"deleted_{market}"].overwrite(rows)
+
+    return run_for_each(warehouse.spark, store, audit_rows(spot, futures))
 
 
 def record_run(warehouse: Warehouse, job: str, started: float, counts: DataFrame) -> None:
@@ -80,7 +87,7 @@ def record_run(warehouse: Warehouse, job: str, started: float, counts: DataFrame
     ``counts`` is a result of ``anomaly_counts``; ``started`` is a reading of ``time.monotonic``.
     """
     market = F.explode(F.lit([*FEED_TABLES])).alias("source_table")
-    measures = ("n_flagged", "n_faults", "n_repaired")
+    measures = ("n_rows", "n_flagged", "n_faults", "n_repaired")
     totals = (
         union_all([counts, warehouse.spark.range(1, numPartitions=1).select(market)])
         .groupBy("source_table")

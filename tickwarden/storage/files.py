@@ -1,7 +1,10 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import re
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -22,6 +25,30 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name``, relative to the folder, and ``length`` of the files below it that Spark reads."""
+    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.substr(path, F.lit(len(absolute_uri(spark, folder)) + 2))
+    return found.select(name.alias("name"), "length")
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, relative to it and sorted."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, target = locate(spark, f"{literal}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = [status.getPath().toString() for status in file_system.globStatus(target) or []]
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    file_system, target = locate(spark, folder)
+    summary = file_system.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a new path that is not in use yet."""
     file_system, old = locate(spark, source)

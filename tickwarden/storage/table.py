@@ -3,14 +3,16 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
 from tickwarden.sources.schemas import Schema, ddl
 from tickwarden.storage import files
 from tickwarden.storage.formats import parquet_writer
+from tickwarden.storage.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -23,12 +25,19 @@ class Layout:
         order: how each file is sorted.
         compact: whether rows are shuffled into few files. Rows that come roughly a day at a
             time, as in a stream or a raw feed, need not be.
+        ranged: whether the files of a folder hold consecutive ranges of the order, so that a lookup
+            can skip all but one. Finding the ranges costs a further pass over the rows.
+        group_rows: the most rows in a row group, which is the least that a lookup has to read.
+        file_rows: the most rows in a file; 0 for no limit.
     """
 
     schema: Schema
     folders: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     compact: bool = True
+    ranged: bool = False
+    group_rows: int = 65_536
+    file_rows: int = 0
 
     def cast(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns in its types. This is where prices are narrowed."""
@@ -52,9 +61,11 @@ class Layout:
         Rebalancing gives a small folder one file and spreads a large one over many tasks.
         """
         rows = self.cast(rows)
-        if self.compact:
-            rows = rows.hint("rebalance", *self.folders)
         order = (*self.folders, *self.order)
+        if self.ranged:
+            rows = rows.repartitionByRange(*order)
+        elif self.compact:
+            rows = rows.hint("rebalance", *self.folders)
         return rows.sortWithinPartitions(*order) if order else rows
 
 
@@ -80,6 +91,12 @@ class Table:
         """The stored rows; none if the table was never written."""
         return self._scan(self.path) if self.exists() else self.empty()
 
+    def stored_days(self) -> list[date]:
+        """The dates that have a ``trade_date`` folder, in order. No file is opened."""
+        levels = self.layout.folders[: self.layout.folders.index("trade_date") + 1]
+        found = files.matching(self.spark, self.path, "/".join(f"{name}=*" for name in levels))
+        return sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in found})
+
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The stored rows of the named folders. No other folder is even listed."""
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -98,6 +115,28 @@ class Table:
         """
         self._write(rows, "dynamic")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as new files."""
+        self._writer(rows).save(self.path, mode="append")
+
+    def replace_rows(self, outdated: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows ``outdated``. Neither may repeat a row.
+
+        Only the folders in which the two differ are rewritten.
+        """
+        columns = list(self.layout.schema)
+        signed = [
+            self.layout.cast(side).withColumn("_sign", F.lit(sign))
+            for side, sign in ((outdated, -1), (rows, 1))
+        ]
+        balance = signed[0].union(signed[1]).groupBy(*columns).agg(F.sum("_sign").alias("_sign"))
+        changes = stage(balance.where("_sign != 0"))
+        if folders := self.layout.folders_of(changes):
+            gone = changes.where("_sign < 0").select(F.struct(*columns).alias("_row"))
+            stored = self.read_folders(folders)
+            kept = stored.join(gone, F.struct(*columns) == F.col("_row"), "left_anti")
+            self.revise(kept.union(changes.where("_sign > 0").drop("_sign")), folders)
+
     def revise(self, rows: DataFrame, folders: Sequence[str]) -> None:
         """Make the named folders hold exactly their share of ``rows``, which may read the table.
 
@@ -127,18 +166,28 @@ class Table:
     def _save_journal(self, rows: DataFrame) -> None:
         parquet_writer(rows, "snappy").save(self._journal_rows, mode="overwrite")
 
+    @property
+    def _journal(self) -> str:
+        """A table without folders is replaced whole, so its journal lies beside it."""
+        parent, _, name = self.path.rpartition("/")
+        return f"{self.path}/_journal" if self.layout.folders else f"{parent}/_journal/{name}"
+
     @property
     def _journal_rows(self) -> str:
-        return f"{self.path}/_journal/rows"
+        return f"{self._journal}/rows"
 
     @property
     def _journal_folders(self) -> str:
-        return f"{self.path}/_journal/folders.json"
+        return f"{self._journal}/folders.json"
 
     def _scan(self, root: str, paths: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.layout.schema)).option("basePath", root)
         return reader.parquet(*(paths or [root])).selectExpr(*self.layout.schema)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode=overwrite_mode)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = parquet_writer(self.layout.arrange(rows)).partitionBy(*self.layout.folders)
-        writer.save(self.path, mode="overwrite", partitionOverwriteMode=overwrite_mode)
+        writer = writer.option("parquet.block.row.count.limit", self.layout.group_rows)
+        return writer.option("maxRecordsPerFile", self.layout.file_rows)

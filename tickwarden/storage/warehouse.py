@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +17,8 @@ _BAR = {**dict.fromkeys(PRICES, "float"), "volume": "bigint"}
 _STAMP = {"anomaly_code": "int", "trade_date": "date"}
 _BAR_ORDER = ("symbol", "ts", "seq")
 
-# Folders go by date, so that a cross-section opens few files. Files are sorted by symbol first,
-# so that Parquet statistics skip the other symbols in a read of one symbol's history.
+# Folders go by date, so that a cross-section opens few files. The main tables are sorted by symbol
+# across all files of a day, so that Parquet statistics skip the other symbols in a read of one.
 SPOT = Layout({**_ROW, **_BAR, **_STAMP}, ("trade_date",), _BAR_ORDER)
 FUTURES = Layout(
     {"seq": "bigint", "contract_type": "string", **_ROW, "expiry": "date", **_BAR, **_STAMP},
@@ -88,6 +88,7 @@ RUNS = Layout(
         "finished_at": "timestamp",
         "elapsed_seconds": "double",
         "source_table": "string",
+        "n_rows": "bigint",
         "n_flagged": "bigint",
         "n_faults": "bigint",
         "n_repaired": "bigint",
@@ -102,11 +103,15 @@ def quarantine_layout(raw: schemas.Schema) -> Layout:
     return Layout({**raw, "reason": "string"}, order=("seq",))
 
 
+def _received_layout(raw: schemas.Schema) -> Layout:
+    return Layout({**raw, "trade_date": "date"}, ("trade_date",), ("seq",))
+
+
 # Table name -> its folder under the warehouse root, and its layout.
 TABLES: Mapping[str, tuple[str, Layout]] = {
-    "spot": ("spot", SPOT),
-    "futures": ("futures", FUTURES),
-    "options": ("options", OPTIONS),
+    "spot": ("spot", replace(SPOT, ranged=True)),
+    "futures": ("futures", replace(FUTURES, ranged=True)),
+    "options": ("options", replace(OPTIONS, ranged=True)),
     "vix": ("vix", VIX),
     "fii_dii": ("fii_dii", FLOWS),
     "anomaly_spot": ("anomalies/spot", SPOT),
@@ -121,6 +126,10 @@ TABLES: Mapping[str, tuple[str, Layout]] = {
     "quarantine_vix": ("quarantine/vix", quarantine_layout(schemas.VOL_INDEX)),
     "quarantine_fii_dii": ("quarantine/fii_dii", quarantine_layout(schemas.INVESTOR_FLOWS)),
     "quarantine_lines": ("quarantine/lines", REJECTED_LINES),
+    "received_spot": ("received/spot", _received_layout(schemas.SPOT_BARS)),
+    "received_futures": ("received/futures", _received_layout(schemas.FUTURES_BARS)),
+    "received_options": ("received/options", _received_layout(schemas.OPTION_QUOTES)),
+    "received_vix": ("received/vix", _received_layout(schemas.VOL_INDEX)),
     "manifest": ("metadata/manifest", MANIFEST),
     "runs": ("metadata/runs", RUNS),
 }
@@ -153,23 +162,33 @@ class Warehouse:
         folder, layout = TABLES[name]
         return Table(self.spark, f"{self.root}/{folder}", layout)
 
+    def clear(self, *names: str) -> None:
+        """Empty those of the named tables that exist."""
+        for table in map(self.__getitem__, names):
+            if table.exists():
+                table.overwrite(table.empty())
+
+    def state(self) -> str | None:
+        """``building``, ``complete``, ``refreshing`` or ``refreshable``; None before any build."""
+        return files.read_note(self.spark, self._state_path)
+
     def open_views(self) -> dict[str, DataFrame]:
         """Register and return the views of the main tables, provided the last build finished."""
-        state = files.read_note(self.spark, self._state_path)
+        state = self.state()
         if state is None:
             raise WarehouseNotReady(f"There is no warehouse at {self.root}. Build it first.")
-        if state != "complete":
+        if state not in ("complete", "refreshable"):
             raise WarehouseNotReady(f"The last build of {self.root} did not finish. Run it again.")
         for name in MAIN_TABLES:
             register_view(name, self[name].read())
         return {name: self.spark.table(f"v_{name}") for name in MAIN_TABLES}
 
     @contextmanager
-    def building(self) -> Iterator[None]:
+    def building(self, meanwhile: str = "building", then: str = "complete") -> Iterator[None]:
         """Keep readers out from the start of the block until it has ended without an error."""
-        files.write_note(self.spark, self._state_path, "building")
+        files.write_note(self.spark, self._state_path, meanwhile)
         yield
-        files.write_note(self.spark, self._state_path, "complete")
+        files.write_note(self.spark, self._state_path, then)
 
     @property
     def _state_path(self) -> str:
