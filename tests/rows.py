@@ -87,6 +87,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     return str(folder)
 
 
+def write_files(root: Path, contents: Mapping[str, bytes]) -> str:
+    """Write files under their relative names, and return the path of the folder."""
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
 def column(rows: DataFrame, name: str, order: str = "seq") -> list[Any]:
     """The values of one column."""
     return [row[name] for row in rows.orderBy(order).collect()]

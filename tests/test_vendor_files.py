@@ -1,19 +1,21 @@
 """Source folders: lines, checksums and strict parsing. All file contents are made up."""
 
 import hashlib
+import time
 from datetime import date
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.compare import assert_same_rows
-from tests.rows import at, column, delivery, frame
+from tests.rows import at, column, delivery, frame, write_files
 from tickwarden.operators.coverage import trading_sessions
 from tickwarden.operators.deliveries import arrival_offsets, latest_deliveries
 from tickwarden.plans.vendor.files import read_spot_files
 from tickwarden.plans.vendor.ingest import ingest_folder
 from tickwarden.sources import folder
 from tickwarden.sources.csv_formats import OPTIONS_CSV, SPOT_CSV, parse_files, parse_lines
-from tickwarden.sources.manifest import manifest_of_lines, manifest_of_pieces
+from tickwarden.sources.manifest import manifest_of_files, manifest_of_lines
 from tickwarden.sources.tables import read_calendar_csv, read_table
 from tickwarden.storage.footprint import folder_footprint
 from tickwarden.storage.warehouse import Warehouse
@@ -29,53 +31,52 @@ CONTENTS = {
 
 
 @pytest.fixture
-def small_splits(spark):
-    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxRecordsPerBatch")
-    for setting in settings:
-        spark.conf.set(setting, "700")
+def small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def write_files(root, contents):
-    for name, content in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-    return str(root)
-
-
-@pytest.mark.parametrize("whole_file_bytes", [10, 10**6], ids=["in splits", "whole"])
-def test_lines_and_checksums_of_plain_files(spark, tmp_path, small_splits, whole_file_bytes):
-    source_dir = write_files(tmp_path / "from vendor", CONTENTS)
-    pieces = folder.read_pieces(spark, source_dir, whole_file_bytes)
-    assert sorted(folder.split_lines(pieces).collect()) == sorted(
+@pytest.mark.parametrize("piece_bytes", [10, 700, 10**6])
+def test_lines_checksums_and_arrival_do_not_depend_on_the_pieces(spark, tmp_path, piece_bytes):
+    files = folder.survey(spark, write_files(tmp_path / "from vendor%20", CONTENTS), piece_bytes)
+    assert sorted(folder.read_lines(files).collect()) == sorted(
         (name, number, line)
         for name, content in CONTENTS.items()
         for number, line in enumerate(content.decode().split("\n"), start=1)
         if line
     )
-    assert sorted(manifest_of_pieces(pieces).collect()) == sorted(
+    assert sorted(manifest_of_files(files).collect()) == sorted(
         (name, name.split("/")[-1], hashlib.sha256(content).hexdigest(), len(content))
         for name, content in CONTENTS.items()
     )
+    assert column(arrival_offsets(files), "offset", "file_path") == [0, 0, 900, 902, 1802]
 
 
-def test_landed_files_read_back_unchanged(spark):
+def test_landed_files_read_back_unchanged(spark, small_batches):
     texts = ['a,"b', "", "\r", " ü ", "\\n", "x" * 50_000, "last"]
-    paths = ["spot/_A/.b.csv", "spot/a=b c+~*%2F:ü/x.csv", "../up.csv"]
+    paths = ["spot/_A/.b.csv", "spot/a=b c+~*%2F:ü/x.csv", "../up.csv", "/top.csv", "top.csv"]
+    paths += ["top.csv/inside.csv", f"spot/{'long' * 90}.csv"]
     lines = frame(spark, "vendor_lines", [line for path in paths for line in delivery(path, texts)])
-    pieces = folder.read_pieces(spark, folder.land_files(lines, lines_per_part=3))
-    expected = lines.where("line_text != ''").drop("delivered_at")
-    assert_same_rows(folder.split_lines(pieces), expected)
-    assert_same_rows(manifest_of_pieces(pieces), manifest_of_lines(lines))
+    files = folder.survey(spark, folder.land_files(lines))
+    assert_same_rows(folder.read_lines(files), lines.where("line_text != ''").drop("delivered_at"))
+    assert_same_rows(manifest_of_files(files), manifest_of_lines(lines))
+    assert column(files.where("name = file_path"), "name", "name") == ["spot/_A/.b.csv", "top.csv"]
 
 
 def test_landing_keeps_line_numbers_across_gaps(spark):
     lines = frame(spark, "vendor_lines", delivery("aux/vix.csv", "abcdefghijkl"))
     lines = lines.where("line_no IN (2, 4, 5, 13)").drop("delivered_at")
-    pieces = folder.read_pieces(spark, folder.land_files(lines, lines_per_part=5))
-    assert_same_rows(folder.split_lines(pieces), lines)
+    assert_same_rows(folder.read_lines(folder.survey(spark, folder.land_files(lines))), lines)
+
+
+def test_what_cannot_be_read_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        folder.survey(spark, str(tmp_path / "missing"))
+    files = folder.survey(spark, write_files(tmp_path, CONTENTS))
+    write_files(tmp_path, {"spot/A/marked.csv": b"cut short"})
+    with pytest.raises(PythonException, match="has changed"):
+        folder.read_lines(files).collect()
 
 
 def test_each_rejected_line_has_its_reason(spark):
@@ -115,15 +116,16 @@ def test_a_side_is_any_text_unchanged(spark):
 
 
 def test_parsing_one_format_opens_no_other_files(spark, tmp_path):
-    pieces = folder.read_pieces(spark, write_files(tmp_path, CONTENTS))
-    assert parse_files(pieces, OPTIONS_CSV).rdd.getNumPartitions() == 0
+    files = folder.survey(spark, write_files(tmp_path, CONTENTS))
+    write_files(tmp_path, dict.fromkeys(CONTENTS, b""))
+    assert parse_files(files, OPTIONS_CSV).collect() == []
 
 
 def test_arrival_follows_path_and_line(spark, tmp_path, tiny_groups):
     symbols = ["A", "A-B", "A0", "a"]
     contents = {f"spot/{name}/{day}.csv": b"x\n" * day for name in symbols for day in range(1, 12)}
-    pieces = folder.read_pieces(spark, write_files(tmp_path, CONTENTS | contents))
-    numbered = folder.split_lines(pieces).join(arrival_offsets(pieces), "file_path")
+    files = folder.survey(spark, write_files(tmp_path, CONTENTS | contents))
+    numbered = folder.read_lines(arrival_offsets(files))
     rows = sorted(numbered.where("file_path LIKE 'spot/%'").collect())
     arrivals = [row.offset + row.line_no for row in rows]
     assert arrivals == sorted(set(arrivals))
@@ -165,3 +167,16 @@ def test_ingesting_a_plain_folder(spark, tmp_path):
     delivered = sum(map(len, list(contents.values())[:2]))
     assert (day.n_files, day.table_bytes, day.csv_bytes) == (1, stored, delivered)
     assert [name for name, row in footprint.items() if row.needs_compaction] == ["fii_dii"]
+
+
+def test_ingestion_misses_no_file_and_times_all_of_its_work(spark, tmp_path):
+    names = ["ABC/2026-03-23", ".SPX/2026-03-23", "_IDX/2026-03-23", "ABC/_fix", "ABC/.late"]
+    contents = {f"spot/{name}.csv": b"header\n2026-03-23 09:15:00,5,5,5,5,1\n" for name in names}
+    contents["spot/ABC/empty.csv"] = b""
+    source_dir, started = write_files(tmp_path / "source", contents), time.monotonic()
+    warehouse = ingest_folder(spark, source_dir, str(tmp_path / "warehouse"))
+    elapsed = time.monotonic() - started
+    assert column(spark.table("v_spot"), "symbol") == [".SPX", "ABC", "ABC", "ABC", "_IDX"]
+    assert column(warehouse["manifest"].read(), "file_path", "file_path") == sorted(contents)
+    run = warehouse["runs"].read().where("source_table = 'spot'").first()
+    assert run.n_rows == 5 and run.elapsed_seconds > 0.75 * elapsed

@@ -24,16 +24,14 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(stage(latest), DELIVERY, "left_semi")
 
 
-def arrival_offsets(pieces: DataFrame) -> DataFrame:
-    """Per file, the ``offset`` that turns its line numbers into one order of arrival per feed.
+def arrival_offsets(files: DataFrame) -> DataFrame:
+    """Give surveyed files the ``offset`` that turns line numbers into one order of arrival per feed.
 
     Files count in byte order of their paths, so the order in which they are listed is immaterial.
-    A piece has no more lines than bytes, so room can be left for it without opening it.
     """
-    sizes = stage(pieces.groupBy("file_path").agg(F.expr("max(first_line + length) AS room")))
-    sizes = sizes.withColumn("feed", F.substring_index("file_path", "/", 1))
-    feeds = Series.plan(sizes, ["feed"], PATH_ORDER)
-    return feeds.with_sum_before(sizes, "offset", F.col("room")).select("file_path", "offset")
+    files = files.withColumn("feed", F.substring_index("file_path", "/", 1))
+    feeds = Series.plan(files, ["feed"], PATH_ORDER)
+    return feeds.with_sum_before(files, "offset", F.col("n_lines")).drop("feed")
 
 
 def delivery_changes(lines: DataFrame) -> DataFrame:

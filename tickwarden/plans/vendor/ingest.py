@@ -1,5 +1,7 @@
 """Ingestion from a folder of the vendor's CSV files to a finished warehouse."""
 
+import time
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from tickwarden.sources.csv_formats import (
     parse_files,
     rejected_lines,
 )
-from tickwarden.sources.manifest import csv_files, manifest_of_pieces
+from tickwarden.sources.manifest import manifest_of_files
 from tickwarden.sources.tables import Markets
 from tickwarden.storage.footprint import folder_footprint
 from tickwarden.storage.scratch import new_folder, stage, temporary_stages
@@ -30,40 +32,47 @@ def ingest_folder(spark: SparkSession, source_dir: str, warehouse_dir: str) -> W
 
     Rejected lines are quarantined and every CSV file's checksum is recorded in the manifest.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, started = Warehouse(spark, warehouse_dir), time.monotonic()
     with reporting_failure(warehouse), temporary_stages(spark):
-        pieces = folder.read_pieces(spark, source_dir)
-        offsets = stage(arrival_offsets(pieces.where(owned_by_any(FORMATS.values()))))
-
-        def parse(csv: CsvFormat) -> DataFrame:
-            return stage(parse_files(pieces.join(offsets, "file_path", "left"), csv))
-
-        parsed = run_together(spark, *[partial(parse, csv) for csv in FORMATS.values()])
-        *markets, flows = map(_as_feed, parsed)
-        bad_lines = union_all(map(rejected_lines, parsed))
+        files = folder.survey(spark, source_dir)
+        feeds, bad_lines = read_files(files, FORMATS)
+        *markets, flows = feeds.values()
         with warehouse.building():
             run_together(
                 spark,
-                lambda: build_tables(warehouse, Markets(*markets), flows, job="ingest_folder"),
+                lambda: build_tables(warehouse, Markets(*markets), flows, "ingest_folder", started),
                 lambda: warehouse["quarantine_lines"].overwrite(bad_lines),
-                lambda: warehouse["manifest"].overwrite(manifest_of_pieces(pieces)),
+                lambda: warehouse["manifest"].overwrite(manifest_of_files(files)),
             )
     return warehouse
 
 
-def _as_feed(parsed: DataFrame) -> DataFrame:
-    """The accepted lines in the shape of a raw table."""
-    return (
-        parsed.where("accepted")
-        .withColumn("seq", F.col("offset") + F.col("line_no"))
-        .withColumnRenamed("file_path", "source_file")
-        .drop("offset", "line_no", "accepted", "line_text", "reason")
-    )
+def read_files(
+    files: DataFrame, formats: Mapping[str, CsvFormat], after_seq: int = 0
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The accepted lines of each format in the shape of a raw table, and all rejected lines.
+
+    ``seq`` follows path and line number, and starts above ``after_seq``.
+    """
+    numbered = stage(arrival_offsets(files.where(owned_by_any(formats.values()))))
+
+    def parse(csv: CsvFormat) -> DataFrame:
+        return stage(parse_files(numbered, csv))
+
+    parsed = run_together(files.sparkSession, *[partial(parse, csv) for csv in formats.values()])
+    feeds = {
+        name: lines.where("accepted")
+        .selectExpr("*", f"offset + line_no + {after_seq} AS seq", "file_path AS source_file")
+        .drop("file_path", "offset", "line_no", "accepted", "line_text", "reason")
+        for name, lines in zip(formats, parsed, strict=True)
+    }
+    return feeds, union_all(map(rejected_lines, parsed))
 
 
 def _ingest_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
-    source_dir = folder.land_files(csv_files(read_latest(spark, data_dir)))
-    return ingest_folder(spark, source_dir, out_dir or new_folder(spark, "warehouse"))
+    with temporary_stages(spark):
+        source_dir = folder.land_files(read_latest(spark, data_dir))
+        return ingest_folder(spark, source_dir, out_dir or new_folder(spark, "warehouse"))
 
 
 def ingest_vendor_files(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.sources import schemas
-from tickwarden.sources.folder import split_lines
+from tickwarden.sources.folder import read_lines
 
 # How the vendor writes a value of each type.
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -93,9 +93,9 @@ def parse_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
     return _parse(csv.select_files(lines), csv)
 
 
-def parse_files(pieces: DataFrame, csv: CsvFormat) -> DataFrame:
-    """As ``parse_lines``, for the pieces of a source folder. Each path is examined only once."""
-    return _parse(split_lines(csv.select_files(pieces)), csv)
+def parse_files(files: DataFrame, csv: CsvFormat) -> DataFrame:
+    """As ``parse_lines``, for the files of a surveyed folder. No other format's file is opened."""
+    return _parse(read_lines(csv.select_files(files)), csv)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -1,140 +1,91 @@
 """Reading a source folder as numbered lines, and laying deliveries out as such a folder.
 
-A source file is either a plain file such as ``spot/ABC/2026-03-23.csv`` or, where Spark wrote it,
-a set of parts under ``shard=<n>/part=<encoded path>@<first line>/``. Both are read as *pieces*:
-runs of whole lines that, put together in order, are exactly the bytes of the file.
+There is one way for files of every size. A survey streams through each file for its checksum and
+notes where it can be cut into *pieces* of whole lines. Any task can then read any piece.
 """
 
-import codecs
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwarden.session import shuffle_partitions
-from tickwarden.storage import files
+from tickwarden.sources import raw_files
+from tickwarden.sources.manifest import csv_files
+from tickwarden.storage.files import absolute_uri
 from tickwarden.storage.scratch import stage, temporary_folder
 
-LINES_PER_PART = 100_000
-WHOLE_FILE_BYTES = 64 * 2**20
+PIECE_BYTES = 8 * 2**20
 
-_PART = r"\Ashard=[0-9]+/part=([^/]+)@([0-9]+)/[^/]+\z"
-# Spark lists this many folders in parallel, and moves each into place with one rename.
-_MIN_SHARDS = 48
+_PIECE = pa.struct(dict.fromkeys(("start", "length", "first_line"), pa.int64()))
+_SURVEY = pa.schema(
+    {
+        **dict.fromkeys(("file_path", "root", "name", "sha256"), pa.string()),
+        **dict.fromkeys(("n_bytes", "n_lines"), pa.int64()),
+        "pieces": pa.list_(_PIECE),
+    }
+)
 
 
-def land_files(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
-    """Write rows of file_path, line_no and line_text as a temporary source folder; return its path.
+def land_files(lines: DataFrame) -> str:
+    """Write rows of file_path, line_no and line_text as the CSV files of a temporary source folder.
 
-    A long file becomes several parts. A line number that is missing is written as an empty line,
-    so that every line keeps its number.
+    Returns its path. A line number that is missing is written as an empty line, so that every line
+    keeps its number.
     """
-    tasks = shuffle_partitions(lines.sparkSession)
-    line_no = F.col("line_no")
-    first_line = line_no - (line_no - 1) % lines_per_part
-    name = F.concat_ws("@", F.translate(F.url_encode("file_path"), "%", "~"), first_line)
-    previous = F.lag(line_no).over(Window.partitionBy("shard", "part").orderBy(line_no))
-    skipped = line_no - F.coalesce(previous + 1, first_line)
-    text = F.concat(F.repeat(F.lit("\n"), skipped.cast("int")), "line_text")
-    parts = (
-        lines.withColumn("shard", F.pmod(F.hash("file_path", first_line), max(tasks, _MIN_SHARDS)))
-        .repartitionById(tasks, "shard")
-        .withColumn("part", name)
-        .select("shard", "part", text.alias("value"))
+    spark, line_no = lines.sparkSession, F.col("line_no")
+    skipped = line_no - 1 - F.lag(line_no, 1, 0).over(Window.partitionBy("file_path").orderBy(line_no))
+    content = F.concat(F.repeat(F.lit("\n"), skipped.cast("int")), "line_text", F.lit("\n"))
+    source_dir = temporary_folder(spark, "source")
+    written = (
+        csv_files(lines)
+        .repartition(shuffle_partitions(spark), "file_path")
+        .withColumn("content", content.cast("binary"))
+        .sortWithinPartitions("file_path", line_no)
+        .select("file_path", "content")
+        .mapInArrow(partial(raw_files.write_files, absolute_uri(spark, source_dir)), "name string")
     )
-    source_dir = temporary_folder(lines.sparkSession, "source")
-    parts.write.mode("append").partitionBy("shard", "part").text(source_dir, lineSep="\n")
+    written.write.format("noop").mode("append").save()
     return source_dir
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data file below a folder: its ``name`` relative to it, ``length`` and ``content``.
+def survey(spark: SparkSession, source_dir: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """A row for every CSV file below a folder, whatever its name and even if it is empty.
 
-    A file is opened only if its content is used.
+    It has ``file_path``, ``sha256``, ``n_bytes``, ``n_lines`` and what ``read_lines`` needs. A file
+    that cannot be read is an error. The top two levels, feeds and symbols, are listed here, and
+    tasks list the rest.
     """
-    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return found.select(_relative(spark, folder).alias("name"), "length", "content")
+    root, tasks = absolute_uri(spark, source_dir), shuffle_partitions(spark)
+    folder = raw_files.open_folder(root)
+    entries = folder.get_file_info(fs.FileSelector(""))
+    feeds = [fs.FileSelector(entry.path) for entry in entries if entry.type == fs.FileType.Directory]
+    names = [entry.path for feed in feeds for entry in folder.get_file_info(feed)]
+    measure = partial(raw_files.measure_files, root, piece_bytes, _SURVEY)
+    return stage(
+        spark.createDataFrame(pa.table({"name": pa.array(names + raw_files.csv_names(entries), "utf8")}))
+        .mapInArrow(partial(raw_files.list_below, root), "name string")
+        .repartition(tasks, "name")
+        .mapInArrow(measure, from_arrow_schema(_SURVEY))
+    )
 
 
-def read_pieces(
-    spark: SparkSession, source_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The pieces of all source files: file_path, first_line, content, length and is_whole.
+def read_lines(files: DataFrame) -> DataFrame:
+    """The non-empty lines of surveyed files, as ``line_no`` (from 1) and ``line_text``.
 
-    A file up to ``whole_file_bytes`` is one piece, so its lines are numbered without a shuffle.
-    Larger ones are read in splits by many tasks.
+    ``file_path`` and any columns that were added to the survey are repeated on each line.
     """
-    found = list_files(spark, source_dir)
-    is_small = F.col("length") <= whole_file_bytes
-    pieces = found.where(is_small).selectExpr("*", "0L AS skipped", "true AS whole")
-    if not found.where(~is_small).isEmpty():
-        pieces = pieces.unionByName(_pieces_of_large_files(spark, source_dir, whole_file_bytes))
-
-    is_part = F.col("name").rlike(_PART)
-    encoded, first_line = (F.regexp_extract("name", _PART, group) for group in (1, 2))
-    path = F.when(is_part, F.url_decode(F.translate(encoded, "~", "%"))).otherwise(F.col("name"))
-    start = F.when(is_part, first_line.try_cast("bigint")).otherwise(1)
-    return pieces.select(
-        path.alias("file_path"),
-        (start + F.col("skipped")).alias("first_line"),
-        "content",
-        "length",
-        (F.col("whole") & ~is_part).alias("is_whole"),
-    )
-
-
-def split_lines(pieces: DataFrame) -> DataFrame:
-    """The non-empty lines of the pieces, as ``line_no`` (from 1) and ``line_text``."""
+    carried = ["file_path", *(name for name in files.columns if name not in _SURVEY.names)]
+    pieces = files.select(*carried, "root", "name", F.inline("pieces"))
+    schema = pieces.select(*carried, "first_line", F.lit(b"").alias("content")).schema
     texts = F.split(F.col("content").cast("string"), "\n")
     return (
-        pieces.select("*", F.posexplode(texts).alias("line_no", "line_text"))
-        .where(F.col("line_text") != "")
-        .withColumn("line_no", F.col("first_line") + F.col("line_no"))
-        .drop("first_line", "content", "length", "is_whole")
-    )
-
-
-def _relative(spark: SparkSession, folder: str) -> Column:
-    root = files.absolute_uri(spark, folder)
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root) + 2))
-
-
-def _pieces_of_large_files(spark: SparkSession, source_dir: str, above_bytes: int) -> DataFrame:
-    """One piece per line. Its number is its place in its split plus the lines of earlier splits."""
-    scanned = spark.read.text(source_dir, lineSep="\n", recursiveFileLookup=True)
-    lines = stage(
-        scanned.where(F.col("_metadata.file_size") > above_bytes).select(
-            _relative(spark, source_dir).alias("name"),
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").cast("binary").alias("text"),
-        )
-    )
-    file = Window.partitionBy("name")
-    lines_before = F.sum("n_lines").over(file.orderBy("split")) - F.col("n_lines")
-    splits = (
-        lines.groupBy("name", "file_size", "split")
-        .agg(
-            F.min("row").alias("first_row"),
-            F.count("*").alias("n_lines"),
-            F.sum(F.length("text") + 1).alias("n_bytes"),
-        )
-        .select(
-            "name",
-            "split",
-            (lines_before - F.col("first_row")).alias("shift"),
-            F.sum("n_lines").over(file).alias("file_lines"),
-            (F.col("file_size") - F.sum("n_bytes").over(file)).alias("unseen_bytes"),
-        )
-    )
-    # The line reader hides a byte order mark (3 bytes) and a missing last line feed (-1 byte).
-    skipped, unseen, nothing = F.col("row") + F.col("shift"), F.col("unseen_bytes"), F.lit(b"")
-    mark = F.when((skipped == 0) & (unseen > 0), F.lit(codecs.BOM_UTF8)).otherwise(nothing)
-    is_unterminated = (skipped == F.col("file_lines") - 1) & unseen.isin(-1, 2)
-    feed = F.when(is_unterminated, nothing).otherwise(F.lit(b"\n"))
-    return (
-        lines.join(splits, ["name", "split"])
-        .select("name", skipped.alias("skipped"), F.concat(mark, "text", feed).alias("content"))
-        .selectExpr("*", "length(content) AS length", "false AS whole")
+        pieces.repartition(shuffle_partitions(files.sparkSession), "name", "start")
+        .mapInArrow(raw_files.read_ranges, schema)
+        .select(*carried, "first_line", F.posexplode(texts).alias("line_no", "line_text"))
+        .where("line_text != ''")
+        .selectExpr(*carried, "first_line + line_no AS line_no", "line_text")
     )

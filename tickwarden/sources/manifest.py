@@ -1,71 +1,28 @@
 """SHA-256 checksums of source files, by which a build can be traced and repeated."""
 
-import hashlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.sources.raw_files import hash_files
+
 
 def csv_files(rows: DataFrame) -> DataFrame:
     """The rows whose ``file_path`` names a CSV file, which unfinished uploads do not."""
     return rows.where(F.col("file_path").endswith(".csv"))
 
 
-def manifest_of_pieces(pieces: DataFrame) -> DataFrame:
-    """The manifest of a source folder. A file that was read whole is hashed where it was read."""
-    pieces = csv_files(pieces)
-    whole = pieces.where("is_whole").selectExpr(
-        "file_path", "sha2(content, 256) AS sha256", "length AS n_bytes"
-    )
-    return _with_file_name(whole.unionByName(_hash_in_order(pieces.where("NOT is_whole"))))
+def manifest_of_files(files: DataFrame) -> DataFrame:
+    """The manifest of files whose checksums are known, as those of a surveyed folder are."""
+    name = F.substring_index("file_path", "/", -1).alias("file_name")
+    return files.select("file_path", name, "sha256", "n_bytes")
 
 
 def manifest_of_lines(lines: DataFrame) -> DataFrame:
     """The manifest of files given as lines, each of which stands for its text and a line feed."""
-    content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")
-    pieces = csv_files(lines).select("file_path", F.col("line_no").alias("first_line"), content)
-    return _with_file_name(_hash_in_order(pieces))
-
-
-def _with_file_name(checksums: DataFrame) -> DataFrame:
-    name = F.substring_index("file_path", "/", -1).alias("file_name")
-    return checksums.select("file_path", name, "sha256", "n_bytes")
-
-
-def _hash_in_order(pieces: DataFrame) -> DataFrame:
-    """SHA-256 is sequential, so a file's pieces stream through one hasher in constant memory."""
-
-    # Nested, so that it is sent to the executors instead of being imported there.
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashers, sizes = {}, {}
-
-        def finish(paths: list[str]) -> pa.RecordBatch:
-            checksums = [hashers.pop(path).hexdigest() for path in paths]
-            return pa.record_batch(
-                {
-                    "file_path": pa.array(paths, pa.string()),
-                    "sha256": pa.array(checksums, pa.string()),
-                    "n_bytes": pa.array([sizes.pop(path) for path in paths], pa.int64()),
-                }
-            )
-
-        for batch in batches:
-            runs = pc.run_end_encode(batch["file_path"])
-            bounds = pa.array(np.insert(runs.run_ends.to_numpy(), 0, 0))
-            joined = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["content"]), b"")
-            for path, content in zip(runs.values.to_pylist(), joined, strict=True):
-                hashers.setdefault(path, hashlib.sha256()).update(content.as_buffer())
-                sizes[path] = sizes.get(path, 0) + content.as_buffer().size
-            yield finish(list(hashers)[:-1])
-        yield finish(list(hashers))
-
-    return (
-        pieces.repartition("file_path")
-        .sortWithinPartitions("file_path", "first_line")
-        .select("file_path", "content")
-        .mapInArrow(digest, "file_path string, sha256 string, n_bytes bigint")
+    return manifest_of_files(
+        csv_files(lines)
+        .repartition("file_path")
+        .sortWithinPartitions("file_path", "line_no")
+        .select("file_path", F.concat("line_text", F.lit("\n")).cast("binary").alias("content"))
+        .mapInArrow(hash_files, "file_path string, sha256 string, n_bytes bigint")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.sources.csv_formats import FORMATS
-from tickwarden.sources.folder import list_files
+from tickwarden.storage.files import list_files
 from tickwarden.storage.warehouse import TABLES, Warehouse
 
 
