@@ -1,13 +1,16 @@
 """Streaming jobs give the same result whatever the batches, and after batches that ran twice."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_definition
-from tests.rows import at, futures_bar, spot_bar, write_tables
+from tests.rows import at, data_files, frame, futures_bar, quote, spot_bar, write_tables
 from tickwarden.sources.tables import read_markets, read_table, read_tables
+from tickwarden.storage.table import Layout, Table
 from tickwarden.streaming.alerts import LateBars, StaleAlerts
 from tickwarden.streaming.chain import LatestChain, OptionIngest
+from tickwarden.streaming.job import COMPACT_FROM_FILES, VersionedTable
 from tickwarden.streaming.replay import delivery_number, replay
 from tickwarden.streaming.spot import LiveResample, SpotValidation
 from tickwarden.streaming.triangulation import LiveTriangulation
@@ -83,3 +86,41 @@ def test_triangulation_waits_for_the_last_feed_and_alerts_once(spark, dirty_dir,
     for _ in range(2):
         job.process(rows.where(is_late), 1)
     assert_matches_definition(job.result(), "stream_triangulation", dirty_dir)
+
+
+def test_a_replay_refuses_a_table_that_has_changed(spark, tmp_path):
+    def run(count):
+        quotes = [quote(at(minute), "CE", 5) for minute in range(count)]
+        data_dir = write_tables(tmp_path / f"raw{count}", option_quotes=quotes)
+        return replay(OptionIngest(spark, str(tmp_path)), data_dir, "option_quotes", batches=1)
+
+    assert [run(6).first().n_stored for _ in range(2)] == [6, 6]
+    with pytest.raises(ValueError, match="another option_quotes"):
+        run(12)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "stored", "n_written"),
+    [
+        (SpotValidation, "spot_bars", "spot", 2),
+        (LiveResample, "spot_bars", "bars", 1),
+        (LatestChain, "option_quotes", "contracts", 1),
+    ],
+)
+def test_a_batch_writes_only_what_it_changes(spark, tmp_path, job_type, table, stored, n_written):
+    rows = frame(spark, table, [quote(at(minute), "CE", 100, strike=minute) for minute in range(300)])
+    job = job_type(spark, str(tmp_path))
+    job.process(rows.where("seq < 299"), 0)
+    before = data_files(tmp_path / stored)
+    job.process(rows.where("seq = 299"), 1)
+    (added,) = before ^ data_files(tmp_path / stored)
+    assert pq.read_metadata(tmp_path / stored / added).num_rows == n_written
+
+
+def test_a_versioned_table_compacts_itself(spark, tmp_path):
+    layout = Layout({"id": "bigint", "version": "int", "day": "int"}, ("day",))
+    table = VersionedTable(Table(spark, str(tmp_path), layout), ["id"], ["version"])
+    for version in range(COMPACT_FROM_FILES):
+        table.upsert(spark.range(2).selectExpr("id", f"{version} AS version", "0 AS day"), ["day=0"])
+    assert len(data_files(tmp_path)) == 1
+    assert sorted(table.read().collect()) == [(key, COMPACT_FROM_FILES - 1, 0) for key in (0, 1)]

@@ -69,18 +69,13 @@ class LatestChain(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        self.contracts = self.table("contracts", LATEST_QUOTES)
+        self.contracts = self.table("contracts", LATEST_QUOTES, CONTRACT, version=["ts", "seq"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.contracts.recover()
-        quotes = LATEST_QUOTES.cast(pairable(batch))
-        expiries = LATEST_QUOTES.folders_of(quotes)
-        newest = (
-            union_all([self.contracts.read_folders(expiries), quotes])
-            .groupBy(*CONTRACT)
-            .agg(F.max_by(F.struct(*_QUOTE), F.struct("ts", "seq")).alias("quote"))
-        )
-        self.contracts.revise(newest.select(*CONTRACT, "quote.*"), expiries)
+        quotes = pairable(batch)
+        quote = F.max_by(F.struct(*_QUOTE), F.struct("ts", "seq")).alias("quote")
+        newest = quotes.groupBy(*CONTRACT).agg(quote).select(*CONTRACT, "quote.*")
+        self.contracts.upsert(newest, LATEST_QUOTES.folders_of(quotes))
 
     def result(self) -> DataFrame:
         return self.contracts.read()

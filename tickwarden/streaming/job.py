@@ -1,16 +1,30 @@
-"""What all streaming jobs share: how they start, and how they append exactly once."""
+"""What all streaming jobs share: how they start, and how they append and upsert exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickwarden.storage import files
 from tickwarden.storage.scratch import new_folder, temporary_stages
 from tickwarden.storage.table import Layout, Table
 
+COMPACT_FROM_FILES = 16
+
+
+def touched_times(rows: DataFrame, time: str) -> tuple[list[str], Column]:
+    """The day folders of ``rows``, and a condition for the span of ``time`` on each of those days.
+
+    The condition reaches the scan, so the files of other batches are skipped by their statistics.
+    """
+    spans = rows.groupBy("trade_date").agg(F.min(time).cast("string"), F.max(time).cast("string"))
+    days = sorted(spans.collect())
+    within = [f"{time} BETWEEN TIMESTAMP_NTZ '{a}' AND TIMESTAMP_NTZ '{b}'" for _, a, b in days]
+    return [f"trade_date={day}" for day, _, _ in days], F.expr(" OR ".join(within) or "false")
+
 
 class BatchLog:
     """An append-only table. Each batch has its own folders, so a repeated batch replaces itself."""
@@ -38,6 +52,54 @@ class BatchLog:
         return rows.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
+class VersionedTable:
+    """A table that is upserted by appending. Of the rows of a key, the greatest ``version`` counts.
+
+    So a batch writes only what it changes, and writing it twice does no harm. A folder of many
+    files is compacted whenever it has doubled, which adds a constant to the cost of each row.
+    """
+
+    def __init__(self, table: Table, keys: Sequence[str], version: Sequence[str]) -> None:
+        self._table, self._keys, self._version = table, keys, version
+
+    def upsert(self, rows: DataFrame, folders: Sequence[str]) -> None:
+        """Store new and revised rows, which lie in the named folders."""
+        self._table.recover()
+        self._table.append(rows)
+        if overgrown := list(filter(self._is_overgrown, folders)):
+            self.compact(overgrown)
+
+    def compact(self, folders: Sequence[str]) -> None:
+        """Rewrite the folders with only the rows that count."""
+        spark = self._table.spark
+        self._table.revise(self.read_folders(folders), folders)
+        for folder in folders:
+            _, n_bytes = files.usage(spark, f"{self._table.path}/{folder}")
+            files.write_note(spark, self._size_note(folder), str(n_bytes))
+
+    def read(self) -> DataFrame:
+        """The rows that count."""
+        return self._newest(self._table.read())
+
+    def read_folders(self, folders: Sequence[str], condition: Column | str = "true") -> DataFrame:
+        """For the writing job: those in the named folders that meet a condition on fixed columns."""
+        self._table.recover()
+        return self._newest(self._table.read_folders(folders).where(condition))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.columns), F.struct(*self._version))
+        return rows.groupBy(*self._keys).agg(newest.alias("row")).select("row.*")
+
+    def _is_overgrown(self, folder: str) -> bool:
+        spark, path = self._table.spark, f"{self._table.path}/{folder}"
+        n_files, n_bytes = files.usage(spark, path) if files.exists(spark, path) else (0, 0)
+        compacted = int(files.read_note(spark, self._size_note(folder)) or 0)
+        return n_files >= COMPACT_FROM_FILES and n_bytes >= 2 * compacted
+
+    def _size_note(self, folder: str) -> str:
+        return f"{self._table.path}/{folder}/_COMPACTED_BYTES"
+
+
 class StreamJob(ABC):
     """A streaming job with its tables and checkpoint under ``root``, a new folder by default."""
 
@@ -69,9 +131,11 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.root}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def table(self, name: str, layout: Layout) -> Table:
-        """A table of this job."""
-        return Table(self.spark, f"{self.root}/{name}", layout)
+    def table(
+        self, name: str, layout: Layout, keys: Sequence[str], version: Sequence[str]
+    ) -> VersionedTable:
+        """A table of this job whose rows can be revised."""
+        return VersionedTable(Table(self.spark, f"{self.root}/{name}", layout), keys, version)
 
     def log(self, name: str, layout: Layout) -> BatchLog:
         """An append-only table of this job."""

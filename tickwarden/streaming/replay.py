@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
+from tickwarden.operators.fingerprint import table_fingerprint
 from tickwarden.sources.schemas import RAW_TABLES, ddl
 from tickwarden.sources.tables import read_table
 from tickwarden.storage import files
@@ -28,15 +29,22 @@ def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = BATCHES)
     The tables are divided once, into an outbox. Each delivery moves to the job's inbox while the
     job is down; the job then starts from its checkpoint, takes in what is new, and stops. A replay
     that was interrupted goes on where it was.
+
+    Raises:
+        ValueError: if the job's folder holds the replay of a table with other content.
     """
     spark, outbox, inbox = job.spark, f"{job.root}/outbox", f"{job.root}/inbox"
 
     def divide(name: str) -> None:
-        if not files.exists(spark, f"{outbox}/{name}/_SUCCESS"):
-            rows = read_table(spark, data_dir, name)
+        rows, note = read_table(spark, data_dir, name), f"{outbox}/{name}/_MADE_FROM"
+        content, earlier = table_fingerprint(rows).first().fingerprint, files.read_note(spark, note)
+        if not earlier:
             numbered = rows.withColumn("delivery", delivery_number(rows, batches))
             writer = parquet_writer(numbered, "snappy").partitionBy("delivery")
             writer.save(f"{outbox}/{name}", mode="overwrite")
+            files.write_note(spark, note, content)
+        elif earlier != content:
+            raise ValueError(f"{job.root} holds the replay of another {name}. Use a new folder.")
 
     def deliver(name: str, number: int) -> DataFrame:
         waiting = f"{outbox}/{name}/delivery={number}"

@@ -1,10 +1,10 @@
 """Live spot bars: validated as they arrive, and resampled to five minutes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
-from tickwarden.functions.anomaly import Anomaly
+from tickwarden.functions.anomaly import Anomaly, has_fault
 from tickwarden.functions.clock import date_of
 from tickwarden.operators import resample
 from tickwarden.operators.frames import (
@@ -26,14 +26,16 @@ from tickwarden.sources.schemas import SPOT_BARS, SPOT_FIELDS
 from tickwarden.storage.scratch import stage
 from tickwarden.storage.table import Layout
 from tickwarden.storage.warehouse import quarantine_layout
-from tickwarden.streaming.job import StreamJob
+from tickwarden.streaming.job import StreamJob, touched_times
 from tickwarden.streaming.replay import replay
 
 _BAR = {"seq": "bigint", "symbol": "string", **SPOT_FIELDS}
 _TAIL_ROWS = REPAIR_ROWS_BEFORE + REPAIR_ROWS_AFTER
 
 LIVE_SPOT = Layout(
-    {**_BAR, "anomaly_code": "int", "trade_date": "date"}, ("trade_date",), ("symbol", "ts", "seq")
+    {**_BAR, "anomaly_code": "int", "last_batch": "bigint", "trade_date": "date"},
+    ("trade_date",),
+    ("symbol", "ts", "seq"),
 )
 # The newest raw bars of each symbol; ``age`` 1 is the very newest.
 SPOT_TAILS = Layout({**_BAR, "age": "int"})
@@ -49,13 +51,13 @@ class SpotValidation(StreamJob):
 
     Each symbol's bars must come in order of ``seq``. A batch is validated together with the little
     of the past that the rules can see: each symbol's last few raw bars, and the last bar of every
-    day that the batch continues. The symbol's previously newest bar is revised now that it has a
+    day that the batch returns to. The symbol's previously newest bar is revised now that it has a
     successor, and any stored bar gains the duplicate bit when its time comes again.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        self.validated = self.table("spot", LIVE_SPOT)
+        self.validated = self.table("spot", LIVE_SPOT, ["seq"], version=["last_batch"])
         self.tails = self.log("tails", SPOT_TAILS)
         self.quarantine = self.log("quarantine", quarantine_layout(SPOT_BARS))
 
@@ -67,31 +69,40 @@ class SpotValidation(StreamJob):
         new_tails = top_rows(bars, ["symbol"], [F.desc("seq")], _TAIL_ROWS, "age")
         run_together(
             self.spark,
-            lambda: self._upsert(stage(union_all([continued, arrived]))),
+            lambda: self._upsert(stage(union_all([continued, arrived])), batch_id),
             lambda: self.tails.append(new_tails, batch_id),
             lambda: self.quarantine.append(rejected(batch, TIME_RULES), batch_id),
         )
 
-    def _upsert(self, recent: DataFrame) -> None:
+    def _upsert(self, recent: DataFrame, batch_id: int) -> None:
         """Store the bars of ``recent`` that are new or newest; the older ones are only context."""
-        self.validated.recover()
         is_open = F.col("age") <= REPAIR_ROWS_AFTER
-        unsettled = recent.where(is_open)
-        days = LIVE_SPOT.folders_of(unsettled)
-        settled = self.validated.read_folders(days).join(unsettled, "seq", "left_anti")
+        unsettled, context = recent.where(is_open), recent.where(~is_open)
+
+        def settled(folders: list[str], condition: Column | str = "true") -> DataFrame:
+            return self.validated.read_folders(folders, condition).join(unsettled, "seq", "left_anti")
+
+        resumed = unsettled.select(*SYMBOL_DAY).distinct().join(context, SYMBOL_DAY, "left_anti")
         day_ends = (
-            settled.groupBy(*SYMBOL_DAY)
+            settled(LIVE_SPOT.folders_of(resumed))
+            .join(resumed, SYMBOL_DAY, "left_semi")
+            .groupBy(*SYMBOL_DAY)
             .agg(F.max("seq").alias("seq"), F.max_by("ts", "seq").alias("ts"))
-            .join(recent.where(~is_open), "seq", "left_anti")
         )
-        fresh = LIVE_SPOT.cast(validate_spot(union_all([recent, day_ends])).where(is_open))
-        repeated = union_all([settled, unsettled]).groupBy(*INSTANT).count().where("count > 1")
-        rows = join_summary(union_all([settled, fresh]), repeated, INSTANT, "left")
+        bars = stage(union_all([recent, day_ends]))
+        fresh = validate_spot(bars).where(is_open).select(*_BAR, "anomaly_code", "trade_date")
+
+        days, is_in_span = touched_times(unsettled, "ts")
+        nearby = settled(days, is_in_span)
+        repeated = union_all([nearby, unsettled]).groupBy(*INSTANT).count().where("count > 1")
+        unmarked = nearby.where(~has_fault(Anomaly.DUPLICATE_TIME))
+        changed = union_all([unmarked.join(repeated, INSTANT, "left_semi"), fresh])
+        rows = join_summary(changed, repeated, INSTANT, "left")
         stamped = add_faults(rows, {Anomaly.DUPLICATE_TIME: F.isnotnull("count")})
-        self.validated.revise(stamped, days)
+        self.validated.upsert(stamped.withColumn("last_batch", F.lit(batch_id)), days)
 
     def result(self) -> DataFrame:
-        return self.validated.read().drop("trade_date")
+        return self.validated.read().drop("last_batch", "trade_date")
 
 
 class LiveResample(StreamJob):
@@ -102,22 +113,18 @@ class LiveResample(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        self.bars = self.table("bars", LIVE_BARS)
+        self.bars = self.table("bars", LIVE_BARS, ["symbol", "bar_end"], version=["last_batch"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.bars.recover()
-        day = date_of("bar_end")
-        arrived = resample.partial_bars(batch).withColumns(
-            {"last_batch": F.lit(batch_id), "trade_date": day}
-        )
-        days = LIVE_BARS.folders_of(arrived)
-        stored = self.bars.read_folders(days)
+        stamp = {"last_batch": F.lit(batch_id), "trade_date": date_of("bar_end")}
+        arrived = resample.partial_bars(batch).withColumns(stamp)
+        days, is_in_span = touched_times(arrived, "bar_end")
+        stored = self.bars.read_folders(days, is_in_span)
         up_to_date = stored.where(F.col("last_batch") >= batch_id)
         unseen = arrived.join(up_to_date, ["symbol", "bar_end"], "left_anti")
-        merged = resample.merge_partial_bars(
-            union_all([stored, unseen]), F.max("last_batch").alias("last_batch")
-        )
-        self.bars.revise(merged.withColumn("trade_date", day), days)
+        parts = union_all([stored, unseen.withColumn("is_new", F.lit(True))])
+        merged = resample.merge_partial_bars(parts, F.max("is_new").alias("is_new"))
+        self.bars.upsert(merged.where("is_new").withColumns(stamp), days)
 
     def result(self) -> DataFrame:
         return resample.finish_bars(self.bars.read())

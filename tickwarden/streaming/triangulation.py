@@ -10,7 +10,7 @@ from tickwarden.operators.parity import blamed_minutes
 from tickwarden.sources.tables import Markets
 from tickwarden.storage.scratch import stage
 from tickwarden.storage.table import Layout
-from tickwarden.streaming.job import StreamJob
+from tickwarden.streaming.job import StreamJob, touched_times
 from tickwarden.streaming.replay import replay
 
 # The columns of the four feeds that the check needs. Those of other feeds are null.
@@ -62,10 +62,11 @@ class LiveTriangulation(StreamJob):
             lambda: stage(batch.select("trade_date", "ts").distinct()),
             lambda: self.evidence.append(batch, batch_id),
         )
-        days = PARITY_ALERTS.folders_of(touched)
-        known = self.evidence.read_before(batch_id + 1, days).join(touched, "ts", "left_semi")
+        days, is_in_span = touched_times(touched, "ts")
+        nearby = self.evidence.read_before(batch_id + 1, days).where(is_in_span)
+        known = nearby.join(touched, "ts", "left_semi")
         blamed = blamed_minutes(Markets(*[known.where(known.feed == f) for f in Markets._fields]))
-        raised = self.alerts.read_before(batch_id, days)
+        raised = self.alerts.read_before(batch_id, days).where(is_in_span)
         self.alerts.append(dated(blamed.join(raised, ["market", *INSTANT], "left_anti")), batch_id)
 
     def result(self) -> DataFrame:
