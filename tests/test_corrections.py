@@ -69,3 +69,19 @@ def test_merging_option_corrections(spark, tmp_path):
     merged_once = chain.read().drop("outcome").toArrow()
     option_corrections.merge_corrections(chain, parse_lines(lines, OPTIONS_CSV))
     assert_same_table(chain.read().drop("outcome").toArrow(), merged_once)
+
+
+def test_a_reload_validates_no_distant_day(spark, tmp_path, monkeypatch):
+    bars = [spot_bar(at(0, day), 100, source_file=spot_file("ABC", day)) for day in range(40)]
+    store = Table(spark, str(tmp_path / "spot"), spot_reload.RELOADABLE_SPOT)
+    spot_reload.store_history(store, frame(spark, "spot_bars", bars))
+    validated, validate = [], spot_reload.validate_spot
+
+    def watched(rows, **options):
+        validated.extend(column(rows, "ts", "ts"))
+        return validate(rows, **options)
+
+    monkeypatch.setattr(spot_reload, "validate_spot", watched)
+    assert reload_file(store, 20, ["2026-04-12 09:15:00,130,130,130,130,1"]) == {12}
+    assert validated == [at(0, day) for day in range(16, 25)]
+    assert column(store.read(), "anomaly_code", "ts") == [0] * 20 + [16384] + [0] * 19

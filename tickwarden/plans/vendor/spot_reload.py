@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
 from tickwarden.functions.prices import PRICES
-from tickwarden.operators.frames import union_all
+from tickwarden.operators.frames import SYMBOL_DAY, dated
 from tickwarden.operators.ordering import by_counter
 from tickwarden.operators.repairs import BEFORE_FILL, BEFORE_MEAN, undo_repairs
-from tickwarden.operators.validation import validate_spot
+from tickwarden.operators.validation import REPAIR_ROWS_AFTER, REPAIR_ROWS_BEFORE, validate_spot
 from tickwarden.plans.vendor.files import read_latest
 from tickwarden.plans.warehouse.steps import store_quarantine
 from tickwarden.sources.csv_formats import SPOT_CSV, parse_lines, rejected_lines
 from tickwarden.sources.schemas import SPOT_FIELDS, ddl
 from tickwarden.sources.tables import read_table
+from tickwarden.storage.replacement import Replacement
 from tickwarden.storage.scratch import stage, temporary_stages
 from tickwarden.storage.table import Layout, Table
 from tickwarden.storage.warehouse import Warehouse
@@ -73,29 +74,17 @@ def store_history(store: Table, bars: DataFrame) -> None:
 def replace_files(store: Table, paths: DataFrame, parsed: DataFrame) -> None:
     """Put the accepted lines of ``parsed`` in place of all stored rows of the files in ``paths``.
 
-    A new file can change codes and repairs on neighbouring days, so the symbols concerned are
-    validated again in full. Only the days on which a row then differs are rewritten.
+    A new file can change codes and repairs in the files next to it, so their days are validated
+    again too, and no others. Only the days on which a row then differs are rewritten.
     """
     store.recover()
-    stored = store.read()
-    files = stage(SPOT_CSV.select_files(paths.distinct()).toDF("source_file", "symbol"))
-    outdated = stored.join(files, "source_file", "left_semi")
-    symbols = stage(union_all([files, outdated]).select("symbol").distinct())
-
-    before = stored.join(symbols, "symbol", "left_semi")
+    files = stage(paths.where(SPOT_CSV.owns_file()).distinct().toDF("source_file"))
     delivered = parsed.where("accepted").selectExpr(
         "file_path AS source_file", "line_no AS position_no", "'vendor' AS origin", "*"
     )
-    kept = undo_repairs(before.join(files, "source_file", "left_anti"))
-    received = union_all(rows.select(*_RECEIVED) for rows in (kept, delivered))
-    after = stage(store.layout.cast(validate_spot(received, arrival=FILE_ORDER)))
-
-    changed_days = store.layout.folders_of(_differences(before, after))
-    if changed_days:
-        others = store.read().join(symbols, "symbol", "left_anti")
-        store.revise(union_all([others, after]), changed_days)
-
-
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that are in only one of two frames, neither of which repeats a row."""
-    return union_all([before, after]).groupBy(*after.columns).count().where("count = 1")
+    replacement = Replacement.of(store, files, dated(delivered.select(*_RECEIVED)))
+    days = stage(replacement.disturbed_days(REPAIR_ROWS_AFTER, REPAIR_ROWS_BEFORE))
+    needed = replacement.files_around(days, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
+    checked = validate_spot(stage(undo_repairs(replacement.rows_of(needed))), arrival=FILE_ORDER)
+    stored = store.read_folders(store.layout.folders_of(days))
+    store.replace_rows(*[rows.join(days, SYMBOL_DAY, "left_semi") for rows in (stored, checked)])
