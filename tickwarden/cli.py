@@ -1,4 +1,4 @@
-"""The command line: ``python -m tickwarden {list,run,ingest,serve}``."""
+"""The command line: ``python -m tickwarden {list,run,ingest,audit,refresh,compact,serve}``."""
 
 import argparse
 import inspect
@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.catalog import jobs, writes_output
 from tickwarden.plans.access.lookups import read_requests
+from tickwarden.plans.maintenance.compaction import compact_store, row_groups
+from tickwarden.plans.vendor.gap_audit import audit_folder
 from tickwarden.plans.vendor.ingest import ingest_folder
+from tickwarden.plans.vendor.refresh import make_refreshable, refresh_folder
 from tickwarden.plans.warehouse.build import summarize
 from tickwarden.plans.warehouse.serve import MAIN_CLOSE, serve_requests
 from tickwarden.session import build_session
+from tickwarden.sources.tables import read_feeds, read_markets
 from tickwarden.storage.formats import parquet_writer
+from tickwarden.storage.warehouse import Warehouse
 
 log = logging.getLogger("tickwarden")
 
@@ -46,6 +51,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "ingest":
         return summarize(ingest_folder(spark, options.source, options.warehouse))
+    if options.command == "audit":
+        history = read_feeds(spark, options.data)
+        return audit_folder(spark, options.source, options.calendar, history, options.out)
+    if options.command == "refresh":
+        warehouse = Warehouse(spark, options.warehouse)
+        if options.built_from and warehouse.state() == "complete":
+            make_refreshable(warehouse, read_markets(spark, options.built_from))
+        return summarize(refresh_folder(spark, options.source, options.warehouse))
+    if options.command == "compact":
+        compact_store(spark, options.store)
+        return row_groups(spark, options.store)
     if options.command == "serve":
         requests = read_requests(spark, options.data, *MAIN_CLOSE)
         return serve_requests(requests, options.warehouse, options.answers)
@@ -73,6 +89,20 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--source", required=True, help="folder of the vendor's CSV files")
     ingest.add_argument("--warehouse", required=True, help="folder of the warehouse")
 
+    audit = commands.add_parser("audit", parents=[common], help="list the gaps in vendor files")
+    audit.add_argument("--source", required=True, help="folder of the vendor's CSV files")
+    audit.add_argument("--calendar", required=True, help="the trading calendar as a CSV file")
+    audit.add_argument("--data", required=True, help="folder of the raw tables loaded so far")
+    audit.add_argument("--out", required=True, help="folder for the gaps and the rejected lines")
+
+    refresh = commands.add_parser("refresh", parents=[common], help="apply CSV to a warehouse")
+    refresh.add_argument("--source", required=True, help="folder of the vendor's CSV files")
+    refresh.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    refresh.add_argument("--built-from", help="the raw tables of its build; needed the first time")
+
+    compact = commands.add_parser("compact", parents=[common], help="merge small option files")
+    compact.add_argument("--store", required=True, help="folder of quotes by day and expiry")
+
     serve = commands.add_parser("serve", parents=[common], help="answer requests from a warehouse")
     serve.add_argument("--warehouse", required=True, help="folder of a finished warehouse")
     serve.add_argument("--data", required=True, help="folder that holds access_requests.parquet")

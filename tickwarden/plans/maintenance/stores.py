@@ -20,6 +20,7 @@ BUCKETED_OPTIONS = Layout(
     {**OPTION_QUOTES, "trade_date": "date", "bucket_no": "int"},
     ("trade_date", "bucket_no"),
     ("symbol", "ts", "strike", "side", "seq"),
+    ranged=True,
 )
 
 
@@ -28,6 +29,22 @@ def symbol_bucket(symbol: Column) -> Column:
     return F.pmod(F.xxhash64(symbol), F.lit(SYMBOL_BUCKETS)).cast("int")
 
 
+def bucketed_options(stores: Warehouse) -> Table:
+    """The bucketed option store under a root."""
+    return Table(stores.spark, f"{stores.root}/bucketed_options", BUCKETED_OPTIONS)
+
+
+def store_bucketed(stores: Warehouse, quotes: DataFrame) -> DataFrame:
+    """Fill the bucketed store and read it back. Quotes without a time are quarantined."""
+    bucketed = dated(quotes).withColumn("bucket_no", symbol_bucket(F.col("symbol")))
+    stored, _ = run_together(
+        stores.spark,
+        lambda: bucketed_options(stores).overwrite(bucketed),
+        lambda: stores["quarantine_options"].overwrite(rejected(quotes, TIME_RULES)),
+    )
+    return stored
+
+
 def bucket_option_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -35,15 +52,7 @@ def bucket_option_store(
 
     A cross-section opens 16 folders, not one per symbol; one symbol's history skips 15 of 16.
     """
-    outputs = Warehouse.at(spark, out_dir)
-    store = Table(spark, f"{outputs.root}/bucketed_options", BUCKETED_OPTIONS)
-    quotes = read_table(spark, data_dir, "option_quotes")
-    bucketed = dated(quotes).withColumn("bucket_no", symbol_bucket(F.col("symbol")))
-    stored, _ = run_together(
-        spark,
-        lambda: store.overwrite(bucketed),
-        lambda: outputs["quarantine_options"].overwrite(rejected(quotes, TIME_RULES)),
-    )
+    stored = store_bucketed(Warehouse.at(spark, out_dir), read_table(spark, data_dir, "option_quotes"))
     return stored.groupBy("trade_date", "symbol", "bucket_no").agg(
         F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
