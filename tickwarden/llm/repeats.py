@@ -56,9 +56,17 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket: int = 2048
 
 def _covered_runs(docs: DataFrame, length: int, max_bucket: int) -> DataFrame:
     """Byte ranges, which may overlap, that together cover exactly the repeated windows."""
-    texts = docs.select(
-        row_key().alias("key"), F.lit(0).alias("origin"), whole_text().cast("binary").alias("bytes")
-    )
+    whole = [row_key().alias("key"), whole_text().cast("binary").alias("bytes")]
+    texts = documents = docs.select(*whole, F.lit(0).alias("origin"))
+
+    def fetched(pieces: DataFrame) -> DataFrame:
+        wanted = _wanted(pieces)
+        if texts is not documents:
+            return _excerpts(join_summary(texts, wanted, ["key", "origin"]), length)
+        # Joined as the result will be, the documents are shuffled once for both joins.
+        joined = attach(docs.select("doc_id", "text"), wanted)
+        return _excerpts(joined.select(*whole, "origin", "wanted"), length)
+
     runs = []
     for gram in sorted({max(length * 2 // 5, 1), length - length // 25, length}):
         pieces = _shared_pieces(texts, length, gram)
@@ -75,10 +83,10 @@ def _covered_runs(docs: DataFrame, length: int, max_bucket: int) -> DataFrame:
 
         unsettled = stage(_unsettled(variants))
         is_crowded = (F.col("n_variants") > max_bucket) & F.lit(gram < length)
-        runs.append(_sorted_runs(_fetched(texts, unsettled.where(~is_crowded), length), length))
+        runs.append(_sorted_runs(fetched(unsettled.where(~is_crowded)), length))
         if unsettled.where(is_crowded).isEmpty():
             break
-        texts = stage(_fetched(texts, unsettled.where(is_crowded), length).drop("bucket"))
+        texts = stage(fetched(unsettled.where(is_crowded)).drop("bucket"))
     return union_all(runs)
 
 
@@ -116,11 +124,15 @@ def _unsettled(variants: DataFrame) -> DataFrame:
     return joined.select("bucket", "n_variants", "first.*")
 
 
-def _fetched(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
-    """The bytes of the pieces, with their ``origin`` in the document. A text is joined once."""
-    wanted = pieces.groupBy("key", "origin").agg(
+def _wanted(pieces: DataFrame) -> DataFrame:
+    """The pieces of each text in one row, so that the text is joined only once."""
+    return pieces.groupBy("key", "origin").agg(
         F.collect_list(F.struct("bucket", "start", "n_windows")).alias("wanted")
     )
+
+
+def _excerpts(texts: DataFrame, length: int) -> DataFrame:
+    """The bytes of each text's ``wanted`` pieces, with their ``origin`` in the document."""
     excerpts = F.transform(
         "wanted",
         lambda piece: F.struct(
@@ -129,8 +141,7 @@ def _fetched(texts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
             F.substring("bytes", piece.start + 1, piece.n_windows + (length - 1)).alias("bytes"),
         ),
     )
-    joined = join_summary(texts, wanted, ["key", "origin"])
-    return joined.select("key", F.inline(excerpts)).distinct()
+    return texts.select("key", F.inline(excerpts)).distinct()
 
 
 def _sorted_runs(pieces: DataFrame, length: int) -> DataFrame:
