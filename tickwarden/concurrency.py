@@ -16,9 +16,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. A failure is raised only after every step has ended, so no
     write is still under way when the caller sees it.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each call copies the job properties. Steps that shared a copy would overwrite each other's.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        outcomes = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        outcomes = [pool.submit(copy_context().run, step) for step in inheriting]
     return [outcome.result() for outcome in outcomes]
 
 

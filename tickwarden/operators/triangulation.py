@@ -13,7 +13,7 @@ from tickwarden.functions.prices import NEAR, PRICES
 from tickwarden.operators.chain import synthetic_delta
 from tickwarden.operators.crowding import Census
 from tickwarden.operators.deltas import STANDARD_MOVES, MoveLimits, lone_spot_jumps
-from tickwarden.operators.frames import INSTANT, union_all
+from tickwarden.operators.frames import INSTANT, join_summary, union_all
 from tickwarden.operators.parity import BAR_MARKETS, blamed_minutes
 from tickwarden.operators.validation import (
     STANDARD_LIMITS,
@@ -83,7 +83,8 @@ def delta_findings(
 def stamp_findings(bars: DataFrame, found: DataFrame, bits: Anomaly) -> DataFrame:
     """Set on every bar those ``bits`` that are in ``found_bits`` of its symbol and time."""
     code = F.col("anomaly_code").bitwiseOR(F.zeroifnull("found_bits").bitwiseAND(bits.value))
-    return bars.join(found, INSTANT, "left").withColumn("anomaly_code", code).drop("found_bits")
+    joined = join_summary(bars, found, INSTANT, "left")
+    return joined.withColumn("anomaly_code", code).drop("found_bits")
 
 
 def validate_triangulation(
@@ -104,12 +105,13 @@ def validate_triangulation(
     (spot, futures), chain_moves = run_together(
         spark,
         lambda: repair_bars(markets.spot, markets.futures, census, wanted, limits),
-        lambda: stage(synthetic_delta(markets.options, census["options"])) if check_moves else None,
+        lambda: synthetic_delta(markets.options, census["options"]) if check_moves else None,
     )
-    checks = [lambda: parity_findings(markets._replace(spot=spot, futures=futures), model, wanted)]
+    repaired = markets._replace(spot=spot, futures=futures)
+    checks = [lambda: stage(parity_findings(repaired, model, wanted))]
     if check_moves:
         checks.append(lambda: stage(delta_findings(spot, futures, chain_moves, census, moves)))
     findings = union_all(run_together(spark, *checks))
-    found = stage(findings.groupBy(*INSTANT).agg(F.bit_or("anomaly_bit").alias("found_bits")))
-    bars = {"spot": spot, "futures": futures}
+    found = findings.groupBy(*INSTANT).agg(F.bit_or("anomaly_bit").alias("found_bits"))
+    bars = repaired.feeds()
     return {market: stamp_findings(bars[market], found, FINDINGS[market]) for market in wanted}

@@ -11,7 +11,7 @@ from tickwarden.operators.frames import labelled_union
 from tickwarden.operators.quarantine import ADMISSION, rejected
 from tickwarden.operators.triangulation import validate_triangulation
 from tickwarden.operators.validation import validate_options
-from tickwarden.plans.warehouse.steps import record_run
+from tickwarden.plans.warehouse.steps import record_run, run_totals
 from tickwarden.sources.tables import read_feeds, read_markets, read_table
 from tickwarden.storage.scratch import stage, temporary_stages, work_folder
 from tickwarden.storage.warehouse import Warehouse
@@ -40,7 +40,7 @@ def anomaly_counts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     started = time.monotonic()
     counts = stage(reporting.anomaly_counts(_final_codes(spark, data_dir)))
     history = Warehouse(spark, out_dir or work_folder(spark, "history"))
-    record_run(history, "anomaly_counts", started, counts)
+    record_run(history, "anomaly_counts", started, run_totals(counts))
     return counts
 
 

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
-from tickwarden.operators import reporting
-from tickwarden.operators.crowding import Census
 from tickwarden.operators.frames import union_all
 from tickwarden.operators.legs import futures_leg
+from tickwarden.operators.reporting import market_codes
 from tickwarden.operators.triangulation import take_census, validate_triangulation
 from tickwarden.plans.warehouse import steps
+from tickwarden.session import shuffle_partitions
 from tickwarden.sources.tables import FEED_TABLES, Markets, read_markets, read_table
 from tickwarden.storage.scratch import temporary_stages
 from tickwarden.storage.warehouse import MAIN_TABLES, Warehouse
@@ -75,48 +75,33 @@ def build_tables(
     spark = warehouse.spark
     warehouse.clear(*[f"received_{name}" for name in Markets._fields])
 
-    def store_markets() -> None:
+    def store_the_rest() -> None:
+        for market, rows in markets.feeds().items():
+            steps.store_quarantine(warehouse, market, rows)
+        steps.store_aux(warehouse, markets.vix, flows)
+
+    with temporary_stages(spark):
         census = take_census(**markets.feeds())
-        run_together(
+        stamped, options, _ = run_together(
             spark,
-            partial(store_bars, census),
+            partial(validate_triangulation, markets, census=census),
             partial(steps.store_options, warehouse, markets.options, census["options"]),
+            store_the_rest,
         )
-
-    def store_bars(census: Mapping[str, Census]) -> None:
-        stamped = validate_triangulation(markets, census=census)
-        run_together(
+        *_, totals = run_together(
             spark,
             *[partial(steps.store_bars, warehouse, *market) for market in stamped.items()],
             partial(steps.store_audit, warehouse, **stamped),
+            lambda: steps.store_report(warehouse, market_codes(**stamped, options=options)),
         )
-
-    def store_quarantines() -> None:
-        for market, rows in markets.feeds().items():
-            steps.store_quarantine(warehouse, market, rows)
-
-    with temporary_stages(spark):
-        run_together(
-            spark,
-            store_markets,
-            partial(steps.store_aux, warehouse, markets.vix, flows),
-            store_quarantines,
-        )
-    write_report(warehouse, job, started)
+    steps.record_run(warehouse, job, started, totals)
 
 
 def write_report(warehouse: Warehouse, job: str, started: float) -> None:
-    """Spell out the faults of the stored rows, and add the run with its totals to the history."""
-
-    def codes(prefix: str) -> DataFrame:
-        spot, futures, options = (warehouse[prefix + market].read() for market in FEED_TABLES)
-        return reporting.market_codes(spot, futures_leg(futures, "near"), options)
-
-    run_together(
-        warehouse.spark,
-        lambda: warehouse["anomaly_report"].overwrite(reporting.anomaly_report(codes("anomaly_"))),
-        lambda: steps.record_run(warehouse, job, started, reporting.anomaly_counts(codes(""))),
-    )
+    """Spell out the faults of the rows as they are stored, and record the run."""
+    spot, futures, options = (warehouse[market].read() for market in FEED_TABLES)
+    totals = steps.store_report(warehouse, market_codes(spot, futures_leg(futures, "near"), options))
+    steps.record_run(warehouse, job, started, totals)
 
 
 def summarize(warehouse: Warehouse, *further: Column) -> DataFrame:
@@ -131,6 +116,7 @@ def summarize(warehouse: Warehouse, *further: Column) -> DataFrame:
     tables = run_together(warehouse.spark, *[partial(codes, name) for name in SUMMARIZED_TABLES])
     return (
         union_all(tables)
+        .coalesce(shuffle_partitions(warehouse.spark))
         .groupBy("table_name", "trade_date")
         .agg(F.count("*").alias("n_rows"), F.sum("anomaly_code").alias("code_sum"), *further)
     )

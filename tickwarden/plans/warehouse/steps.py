@@ -2,14 +2,16 @@
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_for_each, run_together
 from tickwarden.functions.anomaly import without_faults
+from tickwarden.operators import reporting
 from tickwarden.operators.crowding import Census
-from tickwarden.operators.frames import dated, flagged, union_all
+from tickwarden.operators.frames import dated, flagged
 from tickwarden.operators.legs import unpivot_futures
 from tickwarden.operators.quarantine import ADMISSION, FLOW_RULES, admitted, rejected
 from tickwarden.operators.repairs import replaced_values
@@ -18,23 +20,26 @@ from tickwarden.operators.triangulation import FINDINGS
 from tickwarden.sources.tables import FEED_TABLES
 from tickwarden.storage.warehouse import Warehouse, register_view
 
+_RUN_MEASURES = ("n_rows", "n_flagged", "n_faults", "n_repaired")
+
 
 def store_quarantine(warehouse: Warehouse, name: str, raw: DataFrame) -> None:
     """Set aside the raw rows that the main table ``name`` cannot take."""
     warehouse[f"quarantine_{name}"].overwrite(rejected(raw, ADMISSION[name]))
 
 
-def store_market(warehouse: Warehouse, name: str, stamped: DataFrame) -> DataFrame:
-    """Write a market's table, its view and its anomaly copy. Returns the stored rows."""
-    stored = warehouse[name].overwrite(stamped)
-    warehouse[f"anomaly_{name}"].overwrite(flagged(stored))
-    return register_view(name, stored)
-
-
 def store_bars(warehouse: Warehouse, market: str, stamped: DataFrame) -> DataFrame:
-    """Store stamped ``spot`` or ``futures`` bars, the latter with one row per leg."""
+    """Store stamped ``spot`` or ``futures`` bars, the latter with one row per leg.
+
+    This writes the table, its anomaly copy and its view, and returns the stored rows.
+    """
     rows = unpivot_futures(stamped) if market == "futures" else stamped
-    return store_market(warehouse, market, rows)
+    stored, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse[market].overwrite(rows),
+        lambda: warehouse[f"anomaly_{market}"].overwrite(flagged(rows)),
+    )
+    return register_view(market, stored)
 
 
 def store_options(
@@ -42,7 +47,9 @@ def store_options(
 ) -> DataFrame:
     """Validate, number and store raw option quotes. They need no other feed."""
     numbered = validate_and_number(quotes, census).withColumn("expiry_str", F.col("expiry"))
-    return store_market(warehouse, "options", numbered)
+    stored = warehouse["options"].overwrite(numbered)
+    warehouse["anomaly_options"].overwrite(flagged(stored))
+    return register_view("options", stored)
 
 
 def store_aux(warehouse: Warehouse, vix: DataFrame, flows: DataFrame) -> dict[str, DataFrame]:
@@ -80,23 +87,35 @@ def store_audit(warehouse: Warehouse, spot: DataFrame, futures: DataFrame) -> di
     return run_for_each(warehouse.spark, store, audit_rows(spot, futures))
 
 
-def record_run(warehouse: Warehouse, job: str, started: float, counts: DataFrame) -> None:
-    """Add a run's totals per market to the history of runs, under a new ``run_id``.
+def run_totals(counts: DataFrame) -> list[tuple]:
+    """Each market's totals of a result of ``anomaly_counts``. A market without rows gets zeros."""
+    sums = counts.groupBy("source_table").sum(*_RUN_MEASURES).collect()
+    found = {market: totals for market, *totals in sums}
+    return [(market, *found.get(market, [0] * len(_RUN_MEASURES))) for market in FEED_TABLES]
 
-    ``n_faults`` is the market's number of rows in the anomaly report; a clean market gets zeros.
-    ``counts`` is a result of ``anomaly_counts``; ``started`` is a reading of ``time.monotonic``.
-    """
-    market = F.explode(F.lit([*FEED_TABLES])).alias("source_table")
-    measures = ("n_rows", "n_flagged", "n_faults", "n_repaired")
-    totals = (
-        union_all([counts, warehouse.spark.range(1, numPartitions=1).select(market)])
-        .groupBy("source_table")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in measures])
+
+def store_report(warehouse: Warehouse, codes: DataFrame) -> list[tuple]:
+    """Spell out the faults in a result of ``market_codes``, and return its ``run_totals``."""
+    _, totals = run_together(
+        warehouse.spark,
+        lambda: warehouse["anomaly_report"].overwrite(reporting.anomaly_report(codes)),
+        lambda: run_totals(reporting.anomaly_counts(codes)),
     )
+    return totals
+
+
+def record_run(warehouse: Warehouse, job: str, started: float, totals: Sequence[tuple]) -> None:
+    """Add ``run_totals`` to the history of runs, under a new ``run_id``.
+
+    ``n_faults`` is a market's number of rows in the anomaly report. ``started`` is the reading of
+    ``time.monotonic`` at which the job began.
+    """
+    columns = ", ".join(("source_table", *_RUN_MEASURES))
+    rows = warehouse.spark.sql(f"VALUES {', '.join(map(str, totals))} AS totals({columns})")
     run = {
         "run_id": F.lit(uuid.uuid4().hex),
         "job": F.lit(job),
         "finished_at": F.current_timestamp(),
         "elapsed_seconds": F.lit(time.monotonic() - started),
     }
-    warehouse["runs"].overwrite_folders(totals.withColumns(run))
+    warehouse["runs"].overwrite_folders(rows.withColumns(run))

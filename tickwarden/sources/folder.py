@@ -20,6 +20,8 @@ from tickwarden.storage.scratch import stage, temporary_folder
 
 PIECE_BYTES = 8 * 2**20
 
+# Starting a task that runs Python costs about as much as parsing this many bytes.
+_LEAST_TASK_BYTES = 2**20
 _PIECE = pa.struct(dict.fromkeys(("start", "length", "first_line"), pa.int64()))
 _SURVEY = pa.schema(
     {
@@ -82,8 +84,10 @@ def read_lines(files: DataFrame) -> DataFrame:
     pieces = files.select(*carried, "root", "name", F.inline("pieces"))
     schema = pieces.select(*carried, "first_line", F.lit(b"").alias("content")).schema
     texts = F.split(F.col("content").cast("string"), "\n")
+    n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 0
+    tasks = min(1 + n_bytes // _LEAST_TASK_BYTES, shuffle_partitions(files.sparkSession))
     return (
-        pieces.repartition(shuffle_partitions(files.sparkSession), "name", "start")
+        pieces.repartition(tasks, "name", "start")
         .mapInArrow(raw_files.read_ranges, schema)
         .select(*carried, "first_line", F.posexplode(texts).alias("line_no", "line_text"))
         .where("line_text != ''")
