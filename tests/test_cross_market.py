@@ -66,7 +66,9 @@ def test_floods_of_copies_are_never_paired(spark, tmp_path):
 def test_floods_of_differing_quotes_are_never_paired(spark, tmp_path, stray_put, blamed):
     """Of billions of pairs, only those with the stray put can come within 50 of the futures."""
     sides = [("CE", 700), ("PE", 200)]
-    quotes = [quote(SETTLEMENT, side, 1_000 * i + low) for side, low in sides for i in range(50_000)]
+    quotes = [
+        quote(SETTLEMENT, side, 1_000 * i + low) for side, low in sides for i in range(50_000)
+    ]
     quotes.append(quote(SETTLEMENT, "PE", stray_put))
     markets = read_markets(spark, one_minute(tmp_path, -90, 0, 0))
     markets = markets._replace(options=frame(spark, "option_quotes", quotes))

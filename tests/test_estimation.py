@@ -183,11 +183,15 @@ def test_quantiles_of_a_strike_with_many_differing_repeats(spark):
     quotes = [quote(settlement, side, price) for side, prices in sides for price in prices]
     quotes = frame(spark, "option_quotes", quotes)
     futures = frame(spark, "futures_bars", [futures_bar(settlement, 20_100)])
-    found, errors = parity_error_quantiles(futures, quotes).first(), abs(calls[:, None] - puts - 100)
+    found, errors = parity_error_quantiles(futures, quotes).first(), abs(
+        calls[:, None] - puts - 100
+    )
     assert found.n_values == errors.size
     for estimate, share in zip(found[2:], (0.5, 0.95, 0.99), strict=True):
         assert_near_rank(estimate, errors.ravel(), share)
-    by_task = distinct_synthetics(quotes).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    by_task = distinct_synthetics(quotes).groupBy(F.spark_partition_id()).count().toPandas()[
+        "count"
+    ]
     assert by_task.max() < 0.5 * by_task.sum()
 
 

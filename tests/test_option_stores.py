@@ -32,7 +32,9 @@ def test_a_stopped_compaction_of_a_large_folder_is_finished(spark, tmp_path, mon
         raise OSError("made-up failure")
 
     draw, swap = random.Random(0), Table.overwrite_folders
-    quotes = [quote(at(draw.randrange(100)), "CE", 1, symbol=draw.choice("aZé")) for _ in range(9_000)]
+    quotes = [
+        quote(at(draw.randrange(100)), "CE", 1, symbol=draw.choice("aZé")) for _ in range(9_000)
+    ]
     data_dir = write_tables(tmp_path / "raw", option_quotes=quotes)
     store = Table(spark, str(tmp_path / "store"), compaction.HOURLY_OPTIONS)
     store.overwrite(dated(read_table(spark, data_dir, "option_quotes")))

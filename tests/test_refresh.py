@@ -37,7 +37,9 @@ def tables(folder, corrected):
         closes["ABC", at(5, 8)] = 30_000
     return write_tables(
         folder,
-        spot_bars=[spot_bar(ts, px, **origin("spot", name, ts)) for (name, ts), px in closes.items()],
+        spot_bars=[
+            spot_bar(ts, px, **origin("spot", name, ts)) for (name, ts), px in closes.items()
+        ],
         futures_bars=futures,
         option_quotes=[
             quote(ts, side, 50, **origin("options", name, ts, "_2026-03-26"))
@@ -71,7 +73,8 @@ def test_a_stopped_refresh_is_finished_by_the_next_and_equals_a_build(spark, tmp
     refresh.refresh_folder(spark, source_dir, warehouse.root)
 
     rebuild(expected, tables(tmp_path / "new", True))
-    assert {row.anomaly_bit for row in expected["anomaly_report"].read().collect()} == {4, 256, 2048}
+    faults = expected["anomaly_report"].read().collect()
+    assert {fault.anomaly_bit for fault in faults} == {4, 256, 2048}
     for name in SUMMARIZED_TABLES:
         assert_same_rows(warehouse[name].read().drop("seq"), expected[name].read().drop("seq"))
     assert [row.side for row in warehouse["quarantine_options"].read().collect()] == ["xx"]

@@ -86,7 +86,9 @@ def test_the_row_groups_of_a_large_day_hold_consecutive_symbols(spark, tmp_path)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     footers = [pq.read_metadata(Path(spot.path, file)) for file in data_files(spot.path)]
     groups = [footer.row_group(n) for footer in footers for n in range(footer.num_row_groups)]
-    ranges = sorted((group.column(1).statistics.min, group.column(1).statistics.max) for group in groups)
+    ranges = sorted(
+        (group.column(1).statistics.min, group.column(1).statistics.max) for group in groups
+    )
     assert len(groups) > len(footers) > 1
     assert all(high <= low for (_, high), (low, _) in pairwise(ranges))
 

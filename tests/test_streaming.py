@@ -108,7 +108,9 @@ def test_a_replay_refuses_a_table_that_has_changed(spark, tmp_path):
     ],
 )
 def test_a_batch_writes_only_what_it_changes(spark, tmp_path, job_type, table, stored, n_written):
-    rows = frame(spark, table, [quote(at(minute), "CE", 100, strike=minute) for minute in range(300)])
+    rows = frame(
+        spark, table, [quote(at(minute), "CE", 100, strike=minute) for minute in range(300)]
+    )
     job = job_type(spark, str(tmp_path))
     job.process(rows.where("seq < 299"), 0)
     before = data_files(tmp_path / stored)
@@ -121,6 +123,8 @@ def test_a_versioned_table_compacts_itself(spark, tmp_path):
     layout = Layout({"id": "bigint", "version": "int", "day": "int"}, ("day",))
     table = VersionedTable(Table(spark, str(tmp_path), layout), ["id"], ["version"])
     for version in range(COMPACT_FROM_FILES):
-        table.upsert(spark.range(2).selectExpr("id", f"{version} AS version", "0 AS day"), ["day=0"])
+        table.upsert(
+            spark.range(2).selectExpr("id", f"{version} AS version", "0 AS day"), ["day=0"]
+        )
     assert len(data_files(tmp_path)) == 1
     assert sorted(table.read().collect()) == [(key, COMPACT_FROM_FILES - 1, 0) for key in (0, 1)]

@@ -91,7 +91,9 @@ def test_the_run_records_its_report_rows(warehouse):
 
 def test_runs_are_added_to_the_history_and_clean_markets_get_zeros(spark, tmp_path):
     history = Warehouse(spark, str(tmp_path))
-    counts = spark.sql("SELECT 'spot' source_table, 9 n_rows, 2 n_flagged, 3 n_faults, 1 n_repaired")
+    counts = spark.sql(
+        "SELECT 'spot' source_table, 9 n_rows, 2 n_flagged, 3 n_faults, 1 n_repaired"
+    )
     for job in ("first", "second"):
         steps.record_run(history, job, time.monotonic(), steps.run_totals(counts))
     assert sorted(history["runs"].read().select("job", "source_table", "n_faults").collect()) == [

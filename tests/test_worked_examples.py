@@ -49,7 +49,9 @@ def test_a_spot_jump_without_an_echo(run):
     ) == [("ABC", at(1), 2048)]
 
 
-@pytest.mark.parametrize(("call", "bits"), [(987.0, [256]), (987.1, []), (1069.9, [512]), (None, [])])
+@pytest.mark.parametrize(
+    ("call", "bits"), [(987.0, [256]), (987.1, []), (1069.9, [512]), (None, [])]
+)
 def test_parity_a_year_before_expiry(run, call, bits):
     """exp(-0.065) = 0.937067 and exp(0.053) = 1.054430.
 
@@ -91,9 +93,11 @@ def test_spikes_by_horizon(run):
 
 
 def test_an_unstable_basis(run):
-    """One value among n - 1 zeros lies (n - 1) / sqrt(n) deviations out: 3.75 for 16, 2.85 for 10."""
+    """A value among zeros lies 3.75 deviations out if there are 16 in all, and 2.85 if 10."""
     bases = {"ABC": [16, None] + [0] * 15, "XYZ": [16] + [0] * 9}
-    pairs = [(name, at(i), basis) for name, values in bases.items() for i, basis in enumerate(values)]
+    pairs = [
+        (name, at(i), basis) for name, values in bases.items() for i, basis in enumerate(values)
+    ]
     assert run(
         "basis_stability",
         spot_bars=[spot_bar(ts, 0, symbol=name) for name, ts, _ in pairs],
@@ -104,7 +108,9 @@ def test_an_unstable_basis(run):
 def test_premiums_below_intrinsic_value(run):
     quotes = [quote(at(0), "CE", close) for close in (97.9, 98, None)]
     quotes += [quote(at(0), side, 1, strike=20_200) for side in ("PE", "pe", "CE")]
-    assert run("intrinsic_violations", option_quotes=quotes, spot_bars=[spot_bar(at(0), 20_100)]) == [
+    assert run(
+        "intrinsic_violations", option_quotes=quotes, spot_bars=[spot_bar(at(0), 20_100)]
+    ) == [
         (0, 0, "ABC", at(0), EXPIRY, 20_000, "CE", 97.9, 20_100, 100),
         (3, 0, "ABC", at(0), EXPIRY, 20_200, "PE", 1, 20_100, 100),
     ]
@@ -132,7 +138,9 @@ def test_outages(run):
 
 
 def test_filled_candles(run):
-    bars = [(at(0), None), (at(1), 5), (at(1), 6), (at(2), None), (at(2.5), 9), (at(3), 7), (at(4), 8)]
+    bars = [
+        (at(0), None), (at(1), 5), (at(1), 6), (at(2), None), (at(2.5), 9), (at(3), 7), (at(4), 8)
+    ]
     assert run(
         "fill_missing_candles",
         trading_calendar=[session("09:19")],
@@ -230,12 +238,17 @@ def test_top_volatile_bars(run):
 
 def test_rule_accuracy(run):
     """Bars 0, 1 and 3 have a low above their high. Bar 1 is cleared on review, 3 left undecided."""
-    bars = [spot_bar(at(i), 1_000, low_px=low) for i, low in enumerate([1_001, 1_001, 1_000, 1_001])]
+    bars = [
+        spot_bar(at(i), 1_000, low_px=low) for i, low in enumerate([1_001, 1_001, 1_000, 1_001])
+    ]
     verdicts = [(0, True), (0, None), (1, True), (1, False), (2, True), (3, None)]
     reviews = [
         {"review_id": number, "spot_seq": seq, "reviewed_at": at(number), "is_bad": is_bad}
         for number, (seq, is_bad) in enumerate(verdicts)
     ]
-    rules = {bit: tuple(rest) for bit, *rest in run("rule_accuracy", spot_bars=bars, tick_reviews=reviews)}
+    rules = {
+        bit: tuple(rest)
+        for bit, *rest in run("rule_accuracy", spot_bars=bars, tick_reviews=reviews)
+    }
     assert rules.pop(8) == (1, 1, 1, 0.5, 0.5)
     assert set(rules.values()) == {(0, 0, 2, None, 0)}

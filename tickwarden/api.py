@@ -34,7 +34,8 @@ class MarketData:
             span = requests.agg(F.min(date_of("req_ts")), F.max(date_of("end_ts"))).first()
             return self._answer(api_name, requests, F.col("trade_date").between(*span))
         earliest = F.col("req_ts") - minutes(access.LOOKBACK_MINUTES)
-        days = requests.select(F.explode(F.array(date_of(earliest), date_of("req_ts"))).alias("day"))
+        reached = F.array(date_of(earliest), date_of("req_ts"))
+        days = requests.select(F.explode(reached).alias("day"))
         stored = days.where(F.col("day").between(*access.date_span(self._days)))
         asked = [day for (day,) in stored.distinct().collect()]
         return self._answer(api_name, requests, F.col("trade_date").isin(asked))

@@ -26,6 +26,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def run_for_each(
     spark: SparkSession, step: Callable[[str, Any], Any], inputs: Mapping[str, Any]
 ) -> dict[str, Any]:
-    """Run ``step(name, input)`` for all inputs at once, and return the results under their names."""
+    """Run ``step(name, input)`` for all inputs at once, and return the results by name."""
     results = run_together(spark, *[partial(step, *named) for named in inputs.items()])
     return dict(zip(inputs, results, strict=True))

@@ -74,8 +74,8 @@ def get_price(
     Where the legs are stored apart, ``futures`` holds the near ones, and ``mid_legs`` is searched
     only for the bars that were asked for.
     """
-    asked = requests.selectExpr("request_id", "symbol", "req_ts AS ts")
-    found = asked.join(spot.drop("seq"), INSTANT).join(futures.drop("anomaly_code"), INSTANT, "left")
+    bars = requests.selectExpr("request_id", "symbol", "req_ts AS ts").join(spot, INSTANT)
+    found = bars.drop("seq").join(futures.drop("anomaly_code"), INSTANT, "left")
     if mid_legs is not None:
         found = found.join(mid_legs.drop("anomaly_code"), [*INSTANT, "seq"], "left")
     return found.selectExpr(

@@ -1,6 +1,6 @@
 """The option chain: call and put pairs, and the move of the underlying that they imply."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.prices import is_call, is_call_or_put, is_put
@@ -65,7 +65,7 @@ def distinct_synthetics(quotes: DataFrame) -> DataFrame:
     busy = stage(busy.where(F.col("pairs") > group_limit(quotes.sparkSession)))
     sized = prices.join(busy, STRIKE_INSTANT, "left")
     calls, puts = (
-        sized.where(side).selectExpr(*STRIKE_INSTANT, f"close_px {name}", f"count n_{name}s", "pairs")
+        sized.where(side).drop("side").withColumnsRenamed({"close_px": name, "count": f"n_{name}s"})
         for side, name in ((is_call(), "call"), (is_put(), "put"))
     )
     return spread_join(calls, puts, STRIKE_INSTANT, "pairs").selectExpr(
@@ -125,11 +125,16 @@ def _put_steps(repeats: DataFrame) -> DataFrame:
     The call cancels out only up to rounding, and a last bit can decide a comparison. So a step is
     computed under every distinct call price, and equal results are counted at once.
     """
-    calls = repeats.where("is_call").groupBy(*STRIKE_INSTANT, "pairs", F.col("price").alias("call"))
-    steps = repeats.where("NOT is_call AND NOT opens_call").groupBy(
-        *STRIKE_INSTANT, "pairs", "price", "previous_price"
+    calls = (
+        repeats.where("is_call")
+        .groupBy(*STRIKE_INSTANT, "pairs", F.col("price").alias("call"))
+        .agg(F.count("*").alias("n_calls"))
+    )
+    steps = (
+        repeats.where("NOT is_call AND NOT opens_call")
+        .groupBy(*STRIKE_INSTANT, "pairs", "price", "previous_price")
+        .agg(F.count("*").alias("n_steps"))
     )
-    calls, steps = calls.agg(F.expr("count(*) AS n_calls")), steps.agg(F.expr("count(*) AS n_steps"))
     return (
         spread_join(calls, steps, STRIKE_INSTANT, "pairs")
         .groupBy(*INSTANT, F.expr("(call - price) - (call - previous_price) AS value"))

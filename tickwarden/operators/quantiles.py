@@ -90,7 +90,9 @@ def weighted_sketch(
     Spark's sketch takes no weights, so there is one for each binary digit of them. Each is read at
     evenly spaced ``points``, and only those are sorted. The rank error is about 0.6 / ``points``.
     """
-    digits = F.expr("filter(sequence(0, length(bin(weight)) - 1), digit -> getbit(weight, digit) = 1)")
+    digits = F.expr(
+        "filter(sequence(0, length(bin(weight)) - 1), digit -> getbit(weight, digit) = 1)"
+    )
     shares = ", ".join(f"{(point + 0.5) / points}D" for point in range(points))
     sketch = F.expr(f"approx_percentile(value, array({shares}), {10 * points})")
     readings = (

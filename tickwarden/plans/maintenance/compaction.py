@@ -63,7 +63,8 @@ class CompactLayout(Layout):
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         rows = self.cast(rows)
-        placed = Series.plan(rows, self.folders, Ordering(_ORDER, _cuts)).with_position(rows, "place")
+        in_order = Series.plan(rows, self.folders, Ordering(_ORDER, _cuts))
+        placed = in_order.with_position(rows, "place")
         dealt = placed.repartition(*self.folders, F.expr(f"place div {self.file_rows}"))
         return dealt.drop("place").sortWithinPartitions(*self.folders, *_ORDER)
 
@@ -110,7 +111,7 @@ def row_groups(spark: SparkSession, store_dir: str) -> DataFrame:
 
     # Nested, so that they are sent to the executors instead of being imported there.
     def summarized(group: pa.Table) -> tuple:
-        ends = [end.as_py() for name in ("symbol", "ts") for end in pc.min_max(group[name]).values()]
+        ends = [end(group[name]).as_py() for name in ("symbol", "ts") for end in (pc.min, pc.max)]
         return len(group), group["seq"][0].as_py(), group["seq"][-1].as_py(), *ends
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +121,7 @@ def row_groups(spark: SparkSession, store_dir: str) -> DataFrame:
                 (first,) = file.read_row_group(0, _ORDER).slice(0, 1).to_pylist()
                 numbers = range(file.num_row_groups)
                 groups = [summarized(file.read_row_group(number, _ORDER)) for number in numbers]
-            yield pa.RecordBatch.from_pylist([{"name": name, "first": first, "groups": groups}], _FILE)
+            yield pa.record_batch([[name], [first], [groups]], schema=_FILE)
 
     folder = {
         name: F.regexp_extract("name", f"{name}=([^/]+)/", 1).cast("date") for name in _FOLDERS

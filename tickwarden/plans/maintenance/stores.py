@@ -52,7 +52,8 @@ def bucket_option_store(
 
     A cross-section opens 16 folders, not one per symbol; one symbol's history skips 15 of 16.
     """
-    stored = store_bucketed(Warehouse.at(spark, out_dir), read_table(spark, data_dir, "option_quotes"))
+    quotes = read_table(spark, data_dir, "option_quotes")
+    stored = store_bucketed(Warehouse.at(spark, out_dir), quotes)
     return stored.groupBy("trade_date", "symbol", "bucket_no").agg(
         F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

@@ -35,7 +35,7 @@ _MARKET_FORMATS = {feed: FORMATS[feed] for feed in FEED_TABLES}
 
 
 def audit_vendor_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the gaps in the deliveries per feed, symbol and day, and those that the history fills."""
+    """Count the deliveries' gaps per feed, symbol and day, and those that the history fills."""
     with temporary_stages(spark):
         source_dir, calendar_path = run_together(
             spark,
@@ -77,7 +77,8 @@ def audit_folder(
         }
         slots = missing_snapshots(feeds["options"], trading_sessions(calendar, False), SLOT_MINUTES)
         quoted = history["options"].select("symbol", floor_to_minutes(F.col("ts")))
-        gaps["options"] = _looked_up(slots.selectExpr("symbol", "slot_ts AS ts"), quoted, SLOT_MINUTES)
+        empty_slots = slots.selectExpr("symbol", "slot_ts AS ts")
+        gaps["options"] = _looked_up(empty_slots, quoted, SLOT_MINUTES)
 
         table = Table(spark, f"{out_dir}/vendor_gaps", GAPS)
         stored, _ = run_together(

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
 from tickwarden.operators.deliveries import arrival_offsets

@@ -71,13 +71,14 @@ def make_refreshable(warehouse: Warehouse, markets: Markets) -> None:
 
     with warehouse.building(then="refreshable"), temporary_stages(spark):
         received = Markets(**run_for_each(spark, keep, markets._asdict()))
-        numbered = [warehouse[prefix + name] for name in MAIN_TABLES for prefix in ("", "quarantine_")]
-        numbers = union_all(table.read().select("seq") for table in numbered)
+        numbered = [*MAIN_TABLES, *(f"quarantine_{name}" for name in MAIN_TABLES)]
+        numbers = union_all(warehouse[name].read().select("seq") for name in numbered)
         write_note(spark, _last_seq_path(warehouse), str(numbers.agg(F.max("seq")).first()[0] or 0))
 
         starts = stage(union_all(map(_out_of_file_order, received.feeds().values())))
         if not starts.isEmpty():
-            _revalidate(warehouse, run_for_each(spark, unchanged, received.feeds()), received.vix, starts)
+            feeds = run_for_each(spark, unchanged, received.feeds())
+            _revalidate(warehouse, feeds, received.vix, starts)
             write_report(warehouse, "make_refreshable", started)
 
 
@@ -94,8 +95,8 @@ def refresh_folder(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     with reporting_failure(warehouse), temporary_stages(spark):
         for name in TABLES:
             warehouse[name].recover()
-        known = warehouse["manifest"].read()
-        changed = stage(folder.survey(spark, source_dir).join(known, ["file_path", "sha256"], "anti"))
+        offered, known = folder.survey(spark, source_dir), warehouse["manifest"].read()
+        changed = stage(offered.join(known, ["file_path", "sha256"], "left_anti"))
         with warehouse.building("refreshing", then="refreshable"):
             if not changed.isEmpty():
                 _apply_files(warehouse, changed, started)
@@ -118,7 +119,8 @@ def _apply_files(warehouse: Warehouse, files: DataFrame, started: float) -> None
         return Replacement.of(warehouse[f"received_{name}"], names[name], added)
 
     feeds = run_for_each(spark, replacement, {name: delivered[name] for name in FEED_TABLES})
-    old_vix, vix_days = warehouse["received_vix"].read(), stage(readings.select("trade_date").distinct())
+    old_vix = warehouse["received_vix"].read()
+    vix_days = stage(readings.select("trade_date").distinct())
     vix = union_all([old_vix.join(vix_days, "trade_date", "left_anti"), readings])
     restated = _days_that_differ(old_vix.join(vix_days, "trade_date", "left_semi"), readings)
     _revalidate(warehouse, feeds, vix, _disturbed_days(feeds, restated))
@@ -137,7 +139,8 @@ def _apply_files(warehouse: Warehouse, files: DataFrame, started: float) -> None
         partial(replace, "quarantine_lines", files.select("file_path"), bad_lines),
     )
     write_report(warehouse, "refresh_folder", started)
-    write_note(spark, _last_seq_path(warehouse), str(last_seq + files.agg(F.sum("n_lines")).first()[0]))
+    n_lines = files.agg(F.sum("n_lines")).first()[0]
+    write_note(spark, _last_seq_path(warehouse), str(last_seq + n_lines))
     replace("manifest", files.select("file_path"), manifest_of_files(files))
 
 
@@ -148,8 +151,9 @@ def _replace_matching(warehouse: Warehouse, name: str, keys: DataFrame, rows: Da
 
 def _days_that_differ(old: DataFrame, new: DataFrame) -> DataFrame:
     """The dates with a volatility reading that only one of the two has."""
-    sides = [rows.select("trade_date", "ts", "vix_close").distinct() for rows in (old, new)]
-    return union_all(sides).groupBy(*sides[0].columns).count().where("count = 1").select("trade_date")
+    reading = ["trade_date", "ts", "vix_close"]
+    both = union_all(rows.select(*reading).distinct() for rows in (old, new))
+    return both.groupBy(*reading).count().where("count = 1").select("trade_date")
 
 
 def _disturbed_days(feeds: Mapping[str, Replacement], restated: DataFrame) -> DataFrame:
@@ -184,7 +188,8 @@ def _revalidate(
             traded = feed.remaining.join(days, SYMBOL_DAY, "left_semi")
             needed = feed.remaining.join(traded, ["symbol", "expiry"], "left_semi")
         else:
-            needed = feed.files_around(days.union(eves(feed)), REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
+            from_eve = days.union(eves(feed))
+            needed = feed.files_around(from_eve, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
         rows = feed.rows_of(needed).withColumnRenamed("seq", "stored_seq")
         return stage(Series.plan(rows, ["symbol"], _FILE_ORDER).with_position(rows, "seq"))
 

@@ -100,8 +100,8 @@ def build_tables(
 def write_report(warehouse: Warehouse, job: str, started: float) -> None:
     """Spell out the faults of the rows as they are stored, and record the run."""
     spot, futures, options = (warehouse[market].read() for market in FEED_TABLES)
-    totals = steps.store_report(warehouse, market_codes(spot, futures_leg(futures, "near"), options))
-    steps.record_run(warehouse, job, started, totals)
+    codes = market_codes(spot, futures_leg(futures, "near"), options)
+    steps.record_run(warehouse, job, started, steps.store_report(warehouse, codes))
 
 
 def summarize(warehouse: Warehouse, *further: Column) -> DataFrame:

@@ -39,7 +39,8 @@ def land_files(lines: DataFrame) -> str:
     keeps its number.
     """
     spark, line_no = lines.sparkSession, F.col("line_no")
-    skipped = line_no - 1 - F.lag(line_no, 1, 0).over(Window.partitionBy("file_path").orderBy(line_no))
+    in_file = Window.partitionBy("file_path").orderBy(line_no)
+    skipped = line_no - 1 - F.lag(line_no, 1, 0).over(in_file)
     content = F.concat(F.repeat(F.lit("\n"), skipped.cast("int")), "line_text", F.lit("\n"))
     source_dir = temporary_folder(spark, "source")
     written = (
@@ -64,11 +65,12 @@ def survey(spark: SparkSession, source_dir: str, piece_bytes: int = PIECE_BYTES)
     root, tasks = absolute_uri(spark, source_dir), shuffle_partitions(spark)
     folder = raw_files.open_folder(root)
     entries = folder.get_file_info(fs.FileSelector(""))
-    feeds = [fs.FileSelector(entry.path) for entry in entries if entry.type == fs.FileType.Directory]
-    names = [entry.path for feed in feeds for entry in folder.get_file_info(feed)]
+    feeds = [entry.path for entry in entries if entry.type == fs.FileType.Directory]
+    names = [entry.path for feed in feeds for entry in folder.get_file_info(fs.FileSelector(feed))]
+    names += raw_files.csv_names(entries)
     measure = partial(raw_files.measure_files, root, piece_bytes, _SURVEY)
     return stage(
-        spark.createDataFrame(pa.table({"name": pa.array(names + raw_files.csv_names(entries), "utf8")}))
+        spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
         .mapInArrow(partial(raw_files.list_below, root), "name string")
         .repartition(tasks, "name")
         .mapInArrow(measure, from_arrow_schema(_SURVEY))

@@ -40,7 +40,7 @@ def open_folder(uri: str) -> fs.FileSystem:
 
 
 def stored_name(file_path: str) -> str:
-    """The path itself, or its bytes in hexadecimal if it could leave the folder or not be created."""
+    """The path itself, or its bytes in hexadecimal if it is unsafe or could not be created."""
     if ".csv/" not in file_path and all(map(_SAFE_NAME.fullmatch, file_path.split("/"))):
         return file_path
     return _ESCAPED + "/".join(re.findall(".{1,200}", file_path.encode().hex())) + ".csv"
@@ -78,7 +78,7 @@ def write_files(root: str, batches: Batches) -> Batches:
 
 
 def hash_files(batches: Batches) -> Batches:
-    """SHA-256 is sequential, so a file's sorted rows stream through one hasher in constant memory."""
+    """SHA-256 is sequential, so a file's sorted rows stream through one hasher."""
     for file_path, parts in groupby(joined_runs(batches), itemgetter(0)):
         checksum, size = hashlib.sha256(), 0
         for _, content in parts:
@@ -122,8 +122,8 @@ def read_ranges(batches: Batches) -> Batches:
     where = ["root", "name", "start", "length"]
     folders: dict[str, fs.FileSystem] = {}
     for batch in batches:
-        carried = batch.drop_columns(where)
-        for row, (root, name, start, length) in enumerate(zip(*(batch[c].to_pylist() for c in where))):
+        carried, places = batch.drop_columns(where), zip(*batch.select(where).to_pydict().values())
+        for row, (root, name, start, length) in enumerate(places):
             if root not in folders:
                 folders[root] = open_folder(root)
             with folders[root].open_input_file(name) as file:

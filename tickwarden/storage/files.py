@@ -26,7 +26,7 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name``, relative to the folder, and ``length`` of the files below it that Spark reads."""
+    """The relative ``name`` and the ``length`` of the files below a folder that Spark reads."""
     found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     name = F.substr(path, F.lit(len(absolute_uri(spark, folder)) + 2))

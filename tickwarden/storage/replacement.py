@@ -24,8 +24,8 @@ class Replacement:
     Attributes:
         files: their names, as ``source_file``.
         added: their new rows, with a ``trade_date``.
-        outline: symbol, source_file and trade_date (and expiry, if rows have one) of the old and the
-            new rows, with whether the file ``is_replaced`` and whether the entry ``remains``.
+        outline: symbol, source_file and trade_date (and any expiry) of the old and the new rows,
+            with whether the file ``is_replaced`` and whether the entry ``remains``.
     """
 
     store: Table
@@ -53,13 +53,14 @@ class Replacement:
         return _around(self.outline, "is_replaced", before, after).select(*SYMBOL_DAY).distinct()
 
     def files_around(self, days: DataFrame, before: int, after: int) -> DataFrame:
-        """The outline of the remaining files with rows on the distinct ``days``, and those nearby."""
+        """The outline of the remaining files with rows on ``days``, and of those nearby."""
         marked = self.remaining.join(days.withColumn("is_wanted", F.lit(True)), SYMBOL_DAY, "left")
         return _around(marked, "is_wanted", before, after)
 
     def outdated_rows(self) -> DataFrame:
         """The stored rows of the replaced files."""
-        return self._stored_on(self.outline.where("NOT remains")).join(self.files, "source_file", "semi")
+        stored = self._stored_on(self.outline.where("NOT remains"))
+        return stored.join(self.files, "source_file", "left_semi")
 
     def rows_of(self, outline: DataFrame) -> DataFrame:
         """The rows, after the replacement, of a part of the outline. Only its days are read."""
@@ -72,7 +73,7 @@ class Replacement:
 
 
 def _around(outline: DataFrame, marked: str, before: int, after: int) -> DataFrame:
-    """The entries of the marked files and of their neighbours. The calendar bounds a symbol's files."""
+    """The entries of the marked files and their neighbours. The calendar bounds the window."""
     symbol = Window.partitionBy("symbol")
     numbered = outline.withColumn("file_no", F.dense_rank().over(symbol.orderBy("source_file")))
     is_near = F.max(marked).over(symbol.orderBy("file_no").rangeBetween(-after, before))

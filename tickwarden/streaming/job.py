@@ -82,7 +82,7 @@ class VersionedTable:
         return self._newest(self._table.read())
 
     def read_folders(self, folders: Sequence[str], condition: Column | str = "true") -> DataFrame:
-        """For the writing job: those in the named folders that meet a condition on fixed columns."""
+        """For the writing job: those in the folders that meet a condition on fixed columns."""
         self._table.recover()
         return self._newest(self._table.read_folders(folders).where(condition))
 

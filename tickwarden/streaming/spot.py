@@ -80,7 +80,8 @@ class SpotValidation(StreamJob):
         unsettled, context = recent.where(is_open), recent.where(~is_open)
 
         def settled(folders: list[str], condition: Column | str = "true") -> DataFrame:
-            return self.validated.read_folders(folders, condition).join(unsettled, "seq", "left_anti")
+            stored = self.validated.read_folders(folders, condition)
+            return stored.join(unsettled, "seq", "left_anti")
 
         resumed = unsettled.select(*SYMBOL_DAY).distinct().join(context, SYMBOL_DAY, "left_anti")
         day_ends = (
