@@ -20,7 +20,9 @@ def corpus(spark):
     draw, rows = random.Random(1), []
     for number in range(3_000):
         lang, second = draw.choices(list(SYLLABLES), [6, 3, 1], k=2)
-        halves = [prose(draw, 20, SYLLABLES[part]) for part in (lang, lang if number % 9 else second)]
+        halves = [
+            prose(draw, 20, SYLLABLES[part]) for part in (lang, lang if number % 9 else second)
+        ]
         source = draw.choice(["web", "web", "web", "books", "news", None])
         rows.append((number, " ".join(halves), lang if number % 3 else None, source))
     return stage(table(spark, rows))
@@ -32,7 +34,9 @@ def model(corpus):
 
 
 def test_expected_and_drawn_totals_meet_both_kinds_of_target(corpus, model):
-    mixture = fit_mixture(corpus, model, {"en": 2, "de": 1, "fr": 1}, ["web"], {"web": 1, None: 4}, 0.8)
+    mixture = fit_mixture(
+        corpus, model, {"en": 2, "de": 1, "fr": 1}, ["web"], {"web": 1, None: 4}, 0.8
+    )
     rated = assign_rates(corpus, mixture).toPandas()
     posteriors, budget = np.stack(rated.posteriors), 0.8 * 40 * len(rated)
     assert rated.rate.between(0, 4).all() and (posteriors.max(axis=1) < 0.9).any()
@@ -45,8 +49,10 @@ def test_expected_and_drawn_totals_meet_both_kinds_of_target(corpus, model):
 
 
 def test_rates_are_clipped_at_zero(corpus, model):
-    mixture = fit_mixture(corpus, model, {"en": 1, "de": 1}, ["web"], {"web": 1, None: 9}, 0.5, 9, 0.005)
-    assert len(mixture.steps) > 1
+    mixture = fit_mixture(
+        corpus, model, {"en": 1, "de": 1}, ["web"], {"web": 1, None: 9}, 0.5, 9, 0.005
+    )
+    assert len(mixture.descent.steps) > 1
     assert mixture.expected == pytest.approx(mixture.targets, abs=0.005 * 60_000)
 
 

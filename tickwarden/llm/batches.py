@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -24,10 +24,10 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each small enough for its working arrays to stay cached."""
+def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts of about ``n_bytes``. The default fits a CPU's cache."""
     _, bounds = flat_bytes(texts)
-    firsts = run_starts(bounds[:-1] // SLICE_BYTES)
+    firsts = run_starts(bounds[:-1] // n_bytes)
     for first, stop in pairwise([*firsts, len(texts)]):
         yield texts.slice(first, stop - first)
 
@@ -58,26 +58,28 @@ def grouped_structs(owners: np.ndarray, n_owners: int, **fields: Any) -> pa.List
 
 
 def annotate(
-    docs: DataFrame, describe: Callable[[pa.Array], Mapping[str, Any]], schema: str
+    docs: DataFrame, describe: Callable[..., Mapping[str, Any]], schema: str, *inputs: Column
 ) -> DataFrame:
     """Every row with the columns of ``schema``, which ``describe`` computes from a slice of texts.
 
     They replace columns of the same name. A null text is empty, and bytes that are not UTF-8 read
-    as U+FFFD. There is no shuffle, and only the text is sent to Python.
+    as U+FFFD. There is no shuffle, and only the text and any further ``inputs`` are sent to Python.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    def described(texts: pa.Array) -> pa.StructArray:
-        found = describe(texts)
-        columns = [pa.array(found[field.name], field.type) for field in fields]
-        return pa.StructArray.from_arrays(columns, fields=fields)
-
     @F.arrow_udf(struct)
-    def describe_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.struct(fields)), *map(described, slices(texts))])
+    def described(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        results, first = [pa.array([], pa.struct(fields))], 0
+        for part in slices(texts):
+            found = describe(part, *[other.slice(first, len(part)) for other in others])
+            columns = [pa.array(found[field.name], field.type) for field in fields]
+            results.append(pa.StructArray.from_arrays(columns, fields=fields))
+            first += len(part)
+        return pa.concat_arrays(results)
 
     # Marked nondeterministic, the function is not copied into a later filter and run twice.
+    annotation = described.asNondeterministic()(F.make_valid_utf8(whole_text()), *inputs)
     name = spare_name(docs, "annotation")
-    rows = docs.withColumn(name, describe_texts.asNondeterministic()(F.make_valid_utf8(whole_text())))
-    return rows.withColumns({field: F.col(name)[field] for field in struct.names}).drop(name)
+    columns = {field: F.col(name)[field] for field in struct.names}
+    return docs.withColumn(name, annotation).withColumns(columns).drop(name)

@@ -34,39 +34,40 @@ Weights = Mapping[str | None, float] | Callable[[dict[str | None, float]], Mappi
 _UNIT = 1 << 53
 
 
+@dataclass(frozen=True)
+class Descent:
+    """Rates, as the uniform ``start`` and the ``steps`` from it, clipped to 0 and ``max_rate``."""
+
+    start: float
+    max_rate: float
+    steps: tuple[np.ndarray, ...] = ()
+
+    def replay(self, memberships: np.ndarray) -> np.ndarray:
+        """Two rows: the rates after all steps, and the point ahead that momentum leads to."""
+        rates = ahead = np.full(len(memberships), float(self.start))
+        for number, step in enumerate(self.steps):
+            before, rates = rates, np.clip(ahead + memberships @ step, 0, self.max_rate)
+            ahead = rates + number / (number + 3) * (rates - before)
+        return np.stack([rates, ahead])
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, as the steps that lead to them.
+    """Fitted rates.
 
     Attributes:
         model: gives the domain posteriors.
         sources: the sources with a target of their own. All others, and null, are pooled last.
-        start, max_rate: the uniform rate from which the steps begin, and the highest rate.
-        steps: a row per step, with a column for each domain and then for each source.
-        targets, expected: the tokens wanted in those columns, and those that the rates yield.
+        targets, expected: the tokens wanted of each domain and then of each source, and those that
+            the rates yield.
     """
 
     model: DomainModel
     sources: tuple[str, ...]
-    start: float
-    max_rate: float
-    steps: np.ndarray
+    descent: Descent
     targets: np.ndarray
     expected: np.ndarray
 
-    def memberships(self, posteriors: pa.Array, source: pa.Array) -> np.ndarray:
-        """A row per document: its posteriors, then a 1 in the column of its source."""
-        soft = posteriors.flatten().to_numpy().reshape(len(source), len(self.model.domains))
-        return np.hstack([soft, np.eye(len(self.sources) + 1)[source.to_numpy()]])
-
-    def rates(self, memberships: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rates after all steps, and the point ahead of them that momentum leads to."""
-        rates = ahead = np.full(len(memberships), self.start)
-        for number, step in enumerate(self.steps):
-            before, rates = rates, np.clip(ahead + memberships @ step, 0, self.max_rate)
-            ahead = rates + number / (number + 3) * (rates - before)
-        return rates, ahead
-
 
 def tempered(exponent: float, max_gain: float) -> Weights:
     """Weights in proportion to a power of what is available; below 1 it favours small groups.
@@ -109,38 +110,38 @@ def fit_mixture(
     """Fit rates on all of ``docs`` that yield ``budget`` times its tokens in the given proportions.
 
     Weights need not add up to 1, and a missing name has weight 0. ``source_weights`` covers the
-    named ``sources`` and, under None, all others. The fit ends when every total is within
-    ``tolerance`` of the budget from its target. Targets that no rates can meet give the closest
-    totals: compare ``expected`` with ``targets``. A corpus without words keeps the uniform rate.
+    named ``sources`` and, under None, all others; without it they keep their shares. The fit ends
+    when every total is within ``tolerance`` of the budget from its target. Targets that no rates
+    can meet give the closest totals: compare ``expected`` with ``targets``. A corpus without words
+    keeps the uniform rate.
     """
-    n_domains = len(model.domains)
-    nothing = np.zeros(n_domains + len(sources) + 1)
-    no_steps = np.zeros((0, len(nothing)))
-    mixture = Mixture(
-        model, tuple(sources), min(budget, max_rate), max_rate, no_steps, nothing, nothing
-    )
+    n_domains, n_sources = len(model.domains), len(sources)
+    n_columns = n_domains + n_sources + 1
+
+    def describe(texts: pa.Array) -> dict[str, Any]:
+        features = text_features(texts)
+        return {"n_tokens": features.n_words, "posteriors": model.posteriors(features).tolist()}
+
     with temporary_stages(docs.sparkSession):
-        profiled = _profiled(docs.select("text", "source"), model, "n_tokens", "posteriors")
+        profiled = annotate(docs, describe, "n_tokens long, posteriors array<double>")
         profiles = stage(profiled.select("n_tokens", "posteriors", _source_number(sources)))
-        overlaps = _overlaps(profiles, mixture)
+        overlaps = _summed(profiles, n_sources, (n_columns, n_columns), np.transpose)
         available = overlaps[:, n_domains:].sum(axis=1)
         shares = [
             *_shares(domain_weights, model.domains, available[:n_domains]),
             *_shares(source_weights or dict, [*sources, None], available[n_domains:]),
         ]
         wanted = budget * available[n_domains:].sum()
-        expected = ahead = mixture.start * available
-        mixture = replace(mixture, targets=wanted * np.array(shares), expected=expected)
+        targets = wanted * np.array(shares)
 
         # With the residuals weighed by the inverse of the overlaps, a step of length 1 is safe.
         whitening = np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True)
-        for _ in range(max_steps):
-            if np.abs(mixture.targets - expected).max() <= tolerance * wanted:
-                break
-            steps = np.vstack([mixture.steps, whitening @ (mixture.targets - ahead)])
-            expected, ahead = _totals(profiles, replace(mixture, steps=steps))
-            mixture = replace(mixture, steps=steps, expected=expected)
-    return mixture
+        descent = Descent(min(budget, max_rate), max_rate)
+        expected = ahead = descent.start * available
+        while len(descent.steps) < max_steps and abs(targets - expected).max() > tolerance * wanted:
+            descent = replace(descent, steps=(*descent.steps, whitening @ (targets - ahead)))
+            expected, ahead = _summed(profiles, n_sources, (2, n_columns), descent.replay)
+    return Mixture(model, tuple(sources), descent, targets, expected)
 
 
 def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -164,22 +165,21 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 def _drawn(docs: DataFrame, mixture: Mixture, seed: int, names: Sequence[str]) -> DataFrame:
     n_tokens, posteriors, rate, copies = names
 
-    @F.arrow_udf("double")
-    def replay(soft: pa.Array, source: pa.Array) -> pa.Array:
-        return pa.array(mixture.rates(mixture.memberships(soft, source))[0])
+    def describe(texts: pa.Array, source: pa.Array) -> dict[str, Any]:
+        features = text_features(texts)
+        soft = mixture.model.posteriors(features)
+        rates, _ = mixture.descent.replay(_memberships(soft, source, len(mixture.sources)))
+        return {n_tokens: features.n_words, posteriors: soft.tolist(), rate: rates}
 
-    rows = _profiled(docs, mixture.model, n_tokens, posteriors)
-    rows = rows.withColumn(rate, replay(posteriors, _source_number(mixture.sources)))
+    schema = f"{n_tokens} long, {posteriors} array<double>, {rate} double"
+    rows = annotate(docs, describe, schema, _source_number(mixture.sources))
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", whole_text()), F.lit(_UNIT)) / _UNIT
     return rows.withColumn(copies, F.floor(F.col(rate) + chance).cast("int"))
 
 
-def _profiled(docs: DataFrame, model: DomainModel, n_tokens: str, posteriors: str) -> DataFrame:
-    def describe(texts: pa.Array) -> dict[str, Any]:
-        features = text_features(texts)
-        return {n_tokens: features.n_words, posteriors: model.posteriors(features).tolist()}
-
-    return annotate(docs, describe, f"{n_tokens} long, {posteriors} array<double>")
+def _memberships(posteriors: np.ndarray, source: pa.Array, n_sources: int) -> np.ndarray:
+    """A row per document: its posteriors, then a 1 in the column of its source."""
+    return np.hstack([posteriors, np.eye(n_sources + 1)[source.to_numpy()]])
 
 
 def _source_number(sources: Sequence[str]) -> Column:
@@ -195,21 +195,9 @@ def _shares(weights: Weights, names: Sequence[str | None], available: np.ndarray
     return shares / (shares.sum() or 1)
 
 
-def _overlaps(profiles: DataFrame, mixture: Mixture) -> np.ndarray:
-    """The tokens that each pair of columns has in common."""
-    shape = (len(mixture.targets),) * 2
-    return _summed(profiles, mixture, shape, lambda memberships: memberships.T)
-
-
-def _totals(profiles: DataFrame, mixture: Mixture) -> np.ndarray:
-    """The tokens in each column at the current rates, and at the point ahead of them."""
-    shape = 2, len(mixture.targets)
-    return _summed(profiles, mixture, shape, lambda rows: np.stack(mixture.rates(rows)))
-
-
 def _summed(
     profiles: DataFrame,
-    mixture: Mixture,
+    n_sources: int,
     shape: tuple[int, ...],
     factors: Callable[[np.ndarray], np.ndarray],
 ) -> np.ndarray:
@@ -218,7 +206,8 @@ def _summed(
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            memberships = mixture.memberships(batch["posteriors"], batch["source"])
+            soft = batch["posteriors"].flatten().to_numpy().reshape(len(batch), -1)
+            memberships = _memberships(soft, batch["source"], n_sources)
             total += factors(memberships) @ (batch["n_tokens"].to_numpy()[:, None] * memberships)
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
