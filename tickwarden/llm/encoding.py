@@ -13,6 +13,8 @@ from tickwarden.llm.batches import slices
 ID_BYTES = 4
 
 _MAX_KNOWN_WORDS = 1_500_000
+# The known words are hashed again for every lookup, so one must cover a good deal of text.
+_LOOKUP_BYTES = 12 << 20
 _WORDS_PER_CALL = 256
 _TEXTS_AT_ONCE = 256
 
@@ -25,8 +27,8 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 class Encoder:
     """A tokenizer of the ``tokenizers`` library, made from the text of its JSON file.
 
-    If the tokenizer drops white space, a text's ids are those of its words end to end. Each distinct
-    word is then encoded once and remembered, which is several times faster and gives the same ids.
+    If the tokenizer drops white space, a text's ids are those of its words end to end. Each
+    distinct word is then encoded once and remembered, which gives the same ids much sooner.
     """
 
     def __init__(self, definition: str):
@@ -42,12 +44,12 @@ class Encoder:
             for part in slices(texts):
                 yield from self._encode_whole(part.to_pylist())
             return
-        numbered = self._numbered_words(texts)
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            part = numbered.slice(first, _TEXTS_AT_ONCE)
-            bounds = pc.subtract(part.offsets, part.offsets[0])
-            ids = pa.ListArray.from_arrays(bounds, self._ids.take(part.flatten()))
-            yield from pc.binary_join(ids, b"").to_pylist()
+        for numbered in map(self._numbered_words, slices(texts, _LOOKUP_BYTES)):
+            for first in range(0, len(numbered), _TEXTS_AT_ONCE):
+                part = numbered.slice(first, _TEXTS_AT_ONCE)
+                bounds = pc.subtract(part.offsets, part.offsets[0])
+                ids = pa.ListArray.from_arrays(bounds, self._ids.take(part.flatten()))
+                yield from pc.binary_join(ids, b"").to_pylist()
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
@@ -65,21 +67,21 @@ class Encoder:
         return usable[0] if usable and whole == b"".join(words) else None
 
     def _numbered_words(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's words as positions among the known ones, after learning those that are new."""
+        """Each text's words as positions among the known ones, after learning the new ones."""
         if len(self._words) > _MAX_KNOWN_WORDS:
             self._forget()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self._words)))
+        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
+        n_known = len(self._words)
+        new, positions = numbered.dictionary[n_known:], numbered.indices[n_known:]
+        pa.default_memory_pool().release_unused()
         groups = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
         learned = [pa.array(self._encode_words(group.to_pylist()), pa.binary()) for group in groups]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *learned])
-        positions = pc.index_in(words.dictionary, self._words).take(words.indices)
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *learned])
         return pa.ListArray.from_arrays(split.offsets, positions)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode the words in one call and cut at the separators, unless a word holds one itself."""
+        """Encode the words in one call and cut at the separators, unless a word holds one."""
         spelling, separator = self._separator
         (ids,) = self._encode_whole([spelling.join(words)])
         marks = (ID_BYTES * np.flatnonzero(np.frombuffer(ids, "<u4") == separator)).tolist()

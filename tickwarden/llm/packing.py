@@ -19,7 +19,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickwarden.llm.bin_slack import Pool
 from tickwarden.llm.encoding import ID_BYTES, Encoder, id_bytes
 from tickwarden.llm.tables import whole_text
-from tickwarden.session import shuffle_partitions
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
@@ -52,7 +51,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     max_slack: int = 8,
-    shard_bytes: int = 32 << 20,
+    shard_bytes: int = 80 << 20,
 ) -> DataFrame:
     """A row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and its ``ids``.
 
@@ -83,8 +82,7 @@ def pack_documents(
     # The input partition salts a flood of identical rows. Sorting makes a retry pack alike.
     drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
     shard = F.pmod(F.xxhash64("draw", F.spark_partition_id()), F.lit(n_shards))
-    tasks = max(2 * n_shards, shuffle_partitions(docs.sparkSession))
-    dealt = drawn.withColumn("shard", shard).repartition(tasks, "shard")
+    dealt = drawn.withColumn("shard", shard.cast("int")).repartitionById(n_shards, "shard")
     in_order = dealt.sortWithinPartitions("shard", "draw", "doc_id")
     return in_order.mapInArrow(pack, from_arrow_schema(_PIECES))
 
@@ -105,7 +103,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     return sequences.withColumn("ids", F.when(is_power_of_two, F.col("ids")).otherwise(padded))
 
 
-def fill_windows(documents: Iterable[Piece], capacity: int, max_slack: int) -> Iterator[list[Piece]]:
+def fill_windows(
+    documents: Iterable[Piece], capacity: int, max_slack: int
+) -> Iterator[list[Piece]]:
     """Pack a stream of whole documents, holding only a bounded number of tokens at a time."""
     pool: Pool[Piece] = Pool()
 
@@ -135,8 +135,8 @@ def _encoded(
     encoder, end = None, id_bytes([end_id])
     for batch in batches:
         encoder = encoder or Encoder(definition)
-        bodies = encoder.encode(batch["text"])
-        for shard, doc_id, ids in zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), bodies):
+        shards, doc_ids = batch["shard"].to_pylist(), batch["doc_id"].to_pylist()
+        for shard, doc_id, ids in zip(shards, doc_ids, encoder.encode(batch["text"])):
             yield shard, Piece(doc_id, len(ids) // ID_BYTES + 1, 0, ids + end)
 
 
@@ -144,5 +144,6 @@ def _placed(windows: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
     for sequence_id, window in enumerate(windows, first_id):
         offset = 0
         for piece in window:
-            yield piece.doc_id, piece.start, piece.length, piece.doc_tokens, sequence_id, offset, piece.ids
+            doc_id, doc_tokens, start, ids = piece
+            yield doc_id, start, piece.length, doc_tokens, sequence_id, offset, ids
             offset += piece.length
