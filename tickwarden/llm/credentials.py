@@ -15,7 +15,7 @@ from tickwarden.llm.spans import bound_once, masked
 from tickwarden.llm.tables import attach, row_key, spare_name, whole_text
 from tickwarden.storage.scratch import stage
 
-SPANS = "array<struct<start: long, rule: int, end: long, kind: string, is_base: boolean, is_linked: boolean>>"
+SPAN = "start: long, rule: int, end: long, kind: string, is_base: boolean, is_linked: boolean"
 
 
 class Rule(NamedTuple):
@@ -29,24 +29,23 @@ class Rule(NamedTuple):
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = "[A-Za-z0-9+/_.=-]"
-_SECRET_NAME = "(?i)(?:password|passwd|secret|token|api_?key)"
+_ASSIGNMENT = f"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}[A-Za-z0-9+/_.=-]"
+_OPAQUE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*"
 _WEAK_SECRET_NAME = r"(?i)(?:pass(?:word|wd|phrase)|pwd|secret(?:_access)?(?:_key)?|token|api_?key)"
 _ACCOUNT_NAME = r"(?i)(?:user(?:_?name|_?id)?|login|client_?id|account_?id|key_?id)"
+_HOST_NAME = "(?i)(?:host(?:name)?|server)"
 _URL = r"(?<![a-z])[a-z][a-z0-9+]{1,15}+://[^\s\"'<>]*[A-Za-z0-9/]"
 
 # The patterns of the parts. Spans that start together are listed in this order.
 RULES = (
-    Rule("assign", "secret", True, f"{_SECRET_NAME}{_ASSIGNED}{_VALUE}+",
-         f"^{_SECRET_NAME}{_ASSIGNED}{_VALUE}{{12}}"),
+    Rule("assign", "secret", True, f"{_ASSIGNMENT}+", check=f"^{_ASSIGNMENT}{{12}}"),
     Rule("access", "identifier", True, "AKIA[A-Z0-9]{14,}"),
     Rule("hex", "secret", True, "[0-9a-f]{16,}"),
     Rule("password", "secret", False, rf"{_WEAK_SECRET_NAME}{_ASSIGNED}[^\s\"',;]{{4,}}"),
-    Rule("opaque", "secret", False, "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+=*",
-         "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
+    Rule("opaque", "secret", False, _OPAQUE, check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
     Rule("account", "identifier", False, f"{_ACCOUNT_NAME}{_ASSIGNED}[A-Za-z0-9_.@-]{{3,}}"),
     Rule("url", "endpoint", False, _URL),
-    Rule("host", "endpoint", False, f"(?i)(?:host(?:name)?|server){_ASSIGNED}[A-Za-z0-9_.:-]{{3,}}"),
+    Rule("host", "endpoint", False, f"{_HOST_NAME}{_ASSIGNED}[A-Za-z0-9_.:-]{{3,}}"),
 )
 _SCOPE_END = Rule("scope_end", "none", False, r"\n[\x20\t\r]*+\n")
 
@@ -60,8 +59,9 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     Rows are taken one by one, even with null or repeated ids. An earlier ``spans`` is replaced.
     """
     span = F.struct("start", "rule", "end", "kind", "is_base", "is_linked")
-    found = _reported(docs, reach).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return attach(docs, found).withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    spans, none = F.sort_array(F.collect_list(span)), F.array().cast(f"array<struct<{SPAN}>>")
+    found = _reported(docs, reach).groupBy("key").agg(spans.alias("spans"))
+    return attach(docs, found).withColumn("spans", F.coalesce("spans", none))
 
 
 def redact_secrets(docs: DataFrame, reach: int = 200, placeholder: str = "[REDACTED]") -> DataFrame:
@@ -97,7 +97,14 @@ def _parts(docs: DataFrame) -> DataFrame:
     rules = [*RULES, _SCOPE_END]
 
     def all_matches(text: Column) -> Column:
-        return F.concat(*[_matches(text, number, rule) for number, rule in enumerate(rules)])
+        """Weak identifiers, endpoints and scopes matter only in a text that has other parts."""
+        primary, secondary = [], []
+        for number, rule in enumerate(rules):
+            stands_first = rule.is_base or rule.role == "secret"
+            (primary if stands_first else secondary).append(_matches(text, number, rule))
+        return bound_once(
+            F.concat(*primary), lambda found: F.when(F.size(found) > 0, F.concat(found, *secondary))
+        )
 
     matches = bound_once(F.make_valid_utf8(whole_text()), all_matches)
     found = docs.select(row_key().alias("key"), F.inline(matches)).distinct()
@@ -124,25 +131,29 @@ def _parts(docs: DataFrame) -> DataFrame:
 
 
 def _matches(text: Column, rule_number: int, rule: Rule) -> Column:
-    """For each match its length, and how far its end lies beyond that of the match before."""
+    """For each match its length, and how far its end lies beyond that of the match before.
 
-    def measured(hits: Column) -> Column:
-        gaps = F.when(F.size(hits) > 0, F.split(text, rule.pattern))
-        return bound_once(
-            gaps,
-            lambda gaps: F.transform(
-                hits,
-                lambda hit, number: F.struct(
-                    F.lit(rule_number).alias("rule"),
-                    number.alias("number"),
-                    F.length(hit).alias("length"),
-                    (F.length(gaps[number]) + F.length(hit)).alias("advance"),
-                    hit.rlike(rule.check).alias("passes"),
-                ),
+    Matches that fail the check are needed to place the others, so they are listed if any passes.
+    """
+
+    def measured(hits: Column, gaps: Column) -> Column:
+        return F.transform(
+            hits,
+            lambda hit, number: F.struct(
+                F.lit(rule_number).alias("rule"),
+                number.alias("number"),
+                F.length(hit).alias("length"),
+                (F.length(gaps[number]) + F.length(hit)).alias("advance"),
+                hit.rlike(rule.check).alias("passes"),
             ),
         )
 
-    return bound_once(F.regexp_extract_all(text, F.lit(rule.pattern), 0), measured)
+    def listed(hits: Column) -> Column:
+        placed = bound_once(F.split(text, rule.pattern), lambda gaps: measured(hits, gaps))
+        any_passes = F.exists(hits, lambda hit: hit.rlike(rule.check))
+        return F.when(any_passes, placed).otherwise(F.array())
+
+    return bound_once(F.regexp_extract_all(text, F.lit(rule.pattern), 0), listed)
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:

@@ -50,14 +50,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with the columns of ``findings``, which has one row per ``key`` at most.
+    """Every row of ``docs`` with the columns of ``findings``, which has distinct values of ``key``.
 
-    They are null where there is no finding, and replace columns of the same name.
+    They are null where there is no finding, and replace columns of the same name. The texts are
+    shuffled only if a later step reads them.
     """
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     names = [name for name in findings.columns if name != "key"]
-    packed = findings.select(F.col("key").alias(key), F.struct(*names).alias(found))
     # Wrapped in a struct, the key no longer matches the grouping that made the findings. Both
     # sides then come straight from a shuffle, which lets Spark split a flood of repeated rows.
-    joined = docs.join(packed, F.struct(row_key().alias(key)) == F.struct(key), "left")
+    packed = findings.select(F.struct("key").alias(key), F.struct(*names).alias(found))
+    joined = docs.withColumn(key, F.struct(row_key().alias("key"))).join(packed, key, "left")
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key, found)
