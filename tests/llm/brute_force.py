@@ -68,7 +68,9 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(match)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(match)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
     spans = [
@@ -83,7 +85,9 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
 def secrets(text: str) -> list[tuple[str, int, int]]:
     """The matches of the base patterns whose last group is long enough."""
     rules = {
-        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+        "assign": (
+            r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12
+        ),
         "access": ("(AKIA[A-Z0-9]+)", 18),
         "hex": ("([0-9a-f]+)", 16),
     }

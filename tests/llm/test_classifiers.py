@@ -1,4 +1,4 @@
-"""Toxicity and quality, judged on documents that they did not learn from. The insults are made up."""
+"""Toxicity and quality, judged on unseen documents. The insults are made up."""
 
 import random
 
@@ -27,7 +27,9 @@ def toxicity(spark):
 
 def test_the_optimiser_finds_a_minimum():
     scales, centre = np.array([1, 30, 900]), np.array([3, -2, 0.5])
-    found = minimize(lambda x: (scales @ (x - centre) ** 2, 2 * scales * (x - centre)), np.zeros(3), 50)
+    found = minimize(
+        lambda x: (scales @ (x - centre) ** 2, 2 * scales * (x - centre)), np.zeros(3), 50
+    )
     assert found == pytest.approx(centre, abs=1e-3)
 
 
@@ -51,7 +53,9 @@ def test_the_offending_sentence_is_located(spark, toxicity):
 
 def test_sentences_combine_by_noisy_or(spark, toxicity):
     texts = ["", "Snivvel.", "Zorkish.", "Snivvel. Zorkish."]
-    leak, one, other, both = 1 - np.array(by_id(score_toxicity(documents(spark, texts), toxicity), "score"))
+    leak, one, other, both = 1 - np.array(
+        by_id(score_toxicity(documents(spark, texts), toxicity), "score")
+    )
     assert both == pytest.approx(one * other / leak, rel=1e-3) and other < leak
 
 

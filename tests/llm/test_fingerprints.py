@@ -39,7 +39,9 @@ def test_a_small_edit_moves_few_bits(spark):
     assert same == 0 and edited <= 3 and unrelated >= 20
 
 
-@pytest.mark.parametrize(("radius", "blocks", "max_bucket"), [(0, None, 256), (3, None, 64), (2, 5, 256)])
+@pytest.mark.parametrize(
+    ("radius", "blocks", "max_bucket"), [(0, None, 256), (3, None, 64), (2, 5, 256)]
+)
 def test_the_tables_find_every_pair_within_the_radius(spark, radius, blocks, max_bucket):
     draw = random.Random(2)
     values = [mask_of(draw.sample(range(64), 32)) for _ in range(100)] * 2
@@ -51,5 +53,7 @@ def test_the_tables_find_every_pair_within_the_radius(spark, radius, blocks, max
 
 
 def test_copies_are_counted_without_being_paired(spark):
-    signed = spark.range(500_002).selectExpr("CASE id WHEN 0 THEN 7L WHEN 1 THEN 15 ELSE 0 END fingerprint")
+    signed = spark.range(500_002).selectExpr(
+        "CASE id WHEN 0 THEN 7L WHEN 1 THEN 15 ELSE 0 END fingerprint"
+    )
     assert dict(count_neighbours(signed).collect()) == {0: 500_000, 7: 500_001, 15: 1}

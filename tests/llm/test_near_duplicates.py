@@ -68,19 +68,26 @@ def test_groups_equal_brute_force(spark):
     texts = [f"{draw.choice(originals)} {prose(draw, draw.randrange(12))}" for _ in range(60)]
     prints = list(map(brute_force.simhash, texts))
     pairs = combinations(range(60), 2)
-    roots = brute_force.roots(range(60), [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() < 3])
+    roots = brute_force.roots(
+        range(60), [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() < 3]
+    )
     assert 8 <= len(set(roots.values())) < len(set(prints))
     found = sorted(near_duplicate_groups(documents(spark, texts)).collect())
-    assert [(row.fingerprint % 2**64, row.component_id) for row in found] == [*zip(prints, roots.values())]
+    assert [(row.fingerprint % 2**64, row.component_id) for row in found] == [
+        *zip(prints, roots.values())
+    ]
 
 
 def test_odd_rows(odd_docs):
     groups = near_duplicate_groups(odd_docs).collect()
     assert id_counts(groups) == id_counts(odd_rows())
-    assert {row.doc_id: row.component_id for row in groups if not row.fingerprint} == dict.fromkeys([None, 3, 4, 5], 3)
+    wordless = {row.doc_id: row.component_id for row in groups if not row.fingerprint}
+    assert wordless == dict.fromkeys([None, 3, 4, 5], 3)
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert id_counts(kept.where("key = 'mine'").collect()) == {1: 2, None: 1, 3: 1, -6: 1, 2**62: 1, 8: 1}
+    assert id_counts(kept.where("key = 'mine'").collect()) == {
+        1: 2, None: 1, 3: 1, -6: 1, 2**62: 1, 8: 1
+    }
 
 
 def test_no_rows(no_docs):

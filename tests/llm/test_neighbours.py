@@ -48,6 +48,8 @@ def test_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 1.0]), (4, [-1.0, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0]]
     rows = spark.createDataFrame([*usable, (None, [9.0, 9.0]), *enumerate(broken, 10)], EMBEDDINGS)
-    rows = rows.selectExpr("*", *[f"'mine' AS {name}" for name in ("node", "shard", "score", "rank")])
+    rows = rows.selectExpr(
+        "*", *[f"'mine' AS {name}" for name in ("node", "shard", "score", "rank")]
+    )
     hits = nearest_neighbours(build_index(rows), rows.where("vec_id NOT BETWEEN 2 AND 4"))
     assert sorted(hits.collect()) == [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, -1)]

@@ -25,7 +25,9 @@ def tokenizer_path(name="word_bpe_49k.json"):
 
 
 def plain_ids(texts, name="word_bpe_49k.json"):
-    encoded = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
+    encoded = Tokenizer.from_file(tokenizer_path(name)).encode_batch(
+        texts, add_special_tokens=False
+    )
     return [id_bytes(encoding.ids) for encoding in encoded]
 
 
@@ -51,13 +53,16 @@ def test_the_choice_leaves_the_least_slack(stock, room):
 )
 def test_documents_are_cut_only_where_needed(lengths, max_slack, windows):
     whole = [Piece(0, length, 0, id_bytes(range(length))) for length in lengths]
-    assert [[piece.length for piece in window] for window in fill_windows(whole, 10, max_slack)] == windows
+    filled = fill_windows(whole, 10, max_slack)
+    assert [[piece.length for piece in window] for window in filled] == windows
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name):
     draw = random.Random(1)
-    fragments = [*"aΣİ \n\t\x0b\x1c\x85\xa0\u0301.'😀7", "'s", "word", "<|startoftext|>", "<|endoftext|>"]
+    fragments = [
+        *"aΣİ \n\t\x0b\x1c\x85\xa0\u0301.'😀7", "'s", "word", "<|startoftext|>", "<|endoftext|>"
+    ]
     encoder = Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
     for choice in (fragments[:-2], fragments):
         texts = ["".join(draw.choices(choice, k=draw.randrange(30))) for _ in range(600)]
@@ -72,7 +77,9 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     read, filled = defaultdict(bytes), Counter()
     for piece in sorted(pieces.collect()):
         assert 4 * piece.start == len(read[piece.doc_id])
-        read[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        read[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset :][
+            : 4 * piece.length
+        ]
         filled[piece.sequence_id] += piece.length
     assert list(read.values()) == [ids + id_bytes([END]) for ids in plain_ids(texts)]
     assert max(filled.values()) == 256 and sum(total < 254 for total in filled.values()) <= 3

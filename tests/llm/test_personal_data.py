@@ -42,7 +42,9 @@ def example(draw, n_words=12):
 def tagger(spark):
     draw = random.Random(1)
     odd = [(None, None), ("", []), ("Ba.", [(None, 0, 1), ("name", None, 1), ("name", 7, 9), None])]
-    return fit_personal_data(spark.createDataFrame([example(draw) for _ in range(300)] + odd, LABELLED))
+    return fit_personal_data(
+        spark.createDataFrame([example(draw) for _ in range(300)] + odd, LABELLED)
+    )
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -61,19 +63,23 @@ def test_decoding_and_marginals_equal_enumeration():
     scores, transitions = draw.normal(size=(5, 1, 3)), draw.normal(size=(3, 3))
     paths = np.array(list(product(range(3), repeat=5)))
     totals = scores[np.arange(5), 0, paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
-    assert viterbi(scores.transpose(0, 2, 1), transitions)[:, 0].tolist() == paths[totals.argmax()].tolist()
+    (best,) = viterbi(scores.transpose(0, 2, 1), transitions).T
+    assert best.tolist() == paths[totals.argmax()].tolist()
     log_total, states, moves = marginals(scores, transitions)
     chances = np.exp(totals - log_total)
     assert chances.sum() == pytest.approx(1)
     assert states[2, 0] == pytest.approx(np.bincount(paths[:, 2], chances))
-    assert moves[1, 2] == pytest.approx(((paths[:, :-1] == 1) & (paths[:, 1:] == 2)).sum(1) @ chances)
+    assert moves[1, 2] == pytest.approx(
+        ((paths[:, :-1] == 1) & (paths[:, 1:] == 2)).sum(1) @ chances
+    )
 
 
 def test_unseen_spans_are_found_at_any_depth_of_a_text(spark, tagger):
     draw = random.Random(2)
     texts, expected = zip(*[example(draw, n_words) for n_words in range(1, 400)])
     found = by_id(find_personal_data(documents(spark, texts), tagger), "spans")
-    assert np.mean([[span[:3] for span in got] == want for got, want in zip(found, expected)]) >= 0.98
+    is_right = [[span[:3] for span in got] == want for got, want in zip(found, expected)]
+    assert np.mean(is_right) >= 0.98
 
 
 def test_redaction_covers_base_and_tagged_spans(spark, tagger):
@@ -85,11 +91,13 @@ def test_redaction_covers_base_and_tagged_spans(spark, tagger):
 
 
 def test_odd_rows(odd_docs, tagger):
-    assert [row.spans for row in find_personal_data(odd_docs, tagger).collect()] == [[]] * len(odd_rows())
+    found = find_personal_data(odd_docs, tagger).collect()
+    assert [row.spans for row in found] == [[]] * len(odd_rows())
     assert redact_personal_data(odd_docs, tagger).collect() == odd_docs.collect()
 
 
 def test_without_examples_only_the_patterns_apply(spark, no_docs):
     blank = fit_personal_data(spark.createDataFrame([], LABELLED))
-    assert by_id(find_personal_data(documents(spark, ["at 10.0.0.1"]), blank), "spans") == [[("ip", 3, 11, True)]]
+    found = find_personal_data(documents(spark, ["at 10.0.0.1"]), blank)
+    assert by_id(found, "spans") == [[("ip", 3, 11, True)]]
     assert find_personal_data(no_docs, blank).collect() == []

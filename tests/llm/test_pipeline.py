@@ -36,7 +36,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = [prose(draw, 60) + " Grumblet!" * (number % 10 == 0) for number in range(400)]
     texts[1] += " password=made-up-for-the-test"
     texts += [texts[2], texts[3].upper()]
-    docs = table(spark, [(n, text, "en", "web" if n % 4 else "books") for n, text in enumerate(texts)])
+    docs = table(
+        spark, [(n, text, "en", "web" if n % 4 else "books") for n, text in enumerate(texts)]
+    )
     verdicts = [(number, 1, int(number % 10 == 0)) for number in range(200)]
     results = stage_results(docs, write_corpus(tmp_path, docs, verdicts))
 

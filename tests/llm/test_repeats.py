@@ -42,7 +42,9 @@ def test_refinement_finds_the_repeated_windows(texts, length):
     data, bounds = flat(texts)
     windows = windows_of(texts, length)
     seen = list(windows.values())
-    repeats = [bounds[text] + at for (text, at), window in windows.items() if seen.count(window) > 1]
+    repeats = [
+        bounds[text] + at for (text, at), window in windows.items() if seen.count(window) > 1
+    ]
     assert repeated_windows(data, bounds, length).tolist() == repeats
 
 
@@ -74,7 +76,7 @@ def test_removal_is_exact(spark, length, max_bucket):
 
 
 def test_odd_rows(odd_docs):
-    rows = remove_repeats(odd_docs, min_bytes=100).where("key = 'mine' AND found = 'mine'").collect()
+    rows = remove_repeats(odd_docs, 100).where("key = 'mine' AND found = 'mine'").collect()
     assert len(rows) == len(odd_rows())
     assert_exact(rows, 100)
 

@@ -27,7 +27,7 @@ _OUTSIDE_PRIOR = 6.0
 
 
 class Tagged(NamedTuple):
-    """Spans in reading order: the text's position in the slice, code points, and the kind's number."""
+    """Spans in reading order: the number of the text, code points, and the number of the kind."""
 
     text: np.ndarray
     start: np.ndarray
@@ -42,7 +42,7 @@ class SpanTagger:
     Attributes:
         kinds: the kinds of span, sorted.
         features: hashes of the features that have weights.
-        weights: a row of zeros for all other features, then a row of state scores for each of those.
+        weights: a row of zeros for all other features, then the state scores of each of those.
         transitions: the score of going from the row's state to the column's.
     """
 
@@ -158,7 +158,7 @@ def fit_tagger(texts: pa.Array, spans: Sequence[Sequence[Mapping]], ridge: float
 
 
 def _features(tokens: Tokens) -> Iterator[np.ndarray]:
-    """A hash per token for each template: the shapes around it, alone and in runs, and near words."""
+    """A hash per token for each template: runs of the shapes around it, and nearby words."""
     places = np.arange(len(tokens.text)) + _CONTEXT * (tokens.text + 1)
 
     def around(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -169,7 +169,8 @@ def _features(tokens: Tokens) -> Iterator[np.ndarray]:
     shape, word = around(2 * tokens.shape + tokens.spaced), around(tokens.word)
 
     def run(first: int, last: int) -> np.ndarray:
-        return sum(shape[shift] << np.uint64(10 * (shift - first)) for shift in range(first, last + 1))
+        shifts = range(first, last + 1)
+        return sum(shape[shift] << np.uint64(10 * (shift - first)) for shift in shifts)
 
     templates = [
         tokens.shape,
@@ -209,12 +210,15 @@ def _chains(tokens: Tokens, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     return np.where(exists, members, -1), exists & (0 <= offsets) & (offsets < _CORE)
 
 
-def _true_states(tokens: Tokens, spans: Sequence[Sequence[Mapping]], kinds: Sequence[str]) -> np.ndarray:
+def _true_states(
+    tokens: Tokens, spans: Sequence[Sequence[Mapping]], kinds: Sequence[str]
+) -> np.ndarray:
     states = np.zeros(len(tokens.text), np.int64)
     bounds = np.searchsorted(tokens.text, np.arange(len(spans) + 1))
     for origin, stop, listed in zip(bounds, bounds[1:], spans):
+        starts = tokens.start[origin:stop]
         for span in listed:
-            first, end = origin + np.searchsorted(tokens.start[origin:stop], [span["start"], span["end"]])
+            first, end = origin + np.searchsorted(starts, [span["start"], span["end"]])
             if first < end and not states[first:end].any():
                 states[first:end] = 2 * kinds.index(span["kind"]) + 2
                 states[first] -= 1

@@ -13,7 +13,7 @@ FEATURE_BITS = 18
 
 
 class Features(NamedTuple):
-    """A sparse matrix with a row per text and ``2 ** FEATURE_BITS`` columns, and the word counts."""
+    """A sparse matrix with a row per text and ``2 ** FEATURE_BITS`` columns, and word counts."""
 
     row: np.ndarray
     column: np.ndarray
@@ -43,7 +43,7 @@ def _slice_features(texts: pa.Array) -> Features:
     follows = ~is_new(tokens.text)
     style = mixed(tokens.shape, np.roll(tokens.shape, 1) * follows, ~is_new(tokens.word) & follows)
     first_cell = tokens.text << FEATURE_BITS
-    cells = np.concatenate([first_cell + slots(kind, FEATURE_BITS) for kind in (tokens.word, style)])
+    cells = (first_cell + slots(np.stack([tokens.word, style]), FEATURE_BITS)).ravel()
     cells.sort()
     firsts = run_starts(cells)
     row, column = np.divmod(cells[firsts], 1 << FEATURE_BITS)

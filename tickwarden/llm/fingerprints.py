@@ -50,10 +50,12 @@ def fingerprint_texts(docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> Da
         "text_hash",
         (F.coalesce("position", F.lit(0)) == 0).alias("opens_row"),
         F.xxhash64(code).alias("bits"),
-        F.coalesce(code.bitwiseAND(_LENGTH_BITS) * F.length(F.bin(count)), F.lit(0)).alias("weight"),
+        F.zeroifnull(code.bitwiseAND(_LENGTH_BITS) * F.length(F.bin(count))).alias("weight"),
     )
     votes = [f"sum((2 * (shiftright(bits, {bit}) & 1) - 1) * weight)" for bit in range(BITS)]
-    set_bits = [F.expr(f"if({vote} > 0, shiftleft(1L, {bit}), 0L)") for bit, vote in enumerate(votes)]
+    set_bits = [
+        F.expr(f"if({vote} > 0, shiftleft(1L, {bit}), 0L)") for bit, vote in enumerate(votes)
+    ]
     tallied = ballots.groupBy("carried", "text_hash").agg(
         reduce(lambda left, right: left.bitwiseOR(right), set_bits).alias("fingerprint"),
         F.count_if("opens_row").alias("n_rows"),
@@ -93,7 +95,7 @@ def close_fingerprints(
 
 
 def count_neighbours(signed: DataFrame, radius: int = 3) -> DataFrame:
-    """For each distinct ``fingerprint``, ``n_near``: the other rows within ``radius`` of one of its rows.
+    """For each distinct ``fingerprint``, ``n_near``: the other rows within ``radius`` of it.
 
     Copies enter as a count, so they are never paired with each other.
     """

@@ -16,7 +16,7 @@ _BATCH = 128
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Links per node on the upper layers (twice as many on the lowest), and the beam of insertions."""
+    """Links per node and layer (twice as many on the lowest), and the beam of insertions."""
 
     degree: int = 16
     build_beam: int = 100
@@ -95,7 +95,8 @@ class Graph:
                 pick = np.where(is_open, scores, -np.inf).argmax(axis=1, keepdims=True)
                 expands = is_open[rows, pick]
                 is_open[rows, pick] = False
-                near = self.links[self._places(np.where(expands, nodes[rows, pick], 0)[:, 0], layer)]
+                expanded = np.where(expands, nodes[rows, pick], 0)[:, 0]
+                near = self.links[self._places(expanded, layer)]
                 fresh.append(np.where(expands & ~seen[rows, near], near, _NONE))
                 seen[rows, fresh[-1]] = True
             fresh = -np.sort(-np.hstack(fresh), axis=1)

@@ -1,7 +1,7 @@
 """The operators with production settings, as jobs over a folder of corpus tables.
 
 Every job takes a session and that folder, covers a whole table, and returns a report that carries
-ids, decisions and checksums rather than text. Models never learn from the held-out fifth of the ids.
+ids, decisions and checksums rather than text. Models never learn from held-out ids.
 """
 
 import os
@@ -42,7 +42,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what is left of each document without the 400-byte strings that occur twice."""
     rows = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    n_removed = F.aggregate(
+        "removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start
+    )
     return rows.select(
         "doc_id",
         (F.length("kept") + n_removed).alias("n_bytes"),
@@ -81,7 +83,8 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 largest inner products of every vector whose id is divisible by 20."""
     vectors = read_embeddings(spark, data_dir)
-    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(build_index(vectors), queries)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +107,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_findings(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Count and locate the personal data in each document, with a tagger learned from ``labelled``."""
+    """Count and locate each document's personal data, with a tagger taught by ``labelled``."""
     found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(labelled))
     return found.select("doc_id", *audit_columns(personal_data.BASE_KINDS))
 
@@ -129,7 +132,7 @@ def balanced_mixture(docs: DataFrame, budget: float, max_rate: float) -> Mixture
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces with their ids and a checksum. The folder defaults to ``$TOKENIZER_DIR``."""
+    """The packed pieces with ids and checksums. The folder defaults to ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_documents(docs, path, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select(

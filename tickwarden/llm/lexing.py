@@ -60,7 +60,7 @@ class Tokens(NamedTuple):
     spaced: np.ndarray
 
     def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of at least ``length`` (up to 8) characters, and hashes of that many of them."""
+        """The tokens of at least ``length`` (up to 8) characters, and hashes of as many."""
         long_enough = np.flatnonzero(self.end - self.start >= length)
         return long_enough, mixed(self.head[long_enough] & _LOW_BYTES[length], length)
 

@@ -96,8 +96,9 @@ def nearest_neighbours(
     blocks = queries.withColumn("block", _group("vec_id", n_blocks))
     blocks = blocks.withColumn("shard", _each(index.n_shards))
     shards = index.nodes.withColumn("block", _each(n_blocks))
-    sides = [_spread(side, n_blocks * index.n_shards, "width", "shard", "block") for side in (blocks, shards)]
-    hits = sides[0].cogroup(sides[1]).applyInArrow(search, _HITS)
+    visit, n_visits = ("width", "shard", "block"), n_blocks * index.n_shards
+    visits = _spread(blocks, n_visits, *visit).cogroup(_spread(shards, n_visits, *visit))
+    hits = visits.applyInArrow(search, _HITS)
 
     # One more than k is kept throughout, as the query's own row is dropped only at the end.
     merged = top_rows(hits, ["query_id"], [F.desc("score"), F.col("node")], k + 1, "rank")
@@ -143,6 +144,6 @@ def _each(count: int) -> Column:
 
 
 def _spread(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
-    """Group by the keys in many tasks. The groups are small but slow, so Spark must not merge them."""
+    """Group by the keys in many tasks. Groups are small but slow, so they must not be merged."""
     tasks = max(4 * n_groups, shuffle_partitions(rows.sparkSession))
     return rows.repartition(tasks, *keys).groupBy(*keys)

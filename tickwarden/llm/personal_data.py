@@ -37,7 +37,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 def fit_personal_data(
     labelled: DataFrame, bound: SampleBound = DEFAULT_BOUND, ridge: float = 0.1
 ) -> SpanTagger:
-    """Learn from rows of ``text`` and its ``spans`` (kind, start, end), on a sample within ``bound``.
+    """Learn from ``text`` and its ``spans`` (kind, start, end), on a sample within ``bound``.
 
     Null spans mean none, and a span with a null field is ignored. Without any, nothing is added.
     """

@@ -6,7 +6,7 @@ q-gram. Equal windows have the same least q-gram, so each bucket of pieces can b
 
 1. Hashes of the pieces are shuffled. A piece that is alone in its bucket is settled as unique.
 2. Identical pieces are settled as repeated, and one of them stands for all in the sort.
-3. The bytes of the unsettled buckets are fetched, and bucket-pointer refinement sorts their suffixes.
+3. The bytes of unsettled buckets are fetched, and bucket-pointer refinement sorts their suffixes.
 4. A bucket with too many distinct pieces for one task starts again at 1 with a longer q-gram. The
    last q-gram is the whole window, for which a bucket has one distinct piece.
 """
@@ -27,7 +27,8 @@ from tickwarden.session import shuffle_partitions
 from tickwarden.storage.scratch import stage
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
-_PIECES = f"{_KEY}, origin int, start int, n_windows int, bucket long, digest long, is_periodic boolean"
+_PLACE = f"{_KEY}, origin int, start int, n_windows int"
+_PIECES = f"{_PLACE}, bucket long, digest long, is_periodic boolean"
 _RUNS = f"{_KEY}, start long, end long"
 _REMOVAL = "removed array<struct<start: long, end: long>>, kept binary"
 _SORT_BYTES = 1 << 17
@@ -76,7 +77,8 @@ def _covered_runs(docs: DataFrame, length: int, max_bucket: int) -> DataFrame:
                 F.min(F.struct("key", "origin", "start", "n_windows")).alias("first"),
             )
         )
-        copies = join_summary(pieces, variants.where("is_copied"), ["bucket", "digest"], "left_semi")
+        copied = variants.where("is_copied")
+        copies = join_summary(pieces, copied, ["bucket", "digest"], "left_semi")
         start = (F.col("origin") + F.col("start")).cast("long")
         end = start + F.col("n_windows") + (length - 1)
         runs.append(copies.select("key", start.alias("start"), end.alias("end")))

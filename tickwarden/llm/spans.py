@@ -1,4 +1,4 @@
-"""Expressions on arrays of spans: structs with ``kind``, and ``start`` and ``end`` in code points."""
+"""Expressions on arrays of spans: structs of ``kind``, ``start`` and ``end``, in code points."""
 
 from collections.abc import Callable, Sequence
 

@@ -97,7 +97,7 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> np.nd
 
 
 def _bucket_pointers(suffixes: np.ndarray, keys: np.ndarray, size: int) -> tuple[np.ndarray, int]:
-    """The rank of each position's bucket among those with several suffixes, or 0; and their number."""
+    """Each position's rank among the buckets of several suffixes, or 0; and their number."""
     order = np.argsort(keys)
     opens = is_new(keys[order])
     is_shared = ~(opens & np.roll(opens, -1))

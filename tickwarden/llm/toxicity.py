@@ -29,7 +29,8 @@ from tickwarden.llm.training import (
     sigmoid,
 )
 
-SCORES = "score double, predicted int, offending array<struct<start: long, end: long, score: double>>"
+SENTENCE = "struct<start: long, end: long, score: double>"
+SCORES = f"score double, predicted int, offending array<{SENTENCE}>"
 DEFAULT_BOUND = SampleBound(max_rows=12_000, max_bytes=32 << 20)
 
 _SENTENCE_ENDS = mark_shapes(".!?\n")
@@ -126,7 +127,8 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         slope = np.where(is_toxic, 1 - 1 / chance, 1)
         by_sentence = slope[owner] * sigmoid(drive + _SENTENCE_BIAS)
         excess = roots**2 - _TRUSTED_WEIGHT * trust
-        by_weight = np.bincount(cue, by_sentence[sentence], len(cues)) + lasso + _PRIOR_PULL * excess
+        by_weight = np.bincount(cue, by_sentence[sentence], len(cues))
+        by_weight += lasso + _PRIOR_PULL * excess
         by_leak = slope.sum() * sigmoid(point[-1]) + drift
         penalty = lasso @ roots**2 + (_PRIOR_PULL * (excess @ excess) + drift**2) / 2
         return loss + penalty, np.append(2 * roots * by_weight, by_leak)

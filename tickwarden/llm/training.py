@@ -21,7 +21,7 @@ _LONGEST_MOVE = 5.0
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled rows, and the most bytes of their whole texts, that a model is fitted on."""
+    """The most labelled rows, and bytes of their whole texts, that a model is fitted on."""
 
     max_rows: int = 8_000
     max_bytes: int = 16 << 20
@@ -73,7 +73,9 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def minimize(objective: Objective, start: np.ndarray, max_steps: int, memory: int = 8) -> np.ndarray:
+def minimize(
+    objective: Objective, start: np.ndarray, max_steps: int, memory: int = 8
+) -> np.ndarray:
     """A minimum of a smooth function that returns its value and gradient, by L-BFGS."""
     point = start
     value, gradient = objective(point)
