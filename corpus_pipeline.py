@@ -33,7 +33,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a placeholder for its credentials and ``n_chars`` to match."""
     redacted = redact_secrets(docs, placeholder=PLACEHOLDER)
-    n_chars = F.when(F.col("text").contains(PLACEHOLDER), F.length("text")).otherwise(F.col("n_chars"))
+    is_changed = F.col("text").contains(PLACEHOLDER)
+    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars)
 
 
@@ -57,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, keeping each result as Parquet in the shared work folder."""
+    """Apply all stages to ``documents``, keeping each result as Parquet in the work folder."""
     docs = read_documents(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
