@@ -63,7 +63,10 @@ def drop_near_duplicates(
     """
     groups = _groups(_fingerprinted(docs, shingle_words), max_distance, max_bucket)
     key, tie, rank = (spare_name(docs, name) for name in ("key", "tie", "rank"))
-    leaders = groups.where("fingerprint = root").select(F.col("leader.key").alias(key))
+    # Read back from Parquet, the hash counts as nullable. The cast that this puts on the other side
+    # of the join would shuffle the texts a second time.
+    leader = F.struct("leader.key.doc_id", F.zeroifnull("leader.key.text_hash").alias("text_hash"))
+    leaders = groups.where("fingerprint = root").select(leader.alias(key))
     keyed = docs.select("*", row_key().alias(key), F.xxhash64(F.to_json(F.struct("*"))).alias(tie))
     once = top_rows(keyed, [key], [F.col(tie)], 1, rank)
     return once.join(leaders, key, "left_semi").drop(key, tie, rank)
