@@ -158,7 +158,7 @@ def fit_tagger(texts: pa.Array, spans: Sequence[Sequence[Mapping]], ridge: float
 
 
 def _features(tokens: Tokens) -> Iterator[np.ndarray]:
-    """A hash per token for each template: runs of the shapes around it, and nearby words."""
+    """A hash per token for each template: shapes, nearby words, and whether it repeats one."""
     places = np.arange(len(tokens.text)) + _CONTEXT * (tokens.text + 1)
 
     def around(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -172,8 +172,9 @@ def _features(tokens: Tokens) -> Iterator[np.ndarray]:
         shifts = range(first, last + 1)
         return sum(shape[shift] << np.uint64(10 * (shift - first)) for shift in shifts)
 
+    is_echo = (word[0] == word[-1]) | (word[0] == word[-3]) & (word[-1] == word[2])
     templates = [
-        tokens.shape,
+        2 * tokens.shape + is_echo,
         run(-1, 0),
         run(0, 1),
         run(-1, 1),
