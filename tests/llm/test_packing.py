@@ -61,7 +61,7 @@ def test_documents_are_cut_only_where_needed(lengths, max_slack, windows):
 def test_remembering_words_changes_no_id(name):
     draw = random.Random(1)
     fragments = [
-        *"aΣİ \n\t\x0b\x1c\x85\xa0\u0301.'😀7", "'s", "word", "<|startoftext|>", "<|endoftext|>"
+        *"aΣİ \n\t\x0b\x1c\x85\xa0\u0301.,!'😀7", "'s", "word", "<|startoftext|>", "<|endoftext|>"
     ]
     encoder = Encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
     for choice in (fragments[:-2], fragments):

@@ -8,13 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickwarden.llm.batches import slices
+from tickwarden.llm.batches import flat_bytes, slices
 
 ID_BYTES = 4
 
-_MAX_KNOWN_WORDS = 1_500_000
+_MAX_KNOWN_WORDS = 1_200_000
 # The known words are hashed again for every lookup, so one must cover a good deal of text.
-_LOOKUP_BYTES = 12 << 20
+_LOOKUP_BYTES = 8 << 20
 _WORDS_PER_CALL = 256
 _TEXTS_AT_ONCE = 256
 
@@ -24,11 +24,26 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut each text before every run of white space, and between a letter and a comma or stop."""
+    data, bounds = flat_bytes(texts)
+    is_space = (data == ord(" ")) | (data == ord("\n"))
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_stop = (data == ord(",")) | (data == ord("."))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_stop[1:] & is_letter[:-1])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(cuts, bounds), pa.int32()), words)
+
+
 class Encoder:
     """A tokenizer of the ``tokenizers`` library, made from the text of its JSON file.
 
-    If the tokenizer drops white space, a text's ids are those of its words end to end. Each
-    distinct word is then encoded once and remembered, which gives the same ids much sooner.
+    If the tokenizer drops white space and keeps punctuation apart from letters, a text's ids are
+    those of its words end to end. Each distinct word is then encoded once and remembered, which
+    gives the same ids much sooner.
     """
 
     def __init__(self, definition: str):
@@ -60,8 +75,8 @@ class Encoder:
 
     def _find_separator(self) -> tuple[str, int] | None:
         """A special token to put between words, if words can be encoded apart from each other."""
-        probe = "One  two,\n\n3 's\tfour . \r\n(five) "
-        whole, *words = self._encode_whole([probe, *probe.split()])
+        parts = ["One", "two", ",", "3", "'s", "four", ".", "com", "(five", "...)"]
+        whole, *words = self._encode_whole(["One  two,\n\n3 's\tfour.com \r\n(five...) ", *parts])
         added = sorted(self._tokenizer.get_added_tokens_decoder().items())
         usable = [(token.content, number) for number, token in added if token.special]
         return usable[0] if usable and whole == b"".join(words) else None
@@ -70,15 +85,23 @@ class Encoder:
         """Each text's words as positions among the known ones, after learning the new ones."""
         if len(self._words) > _MAX_KNOWN_WORDS:
             self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        n_known = len(self._words)
-        new, positions = numbered.dictionary[n_known:], numbered.indices[n_known:]
-        pa.default_memory_pool().release_unused()
-        groups = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        split = split_words(texts)
+        words = split.flatten().dictionary_encode()
+        # Probing the few words at hand with all known ones needs only a small hash table.
+        at_hand = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        positions = np.full(len(words.dictionary), -1, np.int32)
+        positions[at_hand[at_hand >= 0]] = np.flatnonzero(at_hand >= 0)
+        new = np.flatnonzero(positions < 0)
+        positions[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.dictionary.take(new))
+        return pa.ListArray.from_arrays(split.offsets, positions[words.indices.to_numpy()])
+
+    def _learn(self, words: pa.Array) -> None:
+        groups = (words.slice(at, _WORDS_PER_CALL) for at in range(0, len(words), _WORDS_PER_CALL))
         learned = [pa.array(self._encode_words(group.to_pylist()), pa.binary()) for group in groups]
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *learned])
-        return pa.ListArray.from_arrays(split.offsets, positions)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        pa.default_memory_pool().release_unused()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode the words in one call and cut at the separators, unless a word holds one."""

@@ -51,7 +51,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     max_slack: int = 8,
-    shard_bytes: int = 80 << 20,
+    shard_bytes: int = 96 << 20,
 ) -> DataFrame:
     """A row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and its ``ids``.
 
