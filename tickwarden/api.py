@@ -3,14 +3,24 @@
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwarden.functions.clock import date_of, minutes
 from tickwarden.operators import access
 from tickwarden.operators.legs import LEGS, futures_leg
 from tickwarden.storage.warehouse import Warehouse
 
+_REQUEST = pa.schema(
+    {
+        **dict.fromkeys(("request_id", "batch_id"), pa.int64()),
+        "symbol": pa.string(),
+        **dict.fromkeys(("req_ts", "end_ts"), pa.timestamp("us")),
+    }
+)
+
 
 class MarketData:
     """Lookups on the views of a warehouse, for one request or for a whole table of them.
@@ -71,14 +81,11 @@ class MarketData:
     def _ask(
         self, api_name: str, symbol: str, times: list[datetime], end: datetime | None = None
     ) -> DataFrame:
-        """Answer literal requests. Times travel as text, so that no time zone touches them."""
-        texts = F.split(F.lit(",".join(ts.isoformat() for ts in times) or None), ",")
-        requests = self._spark.sql("SELECT 0L AS batch_id").select(
-            "batch_id",
-            F.lit(symbol).alias("symbol"),
-            F.lit(end and end.isoformat()).cast("timestamp_ntz").alias("end_ts"),
-            F.posexplode(texts.cast("array<timestamp_ntz>")).alias("request_id", "req_ts"),
-        )
+        """Answer requests that are given as Python values."""
+        request = {"batch_id": 0, "symbol": symbol, "end_ts": end}
+        rows = [{**request, "request_id": number, "req_ts": ts} for number, ts in enumerate(times)]
+        schema = from_arrow_schema(_REQUEST, prefer_timestamp_ntz=True)
+        requests = self._spark.createDataFrame(pa.Table.from_pylist(rows, _REQUEST), schema)
         days = F.lit(False)
         if times:
             earliest = min(times) - timedelta(minutes=access.LOOKBACK_MINUTES)

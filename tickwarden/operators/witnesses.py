@@ -16,6 +16,7 @@ from tickwarden.functions.parity import ParityModel
 from tickwarden.functions.prices import is_call
 from tickwarden.operators.chain import pair_keys, pairable
 from tickwarden.operators.frames import INSTANT, join_summary
+from tickwarden.session import shuffle_partitions
 from tickwarden.storage.scratch import stage
 
 # Far more than the relative rounding error of the parity formulas.
@@ -23,11 +24,17 @@ _ROUNDING = 1e-9
 
 
 def confirmed(suspects: DataFrame, quotes: DataFrame, model: ParityModel) -> DataFrame:
-    """The suspects against whose ``market`` a pair testifies, once or more each."""
-    suspects = stage(suspects)
-    keys = pair_keys(model.match_expiry)
+    """The suspects against whose ``market`` a pair testifies, once or more each.
+
+    Suspects are salted, so a minute with many of them and many strikes is shared between tasks.
+    """
+    tasks = shuffle_partitions(quotes.sparkSession)
+    suspects = stage(suspects.withColumn("salt", F.pmod(F.hash(*suspects.columns), F.lit(tasks))))
+    keys, salted = pair_keys(model.match_expiry), [*INSTANT, "salt"]
     prices = _outermost_prices(quotes, _scales(suspects, model), keys)
-    calls = prices.where("is_call").select(*keys, "band_width", F.col("price").alias("call"))
+    calls = prices.where("is_call").select(
+        *keys, "band_width", F.col("price").alias("call"), F.explode("salts").alias("salt")
+    )
     puts = prices.where("NOT is_call").select(
         *keys, _band(F.col("price")).alias("band"), F.col("price").alias("put")
     )
@@ -36,7 +43,8 @@ def confirmed(suspects: DataFrame, quotes: DataFrame, model: ParityModel) -> Dat
     fair, margin = model.fair_synthetic(trusted), F.col("band_width") / 4
     bands = F.array(*[_band(F.col("call") - (fair + edge)) for edge in (margin, -margin)])
     return (
-        suspects.join(calls, INSTANT)
+        suspects.repartition(tasks, *salted)
+        .join(calls.repartition(tasks, *salted), salted)
         .withColumn("band", F.explode(F.array_distinct(bands)))
         .join(puts, [*keys, "band"])
         .withColumn("synthetic", F.expr("call - put"))
@@ -57,6 +65,7 @@ def _scales(suspects: DataFrame, model: ParityModel) -> DataFrame:
             F.max(limit).alias("limit"),
             F.max(level).alias("level"),
             F.max(discount).alias("discount"),
+            F.sort_array(F.collect_set("salt")).alias("salts"),
         )
     )
 
@@ -71,6 +80,7 @@ def _outermost_prices(quotes: DataFrame, scales: DataFrame, keys: list[str]) ->
         join_summary(pairable(quotes).where(price.isNotNull()), scales, INSTANT)
         .groupBy(
             *keys,
+            "salts",
             is_call().alias("is_call"),
             (4 * (F.col("limit") + noise)).alias("band_width"),
             cell.alias("cell"),
