@@ -10,8 +10,8 @@ from tickwarden.storage.scratch import stage
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every linked node that is not the smallest of its component.
 
-    ``links`` has distinct rows ``low < high``. The rounds are logarithmic in the size of a
-    component, and a hub costs only a partial aggregate and a join that Spark can split.
+    ``links`` has distinct rows ``low < high``. The steps needed grow with the logarithm of a
+    component's size, and a hub costs only a partial aggregate and a join that Spark can split.
     """
     links = stage(links)
     while not _are_stars(links):

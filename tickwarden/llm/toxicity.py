@@ -34,11 +34,12 @@ SCORES = f"score double, predicted int, offending array<{SENTENCE}>"
 DEFAULT_BOUND = SampleBound(max_rows=12_000, max_bytes=32 << 20)
 
 _SENTENCE_ENDS = mark_shapes(".!?\n")
-_SENTENCE_BIAS = -6.0
+_SENTENCE_BIAS = -3.0
 _LEAK_PRIOR = -4.0
 _STEM_LENGTHS = (4, 5, 6, 7)
-_TRUSTED_WEIGHT = 3.5
+_TRUSTED_WEIGHT = 1.5
 _PRIOR_PULL = 0.1
+_LASSO = 0.5
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
     if not len(cues):
         return ToxicityModel(cues, np.zeros(0), float(np.exp(_LEAK_PRIOR)))
     sentence, cue, owner = _bags(texts, cues)
-    lasso = 2 * (1 - trust)
+    lasso = _LASSO * (1 - trust)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         roots, leak, drift = point[:-1], np.logaddexp(0, point[-1]), point[-1] - _LEAK_PRIOR
