@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from tests.compare import assert_matches_definition
+from tests.rows import at, write_files, write_tables
 from tickwarden.catalog import jobs
 from tickwarden.cli import main
 
@@ -26,6 +27,19 @@ def test_run_stores_output_and_saves_the_result(spark, dirty_dir, tmp_path):
         assert len(written[row.api_name].split(".")[1]) <= 3
 
 
+def test_a_plain_folder_is_audited(spark, tmp_path):
+    contents = {
+        "vendor/spot/ABC/day.csv": b"header\n2026-03-23 09:15:00,1,1,1,1,1\n",
+        "calendar.csv": b"date,is_trading_day,start,end\n2026-03-23,True,09:15,09:16\n",
+    }
+    root, data_dir = write_files(tmp_path, contents), write_tables(tmp_path / "raw")
+    inputs = [
+        "--source", f"{root}/vendor", "--calendar", f"{root}/calendar.csv", "--data", data_dir
+    ]
+    assert main(["audit", *inputs, "--out", f"{root}/out"]) == 0
+    assert [gap.ts for gap in spark.read.parquet(f"{root}/out/vendor_gaps").collect()] == [at(1)]
+
+
 def test_serving_without_a_warehouse_fails_clearly(spark, dirty_dir, tmp_path, caplog):
     arguments = ["--warehouse", str(tmp_path), "--data", dirty_dir, "--answers", f"{tmp_path}/out"]
     assert main(["serve", *arguments]) == 1

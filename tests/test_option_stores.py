@@ -22,6 +22,11 @@ def test_compacting_the_sample(spark, sample_dir):
     assert assert_matches_definition(groups.drop("file_no"), "compacted_row_groups", sample_dir)
 
 
+def test_compacting_crowded_folders(spark, dirty_dir, tiny_groups):
+    groups = compaction.compact_option_store(spark, dirty_dir).drop("file_no")
+    assert assert_matches_definition(groups, "compacted_row_groups", dirty_dir)
+
+
 def test_compacting_nothing(spark, tmp_path):
     assert compaction.compact_option_store(spark, write_tables(tmp_path)).collect() == []
 

@@ -39,7 +39,7 @@ def small_batches(spark):
 
 @pytest.mark.parametrize("piece_bytes", [10, 700, 10**6])
 def test_lines_checksums_and_arrival_do_not_depend_on_the_pieces(spark, tmp_path, piece_bytes):
-    files = folder.survey(spark, write_files(tmp_path / "from vendor%20", CONTENTS), piece_bytes)
+    files = folder.inventory(spark, write_files(tmp_path / "from vendor%20", CONTENTS), piece_bytes)
     assert sorted(folder.read_lines(files).collect()) == sorted(
         (name, number, line)
         for name, content in CONTENTS.items()
@@ -58,7 +58,7 @@ def test_landed_files_read_back_unchanged(spark, small_batches):
     paths = ["spot/_A/.b.csv", "spot/a=b c+~*%2F:ü/x.csv", "../up.csv", "/top.csv", "top.csv"]
     paths += ["top.csv/inside.csv", f"spot/{'long' * 90}.csv"]
     lines = frame(spark, "vendor_lines", [line for path in paths for line in delivery(path, texts)])
-    files = folder.survey(spark, folder.land_files(lines))
+    files = folder.inventory(spark, folder.land_files(lines))
     assert_same_rows(folder.read_lines(files), lines.where("line_text != ''").drop("delivered_at"))
     assert_same_rows(manifest_of_files(files), manifest_of_lines(lines))
     assert column(files.where("name = file_path"), "name", "name") == ["spot/_A/.b.csv", "top.csv"]
@@ -67,13 +67,13 @@ def test_landed_files_read_back_unchanged(spark, small_batches):
 def test_landing_keeps_line_numbers_across_gaps(spark):
     lines = frame(spark, "vendor_lines", delivery("aux/vix.csv", "abcdefghijkl"))
     lines = lines.where("line_no IN (2, 4, 5, 13)").drop("delivered_at")
-    assert_same_rows(folder.read_lines(folder.survey(spark, folder.land_files(lines))), lines)
+    assert_same_rows(folder.read_lines(folder.inventory(spark, folder.land_files(lines))), lines)
 
 
 def test_what_cannot_be_read_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        folder.survey(spark, str(tmp_path / "missing"))
-    files = folder.survey(spark, write_files(tmp_path, CONTENTS))
+        folder.inventory(spark, str(tmp_path / "missing"))
+    files = folder.inventory(spark, write_files(tmp_path, CONTENTS))
     write_files(tmp_path, {"spot/A/marked.csv": b"cut short"})
     with pytest.raises(PythonException, match="has changed"):
         folder.read_lines(files).collect()
@@ -116,7 +116,7 @@ def test_a_side_is_any_text_unchanged(spark):
 
 
 def test_parsing_one_format_opens_no_other_files(spark, tmp_path):
-    files = folder.survey(spark, write_files(tmp_path, CONTENTS))
+    files = folder.inventory(spark, write_files(tmp_path, CONTENTS))
     write_files(tmp_path, dict.fromkeys(CONTENTS, b""))
     assert parse_files(files, OPTIONS_CSV).collect() == []
 
@@ -124,7 +124,7 @@ def test_parsing_one_format_opens_no_other_files(spark, tmp_path):
 def test_arrival_follows_path_and_line(spark, tmp_path, tiny_groups):
     symbols = ["A", "A-B", "A0", "a"]
     contents = {f"spot/{name}/{day}.csv": b"x\n" * day for name in symbols for day in range(1, 12)}
-    files = folder.survey(spark, write_files(tmp_path, CONTENTS | contents))
+    files = folder.inventory(spark, write_files(tmp_path, CONTENTS | contents))
     numbered = folder.read_lines(arrival_offsets(files))
     rows = sorted(numbered.where("file_path LIKE 'spot/%'").collect())
     arrivals = [row.offset + row.line_no for row in rows]

@@ -25,7 +25,7 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def arrival_offsets(files: DataFrame) -> DataFrame:
-    """Give surveyed files the ``offset`` that turns line numbers into a feed's order of arrival.
+    """Give each file the ``offset`` that turns line numbers into a feed's order of arrival.
 
     Files count in byte order of their paths, so the order in which they are listed is immaterial.
     """

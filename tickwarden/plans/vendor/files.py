@@ -24,7 +24,7 @@ def _read_files(
     spark: SparkSession, data_dir: str, out_dir: str | None, *formats: CsvFormat
 ) -> DataFrame:
     """Lay the deliveries out as CSV files, parse them, and quarantine the bad lines."""
-    files = folder.survey(spark, folder.land_files(read_latest(spark, data_dir, *formats)))
+    files = folder.inventory(spark, folder.land_files(read_latest(spark, data_dir, *formats)))
     parsed = stage(union_all(parse_files(files, csv) for csv in formats))
     Warehouse.at(spark, out_dir)["quarantine_lines"].overwrite(rejected_lines(parsed))
     return parsed.drop("line_text", "reason")

@@ -66,7 +66,7 @@ def audit_folder(
     """
     calendar = read_calendar_csv(spark, calendar_path)
     with temporary_stages(spark):
-        feeds, bad_lines = read_files(folder.survey(spark, source_dir), _MARKET_FORMATS)
+        feeds, bad_lines = read_files(folder.inventory(spark, source_dir), _MARKET_FORMATS)
         sessions = {
             "spot": trading_sessions(calendar),
             "futures": trading_sessions(calendar, before_minute=MARKET_CLOSE_MINUTE),

@@ -33,7 +33,7 @@ def ingest_folder(spark: SparkSession, source_dir: str, warehouse_dir: str) -> W
     """
     warehouse, started = Warehouse(spark, warehouse_dir), time.monotonic()
     with reporting_failure(warehouse), temporary_stages(spark):
-        files = folder.survey(spark, source_dir)
+        files = folder.inventory(spark, source_dir)
         feeds, bad_lines = read_files(files, FORMATS)
         *markets, flows = feeds.values()
         with warehouse.building():

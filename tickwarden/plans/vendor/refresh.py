@@ -95,7 +95,7 @@ def refresh_folder(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     with reporting_failure(warehouse), temporary_stages(spark):
         for name in TABLES:
             warehouse[name].recover()
-        offered, known = folder.survey(spark, source_dir), warehouse["manifest"].read()
+        offered, known = folder.inventory(spark, source_dir), warehouse["manifest"].read()
         changed = stage(offered.join(known, ["file_path", "sha256"], "left_anti"))
         with warehouse.building("refreshing", then="refreshable"):
             if not changed.isEmpty():

@@ -94,7 +94,7 @@ def parse_lines(lines: DataFrame, csv: CsvFormat) -> DataFrame:
 
 
 def parse_files(files: DataFrame, csv: CsvFormat) -> DataFrame:
-    """As ``parse_lines``, for the files of a surveyed folder. No other format's file is opened."""
+    """As ``parse_lines``, for the files of an inventory. No other format's file is opened."""
     return _parse(read_lines(csv.select_files(files)), csv)
 
 

@@ -1,7 +1,7 @@
 """Reading a source folder as numbered lines, and laying deliveries out as such a folder.
 
-There is one way for files of every size. A survey streams through each file for its checksum and
-notes where it can be cut into *pieces* of whole lines. Any task can then read any piece.
+There is one way for files of every size. An inventory streams through each file for its checksum,
+noting where it can be cut into *pieces* of whole lines. Any task can then read any piece.
 """
 
 from functools import partial
@@ -23,7 +23,7 @@ PIECE_BYTES = 8 * 2**20
 # Starting a task that runs Python costs about as much as parsing this many bytes.
 _LEAST_TASK_BYTES = 2**20
 _PIECE = pa.struct(dict.fromkeys(("start", "length", "first_line"), pa.int64()))
-_SURVEY = pa.schema(
+_INVENTORY = pa.schema(
     {
         **dict.fromkeys(("file_path", "root", "name", "sha256"), pa.string()),
         **dict.fromkeys(("n_bytes", "n_lines"), pa.int64()),
@@ -55,7 +55,7 @@ def land_files(lines: DataFrame) -> str:
     return source_dir
 
 
-def survey(spark: SparkSession, source_dir: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def inventory(spark: SparkSession, source_dir: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """A row for every CSV file below a folder, whatever its name and even if it is empty.
 
     It has ``file_path``, ``sha256``, ``n_bytes``, ``n_lines`` and what ``read_lines`` needs. A file
@@ -68,21 +68,21 @@ def survey(spark: SparkSession, source_dir: str, piece_bytes: int = PIECE_BYTES)
     feeds = [entry.path for entry in entries if entry.type == fs.FileType.Directory]
     names = [entry.path for feed in feeds for entry in folder.get_file_info(fs.FileSelector(feed))]
     names += raw_files.csv_names(entries)
-    measure = partial(raw_files.measure_files, root, piece_bytes, _SURVEY)
+    measure = partial(raw_files.measure_files, root, piece_bytes, _INVENTORY)
     return stage(
         spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
         .mapInArrow(partial(raw_files.list_below, root), "name string")
         .repartition(tasks, "name")
-        .mapInArrow(measure, from_arrow_schema(_SURVEY))
+        .mapInArrow(measure, from_arrow_schema(_INVENTORY))
     )
 
 
 def read_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines of surveyed files, as ``line_no`` (from 1) and ``line_text``.
+    """The non-empty lines of an inventory's files, as ``line_no`` (from 1) and ``line_text``.
 
-    ``file_path`` and any columns that were added to the survey are repeated on each line.
+    ``file_path`` and any columns that were added to the inventory are repeated on each line.
     """
-    carried = ["file_path", *(name for name in files.columns if name not in _SURVEY.names)]
+    carried = ["file_path", *(name for name in files.columns if name not in _INVENTORY.names)]
     pieces = files.select(*carried, "root", "name", F.inline("pieces"))
     schema = pieces.select(*carried, "first_line", F.lit(b"").alias("content")).schema
     texts = F.split(F.col("content").cast("string"), "\n")

@@ -12,7 +12,7 @@ def csv_files(rows: DataFrame) -> DataFrame:
 
 
 def manifest_of_files(files: DataFrame) -> DataFrame:
-    """The manifest of files whose checksums are known, as those of a surveyed folder are."""
+    """The manifest of files whose checksums are known, as those of an inventory are."""
     name = F.substring_index("file_path", "/", -1).alias("file_name")
     return files.select("file_path", name, "sha256", "n_bytes")
 

@@ -129,7 +129,7 @@ def read_ranges(batches: Batches) -> Batches:
             with folders[root].open_input_file(name) as file:
                 content = file.read_at(length, start)
             if len(content) != length:
-                raise OSError(f"{name} has changed since its folder was surveyed.")
+                raise OSError(f"{name} has changed since the inventory was taken.")
             yield carried.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
 
 
