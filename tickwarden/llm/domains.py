@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.llm.features import FEATURE_BITS, Features, text_features
+from tickwarden.llm.features import Features, text_features, widened
 from tickwarden.llm.training import (
     SampleBound,
     collect_examples,
@@ -48,9 +48,9 @@ def fit_domains(
     names = tuple(domains)
     named = labels.where(F.col("label").isin(list(names)))
     examples = collect_examples(labelled_texts(docs, named, bound), bound)
-    features = text_features(examples.texts)
+    features, columns = text_features(examples.texts).narrowed()
     truth = np.eye(len(names))[[names.index(label) for label in examples.labels.to_pylist()]]
-    shape = len(names), (1 << FEATURE_BITS) + 1
+    shape = len(names), features.width + 1
 
     def unpacked(point: np.ndarray) -> DomainModel:
         table = point.reshape(shape)
@@ -62,5 +62,5 @@ def fit_domains(
         loss = -(truth * np.log(np.maximum(chances, 1e-300))).sum() + ridge / 2 * (point @ point)
         return loss, np.ravel(slopes) + ridge * point
 
-    fitted = minimize(objective, np.zeros(shape).ravel(), max_steps=25, memory=4)
-    return unpacked(fitted.astype(np.float32))
+    fitted = unpacked(minimize(objective, np.zeros(shape).ravel(), max_steps=25, memory=4))
+    return DomainModel(names, widened(fitted.weights, columns), fitted.biases.copy())

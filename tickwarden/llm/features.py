@@ -13,12 +13,13 @@ FEATURE_BITS = 18
 
 
 class Features(NamedTuple):
-    """A sparse matrix with a row per text and ``2 ** FEATURE_BITS`` columns, and word counts."""
+    """A sparse matrix with a row per text and ``width`` columns, and each text's word count."""
 
     row: np.ndarray
     column: np.ndarray
     value: np.ndarray
     n_words: np.ndarray
+    width: int = 1 << FEATURE_BITS
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each text's features."""
@@ -26,7 +27,22 @@ class Features(NamedTuple):
 
     def pulled_back(self, slopes: np.ndarray) -> np.ndarray:
         """The gradient for the weights, given that for each result of ``times``."""
-        return np.bincount(self.column, slopes[self.row] * self.value, 1 << FEATURE_BITS)
+        return np.bincount(self.column, slopes[self.row] * self.value, self.width)
+
+    def narrowed(self) -> tuple["Features", np.ndarray]:
+        """Only the columns that several texts use, for fitting; and which columns those are."""
+        is_used = np.bincount(self.column, minlength=self.width) > 1
+        kept, columns = is_used[self.column], np.flatnonzero(is_used)
+        column = (np.cumsum(is_used) - 1)[self.column[kept]]
+        narrow = Features(self.row[kept], column, self.value[kept], self.n_words, len(columns))
+        return narrow, columns
+
+
+def widened(weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Weights that were fitted on narrowed features, as weights for all of them."""
+    wide = np.zeros((*weights.shape[:-1], 1 << FEATURE_BITS), np.float32)
+    wide[..., columns] = weights
+    return wide
 
 
 def text_features(texts: pa.Array) -> Features:
@@ -54,5 +70,8 @@ def _slice_features(texts: pa.Array) -> Features:
 
 def _stacked(parts: Sequence[Features]) -> Features:
     first_rows = np.cumsum([0, *(len(part.n_words) for part in parts)])
-    shifted = [part._replace(row=part.row + first) for part, first in zip(parts, first_rows)]
+    shifted = [
+        (part.row + first, part.column, part.value, part.n_words)
+        for part, first in zip(parts, first_rows)
+    ]
     return Features(*map(np.concatenate, zip(*shifted)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.llm.batches import annotate
-from tickwarden.llm.features import FEATURE_BITS, Features, text_features
+from tickwarden.llm.features import Features, text_features, widened
 from tickwarden.llm.training import (
     SampleBound,
     collect_examples,
@@ -87,7 +87,8 @@ def fit_cumulative_link(
     featureless example of each grade keeps them finite when a grade never occurs.
     """
     grades = np.append(grades, np.arange(n_grades))
-    n_weights = 1 << FEATURE_BITS
+    features, columns = features.narrowed()
+    n_weights = features.width
 
     def unpacked(point: np.ndarray) -> OrdinalModel:
         gaps = np.logaddexp(0, point[n_weights + 1 :])
@@ -107,4 +108,5 @@ def fit_cumulative_link(
         loss = -np.log(chance).sum() + ridge / 2 * (model.weights @ model.weights)
         return loss, np.append(by_weight, by_gap)
 
-    return unpacked(minimize(objective, np.zeros(n_weights + n_grades - 1), max_steps=80))
+    fitted = unpacked(minimize(objective, np.zeros(n_weights + n_grades - 1), max_steps=80))
+    return OrdinalModel(widened(fitted.weights, columns), fitted.thresholds)
