@@ -13,7 +13,7 @@ import pytest
 from tests.rows import at, data_files, frame, spot_bar
 from tickwarden.concurrency import run_together
 from tickwarden.operators.frames import dated
-from tickwarden.storage.scratch import shared_root, stage, temporary_stages
+from tickwarden.storage.scratch import shared_root, stage, stage_result, temporary_stages
 from tickwarden.storage.table import Layout, Table
 from tickwarden.storage.warehouse import Warehouse
 
@@ -103,6 +103,17 @@ def test_stages_lie_in_the_shared_folder_and_end_with_their_block(spark):
     assert ids(lasting) == [0, 1, 2]
 
 
+def test_a_staged_result_outlives_the_stages_behind_it(spark):
+    behind = []
+
+    def compute():
+        behind.append(stage(spark.range(3)))
+        return behind[0].where("id > 0")
+
+    assert ids(stage_result(spark, compute)) == [1, 2]
+    assert not Path(urlparse(behind[0].inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})

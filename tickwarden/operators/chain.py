@@ -103,7 +103,7 @@ def synthetic_changes(quotes: DataFrame, census: Census | None = None) -> DataFr
         .where("n_calls > 0 AND n_puts > 0")
         .withColumn("last_pair", F.expr("close_px - last_put"))
     )
-    # Within a snapshot, puts precede calls.
+    # Within a snapshot, puts precede calls. A step opens a call if it leads to its first pair.
     placed = strikes.with_previous(paired, previous).selectExpr(
         *STRIKE_INSTANT,
         "is_call",

@@ -9,6 +9,7 @@ from tickwarden.operators.frames import labelled_union
 from tickwarden.plans.warehouse.steps import store_quarantine
 from tickwarden.sources.schemas import FUTURES_FIELDS, OPTION_FIELDS, SPOT_FIELDS
 from tickwarden.sources.tables import read_feeds, read_markets, read_table
+from tickwarden.storage.scratch import stage_result
 from tickwarden.storage.warehouse import Warehouse
 
 
@@ -49,20 +50,28 @@ def triangulate_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes at which, after repair, the level of spot alone or futures alone is wrong."""
     markets = read_markets(spark, data_dir)
     census = triangulation.take_census(spot=markets.spot, futures=markets.futures)
-    spot, futures = triangulation.repair_bars(markets.spot, markets.futures, census, whole=())
-    return triangulation.parity_findings(markets._replace(spot=spot, futures=futures))
+
+    def findings() -> DataFrame:
+        spot, futures = triangulation.repair_bars(markets.spot, markets.futures, census, whole=())
+        return triangulation.parity_findings(markets._replace(spot=spot, futures=futures))
+
+    return stage_result(spark, findings)
 
 
 def triangulate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes at which, after repair, spot jumps and neither futures nor options follow."""
     feeds = read_feeds(spark, data_dir)
     census = triangulation.take_census(**feeds)
-    (spot, futures), chain_moves = run_together(
-        spark,
-        lambda: triangulation.repair_bars(feeds["spot"], feeds["futures"], census, whole=()),
-        lambda: synthetic_delta(feeds["options"], census["options"]),
-    )
-    return triangulation.delta_findings(spot, futures, chain_moves, census)
+
+    def findings() -> DataFrame:
+        (spot, futures), chain_moves = run_together(
+            spark,
+            lambda: triangulation.repair_bars(feeds["spot"], feeds["futures"], census, whole=()),
+            lambda: synthetic_delta(feeds["options"], census["options"]),
+        )
+        return triangulation.delta_findings(spot, futures, chain_moves, census)
+
+    return stage_result(spark, findings)
 
 
 def validate_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:

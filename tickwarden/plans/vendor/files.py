@@ -8,7 +8,7 @@ from tickwarden.sources import csv_formats, folder
 from tickwarden.sources.csv_formats import CsvFormat, parse_files, rejected_lines
 from tickwarden.sources.manifest import manifest_of_lines
 from tickwarden.sources.tables import read_table
-from tickwarden.storage.scratch import stage
+from tickwarden.storage.scratch import stage_result
 from tickwarden.storage.warehouse import Warehouse
 
 
@@ -24,8 +24,12 @@ def _read_files(
     spark: SparkSession, data_dir: str, out_dir: str | None, *formats: CsvFormat
 ) -> DataFrame:
     """Lay the deliveries out as CSV files, parse them, and quarantine the bad lines."""
-    files = folder.inventory(spark, folder.land_files(read_latest(spark, data_dir, *formats)))
-    parsed = stage(union_all(parse_files(files, csv) for csv in formats))
+
+    def parse() -> DataFrame:
+        files = folder.inventory(spark, folder.land_files(read_latest(spark, data_dir, *formats)))
+        return union_all(parse_files(files, csv) for csv in formats)
+
+    parsed = stage_result(spark, parse)
     Warehouse.at(spark, out_dir)["quarantine_lines"].overwrite(rejected_lines(parsed))
     return parsed.drop("line_text", "reason")
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,7 +57,17 @@ def stage(rows: DataFrame) -> DataFrame:
     Readers of the result survive the loss of an executor, scan only the columns they need, and
     are planned by its true size.
     """
-    path = temporary_folder(rows.sparkSession, "stage")
+    return _staged_at(temporary_folder(rows.sparkSession, "stage"), rows)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and at once remove the stages that it made on the way."""
+    path = temporary_folder(spark, "stage")
+    with temporary_stages(spark):
+        return _staged_at(path, compute())
+
+
+def _staged_at(path: str, rows: DataFrame) -> DataFrame:
     parquet_writer(rows, "snappy").save(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
