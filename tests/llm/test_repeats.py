@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.brute_force import repeated_ranges
 from tests.llm.corpus import documents, odd_rows, prose
 from tickwarden.llm.repeats import remove_repeats
-from tickwarden.llm.suffixes import cut_pieces, repeated_windows
+from tickwarden.llm.suffixes import SuffixArray, cut_pieces, repeated_windows
 
 SMALL_TEXTS = st.lists(st.text("ab\0", max_size=60).map(str.encode), min_size=1, max_size=5)
 
@@ -35,6 +35,22 @@ def assert_exact(rows, length):
         assert row.kept == b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+@settings(deadline=None, database=None)
+@given(SMALL_TEXTS, st.integers(1, 60), st.integers(1, 40))
+def test_suffixes_are_sorted_however_the_buckets_take_turns(texts, length, turn_bytes):
+    data, _ = flat([b"a", *texts, *texts[:2]])
+    array = SuffixArray(data, length, np.arange(len(data))[::-1] // turn_bytes)
+    ring = np.resize(data, len(data) + length).tobytes()
+    starts = [ring[at : at + length] for at in range(len(data))]
+    assert [starts[at] for at in array.order] == sorted(starts)
+
+
+def test_windows_repeat_even_if_finished_pointers_tell_their_suffixes_apart():
+    passage = random.Random(1).randbytes(330)
+    data, bounds = flat([passage + b"x" * 99, passage + b"y" * 99])
+    assert repeated_windows(data, bounds, 300).tolist() == [*range(31), *range(429, 460)]
+
+
 @settings(deadline=None, database=None)
 @given(SMALL_TEXTS, st.integers(1, 30))
 def test_refinement_finds_the_repeated_windows(texts, length):

@@ -5,12 +5,15 @@ from typing import NamedTuple
 
 import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tickwarden.llm.batches import is_new, ranges
+from tickwarden.llm.batches import is_new, ranges, run_starts
 
 _BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _FIRST_GRAM = 8
+_BYTES_PER_TURN = 64
+_COMPARED_BYTES = 1 << 19
 
 
 class Pieces(NamedTuple):
@@ -63,48 +66,76 @@ def cut_pieces(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) ->
         yield Pieces(text, start + origin - bounds[text], n_windows, bucket, digest, is_periodic)
 
 
+class SuffixArray:
+    """The suffixes of ``data``, sorted on ``length`` bytes or more by bucket-pointer refinement.
+
+    After Schürmann and Stoye (2007). Suffixes start in buckets of their first q bytes. A bucket
+    whose members share d bytes is sorted by the pointers of the suffixes d bytes later, and so are
+    its parts in turn, without the text being read again. Pointers are updated in place, so a bucket
+    that leads into finished ones gains their whole depth in one step. The data is read as a ring,
+    which needs no end mark.
+
+    Attributes:
+        order: the positions of the suffixes. A bucket is a range of slots in it.
+        pointers: for each position, the first slot of its bucket.
+        depth: for each position, how many bytes its bucket shares, counted up to ``length``. Below
+            that, no suffix outside the bucket starts with those bytes.
+    """
+
+    def __init__(self, data: np.ndarray, length: int, turns: np.ndarray):
+        """Buckets are finished in batches, each in the latest of its members' ``turns``."""
+        size, gram = len(data), min(_FIRST_GRAM, length)
+        grams = np.ndarray(size, ">u8", np.resize(data, size + _FIRST_GRAM), strides=(1,))
+        keys = grams.astype(np.uint64) >> np.uint64(8 * (_FIRST_GRAM - gram))
+        self.order, self.pointers = np.arange(size), np.zeros(size, np.int64)
+        self.depth = np.full(size, gram)
+
+        slots = self._split(np.arange(size), keys)
+        firsts = run_starts(self.pointers[self.order[slots]])
+        latest = np.maximum.reduceat(turns[self.order[slots]], firsts)
+        turn_of_slot = np.repeat(latest, np.diff(firsts, append=len(slots)))
+        for turn in np.unique(latest):
+            self._finish(slots[turn_of_slot == turn], length)
+
+    def _finish(self, slots: np.ndarray, length: int) -> None:
+        """Refine whole buckets until each part is one suffix or shares ``length`` bytes."""
+        while len(slots := slots[self.depth[self.order[slots]] < length]):
+            suffixes = self.order[slots]
+            shared = self.depth[suffixes]
+            later = (suffixes + shared) % len(self.order)
+            self.depth[suffixes] = np.minimum(shared + self.depth[later], length)
+            slots = self._split(slots, self.pointers[suffixes] << 32 | self.pointers[later])
+
+    def _split(self, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Sort the slots into a bucket per key, and return those that still have company."""
+        by_key = np.argsort(keys)
+        suffixes, opens = self.order[slots[by_key]], is_new(keys[by_key])
+        self.order[slots] = suffixes
+        self.pointers[suffixes] = np.maximum.accumulate(slots * opens)
+        return slots[~(opens & np.roll(opens, -1))]
+
+
 def repeated_windows(data: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """The sorted positions of the windows that occur more than once, by bucket-pointer refinement.
+    """The sorted positions of the windows that occur more than once inside the texts.
 
-    After Schürmann and Stoye (2007). Suffixes start in buckets of their first q bytes, and each
-    points to its bucket. Sorting a bucket by the pointers of later offsets splits it and deepens
-    what its members share, without reading the text again; the next refinement reuses the updated
-    pointers, so the depth multiplies. A suffix drops out when it is alone in its bucket or too
-    short for the next depth, and sorting stops at ``length``: those that are left are repeats.
+    Equal windows are neighbours in the suffix array. Texts are refined from their ends backwards,
+    so that most buckets find the pointers that they need already finished.
     """
-    size = len(data)
-    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(size)
-    depth = min(_FIRST_GRAM, length)
-    padded = np.concatenate([data, np.zeros(_FIRST_GRAM, np.uint8)])
-    grams = np.ndarray(size, ">u8", padded, strides=(1,))
-    suffixes = np.flatnonzero(room >= depth)
-    keys = grams[suffixes].astype(np.uint64) >> np.uint64(8 * (_FIRST_GRAM - depth))
-    while True:
-        pointers, n_buckets = _bucket_pointers(suffixes, keys, size)
-        if depth == length or not n_buckets:
-            return np.flatnonzero(pointers)
-        bits = n_buckets.bit_length()
-        deeper = min(depth * (63 // bits), length)
-        offsets = [min(offset, deeper - depth) for offset in range(depth, deeper, depth)]
-        shared = (pointers > 0) & (room >= deeper)
-        for offset in offsets:
-            shared[:-offset] &= pointers[offset:] > 0
-        suffixes = np.flatnonzero(shared)
-        keys = pointers[suffixes].astype(np.int64)
-        for offset in offsets:
-            keys = keys << bits | pointers[suffixes + offset]
-        depth = deeper
-
-
-def _bucket_pointers(suffixes: np.ndarray, keys: np.ndarray, size: int) -> tuple[np.ndarray, int]:
-    """Each position's rank among the buckets of several suffixes, or 0; and their number."""
-    order = np.argsort(keys)
-    opens = is_new(keys[order])
-    is_shared = ~(opens & np.roll(opens, -1))
-    ranks = np.cumsum(opens & is_shared, dtype=np.int32)
-    pointers = np.zeros(size, np.int32)
-    pointers[suffixes[order]] = ranks * is_shared
-    return pointers, int(ranks.max(initial=0))
+    if len(data) <= length:
+        return np.zeros(0, np.int64)
+    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
+    array = SuffixArray(data, length, room // _BYTES_PER_TURN)
+    windows = array.order[((room >= length) & (array.depth == length))[array.order]]
+    first, second = windows[:-1], windows[1:]
+    is_equal = array.pointers[first] == array.pointers[second]
+    # A deep pointer can part two suffixes for a difference that lies beyond the window.
+    parted = np.flatnonzero(~is_equal)
+    content = sliding_window_view(data, length)
+    for pairs in np.array_split(parted, 1 + len(parted) * length // _COMPARED_BYTES):
+        is_equal[pairs] = (content[first[pairs]] == content[second[pairs]]).all(axis=1)
+    is_repeated = np.zeros(len(data), bool)
+    is_repeated[first[is_equal]] = is_repeated[second[is_equal]] = True
+    return np.flatnonzero(is_repeated)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
