@@ -14,15 +14,19 @@ from tickwarden.llm.mixing import resample
 from tickwarden.llm.near_duplicates import drop_near_duplicates
 from tickwarden.llm.tables import read_documents, read_labels
 from tickwarden.llm.toxicity import drop_toxic
-from tickwarden.storage.scratch import stage
+from tickwarden.storage.scratch import stage_result
 
 PLACEHOLDER = "[REDACTED]"
 TOKEN_BUDGET = 0.8
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the ``labels`` table finds toxic. Empty texts stay."""
-    return drop_toxic(docs, toxicity_model(docs, read_labels(spark, sf_dir)))
+    """Drop the documents that a model of the folder's labelled ones finds toxic.
+
+    ``docs`` need not hold any of those, so a new batch can be filtered too. Empty texts stay.
+    """
+    model = toxicity_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
+    return drop_toxic(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, keeping each result as Parquet in the work folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, each reading what the one before wrote as Parquet.
+
+    Once a stage's result is written, its working tables and the result before it are removed. So
+    the work folder never holds more than two copies of the corpus.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_documents(spark, sf_dir)
+        _, apply = STAGES[n_stages - 1]
+        return stage_result(spark, lambda: apply(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
