@@ -14,7 +14,7 @@ from tickwarden.llm.hamming import BITS, MAX_BUCKET
 from tickwarden.llm.pigeonhole import pigeonhole_links
 from tickwarden.llm.tables import row_key, spare_name
 from tickwarden.operators.frames import join_summary, top_rows
-from tickwarden.storage.scratch import stage
+from tickwarden.storage.scratch import stage, stage_result
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -86,10 +86,14 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _groups(signed: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """For each distinct fingerprint, its component's least fingerprint and first row."""
-    seniority = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
-    distinct = stage(signed.groupBy("fingerprint").agg(F.min(seniority).alias("leader")))
-    roots = smallest_reachable(pigeonhole_links(distinct, max_distance, max_bucket))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+
+    def with_roots() -> DataFrame:
+        seniority = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
+        distinct = stage(signed.groupBy("fingerprint").agg(F.min(seniority).alias("leader")))
+        roots = smallest_reachable(pigeonhole_links(distinct, max_distance, max_bucket))
+        joined = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+        return joined.withColumn("root", F.coalesce("root", "fingerprint"))
+
+    rooted = stage_result(signed.sparkSession, with_roots)
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
     return join_summary(rooted.drop("leader"), leaders, ["root"])
