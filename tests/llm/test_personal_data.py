@@ -11,14 +11,15 @@ from hypothesis import strategies as st
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, odd_rows, prose
 from tickwarden.llm.crf import marginals, viterbi
+from tickwarden.llm.jobs import personal_data_spans
 from tickwarden.llm.personal_data import (
     base_spans,
     find_personal_data,
     fit_personal_data,
     redact_personal_data,
 )
+from tickwarden.llm.tables import LABELLED_SPANS
 
-LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 FRAGMENTS = [*"a@.-+ (é", "x.y", "1", "25", "256", "0", "4111111111111111", "555 0100", "1.2."]
 
 
@@ -43,7 +44,7 @@ def tagger(spark):
     draw = random.Random(1)
     odd = [(None, None), ("", []), ("Ba.", [(None, 0, 1), ("name", None, 1), ("name", 7, 9), None])]
     return fit_personal_data(
-        spark.createDataFrame([example(draw) for _ in range(300)] + odd, LABELLED)
+        spark.createDataFrame([example(draw) for _ in range(300)] + odd, LABELLED_SPANS)
     )
 
 
@@ -97,7 +98,17 @@ def test_odd_rows(odd_docs, tagger):
 
 
 def test_without_examples_only_the_patterns_apply(spark, no_docs):
-    blank = fit_personal_data(spark.createDataFrame([], LABELLED))
+    blank = fit_personal_data(spark.createDataFrame([], LABELLED_SPANS))
     found = find_personal_data(documents(spark, ["at 10.0.0.1"]), blank)
     assert by_id(found, "spans") == [[("ip", 3, 11, True)]]
     assert find_personal_data(no_docs, blank).collect() == []
+
+
+def test_the_job_learns_from_the_labelled_spans_of_its_folder(spark, tmp_path):
+    draw = random.Random(5)
+    labelled = spark.createDataFrame([example(draw) for _ in range(300)], LABELLED_SPANS)
+    labelled.write.parquet(f"{tmp_path}/labelled_spans.parquet")
+    docs = documents(spark, ["Bako mi 555-555-0100 nure ta a@b.test", "Bako mi nure ta."])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data_spans(spark, str(tmp_path))
+    assert by_id(found, "spans") == ["phone:8:20,email:29:37", ""]

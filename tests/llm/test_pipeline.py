@@ -5,9 +5,9 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, id_counts, prose, table
+from tests.llm.corpus import by_id, documents, id_counts, prose, table
 from tickwarden.llm.__main__ import JOBS, main
-from tickwarden.llm.tables import EMBEDDINGS, LABELS
+from tickwarden.llm.tables import EMBEDDINGS, LABELLED_SPANS, LABELS
 from tickwarden.storage.scratch import stage
 
 
@@ -16,6 +16,7 @@ def write_corpus(folder, docs, verdicts=()):
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(list(verdicts), LABELS).write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([], EMBEDDINGS).write.parquet(f"{folder}/embeddings.parquet")
+    spark.createDataFrame([], LABELLED_SPANS).write.parquet(f"{folder}/labelled_spans.parquet")
     return str(folder)
 
 
@@ -54,6 +55,24 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert id_counts(firsts) == id_counts(results["mixing"].collect())
 
 
+def test_a_batch_without_labels_is_filtered_by_the_labelled_documents(spark, tmp_path):
+    draw = random.Random(2)
+    texts = [prose(draw, 60) + " Grumblet!" * (number % 10 == 0) for number in range(202)]
+    verdicts = [(number, 1, int(number % 10 == 0)) for number in range(200)]
+    data_dir = write_corpus(tmp_path, documents(spark, texts[:200]), verdicts)
+    batch = table(spark, [(number, texts[number], "en", "web") for number in (200, 201)])
+    assert by_id(corpus_pipeline.reject_toxic(spark, batch, data_dir), "text") == texts[201:]
+
+
+def test_a_run_leaves_only_its_result_in_the_work_folder(spark, tmp_path, monkeypatch):
+    draw = random.Random(3)
+    data_dir = write_corpus(tmp_path, documents(spark, [prose(draw, 60) for _ in range(30)]))
+    monkeypatch.setattr("tickwarden.storage.scratch.shared_root", lambda _: f"{tmp_path}/work")
+    pieces = corpus_pipeline.run(spark, data_dir)
+    assert len(list(tmp_path.glob("work/*/*"))) == 1
+    assert pieces.count() > 0
+
+
 def test_odd_rows_and_their_columns_pass_through(odd_docs, empty_dir):
     *filtered, packed = stage_results(odd_docs, empty_dir).values()
     assert all(rows.dtypes == odd_docs.dtypes for rows in filtered)

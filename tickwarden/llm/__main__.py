@@ -13,6 +13,7 @@ JOBS = {
         jobs.repeated_passages,
         jobs.toxicity_scores,
         jobs.quality_grades,
+        jobs.personal_data_spans,
         jobs.mixing_rates,
         jobs.vector_neighbours,
         jobs.packed_pieces,

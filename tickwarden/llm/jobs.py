@@ -20,7 +20,13 @@ from tickwarden.llm.packing import pack_documents
 from tickwarden.llm.quality import fit_quality, grade_quality
 from tickwarden.llm.repeats import remove_repeats
 from tickwarden.llm.spans import audit_columns
-from tickwarden.llm.tables import held_out, read_documents, read_embeddings, read_labels
+from tickwarden.llm.tables import (
+    held_out,
+    read_documents,
+    read_embeddings,
+    read_labelled_spans,
+    read_labels,
+)
 from tickwarden.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tickwarden.operators.frames import join_summary
 from tickwarden.storage.scratch import stage
@@ -106,6 +112,12 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", as_hex("fingerprint").alias("fingerprint"), "n_near")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate each document's personal data, as the folder's labelled spans teach."""
+    docs = read_documents(spark, data_dir)
+    return personal_data_findings(docs, read_labelled_spans(spark, data_dir))
+
+
 def personal_data_findings(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Count and locate each document's personal data, with a tagger taught by ``labelled``."""
     found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(labelled))

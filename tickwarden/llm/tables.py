@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 EMBEDDINGS = "vec_id long, embedding array<float>"
+LABELLED_SPANS = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,11 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/embeddings.parquet")
 
 
+def read_labelled_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example texts with their personal data marked, in code points with exclusive ends."""
+    return spark.read.schema(LABELLED_SPANS).parquet(f"{data_dir}/labelled_spans.parquet")
+
+
 def whole_text() -> Column:
     """The text, a null one being empty."""
     return F.coalesce("text", F.lit(""))
