@@ -63,6 +63,27 @@ def test_targets_out_of_reach_give_the_nearest_totals(corpus, model):
     assert mixture.expected[2] < mixture.targets[2] / 4
 
 
+@pytest.mark.parametrize("budget, max_rate", [(1.0, 4.0), (0.8, 1.0)])
+def test_each_of_many_small_sources_has_its_own_target(spark, budget, max_rate):
+    draw, sources = random.Random(2), ["hot"] * 200 + [None, *map(str, range(399))]
+    docs = table(spark, [(n, prose(draw, 20), "en", name) for n, name in enumerate(sources)])
+    rated = assign_rates(docs, balanced_mixture(docs, budget, max_rate)).toPandas()
+    small = min(600 * budget / (200**0.7 + 400), 0.95 * max_rate)
+    hot, is_hot = (600 * budget - 400 * small) / 200, rated.source == "hot"
+    assert rated.rate[is_hot].mean() == pytest.approx(hot)
+    assert list(rated.rate[~is_hot]) == pytest.approx([small] * 400)
+
+
+def test_sources_may_be_missing_from_the_fit_or_from_the_corpus(corpus, model):
+    mixture = fit_mixture(corpus.where("source != 'news'"), model, tempered(0.5, 3), None)
+    rated = assign_rates(corpus, mixture).toPandas()
+    unseen = rated[rated.source == "news"].groupby("lang").rate.mean()
+    assert len(rated) == 3_000 and unseen["en"] < 1 < unseen["fr"]
+    mixture = fit_mixture(corpus, model, dict, ["absent"], {"absent": 1, None: 3}, max_steps=1)
+    assert mixture.targets[3:] == pytest.approx([30_000, 90_000])
+    assert mixture.expected[3:] == pytest.approx([0, 90_000])
+
+
 def test_unknown_domains_are_refused(corpus, model):
     with pytest.raises(ValueError, match="may only name"):
         fit_mixture(corpus, model, {"es": 1})

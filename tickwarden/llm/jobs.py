@@ -35,7 +35,6 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 QUERY_EVERY = 20
 MAX_LANGUAGES = 16
-MAX_SOURCES = 100
 MIX_EXPONENT = 0.7
 
 
@@ -130,7 +129,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def balanced_mixture(docs: DataFrame, budget: float, max_rate: float) -> Mixture:
-    """Rates that flatten the shares of the sources and of the languages at once.
+    """Rates that flatten the shares of all sources and of the languages at once.
 
     Languages are the soft domains: ``lang`` only trains the classifier, so untagged and mixed
     documents count for what they are written in. No group is asked for over 95% of what
@@ -139,8 +138,7 @@ def balanced_mixture(docs: DataFrame, budget: float, max_rate: float) -> Mixture
     tags = docs.where(~held_out()).select("doc_id", F.col("lang").alias("label"))
     model = fit_domains(docs, tags, commonest(docs, "lang", MAX_LANGUAGES))
     flatter = tempered(MIX_EXPONENT, max_gain=max(0.95 * max_rate / budget, 1))
-    sources = commonest(docs, "source", MAX_SOURCES)
-    return fit_mixture(docs, model, flatter, sources, flatter, budget, max_rate)
+    return fit_mixture(docs, model, flatter, None, flatter, budget, max_rate)
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,9 +6,11 @@ memberships, the rates solve
 
     minimise |sum(rate * t * m) - targets|^2    subject to    0 <= rate <= max_rate
 
-by projected gradient descent from the uniform rate, one Spark aggregation per step. A step moves
-every rate by ``m @ step`` and clips it. So the few step vectors are the whole state: any task can
-replay them, nothing is stored per document, and the texts are never shuffled.
+by projected gradient descent from the uniform rate, one Spark aggregation per step. A step adds to
+every rate a *lift* for its source and ``contrast @ step``, and clips it. The *contrast* is the
+document's posteriors less their mean in its source, the *centre*. So the few step vectors and a
+table with a row per source are the whole state: any task can replay them, and nothing is stored per
+document. Texts are shuffled only if that table is too large to broadcast.
 
 Tokens are words and numbers here, which needs no tokenizer.
 """
@@ -26,12 +28,15 @@ from tickwarden.llm.batches import annotate
 from tickwarden.llm.domains import DomainModel
 from tickwarden.llm.features import text_features
 from tickwarden.llm.tables import spare_name, whole_text
-from tickwarden.storage.scratch import stage, temporary_stages
+from tickwarden.operators.frames import union_all
+from tickwarden.storage.scratch import stage, stage_result
 
 # Target weights by name, or a function that gives them from the tokens available under each name.
 Weights = Mapping[str | None, float] | Callable[[dict[str | None, float]], Mapping]
 
 _UNIT = 1 << 53
+# Every step rewrites the table of sources, so it is kept in few files.
+_SOURCES_PER_FILE = 20_000
 
 
 @dataclass(frozen=True)
@@ -42,11 +47,12 @@ class Descent:
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
 
-    def replay(self, memberships: np.ndarray) -> np.ndarray:
+    def replay(self, contrasts: np.ndarray, lifts: np.ndarray) -> np.ndarray:
         """Two rows: the rates after all steps, and the point ahead that momentum leads to."""
-        rates = ahead = np.full(len(memberships), float(self.start))
+        rates = ahead = np.full(len(contrasts), float(self.start))
         for number, step in enumerate(self.steps):
-            before, rates = rates, np.clip(ahead + memberships @ step, 0, self.max_rate)
+            moved = ahead + contrasts @ step + lifts[:, number]
+            before, rates = rates, np.clip(moved, 0, self.max_rate)
             ahead = rates + number / (number + 3) * (rates - before)
         return np.stack([rates, ahead])
 
@@ -57,27 +63,30 @@ class Mixture:
 
     Attributes:
         model: gives the domain posteriors.
-        sources: the sources with a target of their own. All others, and null, are pooled last.
-        targets, expected: the tokens wanted of each domain and then of each source, and those that
-            the rates yield.
+        sources: the sources that were named, all others being pooled under null; or None if every
+            source stands for itself.
+        targets, expected: the tokens wanted of each domain, and those that the rates yield. Named
+            sources follow, and then their pool.
+        by_source: a row per ``source``, with its ``available``, ``target`` and ``expected`` tokens,
+            its ``centre`` and its ``lifts``. It lasts as long as any other stage.
     """
 
     model: DomainModel
-    sources: tuple[str, ...]
+    sources: tuple[str, ...] | None
     descent: Descent
     targets: np.ndarray
     expected: np.ndarray
+    by_source: DataFrame
 
 
-def tempered(exponent: float, max_gain: float) -> Weights:
-    """Weights in proportion to a power of what is available; below 1 it favours small groups.
-
-    No group's share grows more than ``max_gain`` times. The others take up what it leaves.
-    """
+@dataclass(frozen=True)
+class _Tempered:
+    exponent: float
+    max_gain: float
 
-    def weights(available: dict[str | None, float]) -> dict[str | None, float]:
+    def __call__(self, available: dict[str | None, float]) -> dict[str | None, float]:
         natural = np.array(list(available.values())) / (sum(available.values()) or 1)
-        wish, ceiling = natural**exponent * (natural > 0), natural * max_gain
+        wish, ceiling = natural**self.exponent * (natural > 0), natural * self.max_gain
         shares, capped = natural, np.zeros(len(natural), bool)
         while wish[~capped].any():
             scale = (1 - ceiling[capped].sum()) / wish[~capped].sum()
@@ -87,7 +96,25 @@ def tempered(exponent: float, max_gain: float) -> Weights:
             capped |= shares > ceiling
         return dict(zip(available, shares))
 
-    return weights
+    def column(self, groups: DataFrame, natural: Column) -> Column:
+        """The same shares for a table of any number of groups, given their ``natural`` ones."""
+        wish = F.when(natural > 0, natural**self.exponent).otherwise(0.0)
+        ceiling, scale = natural * self.max_gain, 0.0
+        while True:
+            capped = wish * scale > ceiling
+            sums = F.sum(F.when(capped, ceiling).otherwise(0.0)), F.sum(F.when(~capped, wish))
+            taken, wished = groups.agg(*sums).first()
+            if not wished or (1 - taken) / wished <= scale * (1 + 1e-12):
+                return F.least(wish * scale, ceiling)
+            scale = (1 - taken) / wished
+
+
+def tempered(exponent: float, max_gain: float) -> Weights:
+    """Weights in proportion to a power of what is available; below 1 it favours small groups.
+
+    No group's share grows more than ``max_gain`` times. The others take up what it leaves.
+    """
+    return _Tempered(exponent, max_gain)
 
 
 def commonest(docs: DataFrame, column: str, count: int) -> list[str]:
@@ -100,7 +127,7 @@ def fit_mixture(
     docs: DataFrame,
     model: DomainModel,
     domain_weights: Weights,
-    sources: Sequence[str] = (),
+    sources: Sequence[str] | None = (),
     source_weights: Weights | None = None,
     budget: float = 1.0,
     max_rate: float = 4.0,
@@ -110,38 +137,62 @@ def fit_mixture(
     """Fit rates on all of ``docs`` that yield ``budget`` times its tokens in the given proportions.
 
     Weights need not add up to 1, and a missing name has weight 0. ``source_weights`` covers the
-    named ``sources`` and, under None, all others; without it they keep their shares. The fit ends
-    when every total is within ``tolerance`` of the budget from its target. Targets that no rates
-    can meet give the closest totals: compare ``expected`` with ``targets``. A corpus without words
-    keeps the uniform rate.
+    named ``sources`` and, under None, all others; without it they keep their shares. If ``sources``
+    is None, every source has a target of its own, and so has null. ``tempered`` weights are then
+    worked out in Spark, while other kinds need each source's name and total in this process.
+
+    The fit ends when every total is within ``tolerance`` of the budget from its target. Targets
+    that no rates can meet give the closest totals: compare ``expected`` with ``targets``. A corpus
+    without words keeps the uniform rate.
     """
-    n_domains, n_sources = len(model.domains), len(sources)
-    n_columns = n_domains + n_sources + 1
+    n_domains, names = len(model.domains), None if sources is None else tuple(sources)
+    descent = Descent(min(budget, max_rate), max_rate)
+    targets = expected = np.zeros(n_domains)
 
     def describe(texts: pa.Array) -> dict[str, Any]:
         features = text_features(texts)
         return {"n_tokens": features.n_words, "posteriors": model.posteriors(features).tolist()}
 
-    with temporary_stages(docs.sparkSession):
+    def descend() -> DataFrame:
+        nonlocal descent, targets, expected
         profiled = annotate(docs, describe, "n_tokens long, posteriors array<double>")
-        profiles = stage(profiled.select("n_tokens", "posteriors", _source_number(sources)))
-        overlaps = _summed(profiles, n_sources, (n_columns, n_columns), np.transpose)
-        available = overlaps[:, n_domains:].sum(axis=1)
-        shares = [
-            *_shares(domain_weights, model.domains, available[:n_domains]),
-            *_shares(source_weights or dict, [*sources, None], available[n_domains:]),
-        ]
-        wanted = budget * available[n_domains:].sum()
-        targets = wanted * np.array(shares)
+        profiles = stage(profiled.select("n_tokens", "posteriors", _source(names).alias("source")))
+        by_source = stage(_source_totals(profiles, n_domains))
+        n_sources, n_tokens = by_source.selectExpr("count(*)", "nvl(sum(available), 0)").first()
+        n_files = 1 + n_sources // _SOURCES_PER_FILE
+        wanted, uniform = budget * n_tokens, F.col("available") * float(descent.start)
+        by_source = _with_shares(by_source, n_tokens, names, source_weights).select(
+            *by_source.columns,
+            (F.col("share") * wanted).alias("target"),
+            F.array().cast("array<double>").alias("lifts"),
+            uniform.alias("expected"),
+            uniform.alias("ahead"),
+        )
+        overlaps, available, implied = _moments(profiles, by_source, n_domains)
+        targets = wanted * _shares(domain_weights, model.domains, available)
 
         # With the residuals weighed by the inverse of the overlaps, a step of length 1 is safe.
-        whitening = np.linalg.pinv(overlaps, rcond=1e-9, hermitian=True)
-        descent = Descent(min(budget, max_rate), max_rate)
-        expected = ahead = descent.start * available
-        while len(descent.steps) < max_steps and abs(targets - expected).max() > tolerance * wanted:
-            descent = replace(descent, steps=(*descent.steps, whitening @ (targets - ahead)))
-            expected, ahead = _summed(profiles, n_sources, (2, n_columns), descent.replay)
-    return Mixture(model, tuple(sources), descent, targets, expected)
+        # Contrasts add up to 0 in every source, so each source's part of it is a division.
+        whitening = _inverse(overlaps, available)
+        lift = F.coalesce(F.try_divide(F.col("target") - F.col("ahead"), "available"), F.lit(0.0))
+        expected, ahead = descent.start * available, np.zeros(n_domains)
+        is_off = F.abs(F.col("target") - F.col("expected")) > tolerance * wanted
+        while len(descent.steps) < max_steps:
+            domains_met = (abs(targets - expected) <= tolerance * wanted).all()
+            if domains_met and by_source.where(is_off).isEmpty():
+                break
+            step = whitening @ (targets - implied - ahead)
+            descent = replace(descent, steps=(*descent.steps, step))
+            lifted = by_source.withColumn("lifts", F.array_append("lifts", lift))
+            expected, ahead, by_source = _yields(profiles, lifted, descent, n_domains, n_files)
+        return by_source.drop("ahead")
+
+    by_source = stage_result(docs.sparkSession, descend)
+    if names is not None:
+        found = {row.source: (row.target, row.expected) for row in by_source.collect()}
+        named = np.array([found.get(name, (0.0, 0.0)) for name in (*names, None)])
+        targets, expected = np.append(targets, named[:, 0]), np.append(expected, named[:, 1])
+    return Mixture(model, names, descent, targets, expected, by_source)
 
 
 def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -164,27 +215,60 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
 def _drawn(docs: DataFrame, mixture: Mixture, seed: int, names: Sequence[str]) -> DataFrame:
     n_tokens, posteriors, rate, copies = names
+    model, descent = mixture.model, mixture.descent
 
-    def describe(texts: pa.Array, source: pa.Array) -> dict[str, Any]:
+    def describe(texts: pa.Array, centre: pa.Array, lifts: pa.Array) -> dict[str, Any]:
         features = text_features(texts)
-        soft = mixture.model.posteriors(features)
-        rates, _ = mixture.descent.replay(_memberships(soft, source, len(mixture.sources)))
+        soft = model.posteriors(features)
+        rates, _ = descent.replay(soft - _matrix(centre), _matrix(lifts))
         return {n_tokens: features.n_words, posteriors: soft.tolist(), rate: rates}
 
+    # A source that the fit has not seen is not lifted, and is centred on the mixed corpus.
+    mixed = mixture.expected[: len(model.domains)]
+    unseen = {"centre": mixed / (mixed.sum() or 1), "lifts": np.zeros(len(descent.steps))}
+    fitted = spare_name(docs, "fitted")
+    inputs = [
+        F.coalesce(F.col(fitted)[name], F.lit(values.tolist()).cast("array<double>"))
+        for name, values in unseen.items()
+    ]
+    by_source = mixture.by_source.select(F.struct("source", *unseen).alias(fitted))
+    joined = docs.join(by_source, _source(mixture.sources).eqNullSafe(F.col(fitted).source), "left")
     schema = f"{n_tokens} long, {posteriors} array<double>, {rate} double"
-    rows = annotate(docs, describe, schema, _source_number(mixture.sources))
+    rows = annotate(joined, describe, schema, *inputs).drop(fitted)
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", whole_text()), F.lit(_UNIT)) / _UNIT
     return rows.withColumn(copies, F.floor(F.col(rate) + chance).cast("int"))
 
 
-def _memberships(posteriors: np.ndarray, source: pa.Array, n_sources: int) -> np.ndarray:
-    """A row per document: its posteriors, then a 1 in the column of its source."""
-    return np.hstack([posteriors, np.eye(n_sources + 1)[source.to_numpy()]])
+def _source(names: Sequence[str] | None) -> Column:
+    source = F.col("source")
+    return source if names is None else F.when(source.isin(list(names)), source)
 
 
-def _source_number(sources: Sequence[str]) -> Column:
-    position = F.array_position(F.lit(list(sources)).cast("array<string>"), F.col("source"))
-    return F.when(position > 0, position - 1).otherwise(len(sources)).alias("source")
+def _source_totals(profiles: DataFrame, n_domains: int) -> DataFrame:
+    """Each ``source`` with its ``available`` tokens and the ``centre`` of their posteriors."""
+    tokens = F.col("n_tokens")
+    divisor = F.greatest(F.sum(tokens), F.lit(1))
+    means = [F.sum(tokens * F.col("posteriors")[domain]) / divisor for domain in range(n_domains)]
+    centre = F.array(*means).cast("array<double>")
+    return profiles.groupBy("source").agg(F.sum(tokens).alias("available"), centre.alias("centre"))
+
+
+def _with_shares(
+    by_source: DataFrame, n_tokens: int, names: Sequence[str] | None, weights: Weights | None
+) -> DataFrame:
+    """Each source with its wanted ``share``. A named one is listed even without documents."""
+    natural = F.col("available") / (n_tokens or 1)
+    if not weights:
+        return by_source.withColumn("share", natural)
+    if isinstance(weights, _Tempered):
+        return by_source.withColumn("share", weights.column(by_source, natural))
+    available = dict(by_source.select("source", "available").collect())
+    listed = list(available if names is None else dict.fromkeys([*names, None]))
+    shares = _shares(weights, listed, np.array([available.get(name, 0) for name in listed], float))
+    rows = list(zip(listed, shares.tolist()))
+    named = by_source.sparkSession.createDataFrame(rows, "name string, share double")
+    joined = named.join(by_source, F.col("name").eqNullSafe(F.col("source")), "left")
+    return stage(joined.drop("source").withColumnRenamed("name", "source").fillna(0, "available"))
 
 
 def _shares(weights: Weights, names: Sequence[str | None], available: np.ndarray) -> np.ndarray:
@@ -195,24 +279,84 @@ def _shares(weights: Weights, names: Sequence[str | None], available: np.ndarray
     return shares / (shares.sum() or 1)
 
 
-def _summed(
-    profiles: DataFrame,
-    n_sources: int,
-    shape: tuple[int, ...],
-    factors: Callable[[np.ndarray], np.ndarray],
-) -> np.ndarray:
-    """``factors(m) @ (t * m)`` over all documents. Each task sends one small partial sum."""
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _joined(profiles: DataFrame, by_source: DataFrame, *columns: Column | str) -> DataFrame:
+    known = by_source.select(F.col("source").alias("name"), *columns)
+    return profiles.join(known, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+
+
+def _moments(
+    profiles: DataFrame, by_source: DataFrame, n_domains: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The overlaps of the contrasts, and each domain's tokens now and with all sources on target.
+
+    Each task sends one small partial sum.
+    """
+    shape = n_domains + 2, n_domains
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            soft = batch["posteriors"].flatten().to_numpy().reshape(len(batch), -1)
-            memberships = _memberships(soft, batch["source"], n_sources)
-            total += factors(memberships) @ (batch["n_tokens"].to_numpy()[:, None] * memberships)
+            tokens, soft = batch["n_tokens"].to_numpy(), _matrix(batch["posteriors"])
+            contrasts = soft - _matrix(batch["centre"])
+            total[:-2] += (contrasts.T * tokens) @ contrasts
+            total[-2:] += np.stack([tokens, tokens * batch["rate"].to_numpy()]) @ soft
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    sums = profiles.mapInArrow(partial_sums, "cell long, value double").groupBy("cell").sum("value")
+    rate = (F.col("target") / F.greatest("available", F.lit(1))).alias("rate")
+    rows = _joined(profiles, by_source, "centre", rate)
+    sums = rows.mapInArrow(partial_sums, "cell long, value double").groupBy("cell").sum("value")
     result = np.zeros(shape)
     for cell, value in sums.collect():
         result.flat[cell] = value
-    return result
+    return result[:-2], result[-2], result[-1]
+
+
+def _inverse(overlaps: np.ndarray, available: np.ndarray) -> np.ndarray:
+    """A pseudo-inverse that judges what is negligible by each domain's own size."""
+    roots = np.sqrt(np.maximum(available, 1))
+    values, vectors = np.linalg.eigh(overlaps / np.outer(roots, roots))
+    kept = values > 1e-9
+    directions = vectors[:, kept] / roots[:, None]
+    return directions / values[kept] @ directions.T
+
+
+def _yields(
+    profiles: DataFrame, by_source: DataFrame, descent: Descent, n_domains: int, n_files: int
+) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The domains' expected tokens, their summed contrasts ahead, and the sources' new totals."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns, total = ["domain", "source", "expected", "ahead"], np.zeros((2, n_domains))
+        for batch in batches:
+            soft = _matrix(batch["posteriors"])
+            contrasts = soft - _matrix(batch["centre"])
+            rates = descent.replay(contrasts, _matrix(batch["lifts"]))
+            tokens = rates * batch["n_tokens"].to_numpy()
+            total += [tokens[0] @ soft, tokens[1] @ contrasts]
+            sources = batch["source"].dictionary_encode("encode")
+            sums = [np.bincount(sources.indices.to_numpy(), row) for row in tokens]
+            no_domain = pa.nulls(len(sources.dictionary), pa.int64())
+            yield pa.record_batch([no_domain, sources.dictionary.cast(pa.string()), *sums], columns)
+        no_source = pa.nulls(n_domains, pa.string())
+        yield pa.record_batch([np.arange(n_domains), no_source, *total], columns)
+
+    schema = "domain long, source string, expected double, ahead double"
+    sums = _joined(profiles, by_source, "centre", "lifts").mapInArrow(partial_sums, schema)
+    carried = by_source.drop("expected", "ahead")
+    totals = stage(
+        union_all([carried, sums])
+        .groupBy("domain", "source")
+        .agg(
+            *[F.first(name, True).alias(name) for name in carried.columns if name != "source"],
+            *[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("expected", "ahead")],
+        )
+        .coalesce(n_files)
+    )
+    result = np.zeros((2, n_domains))
+    for row in totals.where("domain IS NOT NULL").collect():
+        result[:, row.domain] = row.expected, row.ahead
+    return result[0], result[1], totals.where("domain IS NULL").drop("domain")
