@@ -3,12 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import id_counts, odd_rows, prose, table
 from tickwarden.llm.domains import fit_domains
+from tickwarden.llm.features import text_features
 from tickwarden.llm.jobs import balanced_mixture
 from tickwarden.llm.mixing import assign_rates, fit_mixture, resample, tempered
+from tickwarden.llm.training import SampleBound
 from tickwarden.storage.scratch import stage
 
 SYLLABLES = {"en": "ba ko mi nu", "de": "sch ach ung ei", "fr": "eau oi que é"}
@@ -84,6 +87,37 @@ def test_sources_may_be_missing_from_the_fit_or_from_the_corpus(corpus, model):
     assert mixture.expected[3:] == pytest.approx([0, 90_000])
 
 
+def dialect(draw, number):
+    """Invented words that no other dialect has."""
+    return prose(draw, 30, " ".join(chr(ord("a") + number) + vowel for vowel in "aeio"))
+
+
+@pytest.fixture(scope="module")
+def dialects(spark):
+    """One common language and 23 rare ones."""
+    draw, numbers = random.Random(3), [0] * 2_500 + list(range(1, 24)) * 12
+    rows = [(n, dialect(draw, lang), f"l{lang:02}", "web") for n, lang in enumerate(numbers)]
+    return stage(table(spark, rows))
+
+
+def test_each_of_many_languages_has_its_own_target(dialects):
+    mixture = balanced_mixture(dialects, budget=1.0, max_rate=4.0)
+    rates = assign_rates(dialects, mixture).toPandas().groupby("lang").rate.mean()
+    counts = np.array([2_500] + [12] * 23)
+    wanted = counts.sum() * counts**0.7 / (counts**0.7).sum()
+    assert mixture.model.domains == tuple(rates.index)
+    assert mixture.targets == pytest.approx(30 * wanted, rel=0.05)
+    assert list(rates) == pytest.approx(wanted / counts, rel=0.05)
+
+
+@pytest.mark.parametrize("bound", [SampleBound(max_rows=60), SampleBound(max_bytes=10_000)])
+def test_a_small_sample_has_examples_of_every_domain(dialects, bound):
+    tags = dialects.selectExpr("doc_id", "lang AS label").where("doc_id < 2523 OR label != 'l23'")
+    model = fit_domains(dialects, tags, [f"l{lang:02}" for lang in range(24)], bound)
+    texts = pa.array([dialect(random.Random(4), lang) for lang in range(24)])
+    assert list(model.posteriors(text_features(texts)).argmax(axis=1)) == list(range(24))
+
+
 def test_unknown_domains_are_refused(corpus, model):
     with pytest.raises(ValueError, match="may only name"):
         fit_mixture(corpus, model, {"es": 1})

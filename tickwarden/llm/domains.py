@@ -4,17 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.llm.features import Features, text_features, widened
-from tickwarden.llm.training import (
-    SampleBound,
-    collect_examples,
-    labelled_texts,
-    minimize,
-    softmax,
-)
+from tickwarden.llm.tables import whole_text
+from tickwarden.llm.training import SampleBound, minimize, softmax
+from tickwarden.operators.frames import top_rows
+from tickwarden.storage.scratch import stage, temporary_stages
 
 DEFAULT_BOUND = SampleBound(max_rows=2_000, max_bytes=4 << 20)
 
@@ -37,19 +35,31 @@ class DomainModel:
 def fit_domains(
     docs: DataFrame,
     labels: DataFrame,
-    domains: Sequence[str],
+    domains: Sequence[str] | None = None,
     bound: SampleBound = DEFAULT_BOUND,
     ridge: float = 0.02,
 ) -> DomainModel:
     """Learn from ``labels`` (doc_id, label), on a sample of them within ``bound``.
 
-    Labels that are not among ``domains`` are ignored. Without any, all domains are equally likely.
+    Every label is a domain, unless ``domains`` names those to learn. The sample has examples of
+    each, weighed by the labels that they stand for. Without any, all domains are equally likely.
     """
-    names = tuple(domains)
-    named = labels.where(F.col("label").isin(list(names)))
-    examples = collect_examples(labelled_texts(docs, named, bound), bound)
-    features, columns = text_features(examples.texts).narrowed()
-    truth = np.eye(len(names))[[names.index(label) for label in examples.labels.to_pylist()]]
+    known = labels.select("doc_id", "label").dropna()
+    if domains is not None:
+        known = known.where(F.col("label").isin(list(domains)))
+    with temporary_stages(docs.sparkSession):
+        known = stage(known.distinct().join(docs.select("doc_id"), "doc_id", "left_semi"))
+        n_labels = dict(known.groupBy("label").count().collect())
+        examples = _examples(docs, known, n_labels, bound)
+    names = tuple(sorted(n_labels) if domains is None else domains)
+    number = np.array([names.index(label) for label in examples["label"].to_pylist()], int)
+
+    # Only features that several texts use are fitted, so a domain's sole example is listed twice.
+    rows = np.repeat(np.arange(len(number)), 1 + (np.bincount(number)[number] == 1))
+    features, columns = text_features(examples["text"].combine_chunks().take(rows)).narrowed()
+    truth = np.eye(len(names))[number[rows]]
+    stands_for = truth @ ([n_labels.get(name, 0) for name in names] / np.maximum(truth.sum(0), 1))
+    weight = stands_for[:, None] / stands_for.min(initial=np.inf)
     shape = len(names), features.width + 1
 
     def unpacked(point: np.ndarray) -> DomainModel:
@@ -58,9 +68,42 @@ def fit_domains(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         chances = unpacked(point).posteriors(features)
-        slopes = [np.append(features.pulled_back(miss), miss.sum()) for miss in (chances - truth).T]
-        loss = -(truth * np.log(np.maximum(chances, 1e-300))).sum() + ridge / 2 * (point @ point)
-        return loss, np.ravel(slopes) + ridge * point
+        misses = weight * (chances - truth)
+        slopes = [np.append(features.pulled_back(miss), miss.sum()) for miss in misses.T]
+        loss = -(weight * truth * np.log(np.maximum(chances, 1e-300))).sum()
+        return loss + ridge / 2 * (point @ point), np.ravel(slopes) + ridge * point
 
-    fitted = unpacked(minimize(objective, np.zeros(shape).ravel(), max_steps=25, memory=4))
+    # Many domains of unequal weight take longer to settle than a few.
+    max_steps = min(max(4 * len(names), 25), 100)
+    fitted = unpacked(minimize(objective, np.zeros(shape).ravel(), max_steps, memory=4))
     return DomainModel(names, widened(fitted.weights, columns), fitted.biases.copy())
+
+
+def _examples(
+    docs: DataFrame, known: DataFrame, n_labels: dict[str, int], bound: SampleBound
+) -> pa.Table:
+    """Whole texts with their ``label``, drawn by hash for one domain after another in turn.
+
+    No domain gets over half of the rows. Each gets its first example even if that exceeds the
+    bound; apart from that, a text over a quarter of ``bound.max_bytes`` is passed over.
+    """
+    n_rows, n_turns = max(bound.max_rows, len(n_labels)), max(bound.max_rows // 2, 1)
+    # Only a large domain's lowest hashes can get a turn, so the rest need not meet in one task.
+    counts = known.groupBy("label").count()
+    chance = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    early = known.join(F.broadcast(counts), "label").where(chance * F.col("count") <= n_rows + 50)
+    ranked = top_rows(early, ["label"], [chance, F.col("doc_id")], n_turns, "turn")
+    chosen = ranked.orderBy("turn", "label").limit(n_rows).select("doc_id", "label")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = rows.select(F.make_valid_utf8(whole_text()).alias("text"), "label").distinct()
+    draw, size = F.xxhash64("text", "label"), F.octet_length("text")
+    rows = stage(rows.withColumns({"draw": draw, "size": size}))
+
+    is_long = F.col("size") > bound.max_bytes // 4
+    turns = top_rows(rows.drop("text"), ["label"], [is_long, F.col("draw")], n_turns, "turn")
+    turns = turns.where(~is_long | (F.col("turn") == 1))
+    first = turns.orderBy("turn", "draw").limit(n_rows).toArrow()
+    fits = np.cumsum(first["size"].to_numpy()) <= bound.max_bytes
+    taken = pa.table({"draw": first["draw"].to_numpy()[fits | (first["turn"].to_numpy() == 1)]})
+    rows = rows.join(F.broadcast(docs.sparkSession.createDataFrame(taken)), "draw", "left_semi")
+    return rows.toArrow().sort_by("draw")

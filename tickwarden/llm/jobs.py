@@ -13,7 +13,7 @@ from tickwarden.llm import credentials, personal_data
 from tickwarden.llm.domains import fit_domains
 from tickwarden.llm.fingerprints import count_neighbours, fingerprint_texts
 from tickwarden.llm.hamming import as_hex
-from tickwarden.llm.mixing import Mixture, assign_rates, commonest, fit_mixture, tempered
+from tickwarden.llm.mixing import Mixture, assign_rates, fit_mixture, tempered
 from tickwarden.llm.near_duplicates import near_duplicate_groups
 from tickwarden.llm.neighbours import build_index, nearest_neighbours
 from tickwarden.llm.packing import pack_documents
@@ -34,7 +34,6 @@ from tickwarden.storage.scratch import stage
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 QUERY_EVERY = 20
-MAX_LANGUAGES = 16
 MIX_EXPONENT = 0.7
 
 
@@ -129,14 +128,14 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def balanced_mixture(docs: DataFrame, budget: float, max_rate: float) -> Mixture:
-    """Rates that flatten the shares of all sources and of the languages at once.
+    """Rates that flatten the shares of all sources and of all languages at once.
 
     Languages are the soft domains: ``lang`` only trains the classifier, so untagged and mixed
     documents count for what they are written in. No group is asked for over 95% of what
     ``max_rate`` could yield, which leaves the room to meet both sets of targets.
     """
     tags = docs.where(~held_out()).select("doc_id", F.col("lang").alias("label"))
-    model = fit_domains(docs, tags, commonest(docs, "lang", MAX_LANGUAGES))
+    model = fit_domains(docs, tags)
     flatter = tempered(MIX_EXPONENT, max_gain=max(0.95 * max_rate / budget, 1))
     return fit_mixture(docs, model, flatter, None, flatter, budget, max_rate)
 

@@ -117,12 +117,6 @@ def tempered(exponent: float, max_gain: float) -> Weights:
     return _Tempered(exponent, max_gain)
 
 
-def commonest(docs: DataFrame, column: str, count: int) -> list[str]:
-    """The ``count`` most frequent non-null values of a column; ties go by value."""
-    counts = docs.select(F.col(column).alias("value")).dropna().groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(count).collect()]
-
-
 def fit_mixture(
     docs: DataFrame,
     model: DomainModel,
