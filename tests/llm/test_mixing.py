@@ -118,6 +118,14 @@ def test_a_small_sample_has_examples_of_every_domain(dialects, bound):
     assert list(model.posteriors(text_features(texts)).argmax(axis=1)) == list(range(24))
 
 
+def test_a_tiny_source_reaches_its_target_when_the_large_one_is_already_close(spark):
+    draw = random.Random(5)
+    docs = table(spark, [(1, prose(draw, 9_997), "en", "large"), (2, prose(draw, 3), "en", "tiny")])
+    rated = assign_rates(docs, balanced_mixture(docs, budget=1.0, max_rate=4.0))
+    rates = dict(rated.select("source", "rate").collect())
+    assert rates == pytest.approx({"large": (10_000 - 3 * 3.8) / 9_997, "tiny": 3.8})
+
+
 def test_unknown_domains_are_refused(corpus, model):
     with pytest.raises(ValueError, match="may only name"):
         fit_mixture(corpus, model, {"es": 1})

@@ -135,9 +135,10 @@ def fit_mixture(
     is None, every source has a target of its own, and so has null. ``tempered`` weights are then
     worked out in Spark, while other kinds need each source's name and total in this process.
 
-    The fit ends when every total is within ``tolerance`` of the budget from its target. Targets
-    that no rates can meet give the closest totals: compare ``expected`` with ``targets``. A corpus
-    without words keeps the uniform rate.
+    The fit ends after ``max_steps``, or when no total misses its target by over ``tolerance`` times
+    that target; for a target of 0, times the total at the uniform rate. Targets that no rates can
+    meet give the closest totals: compare ``expected`` with ``targets``. A corpus without words
+    keeps the uniform rate.
     """
     n_domains, names = len(model.domains), None if sources is None else tuple(sources)
     descent = Descent(min(budget, max_rate), max_rate)
@@ -170,9 +171,11 @@ def fit_mixture(
         whitening = _inverse(overlaps, available)
         lift = F.coalesce(F.try_divide(F.col("target") - F.col("ahead"), "available"), F.lit(0.0))
         expected, ahead = descent.start * available, np.zeros(n_domains)
-        is_off = F.abs(F.col("target") - F.col("expected")) > tolerance * wanted
+        allowed = tolerance * np.where(targets > 0, targets, expected)
+        own_size = F.when(F.col("target") > 0, F.col("target")).otherwise(uniform)
+        is_off = F.abs(F.col("target") - F.col("expected")) > tolerance * own_size
         while len(descent.steps) < max_steps:
-            domains_met = (abs(targets - expected) <= tolerance * wanted).all()
+            domains_met = (abs(targets - expected) <= allowed).all()
             if domains_met and by_source.where(is_off).isEmpty():
                 break
             step = whitening @ (targets - implied - ahead)
