@@ -86,3 +86,19 @@ def test_a_stopped_refresh_is_finished_by_the_next_and_equals_a_build(spark, tmp
     refresh.refresh_folder(spark, source_dir, warehouse.root)
     assert data_files(warehouse.root) == settled
     assert spark.table("v_spot").count() == 39
+
+
+def test_a_corrected_spot_file_leaves_the_quotes_alone(spark, tmp_path, monkeypatch):
+    def counting(quotes, validate=refresh.validate_and_number):
+        revalidated.append(quotes.count())
+        return validate(quotes)
+
+    revalidated = []
+    warehouse, history = Warehouse(spark, str(tmp_path / "live")), tables(tmp_path / "old", False)
+    rebuild(warehouse, history)
+    refresh.make_refreshable(warehouse, read_markets(spark, history))
+    monkeypatch.setattr(refresh, "validate_and_number", counting)
+    source_dir = write_files(tmp_path / "in", {SPOT_FILE: DELIVERY[SPOT_FILE]})
+    refresh.refresh_folder(spark, source_dir, warehouse.root)
+    assert [spark.table(view).count() for view in ("v_spot", "v_options")] == [39, 80]
+    assert sum(revalidated) == 0

@@ -9,13 +9,15 @@ folders in which a row then differs are rewritten.
 """
 
 import time
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_for_each, run_together
+from tickwarden.operators.chain import CONTRACT
 from tickwarden.operators.frames import SYMBOL_DAY, dated, flagged, join_summary, union_all
 from tickwarden.operators.legs import unpivot_futures
 from tickwarden.operators.ordering import by_counter
@@ -38,6 +40,8 @@ from tickwarden.storage.scratch import stage, temporary_stages
 from tickwarden.storage.warehouse import MAIN_TABLES, TABLES, Warehouse, WarehouseNotReady
 
 _FILE_ORDER = by_counter("source_file", "stored_seq")
+# What the cross-market checks read of a quote.
+_WITNESS = ["seq", *CONTRACT, "ts", "close_px"]
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,7 +82,7 @@ def make_refreshable(warehouse: Warehouse, markets: Markets) -> None:
         starts = stage(union_all(map(_out_of_file_order, received.feeds().values())))
         if not starts.isEmpty():
             feeds = run_for_each(spark, unchanged, received.feeds())
-            _revalidate(warehouse, feeds, received.vix, starts)
+            _revalidate(warehouse, feeds, received.vix, starts, starts)
             write_report(warehouse, "make_refreshable", started)
 
 
@@ -123,10 +127,10 @@ def _apply_files(warehouse: Warehouse, files: DataFrame, started: float) -> None
     vix_days = stage(readings.select("trade_date").distinct())
     vix = union_all([old_vix.join(vix_days, "trade_date", "left_anti"), readings])
     restated = _days_that_differ(old_vix.join(vix_days, "trade_date", "left_semi"), readings)
-    _revalidate(warehouse, feeds, vix, _disturbed_days(feeds, restated))
+    _revalidate(warehouse, feeds, vix, _disturbed_days(feeds, restated), _requoted_days(feeds))
 
     def replace_received(feed: Replacement) -> None:
-        feed.store.replace_rows(feed.outdated_rows(), feed.added)
+        feed.store.replace_rows(feed.outdated_rows(), feed.added, ["source_file"])
 
     replace = partial(_replace_matching, warehouse)
     set_aside = {name: rejected(delivered[name], ADMISSION[name]) for name in FEED_TABLES}
@@ -156,61 +160,121 @@ def _days_that_differ(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*reading).count().where("count = 1").select("trade_date")
 
 
+def _requoted_days(feeds: Mapping[str, Replacement]) -> DataFrame:
+    """A contract's next quote can be in any later file."""
+    return feeds["options"].disturbed_days(0, Window.unboundedFollowing)
+
+
 def _disturbed_days(feeds: Mapping[str, Replacement], restated: DataFrame) -> DataFrame:
-    """Bars affect their neighbours. A contract's next quote can be in any later file."""
+    """Bars affect their neighbours, and are checked against quotes and volatility."""
     bars = [feeds[market] for market in ("spot", "futures")]
     return union_all(
         [
             *[feed.disturbed_days(REPAIR_ROWS_AFTER, REPAIR_ROWS_BEFORE) for feed in bars],
-            feeds["options"].disturbed_days(0, Window.unboundedFollowing),
+            _requoted_days(feeds),
             feeds["spot"].remaining.join(restated, "trade_date", "left_semi").select(*SYMBOL_DAY),
         ]
     )
 
 
+@dataclass(frozen=True)
+class _Rework:
+    """The part of the history that is worked out again.
+
+    Attributes:
+        starts: each symbol's first disturbed day, as ``start``.
+        days: its days from then on.
+        is_recent: a condition on ``trade_date`` that spares a scan the folders before all starts.
+    """
+
+    starts: DataFrame
+    days: DataFrame
+    is_recent: Column
+
+    @classmethod
+    def of(cls, feeds: Iterable[Replacement], disturbed: DataFrame) -> "_Rework":
+        starts = stage(disturbed.groupBy("symbol").agg(F.min("trade_date").alias("start")))
+        outlines = union_all(feed.outline for feed in feeds).join(starts, "symbol")
+        days = stage(outlines.where("trade_date >= start").select(*SYMBOL_DAY).distinct())
+        first = starts.agg(F.min("start")).first()[0]
+        return cls(starts, days, F.col("trade_date") >= F.lit(first))
+
+    def eves(self, feed: Replacement) -> DataFrame:
+        earlier = feed.remaining.join(self.starts, "symbol").where("trade_date < start")
+        return earlier.groupBy("symbol").agg(F.max("trade_date").alias("trade_date"))
+
+    def bars(self, feed: Replacement) -> DataFrame:
+        """The bars needed. Their moves reach back to the last earlier day."""
+        from_eve = self.days.union(self.eves(feed))
+        return feed.rows_of(feed.files_around(from_eve, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER))
+
+    def quotes(self, feed: Replacement) -> DataFrame:
+        """The quotes needed. Their moves reach back through an expiry's life."""
+        traded = feed.remaining.join(self.days, SYMBOL_DAY, "left_semi")
+        return feed.rows_of(feed.remaining.join(traded, ["symbol", "expiry"], "left_semi"))
+
+    def on_days(self, checked: DataFrame) -> DataFrame:
+        wanted = checked.join(self.days, SYMBOL_DAY, "left_semi")
+        return wanted.withColumn("seq", F.col("stored_seq")).drop("stored_seq")
+
+    def store(self, warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+        def replace(name: str, rows: DataFrame) -> None:
+            recent = warehouse[name].read().where(self.is_recent)
+            outdated = recent.join(self.days, SYMBOL_DAY, "left_semi")
+            warehouse[name].replace_rows(outdated, rows, SYMBOL_DAY)
+
+        run_for_each(warehouse.spark, replace, tables)
+
+
 def _revalidate(
+    warehouse: Warehouse,
+    feeds: Mapping[str, Replacement],
+    vix: DataFrame,
+    disturbed: DataFrame,
+    requoted: DataFrame,
+) -> None:
+    """Bring the market tables up to date, for each symbol from its first ``disturbed`` day on.
+
+    Stored quotes depend on no other feed, so they follow only from its first ``requoted`` day on.
+    """
+    run_together(
+        warehouse.spark,
+        partial(_revalidate_bars, warehouse, feeds, vix, disturbed),
+        partial(_revalidate_quotes, warehouse, feeds["options"], requoted),
+    )
+
+
+def _revalidate_bars(
     warehouse: Warehouse, feeds: Mapping[str, Replacement], vix: DataFrame, disturbed: DataFrame
 ) -> None:
-    """Bring the market tables up to date, for each symbol from its first ``disturbed`` day on."""
-    spark = warehouse.spark
-    starts = stage(disturbed.groupBy("symbol").agg(F.min("trade_date").alias("start")))
-    outlines = union_all(feed.outline for feed in feeds.values()).join(starts, "symbol")
-    days = stage(outlines.where("trade_date >= start").select(*SYMBOL_DAY).distinct())
-    is_recent = F.col("trade_date") >= F.lit(starts.agg(F.min("start")).first()[0])
-
-    def eves(feed: Replacement) -> DataFrame:
-        earlier = feed.remaining.join(starts, "symbol").where("trade_date < start")
-        return earlier.groupBy("symbol").agg(F.max("trade_date").alias("trade_date"))
+    rework = _Rework.of(feeds.values(), disturbed)
 
     def context(name: str, feed: Replacement) -> DataFrame:
-        """Moves reach back to the last earlier day of the bars, and through an expiry's life."""
         if name == "options":
-            traded = feed.remaining.join(days, SYMBOL_DAY, "left_semi")
-            needed = feed.remaining.join(traded, ["symbol", "expiry"], "left_semi")
-        else:
-            from_eve = days.union(eves(feed))
-            needed = feed.files_around(from_eve, REPAIR_ROWS_BEFORE, REPAIR_ROWS_AFTER)
-        rows = feed.rows_of(needed).withColumnRenamed("seq", "stored_seq")
-        return stage(Series.plan(rows, ["symbol"], _FILE_ORDER).with_position(rows, "seq"))
-
-    def on_days(checked: DataFrame) -> DataFrame:
-        return checked.join(days, SYMBOL_DAY, "left_semi").withColumn("seq", F.col("stored_seq"))
-
-    def replace(name: str, rows: DataFrame) -> None:
-        outdated = warehouse[name].read().where(is_recent).join(days, SYMBOL_DAY, "left_semi")
-        warehouse[name].replace_rows(outdated, rows)
-
-    markets = Markets(**run_for_each(spark, context, feeds), vix=vix.where(is_recent))
-    spot, futures = map(on_days, validate_triangulation(markets).values())
-    quotes = stage(on_days(validate_and_number(markets.options)))
-    main = {
-        "spot": spot,
-        "futures": unpivot_futures(futures),
-        "options": _numbered_on(quotes, warehouse, stage(eves(feeds["options"]))),
-    }
+            return stage(_in_file_order(rework.quotes(feed)).select(*_WITNESS))
+        return stage(_in_file_order(rework.bars(feed)))
+
+    contexts = run_for_each(warehouse.spark, context, feeds)
+    markets = Markets(**contexts, vix=vix.where(rework.is_recent))
+    spot, futures = map(rework.on_days, validate_triangulation(markets).values())
+    main = {"spot": spot, "futures": unpivot_futures(futures)}
     copies = {f"anomaly_{name}": flagged(rows) for name, rows in main.items()}
     audit = {f"deleted_{name}": rows for name, rows in audit_rows(spot, futures).items()}
-    run_for_each(spark, replace, main | copies | audit)
+    rework.store(warehouse, main | copies | audit)
+
+
+def _revalidate_quotes(warehouse: Warehouse, feed: Replacement, disturbed: DataFrame) -> None:
+    rework = _Rework.of([feed], disturbed)
+    received = stage(_in_file_order(rework.quotes(feed)).drop("source_file"))
+    quotes = stage(rework.on_days(validate_and_number(received)))
+    numbered = _numbered_on(quotes, warehouse, stage(rework.eves(feed)))
+    rework.store(warehouse, {"options": numbered, "anomaly_options": flagged(numbered)})
+
+
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Number each symbol's rows anew in ``seq``, and keep the old numbers as ``stored_seq``."""
+    rows = rows.withColumnRenamed("seq", "stored_seq")
+    return Series.plan(rows, ["symbol"], _FILE_ORDER).with_position(rows, "seq")
 
 
 def _numbered_on(quotes: DataFrame, warehouse: Warehouse, eves: DataFrame) -> DataFrame:

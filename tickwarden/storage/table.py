@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_together
+from tickwarden.operators.sifting import split_by_keys
 from tickwarden.sources.schemas import Schema, ddl
 from tickwarden.storage import files
 from tickwarden.storage.formats import parquet_writer
@@ -119,10 +120,11 @@ class Table:
         """Add the rows as new files."""
         self._writer(rows).save(self.path, mode="append")
 
-    def replace_rows(self, outdated: DataFrame, rows: DataFrame) -> None:
+    def replace_rows(self, outdated: DataFrame, rows: DataFrame, by: Sequence[str] = ()) -> None:
         """Put ``rows`` in place of the stored rows ``outdated``. Neither may repeat a row.
 
-        Only the folders in which the two differ are rewritten.
+        Only the folders in which the two differ are rewritten. If the changes cluster in some
+        values of the columns ``by``, the other stored rows are kept without being compared.
         """
         columns = list(self.layout.schema)
         signed = [
@@ -132,10 +134,11 @@ class Table:
         balance = signed[0].union(signed[1]).groupBy(*columns).agg(F.sum("_sign").alias("_sign"))
         changes = stage(balance.where("_sign != 0"))
         if folders := self.layout.folders_of(changes):
-            gone = changes.where("_sign < 0").select(F.struct(*columns).alias("_row"))
-            stored = self.read_folders(folders)
-            kept = stored.join(gone, F.struct(*columns) == F.col("_row"), "left_anti")
-            self.revise(kept.union(changes.where("_sign > 0").drop("_sign")), folders)
+            gone, added = (changes.where(f"_sign {side} 0").drop("_sign") for side in "<>")
+            stored, row = self.read_folders(folders), F.struct(*columns)
+            near, apart = split_by_keys(stored, gone, by) if by else (stored, self.empty())
+            kept = near.join(gone.select(row.alias("_row")), row == F.col("_row"), "left_anti")
+            self.revise(apart.union(kept).union(added), folders)
 
     def revise(self, rows: DataFrame, folders: Sequence[str]) -> None:
         """Make the named folders hold exactly their share of ``rows``, which may read the table.
