@@ -10,7 +10,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwarden.functions.clock import date_of, minutes
 from tickwarden.operators import access
+from tickwarden.operators.frames import INSTANT
 from tickwarden.operators.legs import LEGS, futures_leg
+from tickwarden.operators.sifting import sift
 from tickwarden.storage.warehouse import Warehouse
 
 _REQUEST = pa.schema(
@@ -99,6 +101,9 @@ class MarketData:
         spot, futures, options = (
             self._views[name].where(wanted) for name in ("spot", "futures", "options")
         )
+        if symbol is None and api_name in ("get_price", "get_features_batch"):
+            asked = requests.selectExpr("symbol", "req_ts AS ts")
+            spot, futures = (sift(bars, asked, INSTANT) for bars in (spot, futures))
         match api_name:
             case "get_price":
                 legs = [futures_leg(futures, leg) for leg in LEGS]

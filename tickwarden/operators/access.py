@@ -34,6 +34,7 @@ from tickwarden.operators.frames import (
 )
 from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.series import Series
+from tickwarden.operators.sifting import sift
 from tickwarden.storage.scratch import stage
 
 LOOKBACK_MINUTES = 30
@@ -99,15 +100,18 @@ def get_signals(
 ) -> DataFrame:
     """The whole chain of the latest snapshot that is recent enough. An older one gives no row.
 
-    The snapshot times are ``staged`` so that Spark sees when they are few, and then leaves the
-    quotes unshuffled. That is needless if ``quotes`` is already cut down to what was asked for.
+    The snapshot times are ``staged`` so that the quotes of other times are never shuffled. That is
+    needless if ``quotes`` is already cut down to what was asked for.
     """
     as_of = (
         _within_last(requests, quotes.select(*INSTANT).distinct(), max_age_minutes)
         .groupBy("request_id", "symbol", "req_ts")
         .agg(F.max("ts").alias("ts"))
     )
-    chains = quotes.join(stage(as_of) if staged else as_of, INSTANT)
+    if staged:
+        as_of = stage(as_of)
+        quotes = sift(quotes, as_of, INSTANT)
+    chains = quotes.join(as_of, INSTANT)
     return chains.selectExpr("request_id", "seq", "symbol", "req_ts", *QUOTE, *_code_of(quotes))
 
 
