@@ -15,6 +15,8 @@ from tickwarden.operators.frames import INSTANT, STRIKE, join_summary, last_sent
 from tickwarden.operators.ordering import TIME_ORDER
 from tickwarden.operators.quantiles import interpolated_quantiles, rank_values
 from tickwarden.operators.series import Series
+from tickwarden.operators.sifting import sift
+from tickwarden.storage.scratch import stage
 
 SPOT_MOVE, FUTURES_MOVE, OPTIONS_MOVE = MOVES = ("delta_s", "delta_f", "delta_o")
 
@@ -73,15 +75,16 @@ def lone_spot_jumps(
     ``chain_moves`` is the result of ``synthetic_delta``. The spot moves that agree with one of two
     agreeing markets form one interval, so only a minute's lowest and highest jump are tried.
     """
-    jumps = (
+    jumps = stage(
         bar_deltas(spot, PRICES.close, SPOT_MOVE, census["spot"])
         .where(limits.jumped(SPOT_MOVE))
         .groupBy(*INSTANT)
         .agg(F.array(F.min(SPOT_MOVE), F.max(SPOT_MOVE)).alias("extremes"))
     )
     futures_moves = bar_deltas(futures, NEAR.close, FUTURES_MOVE, census["futures"])
+    beside_chain = jumps.join(sift(chain_moves, jumps, INSTANT), INSTANT)
     return (
-        join_summary(futures_moves, jumps.join(chain_moves, INSTANT), INSTANT)
+        join_summary(sift(futures_moves, jumps, INSTANT), beside_chain, INSTANT)
         .withColumn(SPOT_MOVE, F.explode("extremes"))
         .where(limits.alone(SPOT_MOVE))
         .select(*INSTANT)

@@ -19,6 +19,7 @@ from tickwarden.operators.frames import INSTANT, join_summary, labelled_union
 from tickwarden.operators.ordering import by_counter
 from tickwarden.operators.quantiles import weighted_sketch
 from tickwarden.operators.series import Series
+from tickwarden.operators.sifting import sift
 from tickwarden.operators.witnesses import confirmed
 from tickwarden.sources.tables import Markets
 from tickwarden.storage.scratch import stage
@@ -142,7 +143,9 @@ def _suspects(
 ) -> DataFrame:
     """Shortlisted bars of the accused ``market`` with the other market's bars that they miss."""
     spot, futures, vix = _bar_inputs(markets)
-    vix = _first_copies(vix, ["vix_seq"])
+    vix = stage(_first_copies(vix, ["vix_seq"]))
+    disputed = stage(_disputed_minutes(spot, futures, vix, model))
+    spot, futures = (sift(bars, disputed, INSTANT) for bars in (spot, futures))
 
     def trials(market: str) -> DataFrame:
         if market == "spot":
@@ -153,6 +156,17 @@ def _suspects(
     return tried.where(model.carry_broken()).drop("near_month_expiry", "t_years")
 
 
+def _disputed_minutes(
+    spot: DataFrame, futures: DataFrame, vix: DataFrame, model: ParityModel
+) -> DataFrame:
+    """The minutes at which some two bars break cost of carry. Two extreme ones then do so too."""
+    extremes = _extremes(spot, INSTANT, "spot_close").join(
+        _extremes(futures, _FUTURES_INSTANT, "near_close"), INSTANT
+    )
+    priced = extremes.withColumns(model.time_terms("near_month_expiry")).join(vix, "ts")
+    return priced.where(model.carry_broken()).select(*INSTANT).distinct()
+
+
 def _extremes(bars: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
     """The lowest and the highest price of each key."""
     ends = F.array_distinct(F.array(F.min(price), F.max(price)))

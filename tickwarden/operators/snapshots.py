@@ -10,6 +10,7 @@ from tickwarden.operators.frames import dated
 from tickwarden.operators.ordering import ARRIVAL_ORDER, Ordering
 from tickwarden.operators.quarantine import QUOTE_RULES, admitted
 from tickwarden.operators.series import Series
+from tickwarden.operators.sifting import split_by_keys
 from tickwarden.operators.validation import stamp_options
 from tickwarden.storage.scratch import stage
 
@@ -26,7 +27,11 @@ def validate_and_number(quotes: DataFrame, census: Census | None = None) -> Data
     """
     quotes = dated(admitted(quotes, QUOTE_RULES))
     census = census or Census.take(quotes)
-    return _by_symbol(quotes) if census.fits(["symbol"]) else _by_contract(quotes, census)
+    if census.fits(["symbol"]):
+        return _by_symbol(quotes)
+    crowded = stage(quotes.groupBy("symbol").count().where(F.col("count") > census.limit))
+    large, small = split_by_keys(quotes, crowded, ["symbol"])
+    return _by_contract(large, census).unionByName(_by_symbol(small))
 
 
 def _by_symbol(quotes: DataFrame) -> DataFrame:

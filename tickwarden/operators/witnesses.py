@@ -16,6 +16,7 @@ from tickwarden.functions.parity import ParityModel
 from tickwarden.functions.prices import is_call
 from tickwarden.operators.chain import pair_keys, pairable
 from tickwarden.operators.frames import INSTANT, join_summary
+from tickwarden.operators.sifting import sift
 from tickwarden.session import shuffle_partitions
 from tickwarden.storage.scratch import stage
 
@@ -31,7 +32,7 @@ def confirmed(suspects: DataFrame, quotes: DataFrame, model: ParityModel) -> Dat
     tasks = shuffle_partitions(quotes.sparkSession)
     suspects = stage(suspects.withColumn("salt", F.pmod(F.hash(*suspects.columns), F.lit(tasks))))
     keys, salted = pair_keys(model.match_expiry), [*INSTANT, "salt"]
-    prices = _outermost_prices(quotes, _scales(suspects, model), keys)
+    prices = _outermost_prices(sift(quotes, suspects, INSTANT), _scales(suspects, model), keys)
     calls = prices.where("is_call").select(
         *keys, "band_width", F.col("price").alias("call"), F.explode("salts").alias("salt")
     )
