@@ -23,6 +23,14 @@ def delivery_number(rows: DataFrame, count: int) -> Column:
     return sum(((F.col("seq") > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
+def _write_deliveries(rows: DataFrame, folder: str, count: int) -> None:
+    """Write each delivery that has rows on its own. A partitioned write would sort them all."""
+    delivery = delivery_number(rows, count)
+    for (number,) in rows.select(delivery).distinct().collect():
+        writer = parquet_writer(rows.where(delivery == number), "snappy")
+        writer.save(f"{folder}/delivery={number}", mode="overwrite")
+
+
 def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = BATCHES) -> DataFrame:
     """Deliver raw tables to a job in order of arrival, and return the job's result.
 
@@ -39,9 +47,7 @@ def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = BATCHES)
         rows, note = read_table(spark, data_dir, name), f"{outbox}/{name}/_MADE_FROM"
         content, earlier = table_fingerprint(rows).first().fingerprint, files.read_note(spark, note)
         if not earlier:
-            numbered = rows.withColumn("delivery", delivery_number(rows, batches))
-            writer = parquet_writer(numbered, "snappy").partitionBy("delivery")
-            writer.save(f"{outbox}/{name}", mode="overwrite")
+            _write_deliveries(rows, f"{outbox}/{name}", batches)
             files.write_note(spark, note, content)
         elif earlier != content:
             raise ValueError(f"{job.root} holds the replay of another {name}. Use a new folder.")
