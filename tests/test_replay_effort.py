@@ -1,9 +1,11 @@
 """A replay puts no large share of a table into the memory of one task."""
 
+import pyarrow.parquet as pq
+
 from tests.effort import effort_of
 from tests.quiet_market import N_QUOTES, quiet_market
-from tests.rows import write_tables
-from tickwarden.streaming.chain import OptionIngest
+from tests.rows import at, quote, write_tables
+from tickwarden.streaming.chain import OptionIngest, stream_latest_chain
 from tickwarden.streaming.replay import replay
 
 
@@ -14,3 +16,15 @@ def test_deliveries_are_laid_out_without_a_sort(spark, tmp_path):
         stored = replay(OptionIngest(spark, str(tmp_path / "job")), data_dir, "option_quotes")
     assert sum(row.n_stored for row in stored.collect()) == N_QUOTES
     assert effort.writing_memory == 0
+
+
+def test_a_large_delivery_can_be_shared_between_tasks(spark, tmp_path):
+    n_quotes = 240_000
+    quotes = [quote(at(number / 1_000), "CE", number) for number in range(n_quotes)]
+    data_dir = write_tables(tmp_path / "in", option_quotes=quotes)
+    newest = stream_latest_chain(spark, data_dir, str(tmp_path / "job"))
+    assert [row.close_px for row in newest.collect()] == [n_quotes - 1]
+    files = map(pq.read_metadata, (tmp_path / "job" / "inbox").rglob("*.parquet"))
+    groups = [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)]
+    assert sum(groups) == n_quotes
+    assert max(groups) <= 65_536

@@ -14,6 +14,8 @@ from tickwarden.storage.formats import parquet_writer
 from tickwarden.streaming.job import StreamJob
 
 BATCHES = 3
+# A row group is read by one task, so small ones let all tasks share a delivery evenly.
+DELIVERY_GROUP_ROWS = 65_536
 
 
 def delivery_number(rows: DataFrame, count: int) -> Column:
@@ -28,6 +30,7 @@ def _write_deliveries(rows: DataFrame, folder: str, count: int) -> None:
     delivery = delivery_number(rows, count)
     for (number,) in rows.select(delivery).distinct().collect():
         writer = parquet_writer(rows.where(delivery == number), "snappy")
+        writer = writer.option("parquet.block.row.count.limit", DELIVERY_GROUP_ROWS)
         writer.save(f"{folder}/delivery={number}", mode="overwrite")
 
 
