@@ -84,15 +84,16 @@ def isolated_options(markets: Markets, model: ParityModel = STANDARD_PARITY) ->
     extremes = _beside_futures(
         chain.extreme_synthetics(markets.options, model.match_expiry),
         _extremes(futures, _FUTURES_INSTANT, "near_close"),
-        _first_copies(vix, ["vix_seq"]),
+        stage(_first_copies(vix, ["vix_seq"])),
         model,
     )
     strike = chain.pair_keys(model.match_expiry)
     strays = stage(extremes.where(model.options_far_from_futures()).select(*strike))
-    quotes = markets.options.join(strays, strike, "left_semi")
+    quotes = sift(markets.options, strays, strike).join(strays, strike, "left_semi")
+    bars = [sift(rows, strays, INSTANT) for rows in (markets.spot, markets.futures)]
     error = model.futures_options_error().alias("e_fo")
     return (
-        unison_join(markets._replace(options=quotes), model)
+        unison_join(Markets(*bars, quotes, markets.vix), model)
         .where(model.carry_tight())
         .where(model.options_far_from_spot() & model.options_far_from_futures())
         .select(*COMBINATION, "close_ce", "close_pe", "vix_close", error)
