@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tickwarden.concurrency import run_for_each, run_together
 from tickwarden.operators import access
-from tickwarden.operators.frames import dated, labelled_union, last_sent, outer_join_summary
+from tickwarden.operators.frames import (
+    SYMBOL_DAY,
+    dated,
+    labelled_union,
+    last_sent,
+    outer_join_summary,
+)
+from tickwarden.operators.sifting import sift
 from tickwarden.plans.access.lookups import read_requests
 from tickwarden.plans.maintenance.stores import bucketed_options, store_bucketed, symbol_bucket
 from tickwarden.plans.warehouse.loads import load_spot
@@ -41,10 +48,9 @@ class ChainStore:
         asked = stage(asked.where(F.col("trade_date").between(*span)))
         days = self._spot.layout.folders_of(asked)
         bars, quotes = (
-            table.read_folders(days).join(asked, ["trade_date", "ts"])
-            for table in (self._spot, self._quotes)
+            _at_times(table.read_folders(days), asked) for table in (self._spot, self._quotes)
         )
-        closes = last_sent(bars, _ANSWER, "close_px", "anomaly_code")
+        closes = stage(last_sent(bars, _ANSWER, "close_px", "anomaly_code"))
         return outer_join_summary(
             quotes.select(*_ANSWER, "seq", *access.QUOTE),
             closes.toDF(*_ANSWER, "spot_close", "spot_code"),
@@ -57,10 +63,22 @@ class ChainStore:
         Of those days, only the folder of the symbol's bucket is read.
         """
         stored_days = self._quotes.stored_days()
-        asked = access.days_in_range(requests, *access.date_span(stored_days))
+        asked = stage(access.days_in_range(requests, *access.date_span(stored_days)))
         bucketed = asked.withColumn("bucket_no", symbol_bucket(F.col("symbol")))
         quotes = self._quotes.read_folders(self._quotes.layout.folders_of(bucketed))
-        return asked.join(quotes, ["symbol", "trade_date"]).select(*_ANSWER, "seq", *access.QUOTE)
+        # With quotes on the left, a merge join buffers a day's requests rather than its quotes.
+        found = sift(quotes, asked, SYMBOL_DAY).join(asked, SYMBOL_DAY)
+        return found.select(*_ANSWER, "seq", *access.QUOTE)
+
+
+def _at_times(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each row with the requests for its time.
+
+    The requests that find anything are staged, so that Spark sees when they are few, and then
+    leaves the rows unshuffled.
+    """
+    time = ["trade_date", "ts"]
+    return rows.join(stage(asked.join(rows.select(*time).distinct(), time, "left_semi")), time)
 
 
 def serve_sections_and_ranges(
