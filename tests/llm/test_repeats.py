@@ -1,6 +1,7 @@
 """Removal of repeated passages, against counting every window."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import repeated_ranges
 from tests.llm.corpus import documents, odd_rows, prose
+from tickwarden.llm.jobs import repeated_passages
 from tickwarden.llm.repeats import remove_repeats
 from tickwarden.llm.suffixes import SuffixArray, cut_pieces, repeated_windows
 
@@ -91,6 +93,23 @@ def test_removal_is_exact(spark, length, max_bucket):
     assert_exact(remove_repeats(documents(spark, texts), length, max_bucket).collect(), length)
 
 
+def test_the_report_goes_by_the_bytes_of_a_passage_whatever_its_words(spark, tmp_path):
+    # Made up for the test: two passages of 80 words, a byte apart, and one of a single long word.
+    short, long = (" ".join(f"{letter}{at:03}" for at in range(80)) for letter in "ab")
+    passages = [(short, 0), (long + ".", 400), ("é" * 200, 400)]
+    texts, expected = [], []
+    for passage, n_removed in passages:
+        for left, right in ["<>", "[]"]:
+            text = left + passage + right
+            kept = sha256((left + right if n_removed else text).encode()).hexdigest()
+            expected.append((len(texts), len(text.encode()), n_removed, int(n_removed > 0), kept))
+            texts.append(text)
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = repeated_passages(spark, str(tmp_path))
+    assert report.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert sorted(row[:5] for row in report.collect()) == expected
+
+
 def test_odd_rows(odd_docs):
     rows = remove_repeats(odd_docs, 100).where("key = 'mine' AND found = 'mine'").collect()
     assert len(rows) == len(odd_rows())
